@@ -1,0 +1,66 @@
+"""Stricter ways to load, in which one bad line holds back its whole file or folder."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.entities import BILLING, ENTITIES, ORDER, PROVIDE, Entity
+from tillbook.operators.frames import union_all
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.line_checks import check_lines
+from tillbook.operators.loading import load_checked, staged_lines
+from tillbook.plans.upload_quality import validity_counts
+from tillbook.sources.literal import literal_rows
+from tillbook.sources.scratch import stage
+from tillbook.sources.store import Store
+
+# The entities whose valid lines are loaded whatever else their uploads hold.
+UNGATED = (ORDER, PROVIDE, BILLING)
+
+
+def load_all_or_nothing(
+    store: Store,
+    lines: DataFrame,
+    entities: Sequence[Entity] = ENTITIES,
+    ungated: Sequence[Entity] = UNGATED,
+) -> DataFrame:
+    """Load an entity only if all of its lines are valid, and return each one's verdict."""
+    with staged_lines(check_lines(lines, entities)) as checked:
+        counts = {entity.folder: (0, 0) for entity in entities}
+        for folder, *figures in validity_counts(checked, "folder").collect():
+            counts[folder] = figures
+        passing = [e for e in entities if e in ungated or counts[e.folder][1] == 0]
+        store.create_missing(passing)
+        loads = load_checked(store, checked, passing)
+    inserted = {load.entity.folder: load.status.inserted for load in loads}
+    return literal_rows(
+        store.spark,
+        [
+            (folder, read, invalid, invalid == 0, invalid < read, folder in inserted, inserted.get(folder, 0))
+            for folder, (read, invalid) in counts.items()
+        ],
+        "folder string, rows_read bigint, invalid_rows bigint, all_valid boolean, "
+        "any_valid boolean, loaded boolean, inserted bigint",
+    )
+
+
+def load_clean_files(
+    store: Store, lines: DataFrame, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """Load only the files in which every line is valid, and return each file's verdict."""
+    upload = ["folder", "file_name"]
+    path = F.concat_ws("/", *upload).alias("path")
+    store.create_missing(entities)
+    with staged_lines(check_lines(lines, entities)) as checked:
+        verdicts = stage(
+            validity_counts(checked, *upload).withColumn("accepted", F.col("invalid_rows") == 0)
+        )
+        accepted = verdicts.where("accepted").select(path)
+        clean = lookup_join(checked.select("*", path), accepted, "path")
+        loads = load_checked(store, clean, entities, keep_origins=True)
+    origins = union_all(
+        load.origins.select(F.lit(load.entity.folder).alias("folder"), "file_name") for load in loads
+    )
+    inserted = origins.groupBy(*upload).agg(F.count("*").alias("inserted"))
+    return verdicts.join(inserted, upload, "left").fillna(0)

@@ -1,0 +1,129 @@
+"""Loading under the legacy checks, faults included, to compare stores during a migration.
+
+The legacy loader differs from the standard one in these ways:
+
+* One failing line holds back its entity's whole upload.
+* The promotion code and postcode tests have pattern and value swapped.
+* A discount passes only if it lies outside the allowed range.
+* Every review score passes, as long as there is one.
+* Shipments are held back by the seller checks, and their status is not looked at.
+* Orders load whatever their checks say.
+"""
+
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.entities import ADDRESS, ENTITIES, PROMOTION, REVIEW, SELLER, SHIPPING, Entity, Rule
+from tillbook.functions import checks
+from tillbook.operators.frames import union_all
+from tillbook.operators.line_checks import check_lines, typed_value
+from tillbook.operators.loading import Load, load_checked, load_uploads, staged_lines
+from tillbook.plans.gated_loads import UNGATED
+from tillbook.sources.literal import literal_rows
+from tillbook.sources.store import Store
+from tillbook.sources.uploads import by_folder
+
+
+def _swapped(pattern: str) -> Rule:
+    """Search the text of the pattern for the value, which fails if it is no regular expression."""
+
+    def rule(value: Column) -> Column:
+        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), value)
+        return checks.holds(F.rlike(F.lit(pattern), F.when(value.isNotNull(), compiled)))
+
+    return rule
+
+
+# The rules that the legacy loader has in place of the standard ones.
+_LEGACY_RULES: Mapping[tuple[Entity, str], Rule] = {
+    (PROMOTION, "promotion_id"): _swapped(checks.PROMOTION_CODE),
+    (PROMOTION, "promotion_price"): lambda price: price.isNotNull() & ~checks.is_discount(price),
+    (ADDRESS, "postal_code"): _swapped(f"^{checks.POSTCODE}$"),
+    (REVIEW, "review_score"): checks.is_known,
+}
+
+
+def gate_of(entity: Entity) -> Entity | None:
+    """The entity whose lines must all pass before this one is loaded, if there is one."""
+    if entity in UNGATED:
+        return None
+    return SELLER if entity == SHIPPING else entity
+
+
+def load_with_legacy_checks(store: Store, lines: DataFrame) -> tuple[dict[str, int], list[Load]]:
+    """Run the legacy load. Returns the failing lines per folder, and the loads that went ahead.
+
+    Behind an open gate a line still needs a key, well-typed values and the not-null columns,
+    because the table could not hold it otherwise.
+    """
+    unruled = {entity: _without_rules(entity) for entity in ENTITIES}
+    gates = list(filter(None, dict.fromkeys(map(gate_of, ENTITIES))))
+    store.create_missing()
+    with staged_lines(check_lines(lines, list(unruled.values()))) as checked:
+        failing = checked.where(~by_folder(gates, _passes_legacy_checks))
+        failures = dict(failing.groupBy("folder").count().collect())
+        passing = [
+            unruled[entity]
+            for entity in ENTITIES
+            if gate_of(entity) is None or gate_of(entity).folder not in failures
+        ]
+        return failures, load_checked(store, checked, passing)
+
+
+def compare_with_standard(legacy: Store, standard: Store, lines: DataFrame) -> DataFrame:
+    """Load the same lines into two equal stores, one each way, and compare them per folder.
+
+    ``gate_failures`` counts the lines of ``gate_folder`` that fail the legacy checks. The added
+    keys fall into ``only_legacy``, ``only_standard``, ``same_rows`` and ``differing_rows``.
+    """
+    failures, legacy_loads = load_with_legacy_checks(legacy, lines)
+    added = [_added_rows(load, "legacy") for load in legacy_loads]
+    added += [_added_rows(load, "standard") for load in load_uploads(standard, lines)]
+    old, new = F.col("legacy"), F.col("standard")
+    differences = (
+        union_all(added)
+        .groupBy("folder", "key")
+        .pivot("loader", ["legacy", "standard"])
+        .agg(F.min("row"))
+        .groupBy("folder")
+        .agg(
+            F.count(old).alias("legacy_inserted"),
+            F.count(new).alias("standard_inserted"),
+            F.count_if(new.isNull()).alias("only_legacy"),
+            F.count_if(old.isNull()).alias("only_standard"),
+            F.count_if(old == new).alias("same_rows"),
+            F.count_if(old != new).alias("differing_rows"),
+        )
+    )
+    gates = {entity.folder: getattr(gate_of(entity), "folder", None) for entity in ENTITIES}
+    verdicts = literal_rows(
+        legacy.spark,
+        [(name, gate, failures.get(gate, 0), gate not in failures) for name, gate in gates.items()],
+        "folder string, gate_folder string, gate_failures bigint, legacy_loaded boolean",
+    )
+    return verdicts.join(differences, "folder", "left").fillna(0)
+
+
+def _added_rows(load: Load, loader: str) -> DataFrame:
+    return load.added.selectExpr(
+        f"'{load.entity.folder}' AS folder",
+        f"'{loader}' AS loader",
+        f"string({load.entity.key}) AS key",
+        "to_json(struct(*)) AS row",
+    )
+
+
+def _without_rules(entity: Entity) -> Entity:
+    return replace(entity, fields=tuple(replace(field, rule=None) for field in entity.fields))
+
+
+def _passes_legacy_checks(entity: Entity) -> Column:
+    outcomes = [
+        _LEGACY_RULES.get((entity, field.name), field.rule)(typed_value(entity, field))
+        for field in entity.fields
+        if field.rule
+    ]
+    return F.array_min(F.array(*outcomes))

@@ -1,0 +1,61 @@
+"""Running the standard load on a schedule or with other date formats, and reporting on it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.entities import ENTITIES, Entity
+from tillbook.functions.labels import utc_day
+from tillbook.operators.frames import tally, union_all
+from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
+from tillbook.operators.loading import Load, LoadStatus, Precedence, load_entity, staged_lines
+from tillbook.sources.literal import literal_rows
+from tillbook.sources.store import Store
+from tillbook.sources.uploads import align_fields
+
+
+def table_sizes(store: Store, entities: Sequence[Entity] = ENTITIES) -> dict[str, int]:
+    """The number of rows now in each entity's table, by folder."""
+    counted = tally({entity.folder: store.read(entity) for entity in entities})
+    return {row.name: row.row_count for row in counted.collect()}
+
+
+def status_report(store: Store, loads: Sequence[Load]) -> DataFrame:
+    """Each load's status, and ``rows_after``, the size of its table as read back."""
+    sizes = table_sizes(store, [load.entity for load in loads])
+    counts = ", ".join(f"{name} bigint" for name in (*LoadStatus._fields[1:], "rows_after"))
+    rows = [(*load.status, sizes[load.entity.folder]) for load in loads]
+    return literal_rows(store.spark, rows, f"folder string, {counts}")
+
+
+def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
+    """Load once for each week (from Monday, UTC) in which lines arrived, in time order.
+
+    Returns the added rows with the Monday of their run as ``run_week``. A run only has to look at
+    its own week's lines, because every valid key of an earlier week is stored by then.
+    """
+    monday = F.trunc(utc_day("uploaded_at"), "week")
+    added = [literal_rows(store.spark, [], f"{entity.schema}, run_week date")]
+    store.create_missing([entity])
+    with staged_lines(check_lines(lines, [entity]).withColumn("week", monday), "week") as checked:
+        for (week,) in sorted(checked.select("week").distinct().collect()):
+            load = load_entity(store, checked.where(F.col("week") == week), entity)
+            added.append(load.added.withColumn("run_week", F.lit(week)))
+    return union_all(added)
+
+
+def load_with_date_formats(
+    store: Store, lines: DataFrame, entity: Entity, column: str, formats: Sequence[str]
+) -> DataFrame:
+    """Load an entity whose date column may be written in any of the formats.
+
+    Returns the added rows with the format that each one's line used as ``date_pattern``. Between
+    otherwise equal lines, the format listed first wins.
+    """
+    normalised = normalise_dates(align_fields(lines, [entity]), entity, column, formats)
+    precedence = Precedence(leading=("file_name",), trailing=("format_no",))
+    store.create_missing([entity])
+    load = load_entity(store, check_fields(normalised, [entity]), entity, precedence, True)
+    pattern = F.get(F.lit(list(formats)), "format_no")
+    return load.origins.select(*entity.columns, pattern.alias("date_pattern"))

@@ -1,0 +1,93 @@
+"""Writing the reports and chart datasets, and the whole run from uploads to those files."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.entities import ENTITIES
+from tillbook.operators.frames import tally, union_all
+from tillbook.operators.loading import load_uploads
+from tillbook.plans import charts, sales
+from tillbook.plans.reports import REPORTS
+from tillbook.session import run_concurrently
+from tillbook.sources.exports import TO_THE_MINUTE, Export, OutputFolder
+from tillbook.sources.landing import read_landing_zone
+from tillbook.sources.scratch import Scratch
+from tillbook.sources.store import Shop, Store
+
+# The chart datasets whose files are known under another prefix than the dataset's name.
+CHART_PREFIXES = {
+    "sales_by_category": "sales_trend_by_category",
+    "units_by_parent_category": "sales_unit_by_category",
+    "geographic_sales_bands": "geographical_sales_heatmap",
+    "category_reviews_vs_sales": "category_by_review",
+    "sales_trend": "sales_trend_over_time",
+    "monthly_sales": "total_sales_by_year_and_month",
+    "category_units_over_time": "unit_sold_by_category",
+    "customers_per_city": "number_of_customer_each_city",
+}
+
+
+def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame:
+    """Load the uploads in a landing zone, then write all reports and chart datasets.
+
+    Each entity's load status is logged. The result has one row per table, report and chart, with
+    its ``row_count`` as read back and, for a report, the ``total`` of its last column.
+    """
+    spark = store.spark
+    with Scratch(spark) as scratch:
+        load_uploads(store, read_landing_zone(spark, upload_dir, scratch))
+    shop = Shop(store.read).pinned()
+    reports, datasets = run_concurrently(
+        spark, lambda write: write(shop, output), [write_reports, write_chart_datasets]
+    )
+    tables = {entity.table: shop.table(entity) for entity in ENTITIES}
+    kinds = {
+        "table": tally(tables),
+        "report": tally({name: export.rows for name, export in reports.items()}, totals=True),
+        "chart": tally({name: export.rows for name, export in datasets.items()}),
+    }
+    return union_all(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items())
+
+
+def write_reports(shop: Shop, output: OutputFolder) -> dict[str, Export]:
+    """Write the six ranking reports, and return the exports by report name."""
+
+    def write(name: str) -> Export:
+        return output.write_csv(REPORTS[name](shop), name)
+
+    return dict(zip(REPORTS, run_concurrently(shop.orders.sparkSession, write, REPORTS)))
+
+
+def write_chart_datasets(shop: Shop, output: OutputFolder) -> dict[str, Export]:
+    """Write the eleven chart datasets, and return the exports by dataset name.
+
+    The seven sales charts share one join of orders to parcels and two small tables of totals.
+    """
+    spark = shop.orders.sparkSession
+    with Scratch(spark) as scratch:
+        orders = scratch.stage(sales.parcelled_orders(shop))
+        totals = [sales.category_totals(shop, orders, "order_date"), sales.place_totals(shop, orders)]
+        daily, places = run_concurrently(spark, scratch.stage, totals)
+        categories = sales.roll_up(daily, "category_name")
+        datasets = [
+            (charts.sales_by_category, categories),
+            (charts.units_by_parent_category, shop),
+            (charts.geographic_sales_bands, places),
+            (charts.sales_by_country, places),
+            (charts.category_reviews_vs_sales, categories),
+            (charts.sales_by_date, daily),
+            (charts.sales_trend, daily),
+            (charts.monthly_sales, daily),
+            (charts.category_units_over_time, shop),
+            (charts.price_distribution, shop),
+            (charts.customers_per_city, shop),
+        ]
+
+        def write(dataset: tuple[Callable, Shop | DataFrame]) -> tuple[str, Export]:
+            chart, source = dataset
+            prefix = CHART_PREFIXES.get(chart.__name__, chart.__name__)
+            return chart.__name__, output.write_csv(chart(source), prefix, TO_THE_MINUTE)
+
+        return dict(run_concurrently(spark, write, datasets))
