@@ -36,16 +36,19 @@ def trimmed_text(field: Column) -> Column:
     return F.btrim(unquote(field), F.lit(" \t"))
 
 
-def trimmed_values(fields: Column) -> Column:
-    """The values of an array of fields: trimmed, and null where empty or ``NA``."""
-    texts = F.transform(fields, trimmed_text)
-    return F.transform(texts, lambda text: F.when(~text.isin("", NULL_TEXT), text))
+def null_if_missing(text: Column) -> Column:
+    """Null for trimmed text that is empty or ``NA``."""
+    return F.when(~text.isin("", NULL_TEXT), text)
 
 
-def verbatim_values(fields: Column) -> Column:
-    """The values of an array of fields as written: untrimmed, and null only where ``NA``."""
-    texts = F.transform(fields, unquote)
-    return F.transform(texts, lambda text: F.when(text != NULL_TEXT, text))
+def null_if_marked(text: Column) -> Column:
+    """Null only for text that is exactly ``NA``."""
+    return F.when(text != NULL_TEXT, text)
+
+
+# The steps from a field to its value, in the two ways of reading a file.
+TRIMMED = (trimmed_text, null_if_missing)
+VERBATIM = (unquote, null_if_marked)
 
 
 def header_names(header: Column) -> Column:

@@ -50,7 +50,7 @@ def validate_orders_custom_rules(
     validated = store_quality.validate_orders(open_shop(spark, data_dir), rules)
     output = OutputFolder.of(spark, output_dir)
     written = output.write_table(validated, "validated_orders", "outcome").rows
-    return split_valid(written).rejected.withColumn("failed_rules", F.array_join("failed_rules", ","))
+    return split_valid(written).rejected
 
 
 def plausible_order_rules(today: date) -> Rules:

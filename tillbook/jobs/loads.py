@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import entities
 from tillbook.entities import ENTITIES, ORDER, Entity
@@ -93,7 +92,7 @@ def load_billings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all twelve entities and account for every line."""
     store = Store.writable_copy(spark, data_dir)
-    return load_runs.status_report(store, load_uploads(store, read_upload_lines(spark, data_dir)))
+    return load_runs.load_and_report(store, read_upload_lines(spark, data_dir))
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, stop_after: Entity = ORDER) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import Scratch
+from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.sources.scratch import Scratch, checkpoint
 
 
 def sigma_clip(histogram: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
@@ -35,19 +35,27 @@ def sigma_clip(histogram: DataFrame, key: str, sigmas: float, max_passes: int) -
             F.lit(math.inf).alias("high"),
         )
     )
-    # Pass 0 has no deviation to clip at; it measures one around the mean just found.
+    # Every later state has the same rows, so this one size check covers all their broadcasts.
+    few_groups = fits_broadcast(state)
+    # The first pass has no deviation to clip at; it measures one around the mean just found.
     for number in range(max_passes + 1):
-        state = scratch.stage(_clip_once(values, state, key, sigmas))
-        if 0 < number < max_passes and state.where(F.col("passes") == number).isEmpty():
+        if few_groups:
+            joined = values.join(F.broadcast(state), key)
+        else:
+            joined = lookup_join(values, state, key)
+        progress = Observation()
+        clipped = _clip_once(joined, key, sigmas).observe(progress, F.expr("max(passes) AS passes"))
+        state = checkpoint(clipped)
+        if progress.get["passes"] != number:
             break
     return state.drop("low", "high")
 
 
-def _clip_once(values: DataFrame, state: DataFrame, key: str, sigmas: float) -> DataFrame:
+def _clip_once(joined: DataFrame, key: str, sigmas: float) -> DataFrame:
     # Moments are taken around the previous mean, which keeps the variance accurate.
     sums = (
-        lookup_join(values, state, key)
-        .where(f"value BETWEEN low AND high AND (sd IS NULL OR abs(value - mean) <= {sigmas} * sd)")
+        joined.where("value BETWEEN low AND high")
+        .where(f"sd IS NULL OR abs(value - mean) <= {sigmas} * sd")
         .groupBy(key, "total", "kept", "passes", "mean")
         .agg(
             F.expr("sum(weight) AS n"),

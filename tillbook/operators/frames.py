@@ -1,7 +1,7 @@
 """Small reshaping steps that many plans share."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, with nulls for the columns that a frame lacks.
+
+    Grouping a stack of tables by their common key does in one shuffle, and with no hot spots, what
+    would otherwise take an aggregation of each and joins between them.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like ``withColumn``, but the expression is evaluated once per row whatever follows.
 
     Spark pushes a filter below a projection by copying the expression into every place where the
     filter uses the column. It does not push a filter below the generator that makes the column.
     """
-    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, F.explode(F.array(costly)))
 
 
 def decimals_as_double(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null key values that alone would fill half of an even shuffle partition."""
+    """The key values, null included, that alone would fill half of an even shuffle partition."""
     keys = rows.select(key)
     if fits_broadcast(keys):
         return []
@@ -41,7 +41,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         F.count("*"), F.call_function("approx_top_k", F.col(key), F.lit(_MAX_HOT_KEYS))
     ).first()
     limit = max(size / _partitions(rows.sparkSession) / 2, 1)
-    return [value for value, count in frequent if count > limit and value is not None]
+    return [value for value, count in frequent if count > limit]
 
 
 def lookup_join(
@@ -81,11 +81,12 @@ def fanout_join(
 def _salted_join(
     left: DataFrame, right: DataFrame, key: str, how: How, hot_left: list, hot_right: list
 ) -> DataFrame:
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
     ways = _partitions(left.sparkSession)
-    value = F.col(key)
     # Null keys match nothing, but a left join still has to carry them, so they are dealt out too.
-    in_left, in_right = value.isin(hot_left) | value.isNull(), value.isin(hot_right)
-    right = right.where(value.isNotNull()).withColumn(_MATCHED, F.lit(True))
+    in_left, in_right = _is_among(key, hot_left) | F.isnull(key), _is_among(key, hot_right)
+    right = right.where(F.isnotnull(key)).withColumn(_MATCHED, F.lit(True))
     joined = left.withColumn(_SALT, _salts(in_left, in_right, ways)).join(
         right.withColumn(_SALT, _salts(in_right, in_left, ways)), [key, _SALT], how
     )
@@ -95,6 +96,10 @@ def _salted_join(
     return joined.drop(_SALT, _MATCHED)
 
 
+def _is_among(key: str, values: list) -> Column:
+    return F.col(key).isin([value for value in values if value is not None])
+
+
 def _salts(dealt: Column, copied: Column, ways: int) -> Column:
     """One row per salt. The input partition, unlike a random number, is the same on a retry, and
     unlike a hash it also separates identical rows."""

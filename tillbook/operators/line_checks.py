@@ -23,9 +23,7 @@ def check_lines(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
 
 def check_fields(aligned: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Add ``failures``, a ``(column, reason)`` for every failing column, and ``valid``."""
-    outcomes = by_folder(entities, _column_outcomes)
-    failures = F.filter(outcomes, lambda outcome: outcome["reason"].isNotNull())
-    checked = with_column_once(aligned, "failures", failures)
+    checked = with_column_once(aligned, "failures", _failures(*entities))
     return checked.withColumn("valid", F.size("failures") == 0)
 
 
@@ -81,23 +79,27 @@ def normalise_dates(
     return with_column_once(aligned.withColumn("format_no", format_no), "fields", F.array(*fields))
 
 
+@cache
+def _failures(*entities: Entity) -> Column:
+    return F.array_compact(by_folder(entities, _column_outcomes))
+
+
 @cache
 def _column_outcomes(entity: Entity) -> Column:
-    """Cached, because building the checks of all columns takes a thousand calls to the JVM."""
-    return F.array(
-        *[
-            F.struct(F.lit(field.name).alias("column"), _failure(entity, field).alias("reason"))
-            for field in entity.fields
-        ]
-    )
+    return F.array(*(_failure(entity, field) for field in entity.fields))
 
 
 def _failure(entity: Entity, field: Field) -> Column:
-    value = typed_value(entity, field)
-    absent = field_text(entity, field.name).isNull()
-    reason = F.when(absent, F.lit(MISSING if entity.requires(field) else None).cast("string"))
+    """The way in which one column of a line fails, or null if it passes."""
+
+    def failure(reason: str) -> Column:
+        return F.expr(f"named_struct('column', '{field.name}', 'reason', '{reason}')")
+
+    text = field_text(entity, field.name)
+    outcome = F.when(F.isnull(text), F.when(F.lit(entity.requires(field)), failure(MISSING)))
     if field.data_type != "string":
-        reason = reason.when(value.isNull(), MISTYPED)
+        outcome = outcome.when(F.isnull(typed_value(entity, field)), failure(MISTYPED))
     if field.rule is not None:
-        reason = reason.when(field.rule(value), None).otherwise(BROKE_RULE)
-    return reason
+        passes = field.rule(text.try_cast(field.data_type))
+        outcome = outcome.when(passes, None).otherwise(failure(BROKE_RULE))
+    return outcome

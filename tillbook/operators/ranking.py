@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources.literal import literal_rows
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
@@ -34,7 +34,7 @@ def with_rank(rows: DataFrame, order: Order, tied_on: str, name: str) -> DataFra
 
 def _numbered_slices(rows: DataFrame, order: Order) -> DataFrame:
     # Slice bounds come from a sample, so the sort must be computed once and kept.
-    sliced = checkpoint(
+    sliced = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

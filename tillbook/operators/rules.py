@@ -24,12 +24,11 @@ def flag(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def validate(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``failed_rules``, the names of all rules that a row fails in the order of the rules, and
-    ``outcome``, which is ``passed`` or ``rejected``."""
-    failed = F.array(*(F.when(~holds(rule), name) for name, rule in rules.items()))
-    outcome = F.when(F.size("failed_rules") == 0, "passed").otherwise("rejected")
-    judged = rows.withColumn("failed_rules", F.array_compact(failed.cast("array<string>")))
-    return judged.withColumn("outcome", outcome)
+    """Add ``failed_rules``, the names of all rules that a row fails, in order and joined by commas,
+    and ``outcome``, which is ``passed`` or ``rejected``."""
+    failed = F.concat_ws(",", *(F.when(~holds(rule), name) for name, rule in rules.items()))
+    outcome = F.when(F.col("failed_rules") == "", "passed").otherwise("rejected")
+    return rows.withColumn("failed_rules", failed).withColumn("outcome", outcome)
 
 
 def split_valid(validated: DataFrame) -> Split:

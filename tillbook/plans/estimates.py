@@ -76,7 +76,8 @@ def best_sellers(shop: Shop, share: float = 0.005, tolerance: float = 0.001) ->
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # A constant group gives no row for no orders, where Spark fails on merging no sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("orders").alias("total_orders"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -9,7 +9,13 @@ from tillbook.entities import ENTITIES, Entity
 from tillbook.functions.labels import utc_day
 from tillbook.operators.frames import tally, union_all
 from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
-from tillbook.operators.loading import Load, LoadStatus, Precedence, load_entity, staged_lines
+from tillbook.operators.loading import (
+    LoadStatus,
+    Precedence,
+    load_entity,
+    load_uploads,
+    staged_lines,
+)
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import align_fields
@@ -21,9 +27,10 @@ def table_sizes(store: Store, entities: Sequence[Entity] = ENTITIES) -> dict[str
     return {row.name: row.row_count for row in counted.collect()}
 
 
-def status_report(store: Store, loads: Sequence[Load]) -> DataFrame:
-    """Each load's status, and ``rows_after``, the size of its table as read back."""
-    sizes = table_sizes(store, [load.entity for load in loads])
+def load_and_report(store: Store, lines: DataFrame) -> DataFrame:
+    """Load all entities. Returns each one's status, and its table's size as ``rows_after``."""
+    loads = load_uploads(store, lines)
+    sizes = table_sizes(store)
     counts = ", ".join(f"{name} bigint" for name in (*LoadStatus._fields[1:], "rows_after"))
     rows = [(*load.status, sizes[load.entity.folder]) for load in loads]
     return literal_rows(store.spark, rows, f"folder string, {counts}")

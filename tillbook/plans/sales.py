@@ -10,8 +10,7 @@ the rows: each repeating table is reduced to a count per key, and the counts are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.aggregates import sum_or_zero
-from tillbook.operators.frames import decimals_as_double
+from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.joins import fanout_join, lookup_join
 from tillbook.plans.orders import categorised_products, home_addresses, list_value
 from tillbook.sources.store import Shop
@@ -19,6 +18,8 @@ from tillbook.sources.store import Shop
 # Multipliers are carried as whole basis points. Spark would round a product of weights and two
 # four-place decimals to six places, but keeps the four places of a single one.
 _BASIS_POINTS = 10_000
+_NO_CATEGORY = {"category_rows": 1, "points": _BASIS_POINTS, "lowest_points": _BASIS_POINTS}
+_UNPRICED = "price IS NULL OR quantity IS NULL"
 
 # The columns of the totals below, all of which can be added up across groups.
 _ADDITIVE = ("sales_rows", "missing_rows", "known_amount", "scored_rows", "score_sum")
@@ -141,11 +142,11 @@ def parcelled_orders(shop: Shop) -> DataFrame:
     split_orders = (
         shop.bills.join(split_bills, "billing_id", "left")
         .groupBy("order_id")
-        .agg(F.sum(_or_one("count")).alias("parcel_rows"))
+        .agg(F.expr("sum(coalesce(count, 1)) AS parcel_rows"))
         .where("parcel_rows > 1")
     )
     orders = lookup_join(shop.orders, split_orders, "order_id", "left")
-    return orders.withColumn("parcel_rows", _or_one("parcel_rows")).drop("order_id")
+    return orders.fillna({"parcel_rows": 1}).drop("order_id")
 
 
 def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
@@ -156,43 +157,58 @@ def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
     ``order_rows`` and ``order_amount`` take each order once, at its lowest multiplier.
     """
     rows = lookup_join(orders, _buyer_weights(shop), "customer_id", source=shop.orders)
-    copies, buyer_rows = F.col("copies"), F.col("buyer_rows")
+    products = shop.products.select("product_id", "category_id", "price")
+    before_categories = (
+        lookup_join(rows, products, "product_id", "left", source=shop.orders)
+        .withColumn("copies", F.expr("parcel_rows * addresses"))
+        .groupBy(*also_by, "category_id")
+        .agg(
+            F.expr("sum(copies * review_rows) AS sales_rows"),
+            F.expr(f"sum(if({_UNPRICED}, copies * review_rows, 0)) AS missing_rows"),
+            F.expr("sum(price * (quantity * copies * review_rows)) AS list_amount"),
+            F.expr("sum(copies * scores) AS scored_rows"),
+            F.expr("sum(copies * score_sum) AS score_sum"),
+            F.expr("count(*) AS order_rows"),
+            F.expr("sum(price * quantity) AS order_amount"),
+        )
+    )
+    counts = ("sales_rows", "missing_rows", "scored_rows", "score_sum")
     return (
-        _with_amounts(shop, rows)
+        before_categories.join(_category_weights(shop), "category_id", "left")
+        .fillna(_NO_CATEGORY)
         .groupBy(*also_by, "category_name")
         .agg(
-            F.sum(copies * buyer_rows).alias("sales_rows"),
-            sum_or_zero(F.when(F.isnull("amount"), copies * buyer_rows)).alias("missing_rows"),
-            _in_currency(F.sum(F.col("amount") * buyer_rows)).alias("known_amount"),
-            sum_or_zero(copies * F.col("scored_rows")).alias("scored_rows"),
-            F.sum(copies * F.col("score_sum")).alias("score_sum"),
-            F.count("*").alias("order_rows"),
-            F.sum(promoted_amount()).alias("order_amount"),
+            *(F.expr(f"sum({name} * category_rows) AS {name}") for name in counts),
+            _in_currency("sum(list_amount * points)").alias("known_amount"),
+            F.expr("sum(order_rows) AS order_rows"),
+            _in_currency("sum(order_amount * lowest_points)").alias("order_amount"),
         )
     )
 
 
 def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
     """``known_amount`` and ``missing_rows`` of the sales rows per ``country`` and ``city``."""
+    products = (
+        lookup_join(shop.products, _category_weights(shop), "category_id", "left")
+        .fillna(_NO_CATEGORY)
+        .selectExpr("product_id", "category_rows", "price * points AS price")
+    )
     per_customer = (
-        _with_amounts(shop, orders)
+        lookup_join(orders, products, "product_id", "left", source=shop.orders)
+        .fillna({"category_rows": 1})
         .groupBy("customer_id")
         .agg(
-            F.sum("amount").alias("amount"),
-            sum_or_zero(F.when(F.isnull("amount"), F.col("copies"))).alias("missing"),
+            F.expr("sum(price * (quantity * parcel_rows)) AS amount"),
+            F.expr(f"sum(if({_UNPRICED}, parcel_rows * category_rows, 0)) AS missing_rows"),
         )
+        .join(_buyer_weights(shop), "customer_id")
     )
     return (
-        lookup_join(
-            _buyer_weights(shop, "country", "city"),
-            per_customer,
-            "customer_id",
-            source=shop.addresses,
-        )
+        lookup_join(shop.addresses, per_customer, "customer_id")
         .groupBy("country", "city")
         .agg(
-            _in_currency(F.sum(F.col("amount") * F.col("buyer_rows"))).alias("known_amount"),
-            F.sum(F.col("missing") * F.col("buyer_rows")).alias("missing_rows"),
+            _in_currency("sum(amount * review_rows)").alias("known_amount"),
+            F.expr("sum(missing_rows * review_rows) AS missing_rows"),
         )
     )
 
@@ -224,61 +240,54 @@ def overcount_by_category(shop: Shop) -> DataFrame:
 
 
 def _category_weights(shop: Shop) -> DataFrame:
-    """Per category, the rows that its subcategories and promotions make of one order
-    (``category_rows``), the sum of those rows' multipliers, and the lowest ``promotion_price``."""
-    subcategories = shop.subcategories.groupBy("category_id").agg(F.count("*").alias("subs"))
-    points = (_or_one("promotion_price") * _BASIS_POINTS).cast("bigint")
-    promotions = shop.promotions.groupBy("category_id").agg(
-        F.count("*").alias("promotions"),
-        F.sum(points).alias("points"),
-        F.min("promotion_price").alias("promotion_price"),
-    )
+    """Per known category, the rows that its subcategories and promotions make of one order
+    (``category_rows``), the sum of those rows' multipliers (``points``) and the lowest one."""
+    names = shop.categories.selectExpr("category_id", "category_name", "true AS known")
+    subcategories = shop.subcategories.select("category_id", "sub_category_id")
+    promotions = shop.promotions.select("category_id", "promotion_id", "promotion_price")
     return (
-        shop.categories.join(subcategories, "category_id", "left")
-        .join(promotions, "category_id", "left")
-        .select(
+        stack([names, subcategories, promotions])
+        .groupBy("category_id")
+        .agg(
+            F.expr("bool_or(known) AS known"),
+            F.expr("max(category_name) AS category_name"),
+            F.expr("greatest(count(sub_category_id), 1) AS subcategories"),
+            F.expr("greatest(count(promotion_id), 1) AS promotions"),
+            F.expr("coalesce(sum(1 - promotion_price), 0) AS discounts"),
+            F.expr("min(promotion_price) AS promotion_price"),
+        )
+        .where("known")
+        .selectExpr(
             "category_id",
             "category_name",
             "promotion_price",
-            (_or_one("subs") * _or_one("promotions")).alias("category_rows"),
-            (_or_one("subs") * F.coalesce("points", F.lit(_BASIS_POINTS))).alias("points"),
+            "subcategories * promotions AS category_rows",
+            f"subcategories * bigint((promotions - discounts) * {_BASIS_POINTS}) AS points",
+            f"bigint(promotion_price * {_BASIS_POINTS}) AS lowest_points",
         )
     )
 
 
-def _buyer_weights(shop: Shop, *place: str) -> DataFrame:
-    """Per known customer and place, the rows that their addresses and reviews make of one order."""
-    addresses = shop.addresses.groupBy("customer_id", *place).agg(F.count("*").alias("addresses"))
-    reviews = shop.reviews.groupBy("customer_id").agg(
-        F.count("*").alias("reviews"),
-        F.count("review_score").alias("scores"),
-        F.sum("review_score").alias("score_sum"),
-    )
-    customers = shop.customers.select("customer_id").where(F.isnotnull("customer_id"))
-    return addresses.join(customers.join(reviews, "customer_id", "left"), "customer_id").select(
-        "customer_id",
-        *place,
-        (F.col("addresses") * _or_one("reviews")).alias("buyer_rows"),
-        (F.col("addresses") * F.col("scores")).alias("scored_rows"),
-        (F.col("addresses") * F.col("score_sum")).alias("score_sum"),
-    )
-
-
-def _with_amounts(shop: Shop, orders: DataFrame) -> DataFrame:
-    """Add the ``copies`` of an order that parcels and category make, and their summed ``amount``
-    in basis points of the currency."""
-    products = shop.products.select("product_id", "category_id", "price")
-    weighted = lookup_join(products, _category_weights(shop), "category_id", "left")
-    parcel_rows = F.col("parcel_rows")
-    points = parcel_rows * F.coalesce("points", F.lit(_BASIS_POINTS))
-    return lookup_join(orders, weighted, "product_id", "left", source=shop.orders).withColumns(
-        {"copies": parcel_rows * _or_one("category_rows"), "amount": list_value() * points}
+def _buyer_weights(shop: Shop) -> DataFrame:
+    """Per known customer with an address, the rows that their ``addresses`` and their reviews
+    (``review_rows``) each make of one order, and the number and sum of their scores."""
+    known = shop.customers.selectExpr("customer_id", "true AS known")
+    addresses = shop.addresses.selectExpr("customer_id", "true AS is_address")
+    reviews = shop.reviews.selectExpr("customer_id", "true AS is_review", "review_score")
+    return (
+        stack([known, addresses, reviews])
+        .groupBy("customer_id")
+        .agg(
+            F.expr("bool_or(known) AS known"),
+            F.expr("count(is_address) AS addresses"),
+            F.expr("greatest(count(is_review), 1) AS review_rows"),
+            F.expr("count(review_score) AS scores"),
+            F.expr("sum(review_score) AS score_sum"),
+        )
+        .where("known AND addresses > 0")
+        .drop("known")
     )
 
 
-def _in_currency(basis_points: Column) -> Column:
-    return basis_points.cast("decimal(33,4)") * F.lit(1 / _BASIS_POINTS).cast("decimal(4,4)")
-
-
-def _or_one(column: str) -> Column:
-    return F.coalesce(column, F.lit(1))
+def _in_currency(basis_points: str) -> Column:
+    return F.expr(f"CAST({basis_points} AS decimal(33, 4)) * {1 / _BASIS_POINTS}")

@@ -14,6 +14,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.keys import key_counts
 from tillbook.sources.literal import literal_rows
+from tillbook.sources.scratch import stage
 from tillbook.sources.store import Shop
 from tillbook.sources.uploads import align_fields, by_folder, field_text
 
@@ -90,11 +91,12 @@ def duplicate_keys(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
 
 def ignored_changes(lines: DataFrame, shop: Shop, entities: Sequence[Entity]) -> DataFrame:
     """The valid lines that differ from the stored row with their key, which no load will update."""
+    valid = line_checks.check_lines(lines, entities).where("valid")
+    checked = stage(valid.drop("header_text", "line_text"), "folder")
 
     def changes(entity: Entity) -> DataFrame:
         key, *others = entity.columns
         stored = shop.table(entity).select(key, F.struct(*others).alias("stored"))
-        checked = line_checks.check_lines(lines, [entity])
         uploaded = line_checks.valid_rows(checked, entity, "folder", "file_name", "line_no")
         differing = [F.when(~F.equal_null(name, f"stored.{name}"), name) for name in others]
         return lookup_join(uploaded, stored, key).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources import files
-from tillbook.sources.literal import literal_rows
+from tillbook.sources.literal import literal_rows, parse_schema
 from tillbook.sources.scratch import Scratch
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
@@ -29,12 +29,12 @@ class _BatchFolders:
         return batch_id in self._finished(_BATCH)
 
     def _finished(self, kind: str) -> dict[int, str]:
-        markers = files.glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
+        markers = files.glob(self.spark, self.path, f"{kind}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        declared = rows.to(literal_rows(self.spark, [], self.schema).schema)
+        declared = rows.to(parse_schema(self.schema))
         writer = declared.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/{kind}-{batch_id}-{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,9 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, location = resolve(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern, sorted."""
+    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    file_system, location = resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 

@@ -4,21 +4,23 @@ An upload is ``<root>/<folder>/<name>.csv``. A large one may be a folder of that
 files that each start with a header, which is how cluster tools write CSV.
 """
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources import files
-from tillbook.sources.literal import literal_rows
+from tillbook.sources.literal import parse_schema
 from tillbook.sources.scratch import Scratch
-from tillbook.sources.uploads import LINES_SCHEMA, csv_lines
+from tillbook.sources.uploads import CSV_SUFFIX, LINES_SCHEMA, csv_lines
 
-LINES_PER_PART = 100_000
+LINES_PER_PART = 250_000
 
 # Names that Spark hides or a file system refuses are stored URL-encoded behind this marker.
 _ENCODED = "encoded~"
@@ -27,24 +29,25 @@ _UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[/:\\\p{{Cntrl}}]"
 # Hadoop and Arrow know some file systems under different schemes.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
 
 def read_landing_zone(spark: SparkSession, root: str, scratch: Scratch | None = None) -> DataFrame:
     """Find every upload below ``root`` and return its data lines, as in ``upload_lines``.
 
-    The files are read once, in splits of any size, so senders may go on changing them.
+    The files are read once, now, so what senders do to them afterwards does not matter.
     """
-    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(root)
-    return number_lines(_locate(text, root), scratch or Scratch(spark))
+    text = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(root))
+    return number_lines(text, root, scratch or Scratch(spark))
 
 
 def stream_landing_zone(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """A stream of the text of newly arrived uploads; pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n", **options)
-    return _locate(reader.text(root), root)
+    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(root))
 
 
-def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give freshly scanned lines their place in the file and the file's header.
+def number_lines(text: DataFrame, root: str, scratch: Scratch) -> DataFrame:
+    """Give freshly scanned lines their upload, their place in the file and the file's header.
 
     Each split of a file is numbered where it is read and then shifted by the splits before it,
     so no file is ever gathered in one task.
@@ -53,70 +56,51 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     scanned = scratch.stage(text.withColumn("id", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("size").over(in_file) - F.col("size")
-    splits = scratch.stage(
+    steps = F.split("path", "/+")
+    depth = sum(map(bool, files.qualified_uri(text.sparkSession, root).split("/")))
+    splits = (
         scanned.groupBy(*split)
         .agg(F.min(F.struct("id", "line_text")).alias("first"), F.count("*").alias("size"))
         .select(
             *split,
-            (lines_before + 1 - F.col("first.id")).alias("shift"),
-            F.first("first.line_text").over(in_file).alias("header_text"),
-        )
-    )
-    numbered = scanned.join(splits, split).withColumn("line_no", F.col("id") + F.col("shift"))
-    columns = literal_rows(text.sparkSession, [], LINES_SCHEMA).columns
-    return numbered.where(F.col("line_no") > 1).select(columns)
-
-
-def _locate(text: DataFrame, root: str) -> DataFrame:
-    """Label scanned text with the upload that it belongs to, and keep the ``.csv`` uploads."""
-    root_path = unquote(files.qualified_uri(text.sparkSession, root)).rstrip("/")
-    steps = F.split("_metadata.file_path", "/+")
-    depth = len([step for step in root_path.split("/") if step])
-    return csv_lines(
-        text.select(
             _decode_name(F.get(steps, depth)).alias("folder"),
             _decode_name(F.get(steps, depth + 1)).alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("uploaded_at"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
+            F.first("first.line_text").over(in_file).alias("header_text"),
+            (lines_before + 1 - F.col("first.id")).alias("shift"),
         )
     )
+    return (
+        scanned.join(scratch.stage(csv_lines(splits)), split)
+        .withColumn("line_no", F.col("id") + F.col("shift"))
+        .where("line_no > 1")
+        .select(parse_schema(LINES_SCHEMA).names)
+    )
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    # This filter on metadata prunes the listing, so unfinished transfers are never opened.
+    path = F.col("_metadata.file_path")
+    return text.where(path.endswith(CSV_SUFFIX) | path.contains(f"{CSV_SUFFIX}/")).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS uploaded_at",
+        "value AS line_text",
+    )
 
 
 def write_landing_zone(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Lay upload lines out as files under their own names, in a folder that does not exist yet.
 
     An upload with more than ``lines_per_part`` lines, or with several headers, becomes a folder
-    of parts that are written in parallel. Spark's writers cannot name files, so the tasks write
-    them through Arrow; a retried task writes the same files again.
+    of parts that are written in parallel.
     """
     spark = lines.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(f"{root} already exists")
     files.make_folder(spark, root)
-    scheme, _, location = files.qualified_uri(spark, root).partition(":")
-    root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-        unfinished = f"{base}/_attempt-{TaskContext.get().taskAttemptId()}"
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                target = f"{base}/{path.as_py()}"
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.create_dir(target.rpartition("/")[0])
-                file_system.move(unfinished, target)
-            yield batch.select(["path"])
-
-    written = _file_contents(lines, lines_per_part).mapInArrow(write_files, "path string")
-    written.write.format("noop").mode("append").save()
 
-
-def _file_contents(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """One row per file to write: its ``path`` below the root and its ``content``."""
-    upload, part = ["folder", "file_name"], ["part_no", "header_text"]
+    upload = ["folder", "file_name"]
+    part = [*upload, "part_no", "header_text"]
     lines = lines.withColumn("part_no", F.floor(F.col("line_no") / lines_per_part))
     in_upload = Window.partitionBy(*upload)
     part_name = F.format_string("part-%05d.csv", F.row_number().over(in_upload.orderBy(*part)))
@@ -126,12 +110,44 @@ def _file_contents(lines: DataFrame, lines_per_part: int) -> DataFrame:
         _encode_name(F.col("file_name")),
         F.when(F.count("*").over(in_upload) > 1, part_name),
     )
-    paths = lines.select(*upload, *part).distinct().withColumn("path", path)
-    # A line number occurs once per upload, so no list is longer than lines_per_part.
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    bodies = lines.groupBy(*upload, *part).agg(in_order["line_text"].alias("body"))
-    content = F.concat_ws("\n", "header_text", "body", F.lit(""))
-    return bodies.join(paths, [*upload, *part]).select("path", content.alias("content"))
+    in_writing_order = (
+        lines.repartition(*part)
+        .join(lines.select(part).distinct().withColumn("path", path), part)
+        .sortWithinPartitions(F.xxhash64("path"), "path", "line_no")
+        .select("path", "header_text", "line_text")
+    )
+    written = in_writing_order.mapInArrow(_file_writer(spark, root), "path string")
+    written.write.format("noop").mode("append").save()
+
+
+def _file_writer(spark: SparkSession, root: str) -> Callable:
+    """A task that writes its sorted lines, because Spark's own writers cannot name files.
+
+    A file appears whole or not at all, and a retried task writes the same files again.
+    """
+    scheme, _, location = files.qualified_uri(spark, root).partition(":")
+    root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[str]]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+            for start, end in zip([0, *ends], ends):
+                path, header = batch["path"][start].as_py(), batch["header_text"][start].as_py()
+                yield path, header, batch["line_text"][start:end].to_pylist()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        unfinished = f"{base}/_attempt-{TaskContext.get().taskAttemptId()}"
+        for (path, header), pieces in groupby(runs(batches), itemgetter(0, 1)):
+            with file_system.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(f"{header}\n".encode())
+                for _, _, texts in pieces:
+                    stream.write("\n".join([*texts, ""]).encode())
+            file_system.create_dir(f"{base}/{path.rpartition('/')[0]}")
+            file_system.move(unfinished, f"{base}/{path}")
+            yield pa.record_batch({"path": [path]})
+
+    return write
 
 
 def _encode_name(name: Column) -> Column:

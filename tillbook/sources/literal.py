@@ -1,6 +1,7 @@
 """DataFrames of a few rows that are known in Python, such as declarations and run summaries."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
+@cache
+def parse_schema(schema: str) -> StructType:
+    """The type that a list of columns such as ``"id bigint, name string"`` describes."""
+    return StructType.fromDDL(schema)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = parse_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -26,17 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/tillbook-{label}-{uuid.uuid4().hex}"
+def fresh_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, in ``parent`` or else in the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/tillbook-{label}-{uuid.uuid4().hex}"
 
 
 class Scratch:
     """A newly made folder, removed when its ``with`` block or else the application ends."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._root = fresh_path(spark, "scratch")
+        self._root = fresh_path(spark, "scratch", parent)
         self._file_system, self._location = files.resolve(spark, self._root)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

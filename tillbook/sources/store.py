@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from tillbook import entities
 from tillbook.entities import ENTITIES, Entity
 from tillbook.session import run_concurrently
 from tillbook.sources import files
-from tillbook.sources.literal import literal_rows
+from tillbook.sources.literal import literal_rows, parse_schema
 from tillbook.sources.scratch import Scratch
 
 
@@ -60,11 +59,21 @@ class Store:
         return self.spark.read.parquet(*self._existing_paths(entity))
 
     def append(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Append the rows' declared columns, matched by name, and return them as read back."""
-        path = self._own_path(entity)
-        before = self._data_files(entity, path)
-        rows.select(entity.columns).to(self._no_rows(entity).schema).write.parquet(path, "append")
-        return self._read_files(entity, sorted(self._data_files(entity, path) - before))
+        """Append the rows' declared columns, matched by name, and return them as read back.
+
+        The files are finished elsewhere and then moved in. Spark's own append would also publish
+        whatever a crashed writer had left in the table's work folder, doubling those rows.
+        """
+        table = self._own_path(entity)
+        files.make_folder(self.spark, table)
+        with Scratch(self.spark, parent=self.root) as scratch:
+            written = scratch.path(entity.table)
+            rows.select(entity.columns).to(parse_schema(entity.schema)).write.parquet(written)
+            added = []
+            for part in files.glob(self.spark, written, "part-*"):
+                added.append(f"{table}/{part.rpartition('/')[2]}")
+                files.move(self.spark, part, added[-1])
+        return self._read_files(entity, added)
 
     def _own_path(self, entity: Entity) -> str:
         return f"{self.root}/{entity.table}.parquet"
@@ -73,11 +82,6 @@ class Store:
         paths = [f"{folder}/{entity.table}.parquet" for folder in (self.base, self.root) if folder]
         return [path for path in paths if files.exists(self.spark, path)]
 
-    def _data_files(self, entity: Entity, path: str) -> set[str]:
-        if not files.exists(self.spark, path):
-            return set()
-        return set(map(unquote, self._read_files(entity, [path]).inputFiles()))
-
     def _read_files(self, entity: Entity, paths: list[str]) -> DataFrame:
         if not paths:
             return self._no_rows(entity)

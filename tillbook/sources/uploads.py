@@ -1,9 +1,11 @@
 """Uploaded CSV files as a table of lines, and the fields of those lines matched to columns.
 
 Every line carries the header that it is read under, so files of any layout share one scan.
+Column expressions that every load needs are cached, as each operator in them is a call to the JVM.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,17 @@ CSV_SUFFIX = ".csv"
 MAX_SHARED_HEADERS = 2_000
 MAX_SHARED_HEADER_BYTES = 2_000
 
-ValueReader = Callable[[Column], Column]
+Reading = tuple[Callable[[Column], Column], ...]
+
+
+def upload_lines_path(data_dir: str) -> str:
+    """Where a data folder keeps its ``upload_lines``."""
+    return f"{data_dir}/upload_lines.parquet"
 
 
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``upload_lines`` of a data folder: one row per data line of an uploaded file."""
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/upload_lines.parquet")
+    return spark.read.schema(LINES_SCHEMA).parquet(upload_lines_path(data_dir))
 
 
 def csv_lines(lines: DataFrame, entities: Iterable[Entity] | None = None) -> DataFrame:
@@ -48,21 +55,27 @@ def by_folder(entities: Sequence[Entity], value_for: Callable[[Entity], Column])
     return first_match((folder == entity.folder, value_for(entity)) for entity in entities)
 
 
-def declared_columns(entities: Sequence[Entity]) -> Column:
+@cache
+def declared_columns(*entities: Entity) -> Column:
     """The array of column names of the table that each line's folder belongs to."""
     return by_folder(entities, lambda entity: F.split(F.lit(",".join(entity.columns)), ","))
 
 
+@cache
+def names_in_header() -> Column:
+    """The array of names in each line's header."""
+    return csv_text.header_names(F.col("header_text"))
+
+
 def with_header_column(
     lines: DataFrame, name: str, from_names: Callable[[Column], Column]
 ) -> DataFrame:
     """Add a column that depends only on the folder and on the header's array of names.
 
-    Splitting a header costs as much as splitting a line, and most lines share a few headers, so
+    Splitting a header costs more than splitting a line, and most lines share a few headers, so
     it is computed once per distinct header.
     """
-    names = F.array(csv_text.header_names(F.col("header_text")))
-    computed = F.transform(names, lambda only: from_names(only))[0]
+    computed = F.get(F.transform(F.array(names_in_header()), from_names), 0)
     if lines.isStreaming:
         return lines.withColumn(name, computed)
     shared = (
@@ -77,9 +90,9 @@ def with_header_column(
 
 
 def pick_fields(
-    lines: DataFrame, wanted: Column, read_values: ValueReader = csv_text.trimmed_values
+    lines: DataFrame, wanted: Column, width: int, reading: Reading = csv_text.TRIMMED
 ) -> DataFrame:
-    """Add ``fields``: each line's values as text, in the order of the array of ``wanted`` names.
+    """Add ``fields``: each line's values as text, for an array of at most ``width`` wanted names.
 
     A field belongs to a name by the line's header, the first if the name repeats. A name that the
     header or a short line lacks gives null, and other fields are dropped.
@@ -88,19 +101,35 @@ def pick_fields(
     def places(names: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
-    placed = with_header_column(lines, "_places", places)
-    split = with_column_once(placed, "_written", csv_text.split_fields(F.col("line_text")))
-    picked = F.transform("_places", lambda place: F.get("_written", place))
-    return with_column_once(split, "fields", read_values(picked)).drop("_places", "_written")
+    rows = with_header_column(lines, "_places", places)
+    for step in _field_steps(width, reading):
+        rows = rows.withColumns(step)
+    return with_column_once(rows, "fields", F.array(*step)).select(*lines.columns, "fields")
+
+
+@cache
+def _field_steps(width: int, reading: Reading) -> list[dict[str, Column]]:
+    """The projections from a line to its values.
+
+    Plain columns stay in generated code and take half the time of a lambda over the array.
+    """
+    names = [f"_field_{number}" for number in range(width)]
+    return [
+        {"_written": csv_text.split_fields(F.col("line_text"))},
+        {name: F.get("_written", F.get("_places", number)) for number, name in enumerate(names)},
+        *({name: step(F.col(name)) for name in names} for step in reading),
+    ]
 
 
 def align_fields(
-    lines: DataFrame, entities: Sequence[Entity], read_values: ValueReader = csv_text.trimmed_values
+    lines: DataFrame, entities: Sequence[Entity], reading: Reading = csv_text.TRIMMED
 ) -> DataFrame:
     """The entities' ``.csv`` lines with their ``fields`` in the order of each one's table."""
-    return pick_fields(csv_lines(lines, entities), declared_columns(entities), read_values)
+    width = max(len(entity.fields) for entity in entities)
+    return pick_fields(csv_lines(lines, entities), declared_columns(*entities), width, reading)
 
 
+@cache
 def field_text(entity: Entity, column: str) -> Column:
     """The text of one column in lines that went through ``align_fields``."""
     return F.col("fields")[entity.columns.index(column)]

@@ -50,7 +50,7 @@ class StreamLoader:
 
         def load_files(text: DataFrame, batch_id: int) -> None:
             with Scratch(text.sparkSession) as scratch:
-                self.load_batch(number_lines(text, scratch), batch_id)
+                self.load_batch(number_lines(text, upload_dir, scratch), batch_id)
 
         self.store.create_missing(self.entities)
         text = stream_landing_zone(self.store.spark, upload_dir, **source_options)

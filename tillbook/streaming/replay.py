@@ -30,7 +30,7 @@ def replay(
     with Scratch(spark) as scratch:
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-        numbers = [int(path.rpartition("=")[2]) for path in files.glob(spark, f"{waiting}/*=*")]
+        numbers = [int(path.rpartition("=")[2]) for path in files.glob(spark, waiting, "*=*")]
         files.make_folder(spark, inbox)
         writer = consume(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
         for number in sorted(numbers):
