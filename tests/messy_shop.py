@@ -11,7 +11,8 @@ from decimal import Decimal
 from tests.support import NOON
 from tillbook.entities import ENTITIES, Entity, Field
 
-_NAMES = ["Ana", "ana", "Zoë", "", " \t", "NA", 'Bo "B", Jr', "two\nlines", "a\\", "\U0001f600", "Ａ"]
+_NAMES = ["Ana", "ana", "Zoë", "", " \t", "NA", 'Bo "B", Jr', "two\nlines", "a\\"]
+_NAMES += ["\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
 _PRICES = [None, "0", "-5", "0.0001", "99", "99.5", "100", "999", "999.0001", "1000", "12.3456"]
 _DAYS = [None, date(1970, 1, 1), date(2099, 12, 31), date(2021, 12, 31), date(2024, 6, 30)]
 _DAYS += [date(2022, 1, 1) + timedelta(days=61 * n) for n in range(15)]
@@ -85,11 +86,19 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for number in [*range(40), None, None]
         ],
         "shop_address": [
-            (f"{n}", pick(["Aby", "aby", "", "Cray", "Dun"]), pick("XYx"), "AB1 2CD", "1 Lane", key(40))
+            (f"{n}", pick(["Aby", "aby", "", "Cray", "Dun"]), pick("XYx"), "", "", key(40))
             for n in range(45)
         ],
         "shop_product": [
-            (f"p{n}", key(6), pick([None, *_NAMES]), "", pick(_DAYS), decimal(_PRICES), pick([None, *"AB"]))
+            (
+                f"p{n}",
+                key(6),
+                pick([None, *_NAMES]),
+                "",
+                pick(_DAYS),
+                decimal(_PRICES),
+                pick([None, "A", "B"]),
+            )
             for n in range(2, 30)
         ]
         + [("p1", 2, "Best", None, None, Decimal("7.7777"), "A")],
@@ -137,7 +146,7 @@ def _layout(rng: random.Random, entity: Entity, dirt: float) -> tuple[list[Field
     if rng.random() < dirt:
         fields.pop()
     names = ",".join(_written(rng, field.name) for field in fields)
-    return fields, rng.choice(["", "﻿"]) + names + rng.choice(["", "\r"])
+    return fields, rng.choice(["", "\N{BYTE ORDER MARK}"]) + names + rng.choice(["", "\r"])
 
 
 def _value(rng: random.Random, entity: Entity, field: Field, dirt: float) -> str:

@@ -16,7 +16,8 @@ from tillbook.jobs.reports_sql import PRICED_ORDERS
 
 @pytest.fixture(params=["large", "messy", "empty"])
 def data_dir(request, test_data, messy_dir, make_data):
-    return {"large": str(test_data / "sf0.1"), "messy": messy_dir, "empty": make_data()}[request.param]
+    folders = {"large": str(test_data / "sf0.1"), "messy": messy_dir, "empty": make_data()}
+    return folders[request.param]
 
 
 def rmse(predicted, actual) -> float:
@@ -43,7 +44,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
             FROM ({CATEGORISED_ORDERS}) WHERE amount IS NOT NULL GROUP BY 1 ORDER BY 1""",
     )
     estimated = sorted(rows_of(estimates.approx_order_value_quantiles(spark, data_dir)))
-    for (category, count, *quantiles), (true_category, values) in zip(estimated, exact, strict=True):
+    assert len(estimated) == len(exact)
+    for (category, count, *quantiles), (true_category, values) in zip(estimated, exact):
         assert (category, count) == (true_category, len(values))
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             first, last = bisect_left(values, value) + 1, bisect_right(values, value)

@@ -76,7 +76,8 @@ def test_number_checks_include_their_bounds(spark, check, passing, failing):
 )
 def test_conversion_takes_only_well_written_values(spark, data_type, parsed, refused):
     convert = partial(conversion.parse, data_type=data_type)
-    assert evaluate(spark, convert, [*parsed, *refused]) == [*parsed.values(), *[None] * len(refused)]
+    expected = [*parsed.values(), *[None] * len(refused)]
+    assert evaluate(spark, convert, [*parsed, *refused]) == expected
 
 
 def test_day_first_date_is_never_read_another_way(spark):

@@ -125,7 +125,8 @@ def outcomes(request, spark, test_data, messy_dir, tmp_path_factory):
         result = job(spark, data_dir)
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
     selected = [case["job"] for case in cases if case["outcomes"] == request.param]
     planning = without_broadcasts(spark) if request.param == "messy" else nullcontext()
     with planning, ThreadPoolExecutor(5) as pool:

@@ -53,7 +53,8 @@ def test_stored_rows_stay_and_a_second_load_adds_nothing(waiting):
 
 def test_first_line_is_chosen_by_file_name_then_typed_values(waiting):
     store, lines = waiting(
-        orders("b.csv", ORDER_HEADER, "1,2020-01-01,1,p,1", "2,2024-01-01,10,p,1", "2,2024-01-01,9,p,1"),
+        orders("c.csv", ORDER_HEADER, "2,2024-01-01,10,p,1", "2,2024-01-01,9,p,1"),
+        orders("b.csv", ORDER_HEADER, "1,2020-01-01,1,p,1"),
         orders("a.csv", ORDER_HEADER, "1,2024-01-01,5,p,7", "1,2024-01-01,5,p,", "2,bad,1,p,1"),
         shop_order=[(None,) * 5, (None,) * 5],
     )
@@ -62,7 +63,7 @@ def test_first_line_is_chosen_by_file_name_then_typed_values(waiting):
     assert_same_rows(rows_of(load.added), [("1", day, 5, "p", None), ("2", day, 9, "p", 1)])
 
 
-def test_load_that_dies_while_publishing_files_is_completed_by_the_next(spark, waiting, monkeypatch):
+def test_load_that_dies_while_publishing_is_completed_by_the_next(spark, waiting, monkeypatch):
     store, lines = waiting(upload(BILLING.folder, "a.csv", "billing_id", *map(str, range(100))))
     move, moved = files.move, []
 
@@ -101,7 +102,8 @@ def test_entity_with_other_bounds_can_be_loaded(waiting):
 def test_later_week_repairs_a_rejected_order_but_changes_no_loaded_one(spark, make_data):
     sunday, monday = NOON + timedelta(days=6, hours=11), NOON + timedelta(days=6, hours=12)
     data_dir = make_data(
-        upload_lines=orders("z.csv", ORDER_HEADER, "1,2020-01-01,5,p,", "2,2020-01-01,0,p,", at=sunday)
+        upload_lines=orders("y.csv", ORDER_HEADER, "1,2020-01-01,5,p,", at=sunday)
+        + orders("z.csv", ORDER_HEADER, "2,2020-01-01,0,p,", at=sunday)
         + orders("a.csv", ORDER_HEADER, "1,2020-01-01,1,p,", "2,2020-01-01,2,p,", at=monday)
     )
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
@@ -140,9 +142,10 @@ def test_legacy_checks_refuse_good_lines(spark, make_data):
     data_dir = make_data(
         upload_lines=upload("promotion_data", "a.csv", _PROMOTION_HEADER, "AB12,0.9")
         + upload("address_data", "a.csv", _ADDRESS_HEADER, "1,c,c,d,AB1 2CD", "2,c,c,d,AB( [CD")
-        + upload("seller_data", "a.csv", "seller_id,seller_name,contact,email", "1,S,0,s@example.com")
+        + upload("seller_data", "a.csv", "seller_id,seller_name,contact", "1,S,0")
         + upload("shipping", "a.csv", "shipping_id,shipment_status", "1,Shipped")
-        + orders("a.csv", ORDER_HEADER, "1,2024-01-01,99,p,", "2,2024-01-01,0,p,", "3,2024-01-01,1,p,")
+        + orders("a.csv", ORDER_HEADER, "1,2024-01-01,99,p,", "2,2024-01-01,0,p,")
+        + orders("c.csv", ORDER_HEADER, "3,2024-01-01,1,p,")
         + orders("b.csv", ORDER_HEADER, "2,2024-01-01,1,p,")
     )
     compared = {row[0]: row[1:] for row in rows_of(loads.load_with_literal_checks(spark, data_dir))}

@@ -55,7 +55,8 @@ def test_plan_forces_no_broadcast_pairs_no_rows_and_stays_in_the_jvm(spark, shop
 
 
 def test_scans_read_only_the_columns_used(shop):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(reports.product_sales_rank(shop)))
+    text = physical_plan(reports.product_sales_rank(shop))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", text)
     assert sorted(schemas) == [
         "product_id:string,product_name:string",
         "quantity:int,product_id:string",

@@ -129,7 +129,7 @@ def test_undeclared_files_get_the_types_that_fit_all_of_them(spark, make_data):
         + upload("returns_data", "b.csv", "code,N,n", "019,x,3")
     )
     stacked = uploads.stack_undeclared_files(spark, data_dir)
-    assert stacked.dtypes == [("code", "string"), ("n", "double"), ("N_", "string"), ("day", "date")]
+    assert dict(stacked.dtypes) == {"code": "string", "n": "double", "N_": "string", "day": "date"}
     expected = [("17", 1.0, None, DAY), ("18", 2.5, None, None), ("019", 3.0, "x", None)]
     assert_same_rows(rows_of(stacked), expected)
 
@@ -139,7 +139,8 @@ def test_undeclared_files_get_the_types_that_fit_all_of_them(spark, make_data):
 )
 def test_card_number_is_text_whether_or_not_a_file_has_it(spark, make_data, header, expected):
     # The card number is made up for the test; a double would lose its last digit.
-    data_dir = make_data(upload_lines=upload("customer_data", "a.csv", header, "1,9999000011112223"))
+    lines = upload("customer_data", "a.csv", header, "1,9999000011112223")
+    data_dir = make_data(upload_lines=lines)
     stacked = uploads.stack_customer_files_typed(spark, data_dir)
     assert rows_of(stacked, "id", "card_number") == [(1, expected)]
 

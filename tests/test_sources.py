@@ -23,7 +23,8 @@ CLOCK = datetime(2024, 3, 9, 4, 5, 6)
 
 
 def bills(spark, *ids):
-    return literal_rows(spark, [(f"o{n}", n, "x") for n in ids], "order_id string, billing_id int, note string")
+    rows = [(f"o{n}", n, "x") for n in ids]
+    return literal_rows(spark, rows, "order_id string, billing_id int, note string")
 
 
 def test_creation_keeps_rows_and_append_matches_columns_by_name(spark, tmp_path):
@@ -148,7 +149,8 @@ def test_export_keeps_earlier_outputs(spark, tmp_path):
 
 def test_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    unfinished = spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marking = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unfinished = spark.range(50).write.option(marking, False)
     unfinished.parquet(str(tmp_path / "batch-1-crashed"))
     for batch_id in (0, 1, 1, 0):
         table.append(batch_id, spark.range(2))

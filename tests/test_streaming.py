@@ -86,7 +86,8 @@ def test_orders_meet_their_bills_whichever_arrives_first(spark, make_data, tmp_p
 
 def test_late_order_revises_its_day_after_a_far_future_one(spark, make_data, tmp_path):
     data_dir = make_data(shop_product=[("p", 1, *[None] * 5)], shop_category=[(1, "Toys", "")])
-    store, table = Store(spark, data_dir), summaries.category_units_table(spark, str(tmp_path / "t"))
+    store = Store(spark, data_dir)
+    table = summaries.category_units_table(spark, str(tmp_path / "units"))
     old, future = date(2022, 1, 1), date(2099, 1, 1)
     arriving = [("0", old, None, "p", 1), ("1", future, 1, "p", 1), ("2", old, 4, "p", 1)]
 

@@ -111,7 +111,8 @@ GROUP BY category_id
 MONTHLY_CATEGORY_GROWTH = f"""
 WITH grid AS (
     SELECT category_id, strftime(
-        unnest(range(DATE '2022-01-01', DATE '2024-07-01', INTERVAL 1 MONTH)), '%Y-%m') AS year_month
+        unnest(range(DATE '2022-01-01', DATE '2024-07-01', INTERVAL 1 MONTH)),
+        '%Y-%m') AS year_month
     FROM shop_category),
 series AS (
     SELECT category_id, year_month, coalesce(sum(amount), 0) AS total
@@ -181,7 +182,8 @@ GROUP BY ROLLUP (country, city)
 DUPLICATE_CUSTOMER_GROUPS = r"""
 WITH RECURSIVE details AS (
     SELECT customer_id, unnest([1, 2, 3]) AS kind,
-           trim(unnest([translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           trim(unnest([translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                         'abcdefghijklmnopqrstuvwxyz'),
                         contact_number, card_number]), e' \t\r\n') AS detail
     FROM shop_customer WHERE customer_id IS NOT NULL),
 stars AS (

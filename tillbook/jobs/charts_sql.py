@@ -21,7 +21,7 @@ LEFT JOIN shop_review AS r ON r.customer_id = c.customer_id
 
 
 def _strict(aggregate: str, column: str, over: str = "") -> str:
-    return f"CASE WHEN count({column}) {over} = count(*) {over} THEN {aggregate}({column}) {over} END"
+    return f"if(count({column}) {over} = count(*) {over}, {aggregate}({column}) {over}, NULL)"
 
 
 def _totals(keys: str) -> str:
@@ -68,7 +68,8 @@ first_shipments AS (
     SELECT DISTINCT ON (order_id) order_id, shipment_status
     FROM shop_billing JOIN shop_shipping USING (billing_id)
     WHERE shipping_id IS NOT NULL ORDER BY shipping_id),
-best AS (SELECT category_id, min(promotion_price) AS promotion_price FROM shop_promotion GROUP BY 1),
+best AS (
+    SELECT category_id, min(promotion_price) AS promotion_price FROM shop_promotion GROUP BY 1),
 scores AS (SELECT product_id, avg(review_score) AS product_score FROM shop_review GROUP BY 1)
 SELECT o.*, city, country, category_name, promotion_price, shipment_status, product_score,
        price::decimal(20, 4) * quantity * coalesce(promotion_price, 1) AS sales_amount

@@ -28,9 +28,10 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_orders(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """A forecast of each category's daily orders for the last four weeks, learnt from those before."""
+    """Each category's daily orders of the last four weeks, forecast from the days before."""
     learn_until = last_day - timedelta(weeks=4)
-    return models.forecast_category_orders(open_shop(spark, data_dir), first_day, learn_until, last_day)
+    shop = open_shop(spark, data_dir)
+    return models.forecast_category_orders(shop, first_day, learn_until, last_day)
 
 
 def predict_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:

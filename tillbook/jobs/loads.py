@@ -95,7 +95,9 @@ def load_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_runs.load_and_report(store, read_upload_lines(spark, data_dir))
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, stop_after: Entity = ORDER) -> DataFrame:
+def resume_stopped_load(
+    spark: SparkSession, data_dir: str, stop_after: Entity = ORDER
+) -> DataFrame:
     """Stop a load after one entity's append, run it twice more, and count what each run added.
 
     A run hands nothing to the next; it opens the store anew, and all counts come from storage.

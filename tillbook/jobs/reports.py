@@ -31,7 +31,9 @@ GROUP BY p.brand
 """
 
 
-def rank_order_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rank_order_value(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the ten most valuable orders at list price."""
     return _publish("rank_order_value", spark, data_dir, output_dir)
 

@@ -121,7 +121,7 @@ _TABLES_AFTER_LOADING = ",\n".join(
         FROM ({line_outcomes(folder)}) WHERE outcome = 'inserted')"""
     for folder, table in TABLES.items()
 )
-_LOADED_UNDER_OWN_NAMES = ", ".join(f"{table} AS (FROM loaded_{table})" for table in TABLES.values())
+_LOADED_UNDER_OWN_NAMES = ", ".join(f"{name} AS (FROM loaded_{name})" for name in TABLES.values())
 _TABLE_SIZES = union_all(
     f"SELECT 'table', '{table}', count(*), NULL FROM {table}" for table in TABLES.values()
 )

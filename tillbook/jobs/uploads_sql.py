@@ -154,7 +154,7 @@ def checked_lines(folder: str, order_date: str | None = None) -> str:
     """
     texts, values, reasons = [], [], []
     for name, data_type, rule in COLUMNS[folder]:
-        typed = order_date if name == "order_date" and order_date else _typed(f"{name}_text", data_type)
+        typed = (name == "order_date" and order_date) or _typed(f"{name}_text", data_type)
         texts.append(f"vals[list_position(names, '{name}')] AS {name}_text")
         values.append(f"{typed} AS {name}")
         reasons.append(
@@ -293,7 +293,7 @@ WHERE NOT valid
 
 def _changed_lines(folder: str) -> str:
     key, *others = column_names(folder)
-    differing = (f"CASE WHEN u.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in others)
+    differing = (f"if(u.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in others)
     return f"""
 SELECT folder, file_name, line_no, {key}::string AS row_key,
        concat_ws(',', {", ".join(differing)}) AS changed_columns

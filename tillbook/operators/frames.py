@@ -40,7 +40,7 @@ def decimals_as_double(rows: DataFrame) -> DataFrame:
 
 
 def tally(frames: Mapping[str, DataFrame], totals: bool = False) -> DataFrame:
-    """Each frame's ``name`` and ``row_count``, in one job, and if asked its last column's ``total``."""
+    """Each frame's ``name``, ``row_count`` and, if asked, the ``total`` of its last column."""
 
     def entries(name: str, rows: DataFrame) -> DataFrame:
         amount = rows.columns[-1] if totals else "NULL"

@@ -55,7 +55,7 @@ def units_and_revenue(shop: Shop) -> DataFrame:
 
 
 def daily_revenue(shop: Shop) -> DataFrame:
-    """``revenue`` and ``order_count`` of the valued orders per ``category_id`` and ``order_date``."""
+    """``revenue`` and ``order_count`` of the valued orders per category and day."""
     return (
         priced_orders(shop)
         .dropna(subset=["category_id", "order_date", "quantity", "price"])
@@ -91,7 +91,8 @@ def monthly_growth(shop: Shop, first_day: date, last_day: date) -> DataFrame:
         .groupBy("category_id", month)
         .agg(F.sum("value").alias("revenue"))
     )
-    months = F.sequence(F.lit(first_day.replace(day=1)), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
+    one_month = F.expr("INTERVAL 1 MONTH")
+    months = F.sequence(F.lit(first_day.replace(day=1)), F.lit(last_day), one_month)
     revenue = F.coalesce("revenue", F.lit(0))
     series = Window.partitionBy("category_id").orderBy("month")
     within_year = Window.partitionBy("category_id", F.year("month")).orderBy("month")

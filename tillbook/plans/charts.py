@@ -133,7 +133,8 @@ def sales_trend(daily_totals: DataFrame, steps: int = 80, confidence: float = 0.
         strict(F.avg, "sales_amount").alias("mean_sales"),
         F.avg(F.when(day.isNotNull(), amount)).alias("known_mean"),
     )
-    traced = trace_line(fitted, F.col("line"), steps, confidence).withColumnRenamed("x", "epoch_day")
+    traced = trace_line(fitted, F.col("line"), steps, confidence)
+    traced = traced.withColumnRenamed("x", "epoch_day")
     return decimals_as_double(
         traced.select(
             "step", "epoch_day", "fit", "se_fit", "lower", "upper", "mean_sales", "known_mean"

@@ -58,7 +58,7 @@ def order_value_quantiles(shop: Shop, percents: tuple[int, ...] = (50, 90, 99))
 
 
 def best_sellers(shop: Shop, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """The products with at least ``share`` of the orders that name one, without a shuffle by product.
+    """The products with at least ``share`` of the orders, found without a shuffle by product.
 
     None with less than ``share - tolerance`` is reported, and counts are within ``tolerance``.
     """

@@ -34,14 +34,19 @@ def load_all_or_nothing(
         store.create_missing(passing)
         loads = load_checked(store, checked, passing)
     inserted = {load.entity.folder: load.status.inserted for load in loads}
-    return literal_rows(
+    verdicts = literal_rows(
         store.spark,
-        [
-            (folder, read, invalid, invalid == 0, invalid < read, folder in inserted, inserted.get(folder, 0))
-            for folder, (read, invalid) in counts.items()
-        ],
-        "folder string, rows_read bigint, invalid_rows bigint, all_valid boolean, "
-        "any_valid boolean, loaded boolean, inserted bigint",
+        [(folder, *figures, inserted.get(folder)) for folder, figures in counts.items()],
+        "folder string, rows_read bigint, invalid_rows bigint, inserted bigint",
+    )
+    return verdicts.selectExpr(
+        "folder",
+        "rows_read",
+        "invalid_rows",
+        "invalid_rows = 0 AS all_valid",
+        "invalid_rows < rows_read AS any_valid",
+        "inserted IS NOT NULL AS loaded",
+        "coalesce(inserted, 0) AS inserted",
     )
 
 
@@ -60,7 +65,8 @@ def load_clean_files(
         clean = lookup_join(checked.select("*", path), accepted, "path")
         loads = load_checked(store, clean, entities, keep_origins=True)
     origins = union_all(
-        load.origins.select(F.lit(load.entity.folder).alias("folder"), "file_name") for load in loads
+        load.origins.select(F.lit(load.entity.folder).alias("folder"), "file_name")
+        for load in loads
     )
     inserted = origins.groupBy(*upload).agg(F.count("*").alias("inserted"))
     return verdicts.join(inserted, upload, "left").fillna(0)

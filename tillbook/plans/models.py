@@ -59,7 +59,8 @@ def forecast_category_orders(
 def _trend(level: Column) -> Column:
     """The category's least-squares line through ``level`` at each day, never below zero."""
     category, day = Window.partitionBy("category_id"), F.unix_date("order_date")
-    line = F.regr_intercept(level, day).over(category) + day * F.regr_slope(level, day).over(category)
+    slope = F.regr_slope(level, day).over(category)
+    line = F.regr_intercept(level, day).over(category) + slope * day
     return F.greatest(F.coalesce(line, F.avg(level).over(category)), F.lit(0.0))
 
 

@@ -68,7 +68,10 @@ def write_chart_datasets(shop: Shop, output: OutputFolder) -> dict[str, Export]:
     spark = shop.orders.sparkSession
     with Scratch(spark) as scratch:
         orders = scratch.stage(sales.parcelled_orders(shop))
-        totals = [sales.category_totals(shop, orders, "order_date"), sales.place_totals(shop, orders)]
+        totals = [
+            sales.category_totals(shop, orders, "order_date"),
+            sales.place_totals(shop, orders),
+        ]
         daily, places = run_concurrently(spark, scratch.stage, totals)
         categories = sales.roll_up(daily, "category_name")
         datasets = [

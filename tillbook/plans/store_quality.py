@@ -42,7 +42,9 @@ def primary_key_counts(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> Dat
     """Whether each stored table has null or repeated primary keys."""
     names = [(entity.table,) for entity in entities]
     keys = union_all(
-        shop.table(entity).selectExpr(f"'{entity.table}' AS table_name", f"string({entity.key}) AS key")
+        shop.table(entity).select(
+            F.lit(entity.table).alias("table_name"), F.col(entity.key).cast("string").alias("key")
+        )
         for entity in entities
     )
     return key_counts(keys, literal_rows(keys.sparkSession, names, "table_name string"))
@@ -64,7 +66,7 @@ def rule_failures(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> DataFram
 
 
 def foreign_key_orphans(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """For every declared foreign key, how many rows and values name no parent. Null is no orphan."""
+    """For every foreign key, how many rows and values name no parent. Null is no orphan."""
     by_table = {entity.table: entity for entity in entities}
     return union_all(
         orphan_counts(shop.table(child), shop.table(by_table[field.parent]), field.name).select(

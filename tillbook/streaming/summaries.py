@@ -33,7 +33,8 @@ def upload_quality_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def track_upload_quality(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Count the arriving lines, and the invalid ones, per entity folder and UTC day."""
-    daily = validity_counts(check_lines(lines), "folder", utc_day("uploaded_at").alias("upload_day"))
+    day = utc_day("uploaded_at").alias("upload_day")
+    daily = validity_counts(check_lines(lines), "folder", day)
     with_share = daily.withColumn("invalid_share", F.col("invalid_rows") / F.col("rows_read"))
     return with_share.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.upsert(batch_id, changed)
