@@ -60,8 +60,8 @@ CUSTOMER = Entity(
     (
         Field("customer_id", "bigint"),
         Field("email", "string", not_null=True, rule=checks.is_email),
-        Field("first_name", "string", not_null=True, rule=checks.is_present),
-        Field("last_name", "string", not_null=True, rule=checks.is_present),
+        Field("first_name", "string", not_null=True, rule=checks.is_known),
+        Field("last_name", "string", not_null=True, rule=checks.is_known),
         Field("contact_number", "string", not_null=True, rule=checks.is_customer_phone),
         Field("card_number", "string", rule=checks.is_card_number),
     ),
@@ -71,7 +71,7 @@ CATEGORY = Entity(
     "category_data",
     (
         Field("category_id", "bigint"),
-        Field("category_name", "string", not_null=True, rule=checks.is_present),
+        Field("category_name", "string", not_null=True, rule=checks.is_known),
         Field(
             "category_description",
             "string",
@@ -90,7 +90,7 @@ PRODUCT = Entity(
         Field("product_description", "string", rule=partial(checks.shorter_than, length=100)),
         Field("registration_date", "date", rule=checks.is_known),
         Field("price", "decimal(14,4)", rule=partial(checks.at_most, high=10_000)),
-        Field("brand", "string", rule=checks.is_present),
+        Field("brand", "string", rule=checks.is_known),
     ),
 )
 PROMOTION = Entity(
@@ -136,7 +136,7 @@ ORDER = Entity(
         Field("order_id", "string"),
         Field("order_date", "date", rule=checks.is_known),
         Field("quantity", "int", rule=partial(checks.in_range, low=1, high=10)),
-        Field("product_id", "string", rule=checks.is_present, parent="shop_product"),
+        Field("product_id", "string", rule=checks.is_known, parent="shop_product"),
         Field("customer_id", "bigint", parent="shop_customer"),
     ),
 )
@@ -145,7 +145,7 @@ SUBCATEGORY = Entity(
     "sub_category_data",
     (
         Field("sub_category_id", "string"),
-        Field("sub_category_name", "string", rule=checks.is_present),
+        Field("sub_category_name", "string", rule=checks.is_known),
         Field("category_id", "bigint", parent="shop_category"),
     ),
 )

@@ -1,10 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side that is under Spark's broadcast threshold is left for Spark to broadcast. Beyond that, hot
-keys are found in a sample and salted: their rows are dealt out over many tasks, and their few
-partners are copied to each. Adaptive skew handling cannot do this job alone, because it skips
-joins with a freshly aggregated side and never splits the right side of a left join. The sample
-only steers where rows go; the result is always that of the plain join.
+A side that is under Spark's broadcast threshold is left for Spark to broadcast. Beyond that, one
+scan of the key column finds the hot keys, and they are salted: their rows are dealt out over many
+tasks, and their few partners are copied to each. Adaptive skew handling cannot do this alone,
+because it skips joins with a freshly aggregated side and never splits the right side of a left
+join. Salting only steers where rows go; the result is always that of the plain join.
 """
 
 from typing import Literal
@@ -12,36 +12,27 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.frequent import frequent_values
+
 How = Literal["inner", "left"]
 
-# A key that is not among this many most frequent ones holds under 0.2% of the rows.
-_MAX_HOT_KEYS = 500
-_SAMPLE_BYTES = 8 * 1024 * 1024
+# Keys with a smaller share of the rows are not salted, so there are at most 2,000 hot ones.
+_LEAST_HOT_SHARE = 0.001
 _SALT, _MATCHED = "_salt", "_matched"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the rows; it errs far on the high side after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark estimates the rows to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The key values, null included, that alone would fill half of an even shuffle partition."""
-    keys = rows.select(key)
-    if fits_broadcast(keys):
+    if fits_broadcast(rows.select(key)):
         return []
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
-    size, frequent = sample.agg(
-        F.count("*"), F.call_function("approx_top_k", F.col(key), F.lit(_MAX_HOT_KEYS))
-    ).first()
-    limit = max(size / _partitions(rows.sparkSession) / 2, 1)
-    return [value for value, count in frequent if count > limit]
+    share = max(0.5 / _partitions(rows.sparkSession), _LEAST_HOT_SHARE)
+    return [row.value for row in frequent_values(rows, key, share, share / 2).collect()]
 
 
 def lookup_join(
@@ -55,7 +46,7 @@ def lookup_join(
     """Join facts, whose keys may be hot, to a table with one or a few rows per key.
 
     When ``facts`` is costly to compute, pass the table that its key comes from as ``source``,
-    and that is sampled instead.
+    and that is searched for hot keys instead.
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)

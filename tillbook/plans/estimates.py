@@ -1,11 +1,10 @@
 """Approximate figures from mergeable sketches, whose size does not grow with the orders."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import year_month
+from tillbook.operators.frequent import frequent_values
 from tillbook.plans.orders import in_known_category, priced_orders
 from tillbook.sources.store import Shop
 
@@ -13,9 +12,6 @@ from tillbook.sources.store import Shop
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 5_000
-# A frequent-items sketch that tracks n items miscounts by at most this many n-ths of the rows.
-_FREQUENCY_ERROR = 3.5
-_MERGE_GROUPS = 256
 
 
 def buyers_by_category_month(shop: Shop) -> DataFrame:
@@ -62,27 +58,6 @@ def best_sellers(shop: Shop, share: float = 0.005, tolerance: float = 0.001) ->
 
     None with less than ``share - tolerance`` is reported, and counts are within ``tolerance``.
     """
-    if not 0 < tolerance < share:
-        raise ValueError("the tolerance must lie between 0 and the share")
-    tracked = math.ceil(_FREQUENCY_ERROR / (tolerance / 2))
-    most_reported = math.ceil(1 / (share - tolerance))
-    # Sketches are merged in two levels, so that no task receives one from every input partition.
-    sketches = (
-        shop.orders.where(F.isnotnull("product_id"))
-        .select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("orders"),
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
-        )
-    )
-    # A constant group gives no row for no orders, where Spark fails on merging no sketches.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.sum("orders").alias("total_orders"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-    )
-    return (
-        merged.selectExpr("total_orders", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
-        .where(F.col("count") >= F.col("total_orders") * (share - tolerance / 2))
-        .selectExpr("item AS product_id", "count AS approx_orders", "total_orders")
-    )
+    named = shop.orders.where(F.isnotnull("product_id"))
+    frequent = frequent_values(named, "product_id", share, tolerance)
+    return frequent.toDF("product_id", "approx_orders", "total_orders")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.joins import fanout_join, lookup_join
-from tillbook.plans.orders import categorised_products, home_addresses, list_value
+from tillbook.plans.orders import categorised_products, home_addresses
 from tillbook.sources.store import Shop
 
 # Multipliers are carried as whole basis points. Spark would round a product of weights and two
@@ -36,47 +36,58 @@ def sales_detail(shop: Shop) -> DataFrame:
     buyers = fanout_join(addresses, scores, "customer_id", "left", source=shop.addresses)
     statuses = shop.shipments.select("billing_id", "shipment_status")
     parcels = fanout_join(shop.bills, statuses, "billing_id", "left").drop("billing_id")
-    products = shop.products.select(
-        "product_id", "category_id", "product_name", "price", "brand"
-    ).withColumn("known_product_id", F.col("product_id"))
+    variants = (
+        shop.categories.join(shop.subcategories, "category_id", "left")
+        .join(shop.promotions, "category_id", "left")
+        .select("category_id", "category_name", "sub_category_name", "promotion_price")
+    )
+    catalogue = lookup_join(shop.products, variants, "category_id", "left").select(
+        "product_id",
+        F.col("product_id").alias("known_product_id"),
+        "product_name",
+        "price",
+        "brand",
+        *variants.columns[1:],
+        _promoted_unit_price(),
+    )
+    catalogue = decimals_as_double(catalogue)
 
     # The joins that add the most rows come last, so that those rows are not shuffled again.
     rows = fanout_join(shop.orders, parcels, "order_id", "left")
-    rows = lookup_join(rows, products, "product_id", "left", source=shop.orders)
     rows = fanout_join(rows, buyers, "customer_id", source=shop.orders)
-    names = shop.categories.select("category_id", "category_name", F.lit(True).alias("known"))
-    rows = lookup_join(rows, names, "category_id", "left").withColumn(
-        "category_id", F.when(F.col("known"), F.col("category_id"))
-    )
-    for table, column in (
-        (shop.promotions, "promotion_price"),
-        (shop.subcategories, "sub_category_name"),
-    ):
-        rows = lookup_join(rows, table.select("category_id", column), "category_id", "left")
-    return decimals_as_double(
-        rows.select(
-            "customer_id",
-            "city",
-            "country",
-            "quantity",
-            "shipment_status",
-            "price",
-            "brand",
-            "sub_category_name",
-            "review_score",
-            "category_name",
-            "product_name",
-            F.col("known_product_id").alias("product_id"),
-            "promotion_price",
-            "order_date",
-            promoted_amount().alias("sales_amount"),
-        )
+    rows = lookup_join(rows, catalogue, "product_id", "left", source=shop.orders)
+    return rows.select(
+        "customer_id",
+        "city",
+        "country",
+        "quantity",
+        "shipment_status",
+        "price",
+        "brand",
+        "sub_category_name",
+        "review_score",
+        "category_name",
+        "product_name",
+        F.col("known_product_id").alias("product_id"),
+        "promotion_price",
+        "order_date",
+        _sales_amount(),
     )
 
 
-def promoted_amount() -> Column:
-    """List value times the promotion's multiplier, which is 1 where there is none."""
-    return list_value() * F.coalesce("promotion_price", F.lit(1).cast("decimal(6,4)"))
+def _promoted_unit_price() -> Column:
+    """Price times the promotion's multiplier, which is 1 where there is none.
+
+    It is scaled to a whole number, which a double holds exactly. Each of the far more numerous
+    sales rows then gets the same amount as from decimal arithmetic, at a fraction of the cost.
+    """
+    multiplier = F.coalesce("promotion_price", F.lit(1).cast("decimal(6,4)"))
+    return (F.col("price") * multiplier * _BASIS_POINTS**2).cast("double").alias("unit_price")
+
+
+def _sales_amount() -> Column:
+    # Adding zero turns the -0.0 of a returned free item into 0.0.
+    return (F.col("unit_price") * F.col("quantity") / _BASIS_POINTS**2 + 0.0).alias("sales_amount")
 
 
 def seller_detail(shop: Shop) -> DataFrame:
@@ -108,27 +119,24 @@ def order_facts(shop: Shop) -> DataFrame:
     )
     scores = shop.reviews.groupBy("product_id").agg(F.avg("review_score").alias("product_score"))
     categories = _category_weights(shop).select("category_id", "category_name", "promotion_price")
-    products = lookup_join(
-        shop.products.select("product_id", "category_id", "price"),
-        categories,
-        "category_id",
-        "left",
-    ).join(scores, "product_id", "left")
+    products = decimals_as_double(
+        lookup_join(shop.products, categories, "category_id", "left")
+        .select("product_id", "category_name", "promotion_price", _promoted_unit_price())
+        .join(scores, "product_id", "left")
+    )
 
     rows = lookup_join(shop.orders, first_shipments, "order_id", "left")
     rows = lookup_join(rows, home_addresses(shop), "customer_id", source=shop.orders)
     rows = lookup_join(rows, products, "product_id", "left", source=shop.orders)
-    return decimals_as_double(
-        rows.select(
-            *shop.orders.columns,
-            "city",
-            "country",
-            "category_name",
-            "promotion_price",
-            "shipment_status",
-            "product_score",
-            promoted_amount().alias("sales_amount"),
-        )
+    return rows.select(
+        *shop.orders.columns,
+        "city",
+        "country",
+        "category_name",
+        "promotion_price",
+        "shipment_status",
+        "product_score",
+        _sales_amount(),
     )
 
 

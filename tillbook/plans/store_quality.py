@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CUSTOMER, ENTITIES, PRODUCT, SELLER, Entity
+from tillbook.entities import CUSTOMER, ENTITIES, PRODUCT, SELLER, Entity, Field
 from tillbook.functions import checks
 from tillbook.operators import rules
 from tillbook.operators.frames import union_all
@@ -53,11 +53,14 @@ def primary_key_counts(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> Dat
 def rule_failures(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """For every column that uploads are checked on, how many stored rows would fail that check."""
 
+    def passes(field: Field) -> Column:
+        value = F.col(field.name)
+        has_value = checks.is_present if field.data_type == "string" else checks.is_known
+        return has_value(value) & field.rule(value) if field.rule else has_value(value)
+
     def failures(entity: Entity) -> DataFrame:
         column_rules = {
-            field.name: (field.rule or checks.is_known)(F.col(field.name))
-            for field in entity.fields
-            if entity.requires(field)
+            field.name: passes(field) for field in entity.fields if entity.requires(field)
         }
         counts = rules.failure_counts(shop.table(entity), column_rules)
         return counts.select(F.lit(entity.table).alias("table_name"), "*")

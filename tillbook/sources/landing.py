@@ -53,7 +53,9 @@ def number_lines(text: DataFrame, root: str, scratch: Scratch) -> DataFrame:
     so no file is ever gathered in one task.
     """
     split = ["path", "split_start"]
-    scanned = scratch.stage(text.withColumn("id", F.monotonically_increasing_id()))
+    # Rebalancing turns any mix of tiny and huge uploads into a table of evenly sized files.
+    in_reading_order = text.withColumn("id", F.monotonically_increasing_id())
+    scanned = scratch.stage(in_reading_order.hint("rebalance", *split))
     in_file = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("size").over(in_file) - F.col("size")
     steps = F.split("path", "/+")
