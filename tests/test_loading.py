@@ -48,6 +48,7 @@ def test_stored_rows_stay_and_a_second_load_adds_nothing(waiting):
     assert first.status[1:] == (5, 2, 1, 1, 1)
     assert second.status[1:] == (5, 2, 3, 0, 0)
     assert rows_of(second.added) == []
+    assert store.read_additions(BILLING).inputFiles() == first.added.inputFiles()
     assert_same_rows(rows_of(store.read(BILLING)), [(1, "a"), (2, "b"), (3, "x")])
 
 
@@ -65,16 +66,15 @@ def test_first_line_is_chosen_by_file_name_then_typed_values(waiting):
 
 def test_load_that_dies_while_publishing_is_completed_by_the_next(spark, waiting, monkeypatch):
     store, lines = waiting(upload(BILLING.folder, "a.csv", "billing_id", *map(str, range(100))))
-    move, moved = files.move, []
+    move_into = files.move_into
 
-    def die_at_third_file(*args):
-        if len(moved) == 2:
-            raise OSError("storage is gone")
-        moved.append(move(*args))
+    def die_at_third_file(session, paths, folder):
+        move_into(session, paths[:2], folder)
+        raise OSError("storage is gone")
 
     many_files = settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"})
     with many_files, monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "move", die_at_third_file)
+        patch.setattr(files, "move_into", die_at_third_file)
         load_uploads(store, lines, [BILLING])
     [load] = load_uploads(store, lines, [BILLING])
     assert (load.status.already_stored, load.status.inserted) == (20, 80)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from tillbook.functions import checks
 
@@ -201,3 +201,8 @@ ENTITIES = (
     SELLER,
     BILLING,
 )
+
+
+def per_folder(read: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    """Every entity's rows, under the name of its upload folder."""
+    return {entity.folder: read(entity) for entity in ENTITIES}

@@ -4,12 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.defaults import FIRST_DAY, LAST_DAY
 from tillbook.plans import categories, customers, orders, products
 from tillbook.sources.store import open_shop
 
-# The default reporting period. Stored orders also carry stray dates, decades away.
-FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2024, 6, 30)
-
 
 def rank_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order ranked by value, not only the first ten."""

@@ -1,10 +1,8 @@
 """Jobs that audit the stored tables. They report what they find and change nothing."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillbook.jobs.defaults import CLOSING_TIME
 from tillbook.operators.rules import Rules, split_valid
 from tillbook.plans import store_quality
 from tillbook.sources.exports import OutputFolder
@@ -46,19 +44,9 @@ def validate_orders_custom_rules(
 
     One pass writes both sides, as the partitions ``outcome=passed`` and ``outcome=rejected``.
     """
-    rules = plausible_order_rules(date(2024, 8, 1)) if rules is None else rules
+    if rules is None:
+        rules = store_quality.plausible_order_rules(CLOSING_TIME.date())
     validated = store_quality.validate_orders(open_shop(spark, data_dir), rules)
     output = OutputFolder.of(spark, output_dir)
     written = output.write_table(validated, "validated_orders", "outcome").rows
     return split_valid(written).rejected
-
-
-def plausible_order_rules(today: date) -> Rules:
-    """What an order must meet to be believed."""
-    return {
-        "has_id": F.isnotnull("order_id"),
-        "quantity_range": F.col("quantity").between(1, 10),
-        "product_priced": F.col("price") > 0,
-        "after_registration": F.col("order_date") >= F.col("registration_date"),
-        "not_future": F.col("order_date") <= today,
-    }

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.analytics import FIRST_DAY, LAST_DAY
+from tillbook.jobs.defaults import FIRST_DAY, LAST_DAY
 from tillbook.plans import estimates, models
 from tillbook.sources.store import open_shop
 

@@ -1,19 +1,17 @@
 """Jobs that load the waiting uploads into a writable copy of the store."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import entities
-from tillbook.entities import ENTITIES, ORDER, Entity
+from tillbook.entities import ENTITIES, ORDER, Entity, per_folder
 from tillbook.functions.conversion import DAY_FIRST_FORMATS, ISO_DATE
-from tillbook.operators.frames import decimals_as_double
+from tillbook.operators.frames import count_rows, decimals_as_double
 from tillbook.operators.loading import load_uploads
 from tillbook.plans import gated_loads, legacy_load, load_runs
 from tillbook.plans.store_quality import describe_tables
 from tillbook.session import run_concurrently
-from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store, open_shop
 from tillbook.sources.uploads import read_upload_lines
@@ -103,22 +101,21 @@ def resume_stopped_load(
     A run hands nothing to the next; it opens the store anew, and all counts come from storage.
     """
     root = Scratch(spark).path("store")
-    runs = {
-        "added_first": ENTITIES[: ENTITIES.index(stop_after) + 1],
-        "added_second": ENTITIES,
-        "added_third": ENTITIES,
-    }
-    sizes = [load_runs.table_sizes(Store(spark, root, data_dir))]
-    for reached in runs.values():
+    runs = [ENTITIES[: ENTITIES.index(stop_after) + 1], ENTITIES, ENTITIES]
+    states = []
+    for reached in runs:
         store = Store(spark, root, data_dir)
         load_uploads(store, read_upload_lines(spark, data_dir), reached)
-        sizes.append(load_runs.table_sizes(store))
-    rows = [
-        (folder, *(after[folder] - before[folder] for before, after in pairwise(sizes)), final)
-        for folder, final in sizes[-1].items()
-    ]
-    counts = ", ".join(f"{name} bigint" for name in (*runs, "rows_after"))
-    return literal_rows(spark, rows, f"folder string, {counts}")
+        states.append(per_folder(store.read_additions))
+    final = per_folder(store.read)
+    first, second, third = states
+    return count_rows("folder", first=first, second=second, third=third, final=final).selectExpr(
+        "folder",
+        "first AS added_first",
+        "second - first AS added_second",
+        "third - second AS added_third",
+        "final AS rows_after",
+    )
 
 
 def load_orders_week_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.entities import ORDER
+from tillbook.jobs.defaults import CLOSING_TIME
 from tillbook.operators.frames import tally
 from tillbook.operators.loading import load_uploads
 from tillbook.plans import publishing, reports
@@ -15,9 +16,6 @@ from tillbook.sources.scratch import Scratch, checkpoint
 from tillbook.sources.store import Store, open_shop
 from tillbook.sources.uploads import read_upload_lines
 
-# The time stamped on the exports of the July 2024 close, unless the caller gives another.
-MONTH_END_CLOCK = datetime(2024, 8, 1, 6, 5, 9)
-
 SALES_PER_BRAND = """
 SELECT p.brand,
        sum(o.orders) AS order_count,
@@ -82,7 +80,7 @@ def export_reports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    clock: datetime = MONTH_END_CLOCK,
+    clock: datetime = CLOSING_TIME,
 ) -> DataFrame:
     """Write all six ranking reports and confirm each from its files."""
     shop = open_shop(spark, data_dir).pinned()
@@ -94,7 +92,7 @@ def export_chart_datasets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    clock: datetime = MONTH_END_CLOCK,
+    clock: datetime = CLOSING_TIME,
 ) -> DataFrame:
     """Write the data of every chart from one state of the store and confirm each from its files."""
     shop = open_shop(spark, data_dir).pinned()
@@ -107,7 +105,7 @@ def update_store_and_reports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    clock: datetime = MONTH_END_CLOCK,
+    clock: datetime = CLOSING_TIME,
 ) -> DataFrame:
     """The whole run: put the waiting uploads in a landing zone, load it and write every output."""
     with Scratch(spark) as scratch:

@@ -7,8 +7,8 @@ returns what the stream has left on storage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.entities import BILLING, ENTITIES, ORDER
-from tillbook.operators.frames import tally
+from tillbook.entities import BILLING, ENTITIES, ORDER, per_folder
+from tillbook.operators.frames import count_rows
 from tillbook.sources.landing import write_landing_zone
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
@@ -86,14 +86,10 @@ def _quarantining_loader(spark: SparkSession, data_dir: str) -> StreamLoader:
 
 
 def _outcome(loader: StreamLoader) -> DataFrame:
-    def sizes(read, name: str) -> DataFrame:
-        counted = tally({entity.folder: read(entity) for entity in loader.entities})
-        return counted.selectExpr("name AS folder", f"row_count AS {name}")
-
     quarantined = loader.quarantine.read().groupBy("folder").agg(F.count("*").alias("quarantined"))
     return (
-        sizes(loader.store.read_additions, "inserted")
+        count_rows("folder", inserted=per_folder(loader.store.read_additions))
         .join(quarantined, "folder", "left")
-        .join(sizes(loader.store.read, "rows_after"), "folder")
+        .join(count_rows("folder", rows_after=per_folder(loader.store.read)), "folder")
         .fillna(0)
     )

@@ -39,6 +39,15 @@ def decimals_as_double(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
+def count_rows(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
+    """A table of row counts, with a row per name, as ``label``, and a column per keyword.
+
+    Each keyword gives the frame to count for every name.
+    """
+    counts = [tally(frames).drop("total").toDF(label, name) for name, frames in columns.items()]
+    return reduce(lambda left, right: left.join(right, label), counts)
+
+
 def tally(frames: Mapping[str, DataFrame], totals: bool = False) -> DataFrame:
     """Each frame's ``name``, ``row_count`` and, if asked, the ``total`` of its last column."""
 

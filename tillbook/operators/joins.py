@@ -7,9 +7,10 @@ because it skips joins with a freshly aggregated side and never splits the right
 join. Salting only steers where rows go; the result is always that of the plain join.
 """
 
+from functools import lru_cache
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frequent import frequent_values
@@ -31,7 +32,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """The key values, null included, that alone would fill half of an even shuffle partition."""
     if fits_broadcast(rows.select(key)):
         return []
-    share = max(0.5 / _partitions(rows.sparkSession), _LEAST_HOT_SHARE)
+    return _scan_for_hot_keys(rows, key, max(0.5 / _partitions(rows), _LEAST_HOT_SHARE))
+
+
+@lru_cache(maxsize=16)
+def _scan_for_hot_keys(rows: DataFrame, key: str, share: float) -> list:
+    """Cached, because the plans of one run join the same order table again and again."""
     return [row.value for row in frequent_values(rows, key, share, share / 2).collect()]
 
 
@@ -74,7 +80,7 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    ways = _partitions(left.sparkSession)
+    ways = _partitions(left)
     # Null keys match nothing, but a left join still has to carry them, so they are dealt out too.
     in_left, in_right = _is_among(key, hot_left) | F.isnull(key), _is_among(key, hot_right)
     right = right.where(F.isnotnull(key)).withColumn(_MATCHED, F.lit(True))
@@ -101,5 +107,5 @@ def _salts(dealt: Column, copied: Column, ways: int) -> Column:
     )
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,13 +1,13 @@
 """Checking uploaded lines against their entity's types, required columns and rules."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity, Field
 from tillbook.functions import conversion
+from tillbook.functions.caching import built_once
 from tillbook.functions.labels import first_match
 from tillbook.operators.frames import with_column_once
 from tillbook.sources.uploads import align_fields, by_folder, field_text
@@ -27,12 +27,13 @@ def check_fields(aligned: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return checked.withColumn("valid", F.size("failures") == 0)
 
 
+@built_once
 def typed_value(entity: Entity, field: Field) -> Column:
     """One column of aligned lines in its declared type; null if missing or mistyped."""
     return conversion.parse(field_text(entity, field.name), field.data_type)
 
 
-@cache
+@built_once
 def typed_columns(entity: Entity) -> tuple[Column, ...]:
     """All columns in their declared types, for lines that are known to be valid."""
     return tuple(
@@ -79,12 +80,12 @@ def normalise_dates(
     return with_column_once(aligned.withColumn("format_no", format_no), "fields", F.array(*fields))
 
 
-@cache
+@built_once
 def _failures(*entities: Entity) -> Column:
     return F.array_compact(by_folder(entities, _column_outcomes))
 
 
-@cache
+@built_once
 def _column_outcomes(entity: Entity) -> Column:
     return F.array(*(_failure(entity, field) for field in entity.fields))
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
@@ -65,26 +65,28 @@ class Load:
 
 
 def load_uploads(
-    store: Store, lines: DataFrame, entities: Sequence[Entity] = ENTITIES
+    store: Store,
+    lines: DataFrame,
+    entities: Sequence[Entity] = ENTITIES,
+    precedence: Precedence = BY_FILE_NAME,
 ) -> list[Load]:
     """Create missing tables, check every line and append the valid ones that have a new key."""
     store.create_missing(entities)
     if len(entities) == 1:
-        return load_checked(store, check_lines(lines, entities), entities)
+        return load_checked(store, check_lines(lines, entities), entities, precedence)
     with staged_lines(check_lines(lines, entities)) as checked:
-        return load_checked(store, checked, entities)
+        return load_checked(store, checked, entities, precedence)
 
 
 @contextmanager
-def staged_lines(checked: DataFrame, by: str = "folder") -> Iterator[DataFrame]:
-    """Keep checked lines, partitioned by a column, for the length of a block.
+def staged_lines(
+    checked: DataFrame, *also_keep: Column | str, by: str = "folder"
+) -> Iterator[DataFrame]:
+    """Keep what a load needs of checked lines, partitioned by a column, for the length of a block.
 
-    They are then parsed only once, and each of several loads reads just its own. Only invalid
-    lines keep their ``line_text``.
+    They are then parsed only once, and each of several loads reads just its own.
     """
-    kept = checked.drop("header_text").withColumn(
-        "line_text", F.when(~F.col("valid"), F.col("line_text"))
-    )
+    kept = checked.select("folder", "file_name", "fields", "valid", *also_keep)
     with Scratch(checked.sparkSession) as scratch:
         yield scratch.stage(kept, by)
 

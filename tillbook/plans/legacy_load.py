@@ -12,6 +12,7 @@ The legacy loader differs from the standard one in these ways:
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.line_checks import check_lines, typed_value
 from tillbook.operators.loading import Load, load_checked, load_uploads, staged_lines
 from tillbook.plans.gated_loads import UNGATED
+from tillbook.session import run_concurrently
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import by_folder
@@ -79,9 +81,12 @@ def compare_with_standard(legacy: Store, standard: Store, lines: DataFrame) -> D
     ``gate_failures`` counts the lines of ``gate_folder`` that fail the legacy checks. The added
     keys fall into ``only_legacy``, ``only_standard``, ``same_rows`` and ``differing_rows``.
     """
-    failures, legacy_loads = load_with_legacy_checks(legacy, lines)
+    both = [partial(load_with_legacy_checks, legacy), partial(load_uploads, standard)]
+    (failures, legacy_loads), standard_loads = run_concurrently(
+        legacy.spark, lambda load: load(lines), both
+    )
     added = [_added_rows(load, "legacy") for load in legacy_loads]
-    added += [_added_rows(load, "standard") for load in load_uploads(standard, lines)]
+    added += [_added_rows(load, "standard") for load in standard_loads]
     old, new = F.col("legacy"), F.col("standard")
     differences = (
         union_all(added)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ENTITIES, Entity
+from tillbook.entities import Entity, per_folder
 from tillbook.functions.labels import utc_day
-from tillbook.operators.frames import tally, union_all
+from tillbook.operators.frames import count_rows, union_all
 from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
 from tillbook.operators.loading import (
     LoadStatus,
@@ -21,19 +21,12 @@ from tillbook.sources.store import Store
 from tillbook.sources.uploads import align_fields
 
 
-def table_sizes(store: Store, entities: Sequence[Entity] = ENTITIES) -> dict[str, int]:
-    """The number of rows now in each entity's table, by folder."""
-    counted = tally({entity.folder: store.read(entity) for entity in entities})
-    return {row.name: row.row_count for row in counted.collect()}
-
-
 def load_and_report(store: Store, lines: DataFrame) -> DataFrame:
     """Load all entities. Returns each one's status, and its table's size as ``rows_after``."""
-    loads = load_uploads(store, lines)
-    sizes = table_sizes(store)
-    counts = ", ".join(f"{name} bigint" for name in (*LoadStatus._fields[1:], "rows_after"))
-    rows = [(*load.status, sizes[load.entity.folder]) for load in loads]
-    return literal_rows(store.spark, rows, f"folder string, {counts}")
+    statuses = [load.status for load in load_uploads(store, lines)]
+    counts = ", ".join(f"{name} bigint" for name in LoadStatus._fields[1:])
+    sizes = count_rows("folder", rows_after=per_folder(store.read))
+    return literal_rows(store.spark, statuses, f"folder string, {counts}").join(sizes, "folder")
 
 
 def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -45,7 +38,7 @@ def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFra
     monday = F.trunc(utc_day("uploaded_at"), "week")
     added = [literal_rows(store.spark, [], f"{entity.schema}, run_week date")]
     store.create_missing([entity])
-    with staged_lines(check_lines(lines, [entity]).withColumn("week", monday), "week") as checked:
+    with staged_lines(check_lines(lines, [entity]), monday.alias("week"), by="week") as checked:
         for (week,) in sorted(checked.select("week").distinct().collect()):
             load = load_entity(store, checked.where(F.col("week") == week), entity)
             added.append(load.added.withColumn("run_week", F.lit(week)))

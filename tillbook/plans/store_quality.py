@@ -1,6 +1,7 @@
 """How good the stored tables are. Nothing enforces their keys, and old rows met no rules."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,3 +131,14 @@ def validate_orders(shop: Shop, order_rules: rules.Rules) -> DataFrame:
     with_products = lookup_join(shop.orders, shop.products, "product_id", "left")
     validated = rules.validate(with_products, order_rules)
     return validated.select(*shop.orders.columns, "failed_rules", "outcome")
+
+
+def plausible_order_rules(today: date) -> rules.Rules:
+    """What an order must meet to be believed."""
+    return {
+        "has_id": F.isnotnull("order_id"),
+        "quantity_range": F.col("quantity").between(1, 10),
+        "product_priced": F.col("price") > 0,
+        "after_registration": F.col("order_date") >= F.col("registration_date"),
+        "not_future": F.col("order_date") <= today,
+    }

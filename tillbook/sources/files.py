@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark is configured for."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +26,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, location = resolve(spark, source)
-    if not file_system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def move_into(spark: SparkSession, paths: Sequence[str], folder: str) -> list[str]:
+    """Move files or folders, one by one, into a folder on the same file system.
+
+    Returns their new paths. The folder is created if there is something to move.
+    """
+    if paths:
+        make_folder(spark, folder)
+    targets = [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
+    for path, target in zip(paths, targets):
+        file_system, location = resolve(spark, path)
+        if not file_system.rename(location, resolve(spark, target)[1]):
+            raise OSError(f"could not move {path} to {target}")
+    return targets
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

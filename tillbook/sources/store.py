@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import entities
 from tillbook.entities import ENTITIES, Entity
@@ -64,16 +65,14 @@ class Store:
         The files are finished elsewhere and then moved in. Spark's own append would also publish
         whatever a crashed writer had left in the table's work folder, doubling those rows.
         """
-        table = self._own_path(entity)
-        files.make_folder(self.spark, table)
+        table, size = self._own_path(entity), Observation()
+        declared = rows.select(entity.columns).to(parse_schema(entity.schema))
         with Scratch(self.spark, parent=self.root) as scratch:
             written = scratch.path(entity.table)
-            rows.select(entity.columns).to(parse_schema(entity.schema)).write.parquet(written)
-            added = []
-            for part in files.glob(self.spark, written, "part-*"):
-                added.append(f"{table}/{part.rpartition('/')[2]}")
-                files.move(self.spark, part, added[-1])
-        return self._read_files(entity, added)
+            declared.observe(size, F.count("*").alias("rows")).write.parquet(written)
+            # Spark writes a file even for no rows; such files would pile up with every idle run.
+            parts = files.glob(self.spark, written, "part-*") if size.get["rows"] else []
+            return self._read_files(entity, files.move_into(self.spark, parts, table))
 
     def _own_path(self, entity: Entity) -> str:
         return f"{self.root}/{entity.table}.parquet"

@@ -1,17 +1,16 @@
 """Uploaded CSV files as a table of lines, and the fields of those lines matched to columns.
 
 Every line carries the header that it is read under, so files of any layout share one scan.
-Column expressions that every load needs are cached, as each operator in them is a call to the JVM.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import Entity
 from tillbook.functions import csv_text
+from tillbook.functions.caching import built_once
 from tillbook.functions.labels import first_match
 from tillbook.operators.frames import with_column_once
 
@@ -55,13 +54,13 @@ def by_folder(entities: Sequence[Entity], value_for: Callable[[Entity], Column])
     return first_match((folder == entity.folder, value_for(entity)) for entity in entities)
 
 
-@cache
+@built_once
 def declared_columns(*entities: Entity) -> Column:
     """The array of column names of the table that each line's folder belongs to."""
     return by_folder(entities, lambda entity: F.split(F.lit(",".join(entity.columns)), ","))
 
 
-@cache
+@built_once
 def names_in_header() -> Column:
     """The array of names in each line's header."""
     return csv_text.header_names(F.col("header_text"))
@@ -107,7 +106,7 @@ def pick_fields(
     return with_column_once(rows, "fields", F.array(*step)).select(*lines.columns, "fields")
 
 
-@cache
+@built_once
 def _field_steps(width: int, reading: Reading) -> list[dict[str, Column]]:
     """The projections from a line to its values.
 
@@ -129,7 +128,7 @@ def align_fields(
     return pick_fields(csv_lines(lines, entities), declared_columns(*entities), width, reading)
 
 
-@cache
+@built_once
 def field_text(entity: Entity, column: str) -> Column:
     """The text of one column in lines that went through ``align_fields``."""
     return F.col("fields")[entity.columns.index(column)]

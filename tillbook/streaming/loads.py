@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.entities import ENTITIES, Entity
 from tillbook.operators.line_checks import check_lines, invalid_lines
-from tillbook.operators.loading import BY_ARRIVAL, load_checked, staged_lines
+from tillbook.operators.loading import BY_ARRIVAL, load_checked, load_uploads, staged_lines
 from tillbook.sources.batched import AppendTable
 from tillbook.sources.landing import number_lines, stream_landing_zone
 from tillbook.sources.scratch import Scratch
@@ -58,7 +59,11 @@ class StreamLoader:
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Check and load one batch; of several lines with one key, the earliest arrival wins."""
-        with staged_lines(check_lines(lines, self.entities)) as checked:
+        if self.quarantine_dir is None:
+            load_uploads(self.store, lines, self.entities, BY_ARRIVAL)
+            return
+        text_if_invalid = F.when(~F.col("valid"), F.col("line_text")).alias("line_text")
+        also_kept = ("uploaded_at", "line_no", "failures", text_if_invalid)
+        with staged_lines(check_lines(lines, self.entities), *also_kept) as checked:
             load_checked(self.store, checked, self.entities, BY_ARRIVAL)
-            if self.quarantine_dir:
-                self.quarantine.append(batch_id, invalid_lines(checked))
+            self.quarantine.append(batch_id, invalid_lines(checked))

@@ -30,11 +30,12 @@ def replay(
     with Scratch(spark) as scratch:
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-        numbers = [int(path.rpartition("=")[2]) for path in files.glob(spark, waiting, "*=*")]
         files.make_folder(spark, inbox)
-        writer = consume(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
-        for number in sorted(numbers):
-            files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        writer = consume(reader.parquet(inbox))
+        folders = files.glob(spark, waiting, "delivery=*")
+        for folder in sorted(folders, key=lambda path: int(path.rpartition("=")[2])):
+            files.move_into(spark, [folder], inbox)
             drain(writer, scratch.path("checkpoint"))
 
 
