@@ -41,7 +41,7 @@ def test_update_builds_a_store_from_nothing_and_can_be_repeated(run, tmp_path):
     report = tmp_path / "output/most_profitable_products_2024-03-09_04_05_06.csv"
     [part] = report.glob("part-*")
     assert part.read_text() == 'product_name,total_amount_sold\n"Kite, red",25.0\n'
-    assert len(list((tmp_path / "output").iterdir())) == 2 * (6 + 11)
+    assert len(list((tmp_path / "output").iterdir())) == 2 * (1 + 6 + 11)
 
 
 def test_load_can_hold_back_whole_files(run):

@@ -77,10 +77,12 @@ SQL = {
     uploads.upload_date_audit: uploads_sql.UPLOAD_DATE_AUDIT,
     uploads.rule_failure_counts: uploads_sql.RULE_FAILURE_COUNTS,
     uploads.duplicate_key_check: uploads_sql.DUPLICATE_UPLOAD_KEYS,
+    uploads.resent_upload_files: uploads_sql.RESENT_UPLOAD_FILES,
     uploads.quarantine_invalid_lines: uploads_sql.INVALID_LINES,
     uploads.ignored_reupload_changes: uploads_sql.IGNORED_REUPLOAD_CHANGES,
     audits.audit_foreign_keys: audits_sql.FOREIGN_KEY_ORPHANS,
     audits.audit_primary_keys: audits_sql.STORED_KEY_COUNTS,
+    audits.double_entered_orders: audits_sql.DOUBLE_ENTERED_ORDERS,
     audits.orphan_orders_awaiting_parents: audits_sql.ORPHANS_AWAITING_PARENTS,
     audits.check_stored_customers: audits_sql.STORED_CUSTOMER_FLAGS,
     audits.validate_orders_custom_rules: audits_sql.IMPLAUSIBLE_ORDERS,

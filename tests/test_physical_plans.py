@@ -71,7 +71,8 @@ def test_top_lists_are_cut_down_before_they_are_shuffled(shop):
 
 def test_hot_product_is_salted_when_products_are_too_many_to_broadcast(spark, shop):
     with without_broadcasts(spark):
-        text = physical_plan(orders.priced_orders(shop))
+        text = physical_plan(orders.priced_orders(shop).select("value"))
+    assert "ReadSchema: struct<quantity:int,product_id:string>" in text
     assert re.search(r"hashpartitioning\(product_id#\d+, _salt", text)
 
 

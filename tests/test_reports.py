@@ -138,10 +138,11 @@ def test_undeclared_files_get_the_types_that_fit_all_of_them(spark, make_data):
     ("header", "expected"), [("id,card_number", "9999000011112223"), ("id", None)]
 )
 def test_card_number_is_text_whether_or_not_a_file_has_it(spark, make_data, header, expected):
-    # The card number is made up for the test; a double would lose its last digit.
+    # The card number is made up for the test.
     lines = upload("customer_data", "a.csv", header, "1,9999000011112223")
     data_dir = make_data(upload_lines=lines)
     stacked = uploads.stack_customer_files_typed(spark, data_dir)
+    assert dict(stacked.dtypes) == {"id": "bigint", "card_number": "string"}
     assert rows_of(stacked, "id", "card_number") == [(1, expected)]
 
 

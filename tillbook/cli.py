@@ -52,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    result = args.command(build_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.command(build_session(args.master, settings), args)
     if result is not None:
         result.show(args.show, truncate=False)
 
@@ -99,6 +100,9 @@ def _saved(rows: DataFrame, prefix: str, folder: str | None) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=40, help="number of result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 

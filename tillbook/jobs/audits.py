@@ -26,6 +26,11 @@ def audit_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_quality.rule_failures(open_shop(spark, data_dir))
 
 
+def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases stored under more than one order id, and the value that they add to the reports."""
+    return store_quality.double_entries(open_shop(spark, data_dir))
+
+
 def orphan_orders_awaiting_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown products and customers of stored orders, and whether the uploads have them."""
     shop, lines = open_shop(spark, data_dir), read_upload_lines(spark, data_dir)

@@ -35,6 +35,14 @@ STORED_KEY_COUNTS = union_all(
     for folder, table in TABLES.items()
 )
 
+DOUBLE_ENTERED_ORDERS = """
+SELECT order_date, customer_id, product_id, quantity, count(DISTINCT order_id) AS order_ids,
+       (price::decimal(20, 4) * quantity * (order_ids - 1))::double AS surplus_value
+FROM shop_order LEFT JOIN shop_product USING (product_id)
+WHERE order_date NOTNULL AND customer_id NOTNULL AND product_id NOTNULL AND quantity NOTNULL
+GROUP BY order_date, customer_id, product_id, quantity, price HAVING order_ids > 1
+"""
+
 ORPHANS_AWAITING_PARENTS = union_all(
     f"""
 SELECT '{kind}' AS parent_kind, {kind}_id::string AS parent_key, count(*) AS order_count,

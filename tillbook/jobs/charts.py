@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import charts, sales
+from tillbook.plans import charts, sales, sales_totals
 from tillbook.plans.store_quality import with_uploaded_sellers
 from tillbook.sources.store import open_shop
 from tillbook.sources.uploads import read_upload_lines
@@ -26,7 +26,7 @@ def order_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_overcount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the repeated rows of the sales relation inflate each category's charted sales."""
-    return sales.overcount_by_category(open_shop(spark, data_dir))
+    return sales_totals.overcount_by_category(open_shop(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,9 @@ def customers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _category_totals(spark: SparkSession, data_dir: str, *also_by: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
-    return sales.category_totals(shop, sales.parcelled_orders(shop), *also_by)
+    return sales_totals.category_totals(shop, sales_totals.parcelled_orders(shop), *also_by)
 
 
 def _place_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
-    return sales.place_totals(shop, sales.parcelled_orders(shop))
+    return sales_totals.place_totals(shop, sales_totals.parcelled_orders(shop))

@@ -282,6 +282,21 @@ FROM ({FOLDERS}) LEFT JOIN ({ALL_CHECKED_LINES}) USING (folder)
 GROUP BY folder
 """
 
+RESENT_UPLOAD_FILES = f"""
+WITH keys AS (
+    SELECT DISTINCT folder, file_name, key_text,
+           first(file_name) OVER (PARTITION BY folder, key_text ORDER BY uploaded_at, file_name)
+               AS original_file
+    FROM ({ALL_CHECKED_LINES}) WHERE key_text IS NOT NULL)
+SELECT DISTINCT ON (folder, file_name) *
+FROM (SELECT folder, file_name,
+             sum(count(*)) OVER (PARTITION BY folder, file_name)::bigint AS key_count,
+             original_file, count(*) AS shared_keys
+      FROM keys GROUP BY folder, file_name, original_file)
+WHERE original_file <> file_name AND 2 * shared_keys >= key_count
+ORDER BY shared_keys DESC, original_file
+"""
+
 INVALID_LINES = f"""
 SELECT folder, file_name, line_no, line_text,
        array_to_string(failed, ',') AS failed_columns, len(failed)::int AS failure_count

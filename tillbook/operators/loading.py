@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
@@ -18,6 +18,7 @@ from tillbook.functions.aggregates import sum_or_zero
 from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.line_checks import check_lines, lines_of, typed_columns
 from tillbook.session import run_concurrently
+from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch, checkpoint
 from tillbook.sources.store import Store
 
@@ -78,6 +79,12 @@ def load_uploads(
         return load_checked(store, checked, entities, precedence)
 
 
+def status_rows(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
+    """One row per load, with the fields of its status."""
+    counts = ", ".join(f"{name} bigint" for name in LoadStatus._fields[1:])
+    return literal_rows(spark, [load.status for load in loads], f"folder string, {counts}")
+
+
 @contextmanager
 def staged_lines(
     checked: DataFrame, *also_keep: Column | str, by: str = "folder"
@@ -134,7 +141,7 @@ def load_entity(
     origins = checkpoint(new_rows) if keep_origins else None
     added = store.append(entity, origins if keep_origins else new_rows)
     status = LoadStatus(entity.folder, **counts.get)
-    log.info("loaded %s: %s", entity.table, status)
+    log.log(logging.WARNING if status.rejected else logging.INFO, "%s: %s", entity.table, status)
     return Load(entity, status, added, origins)
 
 

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.labels import year_month
 from tillbook.operators.clipping import sigma_clip
-from tillbook.operators.frames import decimals_as_double
+from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.regression import fit_line
-from tillbook.plans.orders import (
-    in_known_category,
-    list_value,
-    order_totals,
-    priced_orders,
-)
+from tillbook.plans.orders import in_known_category, list_value, order_totals, priced_orders
 from tillbook.sources.store import Shop
 
 
@@ -145,8 +140,7 @@ def promotion_discount_cost(shop: Shop) -> DataFrame:
     )
     still_open = Window.partitionBy("category_id").orderBy(F.desc_nulls_first("order_date"))
     used = (
-        daily_revenue(shop)
-        .unionByName(expiries, allowMissingColumns=True)
+        stack([daily_revenue(shop), expiries])
         .withColumn("promotion_id", F.min("offer").over(still_open)["promotion_id"])
         .groupBy("promotion_id")
         .agg(sum_or_zero("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))

@@ -1,6 +1,6 @@
 """The data behind the shop's charts, including the means, bands and lines drawn over them.
 
-The sales charts start from the totals in ``sales``. In them one unknown amount makes its total
+The sales charts start from the totals in ``sales_totals``. One unknown amount makes its total
 unknown, and with it every mean over the totals; the ``known_`` columns give the same figures with
 unknown values skipped.
 """
@@ -15,7 +15,7 @@ from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import with_position
 from tillbook.operators.regression import fit_line, trace_line
 from tillbook.plans.orders import order_totals
-from tillbook.plans.sales import complete_amount, roll_up
+from tillbook.plans.sales_totals import complete_amount, roll_up
 from tillbook.sources.scratch import checkpoint
 from tillbook.sources.store import Shop
 

@@ -10,11 +10,11 @@ from tillbook.functions.labels import utc_day
 from tillbook.operators.frames import count_rows, union_all
 from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
 from tillbook.operators.loading import (
-    LoadStatus,
     Precedence,
     load_entity,
     load_uploads,
     staged_lines,
+    status_rows,
 )
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
@@ -23,10 +23,8 @@ from tillbook.sources.uploads import align_fields
 
 def load_and_report(store: Store, lines: DataFrame) -> DataFrame:
     """Load all entities. Returns each one's status, and its table's size as ``rows_after``."""
-    statuses = [load.status for load in load_uploads(store, lines)]
-    counts = ", ".join(f"{name} bigint" for name in LoadStatus._fields[1:])
-    sizes = count_rows("folder", rows_after=per_folder(store.read))
-    return literal_rows(store.spark, statuses, f"folder string, {counts}").join(sizes, "folder")
+    statuses = status_rows(store.spark, load_uploads(store, lines))
+    return statuses.join(count_rows("folder", rows_after=per_folder(store.read)), "folder")
 
 
 def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -56,6 +54,7 @@ def load_with_date_formats(
     normalised = normalise_dates(align_fields(lines, [entity]), entity, column, formats)
     precedence = Precedence(leading=("file_name",), trailing=("format_no",))
     store.create_missing([entity])
-    load = load_entity(store, check_fields(normalised, [entity]), entity, precedence, True)
+    checked = check_fields(normalised, [entity])
+    load = load_entity(store, checked, entity, precedence, keep_origins=True)
     pattern = F.get(F.lit(list(formats)), "format_no")
     return load.origins.select(*entity.columns, pattern.alias("date_pattern"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.labels import range_label, year_month
-from tillbook.operators.frames import decimals_as_double
+from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import with_position
 from tillbook.plans.charts import OTHER_PRICES, PRICE_RANGES, PRICE_STEP, TOP_PRICE
@@ -76,12 +76,11 @@ def price_histogram(shop: Shop) -> DataFrame:
 def reviews_vs_sales(shop: Shop) -> DataFrame:
     """Each product's scores, from everyone and from its own buyers, beside its units sold."""
     pair = ["product_id", "customer_id"]
-    # Stacking orders and reviews matches them in one aggregation, with no join on the pair.
-    events = shop.orders.select(*pair, "quantity", F.isnotnull("customer_id").alias("bought"))
-    events = events.unionByName(shop.reviews.select(*pair, "review_score"), True)
+    purchases = shop.orders.select(*pair, "quantity", F.isnotnull("customer_id").alias("bought"))
     bought = F.col("bought")
     totals = (
-        events.groupBy(*pair)
+        stack([purchases, shop.reviews.select(*pair, "review_score")])
+        .groupBy(*pair)
         .agg(
             F.bool_or(bought).alias("bought"),
             F.sum("quantity").alias("units"),

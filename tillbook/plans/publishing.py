@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES
 from tillbook.operators.frames import tally, union_all
-from tillbook.operators.loading import load_uploads
-from tillbook.plans import charts, sales
+from tillbook.operators.loading import load_uploads, status_rows
+from tillbook.plans import charts, sales_totals
 from tillbook.plans.reports import REPORTS
 from tillbook.session import run_concurrently
 from tillbook.sources.exports import TO_THE_MINUTE, Export, OutputFolder
@@ -32,12 +32,13 @@ CHART_PREFIXES = {
 def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame:
     """Load the uploads in a landing zone, then write all reports and chart datasets.
 
-    Each entity's load status is logged. The result has one row per table, report and chart, with
-    its ``row_count`` as read back and, for a report, the ``total`` of its last column.
+    Each entity's load status is written beside them. The result has one row per table, report and
+    chart, with its ``row_count`` as read back and, for a report, the ``total`` of its last column.
     """
     spark = store.spark
     with Scratch(spark) as scratch:
-        load_uploads(store, read_landing_zone(spark, upload_dir, scratch))
+        loads = load_uploads(store, read_landing_zone(spark, upload_dir, scratch))
+    output.write_csv(status_rows(spark, loads), "load_status")
     shop = Shop(store.read).pinned()
     reports, datasets = run_concurrently(
         spark, lambda write: write(shop, output), [write_reports, write_chart_datasets]
@@ -67,13 +68,13 @@ def write_chart_datasets(shop: Shop, output: OutputFolder) -> dict[str, Export]:
     """
     spark = shop.orders.sparkSession
     with Scratch(spark) as scratch:
-        orders = scratch.stage(sales.parcelled_orders(shop))
+        orders = scratch.stage(sales_totals.parcelled_orders(shop))
         totals = [
-            sales.category_totals(shop, orders, "order_date"),
-            sales.place_totals(shop, orders),
+            sales_totals.category_totals(shop, orders, "order_date"),
+            sales_totals.place_totals(shop, orders),
         ]
         daily, places = run_concurrently(spark, scratch.stage, totals)
-        categories = sales.roll_up(daily, "category_name")
+        categories = sales_totals.roll_up(daily, "category_name")
         datasets = [
             (charts.sales_by_category, categories),
             (charts.units_by_parent_category, shop),

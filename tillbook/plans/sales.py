@@ -1,39 +1,32 @@
-"""The wide sales relation that the sales charts are drawn from, and its totals.
-
-The relation joins ten tables, and an order repeats in it once for every combination of its
-buyer's addresses and reviews, its bills' shipments, and its category's subcategories and
-promotions. The charts add up those repeated rows. Their totals are computed here without making
-the rows: each repeating table is reduced to a count per key, and the counts are multiplied
-(Yan and Larson, "Eager Aggregation and Lazy Aggregation", VLDB 1995).
-"""
+"""The wide relations of the shop: sales with every match, sales once per order, and sellers."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import decimals_as_double, stack
+from tillbook.operators.frames import decimals_as_double
 from tillbook.operators.joins import fanout_join, lookup_join
 from tillbook.plans.orders import categorised_products, home_addresses
 from tillbook.sources.store import Shop
 
-# Multipliers are carried as whole basis points. Spark would round a product of weights and two
-# four-place decimals to six places, but keeps the four places of a single one.
-_BASIS_POINTS = 10_000
-_NO_CATEGORY = {"category_rows": 1, "points": _BASIS_POINTS, "lowest_points": _BASIS_POINTS}
-_UNPRICED = "price IS NULL OR quantity IS NULL"
-
-# The columns of the totals below, all of which can be added up across groups.
-_ADDITIVE = ("sales_rows", "missing_rows", "known_amount", "scored_rows", "score_sum")
+# A price times a multiplier, each with four decimal places, is a whole number of these units.
+_UNITS_PER_CURRENCY = 10**8
 
 
 def sales_detail(shop: Shop) -> DataFrame:
-    """The wide relation itself, with every repeated row and its promoted ``sales_amount``."""
-    addresses = lookup_join(
-        shop.addresses.select("customer_id", "city", "country"),
-        shop.customers.select("customer_id"),
+    """The ten-table relation behind the sales charts, with the promoted ``sales_amount``.
+
+    An order repeats once for every combination of its buyer's addresses and reviews, its bills'
+    shipments, and its category's subcategories and promotions. To add these rows up, use
+    ``sales_totals``, which does not have to make them.
+    """
+    addresses = lookup_join(shop.addresses, shop.customers.select("customer_id"), "customer_id")
+    buyers = fanout_join(
+        addresses.select("customer_id", "city", "country"),
+        shop.reviews.select("customer_id", "review_score"),
         "customer_id",
+        "left",
+        source=shop.addresses,
     )
-    scores = shop.reviews.select("customer_id", "review_score")
-    buyers = fanout_join(addresses, scores, "customer_id", "left", source=shop.addresses)
     statuses = shop.shipments.select("billing_id", "shipment_status")
     parcels = fanout_join(shop.bills, statuses, "billing_id", "left").drop("billing_id")
     variants = (
@@ -41,16 +34,8 @@ def sales_detail(shop: Shop) -> DataFrame:
         .join(shop.promotions, "category_id", "left")
         .select("category_id", "category_name", "sub_category_name", "promotion_price")
     )
-    catalogue = lookup_join(shop.products, variants, "category_id", "left").select(
-        "product_id",
-        F.col("product_id").alias("known_product_id"),
-        "product_name",
-        "price",
-        "brand",
-        *variants.columns[1:],
-        _promoted_unit_price(),
-    )
-    catalogue = decimals_as_double(catalogue)
+    catalogue = _promoted_products(shop, variants, "product_name", "price", "brand")
+    catalogue = catalogue.withColumn("known_product_id", F.col("product_id"))
 
     # The joins that add the most rows come last, so that those rows are not shuffled again.
     rows = fanout_join(shop.orders, parcels, "order_id", "left")
@@ -75,34 +60,6 @@ def sales_detail(shop: Shop) -> DataFrame:
     )
 
 
-def _promoted_unit_price() -> Column:
-    """Price times the promotion's multiplier, which is 1 where there is none.
-
-    It is scaled to a whole number, which a double holds exactly. Each of the far more numerous
-    sales rows then gets the same amount as from decimal arithmetic, at a fraction of the cost.
-    """
-    multiplier = F.coalesce("promotion_price", F.lit(1).cast("decimal(6,4)"))
-    return (F.col("price") * multiplier * _BASIS_POINTS**2).cast("double").alias("unit_price")
-
-
-def _sales_amount() -> Column:
-    # Adding zero turns the -0.0 of a returned free item into 0.0.
-    return (F.col("unit_price") * F.col("quantity") / _BASIS_POINTS**2 + 0.0).alias("sales_amount")
-
-
-def seller_detail(shop: Shop) -> DataFrame:
-    """One row per product, offer and review. ``seller_id`` is null unless the seller is known."""
-    sellers = shop.sellers.select("seller_id", F.col("seller_id").alias("known_seller_id"))
-    offers = lookup_join(shop.offers, sellers, "seller_id", "left").select(
-        "product_id", F.col("known_seller_id").alias("seller_id")
-    )
-    products = categorised_products(shop, "category_name", "product_name", how="left")
-    offered = fanout_join(products, offers, "product_id", "left", source=shop.products)
-    scores = shop.reviews.select("product_id", "review_score")
-    rows = fanout_join(offered, scores, "product_id", "left", source=shop.offers)
-    return rows.select("category_name", "product_name", "seller_id", "review_score")
-
-
 def order_facts(shop: Shop) -> DataFrame:
     """The sales relation with one row per order row, so that its amounts add up.
 
@@ -117,13 +74,13 @@ def order_facts(shop: Shop) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("first")["shipment_status"].alias("shipment_status"))
     )
-    scores = shop.reviews.groupBy("product_id").agg(F.avg("review_score").alias("product_score"))
-    categories = _category_weights(shop).select("category_id", "category_name", "promotion_price")
-    products = decimals_as_double(
-        lookup_join(shop.products, categories, "category_id", "left")
-        .select("product_id", "category_name", "promotion_price", _promoted_unit_price())
-        .join(scores, "product_id", "left")
+    best_offers = shop.promotions.groupBy("category_id").agg(
+        F.min("promotion_price").alias("promotion_price")
     )
+    names = shop.categories.select("category_id", "category_name")
+    scores = shop.reviews.groupBy("product_id").agg(F.avg("review_score").alias("product_score"))
+    products = _promoted_products(shop, names.join(best_offers, "category_id", "left"))
+    products = products.join(scores, "product_id", "left")
 
     rows = lookup_join(shop.orders, first_shipments, "order_id", "left")
     rows = lookup_join(rows, home_addresses(shop), "customer_id", source=shop.orders)
@@ -140,162 +97,32 @@ def order_facts(shop: Shop) -> DataFrame:
     )
 
 
-def parcelled_orders(shop: Shop) -> DataFrame:
-    """Every order row with ``parcel_rows``, the number of rows its bills and shipments make.
-
-    This is the largest join behind the totals; a caller that needs several can compute it once.
-    """
-    # One row is the default, so only the few keys that make more have to be joined.
-    split_bills = shop.shipments.groupBy("billing_id").count().where("count > 1")
-    split_orders = (
-        shop.bills.join(split_bills, "billing_id", "left")
-        .groupBy("order_id")
-        .agg(F.expr("sum(coalesce(count, 1)) AS parcel_rows"))
-        .where("parcel_rows > 1")
+def seller_detail(shop: Shop) -> DataFrame:
+    """One row per product, offer and review. ``seller_id`` is null unless the seller is known."""
+    sellers = shop.sellers.select("seller_id", F.col("seller_id").alias("known_seller_id"))
+    offers = lookup_join(shop.offers, sellers, "seller_id", "left").select(
+        "product_id", F.col("known_seller_id").alias("seller_id")
     )
-    orders = lookup_join(shop.orders, split_orders, "order_id", "left")
-    return orders.fillna({"parcel_rows": 1}).drop("order_id")
+    products = categorised_products(shop, "category_name", "product_name", how="left")
+    offered = fanout_join(products, offers, "product_id", "left", source=shop.products)
+    scores = shop.reviews.select("product_id", "review_score")
+    rows = fanout_join(offered, scores, "product_id", "left", source=shop.offers)
+    return rows.select("category_name", "product_name", "seller_id", "review_score")
 
 
-def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
-    """Totals of the sales rows per ``category_name`` and further columns of ``parcelled_orders``.
+def _promoted_products(shop: Shop, categories: DataFrame, *columns: str) -> DataFrame:
+    """Products with the columns of their rows in ``categories``, and their ``promoted_units``.
 
-    ``sales_rows`` counts the rows, ``missing_rows`` those without an amount and ``scored_rows``
-    those with a review score; ``known_amount`` and ``score_sum`` add what is there.
-    ``order_rows`` and ``order_amount`` take each order once, at its lowest multiplier.
+    That is the price times the multiplier, or times 1 if there is none, as a whole number, which a
+    double holds exactly. The far more numerous sales rows then need no decimal arithmetic.
     """
-    rows = lookup_join(orders, _buyer_weights(shop), "customer_id", source=shop.orders)
-    products = shop.products.select("product_id", "category_id", "price")
-    before_categories = (
-        lookup_join(rows, products, "product_id", "left", source=shop.orders)
-        .withColumn("copies", F.expr("parcel_rows * addresses"))
-        .groupBy(*also_by, "category_id")
-        .agg(
-            F.expr("sum(copies * review_rows) AS sales_rows"),
-            F.expr(f"sum(if({_UNPRICED}, copies * review_rows, 0)) AS missing_rows"),
-            F.expr("sum(price * (quantity * copies * review_rows)) AS list_amount"),
-            F.expr("sum(copies * scores) AS scored_rows"),
-            F.expr("sum(copies * score_sum) AS score_sum"),
-            F.expr("count(*) AS order_rows"),
-            F.expr("sum(price * quantity) AS order_amount"),
-        )
-    )
-    counts = ("sales_rows", "missing_rows", "scored_rows", "score_sum")
-    return (
-        before_categories.join(_category_weights(shop), "category_id", "left")
-        .fillna(_NO_CATEGORY)
-        .groupBy(*also_by, "category_name")
-        .agg(
-            *(F.expr(f"sum({name} * category_rows) AS {name}") for name in counts),
-            _in_currency("sum(list_amount * points)").alias("known_amount"),
-            F.expr("sum(order_rows) AS order_rows"),
-            _in_currency("sum(order_amount * lowest_points)").alias("order_amount"),
-        )
-    )
-
-
-def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
-    """``known_amount`` and ``missing_rows`` of the sales rows per ``country`` and ``city``."""
-    products = (
-        lookup_join(shop.products, _category_weights(shop), "category_id", "left")
-        .fillna(_NO_CATEGORY)
-        .selectExpr("product_id", "category_rows", "price * points AS price")
-    )
-    per_customer = (
-        lookup_join(orders, products, "product_id", "left", source=shop.orders)
-        .fillna({"category_rows": 1})
-        .groupBy("customer_id")
-        .agg(
-            F.expr("sum(price * (quantity * parcel_rows)) AS amount"),
-            F.expr(f"sum(if({_UNPRICED}, parcel_rows * category_rows, 0)) AS missing_rows"),
-        )
-        .join(_buyer_weights(shop), "customer_id")
-    )
-    return (
-        lookup_join(shop.addresses, per_customer, "customer_id")
-        .groupBy("country", "city")
-        .agg(
-            _in_currency("sum(amount * review_rows)").alias("known_amount"),
-            F.expr("sum(missing_rows * review_rows) AS missing_rows"),
-        )
-    )
-
-
-def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
-    """Add totals up to coarser groups."""
-    sums = [F.sum(name).alias(name) for name in _ADDITIVE if name in totals.columns]
-    return totals.groupBy(*keys).agg(*sums)
-
-
-def complete_amount() -> Column:
-    """The amount of a row of totals, unknown if the amount of any of its sales rows is."""
-    return F.when(F.col("missing_rows") == 0, F.col("known_amount"))
-
-
-def overcount_by_category(shop: Shop) -> DataFrame:
-    """How far the repeated rows inflate each category's charted sales."""
-    factor = F.try_divide(F.col("known_amount").cast("double"), "order_amount")
-    return decimals_as_double(
-        category_totals(shop, parcelled_orders(shop)).select(
-            "category_name",
-            "sales_rows",
-            F.col("known_amount").alias("charted_amount"),
-            "order_rows",
-            "order_amount",
-            factor.alias("overcount_factor"),
-        )
-    )
-
-
-def _category_weights(shop: Shop) -> DataFrame:
-    """Per known category, the rows that its subcategories and promotions make of one order
-    (``category_rows``), the sum of those rows' multipliers (``points``) and the lowest one."""
-    names = shop.categories.selectExpr("category_id", "category_name", "true AS known")
-    subcategories = shop.subcategories.select("category_id", "sub_category_id")
-    promotions = shop.promotions.select("category_id", "promotion_id", "promotion_price")
-    return (
-        stack([names, subcategories, promotions])
-        .groupBy("category_id")
-        .agg(
-            F.expr("bool_or(known) AS known"),
-            F.expr("max(category_name) AS category_name"),
-            F.expr("greatest(count(sub_category_id), 1) AS subcategories"),
-            F.expr("greatest(count(promotion_id), 1) AS promotions"),
-            F.expr("coalesce(sum(1 - promotion_price), 0) AS discounts"),
-            F.expr("min(promotion_price) AS promotion_price"),
-        )
-        .where("known")
-        .selectExpr(
-            "category_id",
-            "category_name",
-            "promotion_price",
-            "subcategories * promotions AS category_rows",
-            f"subcategories * bigint((promotions - discounts) * {_BASIS_POINTS}) AS points",
-            f"bigint(promotion_price * {_BASIS_POINTS}) AS lowest_points",
-        )
-    )
-
-
-def _buyer_weights(shop: Shop) -> DataFrame:
-    """Per known customer with an address, the rows that their ``addresses`` and their reviews
-    (``review_rows``) each make of one order, and the number and sum of their scores."""
-    known = shop.customers.selectExpr("customer_id", "true AS known")
-    addresses = shop.addresses.selectExpr("customer_id", "true AS is_address")
-    reviews = shop.reviews.selectExpr("customer_id", "true AS is_review", "review_score")
-    return (
-        stack([known, addresses, reviews])
-        .groupBy("customer_id")
-        .agg(
-            F.expr("bool_or(known) AS known"),
-            F.expr("count(is_address) AS addresses"),
-            F.expr("greatest(count(is_review), 1) AS review_rows"),
-            F.expr("count(review_score) AS scores"),
-            F.expr("sum(review_score) AS score_sum"),
-        )
-        .where("known AND addresses > 0")
-        .drop("known")
-    )
+    multiplier = F.coalesce("promotion_price", F.lit(1).cast("decimal(6,4)"))
+    units = (F.col("price") * multiplier * _UNITS_PER_CURRENCY).alias("promoted_units")
+    joined = lookup_join(shop.products, categories, "category_id", "left")
+    return decimals_as_double(joined.select("product_id", *columns, *categories.columns, units))
 
 
-def _in_currency(basis_points: str) -> Column:
-    return F.expr(f"CAST({basis_points} AS decimal(33, 4)) * {1 / _BASIS_POINTS}")
+def _sales_amount() -> Column:
+    # Adding zero turns the -0.0 of a returned free item into 0.0.
+    amount = F.col("promoted_units") * F.col("quantity") / _UNITS_PER_CURRENCY + 0.0
+    return amount.alias("sales_amount")

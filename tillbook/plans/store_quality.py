@@ -13,6 +13,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.keys import key_counts, orphan_counts
 from tillbook.operators.line_checks import check_lines, typed_value, valid_rows
+from tillbook.plans.orders import list_value
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Shop
 
@@ -113,6 +114,25 @@ def orphans_awaiting_parents(shop: Shop, lines: DataFrame) -> DataFrame:
     return union_all([orphans("product", PRODUCT), orphans("customer", CUSTOMER)])
 
 
+def double_entries(shop: Shop) -> DataFrame:
+    """Purchases that are stored under several order ids, which no key check can notice.
+
+    A purchase is a day, customer, product and quantity, all known. ``surplus_value`` is the list
+    value of all its ids but one, which every sales report counts too much if it is one order.
+    """
+    purchase = ["order_date", "customer_id", "product_id", "quantity"]
+    repeated = (
+        shop.orders.dropna()
+        .groupBy(*purchase)
+        .agg(F.count_distinct("order_id").alias("order_ids"))
+        .where("order_ids > 1")
+    )
+    prices = shop.products.select("product_id", "price")
+    surplus = (list_value() * (F.col("order_ids") - 1)).cast("double").alias("surplus_value")
+    priced = lookup_join(repeated, prices, "product_id", "left", source=shop.orders)
+    return priced.select(*purchase, "order_ids", surplus)
+
+
 def customer_flags(shop: Shop) -> DataFrame:
     """Whether each stored customer's details, untrimmed, pass the format checks."""
     first_name, last_name = F.col("first_name"), F.col("last_name")

@@ -89,6 +89,39 @@ def duplicate_keys(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
     return key_counts(keys, folders)
 
 
+def resent_files(lines: DataFrame, least_share: float = 0.5) -> DataFrame:
+    """The files that mostly repeat the keys of one earlier file, whatever else was edited.
+
+    A key is credited to the first file that brought it, so files are never compared in pairs.
+    ``shared_keys`` of the file's ``key_count`` distinct keys first came in ``original_file``.
+    """
+    upload = ["folder", "file_name"]
+    key = F.concat("folder", F.lit("/"), F.col("fields")[0]).alias("key")
+    sightings = stage(
+        align_fields(lines, ENTITIES)
+        .groupBy(*upload, key)
+        .agg(F.min("uploaded_at").alias("uploaded_at"))
+        .where(F.isnotnull("key"))
+    )
+    originals = sightings.groupBy("key").agg(
+        F.min(F.struct("uploaded_at", "file_name"))["file_name"].alias("original_file")
+    )
+    from_elsewhere = F.col("original_file") != F.col("file_name")
+    by_overlap = F.struct(-F.col("shared_keys"), "original_file", "shared_keys")
+    return (
+        lookup_join(sightings, originals, "key")
+        .groupBy(*upload, "original_file")
+        .agg(F.count("*").alias("shared_keys"))
+        .groupBy(*upload)
+        .agg(
+            F.sum("shared_keys").alias("key_count"),
+            F.min(F.when(from_elsewhere, by_overlap)).alias("closest"),
+        )
+        .select(*upload, "key_count", "closest.original_file", "closest.shared_keys")
+        .where(F.col("shared_keys") >= least_share * F.col("key_count"))
+    )
+
+
 def ignored_changes(lines: DataFrame, shop: Shop, entities: Sequence[Entity]) -> DataFrame:
     """The valid lines that differ from the stored row with their key, which no load will update."""
     valid = line_checks.check_lines(lines, entities).where("valid")

@@ -94,6 +94,7 @@ class KeyedTable(_BatchFolders):
         if self.has_batch(batch_id):
             return
         with Scratch(self.spark) as scratch:
+            # Staged changes are computed once, and are broadcast if they turn out to be small.
             changes = scratch.stage(changes)
             versions = self._read(self._current_folders())
             same_key = [versions[key].eqNullSafe(changes[key]) for key in self.keys]
