@@ -11,7 +11,7 @@ from tillbook.sources.store import Shop
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def buyers_by_category_month(shop: Shop) -> DataFrame:

@@ -38,7 +38,7 @@ def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame
     spark = store.spark
     with Scratch(spark) as scratch:
         loads = load_uploads(store, read_landing_zone(spark, upload_dir, scratch))
-    output.write_csv(status_rows(spark, loads), "load_status")
+    output.write_csv(status_rows(spark, loads).coalesce(1), "load_status")
     shop = Shop(store.read).pinned()
     reports, datasets = run_concurrently(
         spark, lambda write: write(shop, output), [write_reports, write_chart_datasets]
