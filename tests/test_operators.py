@@ -115,6 +115,17 @@ def test_clipping_equals_clipping_by_hand(spark, max_passes):
     assert_same_rows(rows_of(sigma_clip(frame, "name", 3, max_passes)), expected)
 
 
+def test_values_exactly_three_deviations_away_are_kept(spark):
+    histogram = [
+        (f"{middle} ± {step}", round(middle + side * step, 4), weight)
+        for middle in (0.3, 7.7, 1234.56)
+        for step in (0.1, 0.7, 1.1)
+        for side, weight in [(-1, 1), (0, 17), (1, 1)]
+    ]
+    frame = literal_rows(spark, histogram, "name string, value double, weight bigint")
+    assert set(rows_of(sigma_clip(frame, "name", 3, 10), "kept", "passes")) == {(19, 0)}
+
+
 def traced(spark, points, steps=3):
     fitted = literal_rows(spark, points, "x int, y double").agg(
         fit_line(F.col("x"), F.col("y")).alias("line")

@@ -16,6 +16,7 @@ from tillbook.plans import (
     products,
     reports,
     sales,
+    sales_totals,
     store_quality,
 )
 from tillbook.sources.store import open_shop
@@ -26,7 +27,7 @@ PLANS = [
     sales.sales_detail,
     sales.seller_detail,
     sales.order_facts,
-    sales.overcount_by_category,
+    sales_totals.overcount_by_category,
     charts.units_by_parent_category,
     charts.category_units_over_time,
     orders.fulfilment_by_month,

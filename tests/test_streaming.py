@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, rows_of, upload
 from tillbook.entities import BILLING, ORDER, REVIEW
+from tillbook.sources.batched import KeyedTable
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import read_upload_lines
@@ -49,6 +50,49 @@ def test_restart_replays_a_batch_harmlessly_and_then_reads_only_new_files(spark,
     assert rows_of(loader.quarantine.read()) == [("review", "z.csv", 3, "r2,9", "review_score", 1)]
 
 
+def test_earliest_arrival_wins_within_one_batch(spark, make_data):
+    header = "review_id,review_score"
+    data_dir = make_data(
+        upload_lines=upload("review", "a.csv", header, "r1,1", at=NOON + timedelta(hours=1))
+        + upload("review", "z.csv", header, "r1,5", at=NOON)
+    )
+    loader = StreamLoader(Store.writable_copy(spark, data_dir), [REVIEW, BILLING])
+    replay(read_upload_lines(spark, data_dir), F.lit(0), loader.from_lines)
+    assert rows_of(loader.store.read(REVIEW), "review_score") == [(5,)]
+
+
+@dataclass(frozen=True)
+class TableThatDiesOnce(KeyedTable):
+    """Dies after its first upsert is written."""
+
+    upserts: list = field(default_factory=list)
+
+    def upsert(self, batch_id, rows):
+        super().upsert(batch_id, rows)
+        self.upserts.append(batch_id)
+        if len(self.upserts) == 1:
+            raise OSError("stopped before the batch was committed")
+
+
+@pytest.mark.parametrize(("customers", "expected"), [([1], [(1, 2)]), ([], [])])
+def test_replayed_batch_is_not_counted_twice(spark, make_data, tmp_path, customers, expected):
+    store = Store(spark, make_data(shop_customer=[(n, "", "", "", "", None) for n in customers]))
+    table = TableThatDiesOnce(**vars(summaries.customer_orders_table(spark, str(tmp_path / "t"))))
+    inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+    one_order = literal_rows(spark, [("o", None, 1, "p", 1)], ORDER.schema).write.mode("append")
+    one_order.parquet(inbox)
+    orders = spark.readStream.schema(ORDER.schema).parquet(inbox)
+    writer = summaries.track_customer_orders(orders, store, table)
+
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        drain(writer, checkpoint)
+    one_order.parquet(inbox)
+    drain(writer, checkpoint)
+
+    assert table.upserts == [0, 0, 1]
+    assert rows_of(table.read(), "customer_id", "number_of_orders") == expected
+
+
 def test_replay_delivers_every_row_once_in_time_order(spark, messy_dir):
     lines, batches = read_upload_lines(spark, messy_dir), []
 

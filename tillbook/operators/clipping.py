@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.sources.scratch import Scratch, checkpoint
 
+# Keeps a value that lies exactly on the limit from being dropped by floating-point error.
+_ROUNDING_ALLOWANCE = 1 + 1e-11
+
 
 def sigma_clip(histogram: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
     """Clip each group of a histogram, whose rows give a ``value`` and its ``weight`` in rows.
@@ -55,7 +58,7 @@ def _clip_once(joined: DataFrame, key: str, sigmas: float) -> DataFrame:
     # Moments are taken around the previous mean, which keeps the variance accurate.
     sums = (
         joined.where("value BETWEEN low AND high")
-        .where(f"sd IS NULL OR abs(value - mean) <= {sigmas} * sd")
+        .where(f"sd IS NULL OR abs(value - mean) <= {sigmas * _ROUNDING_ALLOWANCE} * sd")
         .groupBy(key, "total", "kept", "passes", "mean")
         .agg(
             F.expr("sum(weight) AS n"),

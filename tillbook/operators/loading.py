@@ -8,15 +8,16 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.operators.joins import fits_broadcast
-from tillbook.operators.line_checks import check_lines, lines_of, typed_columns
+from tillbook.operators.line_checks import check_lines, lines_of, typed_columns, valid_rows
 from tillbook.session import run_concurrently
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch, checkpoint
@@ -75,7 +76,7 @@ def load_uploads(
     store.create_missing(entities)
     if len(entities) == 1:
         return load_checked(store, check_lines(lines, entities), entities, precedence)
-    with staged_lines(check_lines(lines, entities)) as checked:
+    with staged_lines(check_lines(lines, entities), *chain(*precedence)) as checked:
         return load_checked(store, checked, entities, precedence)
 
 
@@ -86,14 +87,12 @@ def status_rows(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
 
 
 @contextmanager
-def staged_lines(
-    checked: DataFrame, *also_keep: Column | str, by: str = "folder"
-) -> Iterator[DataFrame]:
+def staged_lines(checked: DataFrame, *also_keep: str, by: str = "folder") -> Iterator[DataFrame]:
     """Keep what a load needs of checked lines, partitioned by a column, for the length of a block.
 
     They are then parsed only once, and each of several loads reads just its own.
     """
-    kept = checked.select("folder", "file_name", "fields", "valid", *also_keep)
+    kept = checked.select(sorted({"folder", "file_name", "fields", "valid", *also_keep, by}))
     with Scratch(checked.sparkSession) as scratch:
         yield scratch.stage(kept, by)
 
@@ -165,7 +164,7 @@ def _stored_keys(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     A small batch is broadcast to filter the scan of a large table, whose keys then need no shuffle.
     """
     stored = store.read(entity).select(entity.key)
-    uploaded = lines.select(typed_columns(entity)[0])
+    uploaded = valid_rows(lines, entity).select(entity.key).distinct()
     if not fits_broadcast(stored) and fits_broadcast(uploaded):
         stored = stored.join(F.broadcast(uploaded), entity.key, "left_semi")
     return stored.distinct()

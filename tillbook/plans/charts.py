@@ -7,6 +7,7 @@ unknown values skipped.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tillbook.functions import labels
 from tillbook.functions.aggregates import strict
@@ -51,7 +52,7 @@ def category_reviews_vs_sales(category_totals: DataFrame) -> DataFrame:
     amounts = category_totals.withColumns(
         {
             "sales_amount": complete_amount(),
-            "average_review_score": F.when(F.col("scored_rows") == F.col("sales_rows"), score),
+            "average_review_score": F.when(F.col("unscored_orders") == 0, score),
         }
     )
 
@@ -217,7 +218,7 @@ def customers_per_city(shop: Shop) -> DataFrame:
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
-def _all_bars():
+def _all_bars() -> WindowSpec:
     """A window over a whole result that has one row per category or price range."""
     return Window.partitionBy()
 

@@ -36,7 +36,8 @@ def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFra
     monday = F.trunc(utc_day("uploaded_at"), "week")
     added = [literal_rows(store.spark, [], f"{entity.schema}, run_week date")]
     store.create_missing([entity])
-    with staged_lines(check_lines(lines, [entity]), monday.alias("week"), by="week") as checked:
+    dated = check_lines(lines, [entity]).withColumn("week", monday)
+    with staged_lines(dated, by="week") as checked:
         for (week,) in sorted(checked.select("week").distinct().collect()):
             load = load_entity(store, checked.where(F.col("week") == week), entity)
             added.append(load.added.withColumn("run_week", F.lit(week)))

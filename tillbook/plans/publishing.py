@@ -70,7 +70,7 @@ def write_chart_datasets(shop: Shop, output: OutputFolder) -> dict[str, Export]:
     with Scratch(spark) as scratch:
         orders = scratch.stage(sales_totals.parcelled_orders(shop))
         totals = [
-            sales_totals.category_totals(shop, orders, "order_date"),
+            sales_totals.category_totals(shop, orders, "order_date").drop("sales_rows"),
             sales_totals.place_totals(shop, orders),
         ]
         daily, places = run_concurrently(spark, scratch.stage, totals)

@@ -8,6 +8,7 @@ reduced to a count per key, and the order is weighted by the product of the coun
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.joins import lookup_join
@@ -20,9 +21,6 @@ _BASIS_POINTS = 10_000
 _NO_CATEGORY = {"category_rows": 1, "points": _BASIS_POINTS, "lowest_points": _BASIS_POINTS}
 _UNPRICED = "price IS NULL OR quantity IS NULL"
 
-# The columns that charts read from the totals, all of which can be added up across groups.
-_ADDITIVE = ("sales_rows", "missing_rows", "known_amount", "scored_rows", "score_sum")
-
 
 def parcelled_orders(shop: Shop) -> DataFrame:
     """Every order row with ``parcel_rows``, the number of rows its bills and shipments make.
@@ -44,9 +42,10 @@ def parcelled_orders(shop: Shop) -> DataFrame:
 def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
     """Totals of the sales rows per ``category_name`` and further columns of ``parcelled_orders``.
 
-    ``sales_rows`` counts the rows, ``missing_rows`` those without an amount and ``scored_rows``
-    those with a review score; ``known_amount`` and ``score_sum`` add what is there.
-    ``order_rows`` and ``order_amount`` take each order once, at its lowest multiplier.
+    ``known_amount`` adds the amounts that are there, and ``score_sum`` the review scores of the
+    ``scored_rows``. ``unpriced_orders`` and ``unscored_orders`` count the orders that have a row
+    without one. ``sales_rows`` counts all rows, while ``order_rows`` and ``order_amount`` take
+    each order once, at its lowest multiplier.
     """
     rows = lookup_join(orders, _buyer_weights(shop), "customer_id", source=shop.orders)
     products = shop.products.select("product_id", "category_id", "price")
@@ -56,30 +55,37 @@ def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
         .groupBy(*also_by, "category_id")
         .agg(
             F.expr("sum(copies * review_rows) AS sales_rows"),
-            F.expr(f"sum(if({_UNPRICED}, copies * review_rows, 0)) AS missing_rows"),
+            F.expr(f"count_if({_UNPRICED}) AS unpriced_orders"),
             F.expr("sum(price * (quantity * copies * review_rows)) AS list_amount"),
-            F.expr("sum(copies * scores) AS scored_rows"),
-            F.expr("sum(copies * score_sum) AS score_sum"),
+            F.expr("count_if(scores < review_rows) AS unscored_orders"),
+            # One buyer's orders times their reviews can be more than a bigint holds.
+            F.expr("sum(double(copies) * scores) AS scored_rows"),
+            F.expr("sum(double(copies) * score_sum) AS score_sum"),
             F.expr("count(*) AS order_rows"),
             F.expr("sum(price * quantity) AS order_amount"),
         )
     )
-    counts = ("sales_rows", "missing_rows", "scored_rows", "score_sum")
+    per_row = ("sales_rows", "scored_rows", "score_sum")
+    per_order = ("order_rows", "unpriced_orders", "unscored_orders")
     return (
         before_categories.join(_category_weights(shop), "category_id", "left")
         .fillna(_NO_CATEGORY)
         .groupBy(*also_by, "category_name")
         .agg(
-            *(F.expr(f"sum({name} * category_rows) AS {name}") for name in counts),
+            *(F.expr(f"sum({name} * category_rows) AS {name}") for name in per_row),
+            *(F.sum(name).alias(name) for name in per_order),
             _in_currency("sum(list_amount * points)").alias("known_amount"),
-            F.expr("sum(order_rows) AS order_rows"),
             _in_currency("sum(order_amount * lowest_points)").alias("order_amount"),
         )
     )
 
 
 def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
-    """``known_amount`` and ``missing_rows`` of the sales rows per ``country`` and ``city``."""
+    """Totals of the sales rows per ``country`` and ``city``, from ``parcelled_orders``.
+
+    ``missing_rows`` counts the rows without an amount. Orders are totalled per customer before they
+    meet the addresses, so a customer with many of both multiplies nothing out.
+    """
     products = (
         lookup_join(shop.products, _category_weights(shop), "category_id", "left")
         .fillna(_NO_CATEGORY)
@@ -91,6 +97,7 @@ def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.expr("sum(price * (quantity * parcel_rows)) AS amount"),
+            F.expr(f"count_if({_UNPRICED}) AS unpriced_orders"),
             F.expr(f"sum(if({_UNPRICED}, parcel_rows * category_rows, 0)) AS missing_rows"),
         )
         .join(_buyer_weights(shop), "customer_id")
@@ -100,6 +107,7 @@ def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
         .groupBy("country", "city")
         .agg(
             _in_currency("sum(amount * review_rows)").alias("known_amount"),
+            F.expr("sum(unpriced_orders) AS unpriced_orders"),
             F.expr("sum(missing_rows * review_rows) AS missing_rows"),
         )
     )
@@ -107,13 +115,13 @@ def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
 
 def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Add totals up to coarser groups."""
-    sums = [F.sum(name).alias(name) for name in _ADDITIVE if name in totals.columns]
-    return totals.groupBy(*keys).agg(*sums)
+    figures = [field.name for field in totals.schema if isinstance(field.dataType, NumericType)]
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def complete_amount() -> Column:
     """The amount of a row of totals, unknown if the amount of any of its sales rows is."""
-    return F.when(F.col("missing_rows") == 0, F.col("known_amount"))
+    return F.when(F.col("unpriced_orders") == 0, F.col("known_amount"))
 
 
 def overcount_by_category(shop: Shop) -> DataFrame:

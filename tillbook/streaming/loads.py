@@ -62,8 +62,8 @@ class StreamLoader:
         if self.quarantine_dir is None:
             load_uploads(self.store, lines, self.entities, BY_ARRIVAL)
             return
-        text_if_invalid = F.when(~F.col("valid"), F.col("line_text")).alias("line_text")
-        also_kept = ("uploaded_at", "line_no", "failures", text_if_invalid)
-        with staged_lines(check_lines(lines, self.entities), *also_kept) as checked:
+        text_if_invalid = F.when(~F.col("valid"), F.col("line_text"))
+        judged = check_lines(lines, self.entities).withColumn("line_text", text_if_invalid)
+        with staged_lines(judged, "uploaded_at", "line_no", "line_text", "failures") as checked:
             load_checked(self.store, checked, self.entities, BY_ARRIVAL)
             self.quarantine.append(batch_id, invalid_lines(checked))

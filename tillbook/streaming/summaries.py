@@ -5,19 +5,21 @@ batch and merge that into the stored rows, which needs no streaming state and le
 the same skew-safe joins as any other plan. Either way a batch writes only the rows it changes.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.entities import BILLING, ORDER
+from tillbook.entities import BILLING, CUSTOMER, ORDER
 from tillbook.functions.checks import holds
 from tillbook.functions.labels import utc_day
 from tillbook.operators.line_checks import check_lines
 from tillbook.plans.charts import daily_category_orders
 from tillbook.plans.upload_quality import validity_counts
 from tillbook.sources.batched import KeyedTable
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Shop, Store
 from tillbook.sources.uploads import by_folder, field_text
 
@@ -35,10 +37,8 @@ def track_upload_quality(lines: DataFrame, table: KeyedTable) -> DataStreamWrite
     """Count the arriving lines, and the invalid ones, per entity folder and UTC day."""
     day = utc_day("uploaded_at").alias("upload_day")
     daily = validity_counts(check_lines(lines), "folder", day)
-    with_share = daily.withColumn("invalid_share", F.col("invalid_rows") / F.col("rows_read"))
-    return with_share.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.upsert(batch_id, changed)
-    )
+    share = F.col("invalid_rows") / F.col("rows_read")
+    return _upsert_changes(daily, table, lambda changed: changed.withColumn("invalid_share", share))
 
 
 def category_units_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -77,13 +77,13 @@ def customer_orders_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_customer_orders(orders: DataFrame, store: Store, table: KeyedTable) -> DataStreamWriter:
     """Count each known customer's arriving orders. Names are joined on after the counting."""
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, changed.join(Shop(store.read).customers, "customer_id"))
+    def with_names(changed: DataFrame) -> DataFrame:
+        return changed.join(store.read(CUSTOMER), "customer_id")
 
     counts = orders.groupBy("customer_id").agg(
         F.count("*").alias("number_of_orders"), F.max("order_date").alias("last_order_date")
     )
-    return counts.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return _upsert_changes(counts, table, with_names)
 
 
 def billing_match_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -119,3 +119,17 @@ def match_orders_to_bills(
         table.merge(batch_id, earliest(valid.select(order_id.alias("order_id"), *times)), earliest)
 
     return lines.writeStream.foreachBatch(apply_batch)
+
+
+def _upsert_changes(
+    aggregation: DataFrame, table: KeyedTable, complete: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Keep a table in step with a streaming aggregation; ``complete`` adds the other columns."""
+
+    def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        # The streaming state only advances if the batch is computed in full, and staging does that
+        # even when the table has this batch already.
+        with Scratch(changed.sparkSession) as scratch:
+            table.upsert(batch_id, complete(scratch.stage(changed)))
+
+    return aggregation.writeStream.outputMode("update").foreachBatch(apply_batch)
