@@ -55,6 +55,14 @@ def test_streamed_uploads_can_be_queried(run, tmp_path):
     assert list((tmp_path / "save").glob("query_*.csv"))
 
 
+def test_store_is_copied_once_and_never_onto_another(run, spark, tmp_path):
+    run("stream", "--uploads", "--store", "--checkpoint")
+    run("copy", "--store", "--to")
+    with pytest.raises(FileExistsError):
+        run("copy", "--store", "--to")
+    assert spark.read.parquet(str(tmp_path / "to/shop_order.parquet")).count() == 1
+
+
 def test_ingested_uploads_can_be_inspected_by_a_job(run):
     assert "quarantine_invalid_lines" in run("jobs")
     run("ingest", "--uploads", "--data")

@@ -82,6 +82,7 @@ SQL = {
     uploads.ignored_reupload_changes: uploads_sql.IGNORED_REUPLOAD_CHANGES,
     audits.audit_foreign_keys: audits_sql.FOREIGN_KEY_ORPHANS,
     audits.audit_primary_keys: audits_sql.STORED_KEY_COUNTS,
+    audits.audit_stored_rules: audits_sql.STORED_RULE_FAILURES,
     audits.double_entered_orders: audits_sql.DOUBLE_ENTERED_ORDERS,
     audits.orphan_orders_awaiting_parents: audits_sql.ORPHANS_AWAITING_PARENTS,
     audits.check_stored_customers: audits_sql.STORED_CUSTOMER_FLAGS,

@@ -11,11 +11,11 @@ from tillbook.entities import ADDRESS, BILLING, ENTITIES, ORDER, PROMOTION, REVI
 from tillbook.functions import checks
 from tillbook.jobs import loads
 from tillbook.operators.loading import load_uploads
-from tillbook.plans import gated_loads
-from tillbook.plans.legacy_load import load_with_legacy_checks
 from tillbook.sources import files
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import read_upload_lines
+from tillbook.workflows import gated_loads
+from tillbook.workflows.legacy_load import load_with_legacy_checks
 
 orders = partial(upload, "order_data")
 ORDER_HEADER = "order_id,order_date,quantity,product_id,customer_id"

@@ -14,6 +14,7 @@ from tillbook.plans import charts as chart_plans
 from tillbook.plans import reports as report_plans
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import open_shop
+from tillbook.workflows import report_refresh
 
 DAY = date(2024, 1, 1)
 
@@ -94,10 +95,10 @@ def test_sales_trend_agrees_with_sql_and_its_band_follows_t(spark, test_data, me
 
 def test_refreshing_with_the_same_batch_again_changes_nothing(spark, kite_shop, tmp_path):
     shop = open_shop(spark, kite_shop)
-    saved = report_plans.save_product_sales(shop, str(tmp_path / "saved"))
+    saved = report_refresh.save_product_sales(shop, str(tmp_path / "saved"))
     new_orders = literal_rows(spark, [("c", DAY, 1, "p", 1), ("d", DAY, 3, "q", 1)], ORDER.schema)
     for _ in range(2):
-        report_plans.refresh_product_sales(saved, shop, new_orders, batch_id=1)
+        report_refresh.refresh_product_sales(saved, shop, new_orders, batch_id=1)
         expected = [("p", "Kite", 8, 1, "updated"), ("q", "Ball", 3, 3, "inserted")]
         assert_same_rows(rows_of(saved.read()), expected)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, settings, upload
 from tillbook.entities import BILLING, ENTITIES, SELLER
 from tillbook.functions.csv_text import BYTE_ORDER_MARK
+from tillbook.operators import fields
 from tillbook.sources import uploads
 from tillbook.sources.batched import AppendTable, KeyedTable
 from tillbook.sources.exports import TO_THE_MINUTE, OutputFolder
@@ -118,16 +119,16 @@ def test_upload_name_cannot_leave_the_landing_zone(spark, make_data, tmp_path):
 
 def test_headers_beyond_the_broadcast_bound_are_read_all_the_same(spark, messy_dir, monkeypatch):
     def aligned():
-        rows = uploads.align_fields(uploads.read_upload_lines(spark, messy_dir), ENTITIES)
+        rows = fields.align_fields(uploads.read_upload_lines(spark, messy_dir), ENTITIES)
         return rows_of(rows.orderBy("folder", "file_name", "line_no"), "fields")
 
     expected = aligned()
-    monkeypatch.setattr(uploads, "MAX_SHARED_HEADERS", 2)
+    monkeypatch.setattr(fields, "MAX_SHARED_HEADERS", 2)
     assert aligned() == expected
 
 
 def test_export_is_sorted_plain_csv_that_reads_back(spark, tmp_path):
-    names = ['a,"b"', "two\r\nlines", " padded ", "back\\", "", None]
+    names = ['a,"b"', "two\r\nlines", "lone\rreturn", "#", " padded ", "back\\", "", None]
     rows = literal_rows(spark, enumerate(names), "n int, name string").orderBy(F.desc("n"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = OutputFolder(str(tmp_path / "new"), CLOCK).write_csv(rows, "names")
@@ -145,6 +146,7 @@ def test_export_keeps_earlier_outputs(spark, tmp_path):
     first, second = (output.write_csv(spark.range(n), "x", TO_THE_MINUTE) for n in (1, 0))
     assert (first.name, first.rows.count()) == ("x_2024-03-09_04_05.csv", 1)
     assert (second.name, second.rows.count()) == ("x_2024-03-09_04_05-2.csv", 0)
+    assert [part.read_text() for part in (tmp_path / second.name).glob("part-*")] == ["id\n"]
 
 
 def test_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path):

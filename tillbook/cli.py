@@ -9,8 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import analytics, audits, charts, estimates, loads, reports, streams, uploads
-from tillbook.plans import gated_loads, load_runs
-from tillbook.plans.publishing import run_update
 from tillbook.session import build_session
 from tillbook.sources.exports import OutputFolder
 from tillbook.sources.landing import read_landing_zone
@@ -18,6 +16,8 @@ from tillbook.sources.store import Store, open_shop
 from tillbook.sources.uploads import upload_lines_path
 from tillbook.streaming.loads import StreamLoader
 from tillbook.streaming.replay import drain
+from tillbook.workflows import gated_loads, load_runs
+from tillbook.workflows.publishing import run_update
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,7 @@ _LOAD_POLICIES = {
 _FOLDER_HELP = {
     "uploads": "landing zone with one folder of CSV files per entity",
     "store": "folder of the stored tables",
+    "to": "folder of the new store",
     "output": "folder for the reports and chart datasets",
     "checkpoint": "folder in which the stream records its progress",
     "data": "folder with the stored tables and upload_lines",
@@ -76,6 +77,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     drain(loader.from_landing_zone(args.uploads), args.checkpoint)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the store to a new folder, merging the small files that frequent loads leave."""
+    Store(spark, args.to).fill_from(Store(spark, args.store))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the lines of the uploads as a data folder's upload_lines, for jobs to inspect."""
     read_landing_zone(spark, args.uploads).write.parquet(upload_lines_path(args.data))
@@ -121,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream = add("stream", _stream, "uploads", "store", "checkpoint")
     stream.add_argument("--quarantine", help="folder for the invalid lines")
+    add("copy", _copy, "store", "to")
     add("ingest", _ingest, "uploads", "data")
     sql = add("sql", _sql, "store")
     sql.add_argument("statement")

@@ -35,6 +35,16 @@ STORED_KEY_COUNTS = union_all(
     for folder, table in TABLES.items()
 )
 
+STORED_RULE_FAILURES = union_all(
+    rf"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+                count(*) FILTER ((regexp_matches({name}::string, '[^ \t\r\n]') AND {rule})
+                                 IS NOT TRUE) AS failed_rows
+         FROM {stored_rows(folder)}"""
+    for folder, table in TABLES.items()
+    for name, _, rule in COLUMNS[folder]
+    if rule
+)
+
 DOUBLE_ENTERED_ORDERS = """
 SELECT order_date, customer_id, product_id, quantity, count(DISTINCT order_id) AS order_ids,
        (price::decimal(20, 4) * quantity * (order_ids - 1))::double AS surplus_value

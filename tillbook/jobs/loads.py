@@ -9,19 +9,18 @@ from tillbook.entities import ENTITIES, ORDER, Entity, per_folder
 from tillbook.functions.conversion import DAY_FIRST_FORMATS, ISO_DATE
 from tillbook.operators.frames import count_rows, decimals_as_double
 from tillbook.operators.loading import load_uploads
-from tillbook.plans import gated_loads, legacy_load, load_runs
 from tillbook.plans.store_quality import describe_tables
 from tillbook.session import run_concurrently
 from tillbook.sources.scratch import Scratch
-from tillbook.sources.store import Store, open_shop
+from tillbook.sources.store import Store
 from tillbook.sources.uploads import read_upload_lines
+from tillbook.workflows import gated_loads, legacy_load, load_runs
 
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store from the given tables, set it up again, and describe what it holds."""
-    given, store = open_shop(spark, data_dir), Store(spark, Scratch(spark).path("store"))
-    store.create_missing()
-    run_concurrently(spark, lambda entity: store.append(entity, given.table(entity)), ENTITIES)
+    store = Store(spark, Scratch(spark).path("store"))
+    store.fill_from(Store(spark, data_dir))
     store.create_missing()
     tables = run_concurrently(spark, store.read_as_written, ENTITIES)
     return describe_tables({entity.table: rows for entity, rows in zip(ENTITIES, tables)})

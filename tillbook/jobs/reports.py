@@ -8,13 +8,14 @@ from tillbook.entities import ORDER
 from tillbook.jobs.defaults import CLOSING_TIME
 from tillbook.operators.frames import tally
 from tillbook.operators.loading import load_uploads
-from tillbook.plans import publishing, reports
+from tillbook.plans import reports
 from tillbook.sources.exports import Export, OutputFolder
 from tillbook.sources.landing import write_landing_zone
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch, checkpoint
 from tillbook.sources.store import Store, open_shop
 from tillbook.sources.uploads import read_upload_lines
+from tillbook.workflows import publishing, report_refresh
 
 SALES_PER_BRAND = """
 SELECT p.brand,
@@ -118,10 +119,10 @@ def update_store_and_reports(
 def refresh_product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the product sales report, load the waiting orders and merge in only those."""
     shop = open_shop(spark, data_dir)
-    saved = reports.save_product_sales(shop, Scratch(spark).path("product_sales_rank"))
+    saved = report_refresh.save_product_sales(shop, Scratch(spark).path("product_sales_rank"))
     store = Store.writable_copy(spark, data_dir)
     [load] = load_uploads(store, read_upload_lines(spark, data_dir), [ORDER])
-    reports.refresh_product_sales(saved, shop, load.added, batch_id=1)
+    report_refresh.refresh_product_sales(saved, shop, load.added, batch_id=1)
     return saved.read()
 
 

@@ -9,8 +9,8 @@ from tillbook.entities import ENTITIES, Entity, Field
 from tillbook.functions import conversion
 from tillbook.functions.caching import built_once
 from tillbook.functions.labels import first_match
+from tillbook.operators.fields import align_fields, by_folder, field_text
 from tillbook.operators.frames import with_column_once
-from tillbook.sources.uploads import align_fields, by_folder, field_text
 
 # The ways in which a value can fail. A value fails in at most one of them.
 MISSING, MISTYPED, BROKE_RULE = "missing", "mistyped", "broke_rule"

@@ -9,8 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ORDER
-from tillbook.functions.aggregates import lowest_row, some, sum_or_zero
+from tillbook.functions.aggregates import lowest_row
 from tillbook.operators.frames import decimals_as_double
 from tillbook.plans.orders import (
     by_order_value,
@@ -19,7 +18,6 @@ from tillbook.plans.orders import (
     order_totals,
     order_values,
 )
-from tillbook.sources.batched import KeyedTable
 from tillbook.sources.store import Shop
 
 
@@ -106,38 +104,6 @@ def units_per_product(shop: Shop) -> DataFrame:
     )
 
 
-def save_product_sales(shop: Shop, path: str) -> KeyedTable:
-    """Save the rows of ``product_sales_rank`` as batch 0 of a table that can be refreshed."""
-    schema = (
-        "product_id string, product_name string, quantity_sold bigint, added_quantity bigint, "
-        "change_kind string"
-    )
-    saved = KeyedTable(shop.orders.sparkSession, path, schema, ("product_id",))
-    as_saved = {"added_quantity": F.lit(0), "change_kind": F.lit("unchanged")}
-    saved.upsert(0, units_per_product(shop).withColumns(as_saved))
-    return saved
-
-
-def refresh_product_sales(
-    saved: KeyedTable, shop: Shop, new_orders: DataFrame, batch_id: int
-) -> None:
-    """Merge a batch of new orders into the saved report, without reading the older orders.
-
-    ``added_quantity`` and ``change_kind`` describe the last batch that touched a product.
-    Applying a batch a second time changes nothing.
-    """
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        is_saved = F.isnotnull("change_kind")
-        return rows.groupBy("product_id", "product_name").agg(
-            F.sum("quantity_sold").alias("quantity_sold"),
-            sum_or_zero(F.when(~is_saved, F.col("quantity_sold"))).alias("added_quantity"),
-            F.when(some(is_saved), "updated").otherwise("inserted").alias("change_kind"),
-        )
-
-    saved.merge(batch_id, units_per_product(shop.replacing(ORDER, new_orders)), add_up)
-
-
 def category_wise_sales(shop: Shop, summed: bool = False) -> DataFrame:
     """Per category, the number of orders that state a quantity, or their units if ``summed``."""
     return (

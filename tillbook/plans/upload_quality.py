@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
@@ -10,16 +10,16 @@ from tillbook.functions import checks, conversion
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.labels import first_match
 from tillbook.operators import line_checks
+from tillbook.operators.fields import align_fields, by_folder, field_text
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.keys import key_counts
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import stage
 from tillbook.sources.store import Shop
-from tillbook.sources.uploads import align_fields, by_folder, field_text
 
 
-def validity_counts(checked: DataFrame, *keys) -> DataFrame:
+def validity_counts(checked: DataFrame, *keys: Column | str) -> DataFrame:
     """``rows_read`` and ``invalid_rows`` per group of checked lines, in a batch or a stream."""
     return checked.groupBy(*keys).agg(
         F.count("*").alias("rows_read"), F.count_if(~F.col("valid")).alias("invalid_rows")
@@ -53,7 +53,7 @@ def date_audit(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataF
     }
     dated = [entity for entity in entities if dates[entity]]
 
-    def date_cells(entity: Entity):
+    def date_cells(entity: Entity) -> Column:
         cells = [F.struct(F.lit(name), field_text(entity, name)) for name in dates[entity]]
         return F.array(*cells).cast("array<struct<column_name string, text string>>")
 

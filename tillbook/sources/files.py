@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -47,7 +48,7 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

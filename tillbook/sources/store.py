@@ -74,6 +74,17 @@ class Store:
             parts = files.glob(self.spark, written, "part-*") if size.get["rows"] else []
             return self._read_files(entity, files.move_into(self.spark, parts, table))
 
+    def fill_from(self, source: "Store") -> None:
+        """Create this store's tables and copy every row of another store into them, unchanged.
+
+        Spark packs small files together as it reads, so the copy is also a compacted one.
+        """
+        if any(map(self._existing_paths, ENTITIES)):
+            raise FileExistsError(f"there is already a store at {self.root}")
+        tables = [(entity, source.read(entity)) for entity in ENTITIES]
+        self.create_missing()
+        run_concurrently(self.spark, lambda table: self.append(*table), tables)
+
     def _own_path(self, entity: Entity) -> str:
         return f"{self.root}/{entity.table}.parquet"
 

@@ -1,18 +1,11 @@
-"""Uploaded CSV files as a table of lines, and the fields of those lines matched to columns.
+"""The table ``upload_lines``: uploaded CSV files as one row per data line."""
 
-Every line carries the header that it is read under, so files of any layout share one scan.
-"""
+from collections.abc import Iterable
 
-from collections.abc import Callable, Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import Entity
-from tillbook.functions import csv_text
-from tillbook.functions.caching import built_once
-from tillbook.functions.labels import first_match
-from tillbook.operators.frames import with_column_once
 
 LINES_SCHEMA = (
     "folder string, file_name string, line_no bigint, uploaded_at timestamp, "
@@ -20,12 +13,6 @@ LINES_SCHEMA = (
 )
 CSV_SUFFIX = ".csv"
 
-# Bounds on the broadcast of parsed headers. Headers beyond them are parsed line by line.
-MAX_SHARED_HEADERS = 2_000
-MAX_SHARED_HEADER_BYTES = 2_000
-
-Reading = tuple[Callable[[Column], Column], ...]
-
 
 def upload_lines_path(data_dir: str) -> str:
     """Where a data folder keeps its ``upload_lines``."""
@@ -33,7 +20,7 @@ def upload_lines_path(data_dir: str) -> str:
 
 
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``upload_lines`` of a data folder: one row per data line of an uploaded file."""
+    """The uploads that wait in a data folder."""
     return spark.read.schema(LINES_SCHEMA).parquet(upload_lines_path(data_dir))
 
 
@@ -46,94 +33,3 @@ def csv_lines(lines: DataFrame, entities: Iterable[Entity] | None = None) -> Dat
     if entities is None:
         return finished
     return finished.where(F.col("folder").isin([entity.folder for entity in entities]))
-
-
-def by_folder(entities: Sequence[Entity], value_for: Callable[[Entity], Column]) -> Column:
-    """The value that belongs to the entity of each line's folder, or null in other folders."""
-    folder = F.col("folder")
-    return first_match((folder == entity.folder, value_for(entity)) for entity in entities)
-
-
-@built_once
-def declared_columns(*entities: Entity) -> Column:
-    """The array of column names of the table that each line's folder belongs to."""
-    return by_folder(entities, lambda entity: F.split(F.lit(",".join(entity.columns)), ","))
-
-
-@built_once
-def names_in_header() -> Column:
-    """The array of names in each line's header."""
-    return csv_text.header_names(F.col("header_text"))
-
-
-def with_header_column(
-    lines: DataFrame, name: str, from_names: Callable[[Column], Column]
-) -> DataFrame:
-    """Add a column that depends only on the folder and on the header's array of names.
-
-    Splitting a header costs more than splitting a line, and most lines share a few headers, so
-    it is computed once per distinct header.
-    """
-    computed = F.get(F.transform(F.array(names_in_header()), from_names), 0)
-    if lines.isStreaming:
-        return lines.withColumn(name, computed)
-    shared = (
-        lines.select("folder", "header_text")
-        .where(F.octet_length("header_text") <= MAX_SHARED_HEADER_BYTES)
-        .distinct()
-        .limit(MAX_SHARED_HEADERS)
-        .withColumn(name, computed)
-    )
-    looked_up = lines.join(F.broadcast(shared), ["folder", "header_text"], "left")
-    return looked_up.withColumn(name, F.coalesce(name, computed))
-
-
-def pick_fields(
-    lines: DataFrame, wanted: Column, width: int, reading: Reading = csv_text.TRIMMED
-) -> DataFrame:
-    """Add ``fields``: each line's values as text, for an array of at most ``width`` wanted names.
-
-    A field belongs to a name by the line's header, the first if the name repeats. A name that the
-    header or a short line lacks gives null, and other fields are dropped.
-    """
-
-    def places(names: Column) -> Column:
-        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-
-    rows = with_header_column(lines, "_places", places)
-    for step in _field_steps(width, reading):
-        rows = rows.withColumns(step)
-    return with_column_once(rows, "fields", F.array(*step)).select(*lines.columns, "fields")
-
-
-@built_once
-def _field_steps(width: int, reading: Reading) -> list[dict[str, Column]]:
-    """The projections from a line to its values.
-
-    Plain columns stay in generated code and take half the time of a lambda over the array.
-    """
-    names = [f"_field_{number}" for number in range(width)]
-    return [
-        {"_written": csv_text.split_fields(F.col("line_text"))},
-        {name: F.get("_written", F.get("_places", number)) for number, name in enumerate(names)},
-        *({name: step(F.col(name)) for name in names} for step in reading),
-    ]
-
-
-def align_fields(
-    lines: DataFrame, entities: Sequence[Entity], reading: Reading = csv_text.TRIMMED
-) -> DataFrame:
-    """The entities' ``.csv`` lines with their ``fields`` in the order of each one's table."""
-    width = max(len(entity.fields) for entity in entities)
-    return pick_fields(csv_lines(lines, entities), declared_columns(*entities), width, reading)
-
-
-@built_once
-def field_text(entity: Entity, column: str) -> Column:
-    """The text of one column in lines that went through ``align_fields``."""
-    return F.col("fields")[entity.columns.index(column)]
-
-
-def text_columns(entity: Entity) -> list[Column]:
-    """All the entity's columns as text, from lines that went through ``align_fields``."""
-    return [field_text(entity, column).alias(column) for column in entity.columns]

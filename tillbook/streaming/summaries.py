@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.entities import BILLING, CUSTOMER, ORDER
 from tillbook.functions.checks import holds
 from tillbook.functions.labels import utc_day
+from tillbook.operators.fields import by_folder, field_text
 from tillbook.operators.line_checks import check_lines
 from tillbook.plans.charts import daily_category_orders
 from tillbook.plans.upload_quality import validity_counts
 from tillbook.sources.batched import KeyedTable
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Shop, Store
-from tillbook.sources.uploads import by_folder, field_text
 
 
 def upload_quality_table(spark: SparkSession, path: str) -> KeyedTable:

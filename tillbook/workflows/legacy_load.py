@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import ADDRESS, ENTITIES, PROMOTION, REVIEW, SELLER, SHIPPING, Entity, Rule
 from tillbook.functions import checks
+from tillbook.operators.fields import by_folder
 from tillbook.operators.frames import union_all
 from tillbook.operators.line_checks import check_lines, typed_value
 from tillbook.operators.loading import Load, load_checked, load_uploads, staged_lines
-from tillbook.plans.gated_loads import UNGATED
 from tillbook.session import run_concurrently
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
-from tillbook.sources.uploads import by_folder
+from tillbook.workflows.gated_loads import UNGATED
 
 
 def _swapped(pattern: str) -> Rule:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import Entity, per_folder
 from tillbook.functions.labels import utc_day
+from tillbook.operators.fields import align_fields
 from tillbook.operators.frames import count_rows, union_all
 from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
 from tillbook.operators.loading import (
@@ -18,7 +19,6 @@ from tillbook.operators.loading import (
 )
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
-from tillbook.sources.uploads import align_fields
 
 
 def load_and_report(store: Store, lines: DataFrame) -> DataFrame:
