@@ -119,6 +119,19 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def fully_priced_tables(seed: int = 0) -> dict[str, list[tuple]]:
+    """The messy tables, except that every sales row has an amount and a review score."""
+    tables = messy_tables(seed)
+    priced = {key for key, *_, price, _ in tables["shop_product"] if price is not None}
+    tables["shop_order"] = [
+        (order_id, day, quantity, product_id, customer_id)
+        for order_id, day, quantity, product_id, customer_id in tables["shop_order"]
+        if quantity is not None and product_id in priced
+    ]
+    tables["shop_review"] = [(f"{n}", n % 40, None, 1 + n % 7 % 5) for n in range(55)]
+    return tables
+
+
 def _uploads(rng: random.Random, entity: Entity) -> list[tuple]:
     """An entity's files. The first two are clean; some of the others change header halfway."""
     lines = []

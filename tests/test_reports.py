@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.messy_shop import fully_priced_tables
 from tests.support import assert_same_rows, rows_of, run_sql, upload
 from tillbook.entities import ORDER
 from tillbook.jobs import audits, charts, charts_sql, reports, uploads
@@ -93,6 +94,23 @@ def test_sales_trend_agrees_with_sql_and_its_band_follows_t(spark, test_data, me
         assert 1.96 < (row.upper - row.fit) / row.se_fit < 2.1
 
 
+@pytest.mark.parametrize(
+    ("chart", "sql", "column"),
+    [
+        (charts.sales_by_category, charts_sql.SALES_BY_CATEGORY, "mean_sales"),
+        (charts.category_reviews_vs_sales, charts_sql.CATEGORY_REVIEWS_VS_SALES, "color"),
+        (charts.geographic_sales_bands, charts_sql.GEOGRAPHIC_SALES_BANDS, "color_condition"),
+        (charts.sales_trend, charts_sql.SALES_TREND_WITHOUT_BAND, "mean_sales"),
+    ],
+    ids=["categories", "reviews", "cities", "trend"],
+)
+def test_means_and_labels_are_known_when_no_amount_is_missing(spark, make_data, chart, sql, column):
+    data_dir = make_data(**fully_priced_tables())
+    columns, expected = run_sql(data_dir, sql)
+    assert any(row[columns.index(column)] is not None for row in expected)
+    assert_same_rows(rows_of(chart(spark, data_dir), *columns), expected)
+
+
 def test_refreshing_with_the_same_batch_again_changes_nothing(spark, kite_shop, tmp_path):
     shop = open_shop(spark, kite_shop)
     saved = report_refresh.save_product_sales(shop, str(tmp_path / "saved"))

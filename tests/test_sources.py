@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of, settings, upload
 from tillbook.entities import BILLING, ENTITIES, SELLER
 from tillbook.functions.csv_text import BYTE_ORDER_MARK
 from tillbook.operators import fields
-from tillbook.sources import uploads
+from tillbook.sources import files, uploads
 from tillbook.sources.batched import AppendTable, KeyedTable
 from tillbook.sources.exports import TO_THE_MINUTE, OutputFolder
 from tillbook.sources.landing import read_landing_zone, write_landing_zone
@@ -117,6 +117,17 @@ def test_upload_name_cannot_leave_the_landing_zone(spark, make_data, tmp_path):
         write_landing_zone(lines, str(root))
 
 
+def test_accented_names_are_not_lost_without_a_utf8_locale(spark, make_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "sees_only_ascii_names", lambda *_: True)
+    data_dir, root = make_data(upload_lines=upload("review", "é.csv", "id", "1")), tmp_path / "zone"
+    write_landing_zone(uploads.read_upload_lines(spark, data_dir), str(root))
+    assert rows_of(read_landing_zone(spark, str(root)), "file_name") == [("é.csv",)]
+
+    (root / "review/sent by hand é.csv").write_text("id\n2\n")
+    with pytest.raises(OSError, match="UTF-8 locale"):
+        read_landing_zone(spark, str(root))
+
+
 def test_headers_beyond_the_broadcast_bound_are_read_all_the_same(spark, messy_dir, monkeypatch):
     def aligned():
         rows = fields.align_fields(uploads.read_upload_lines(spark, messy_dir), ENTITIES)

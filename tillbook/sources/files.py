@@ -48,6 +48,15 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def sees_only_ascii_names(spark: SparkSession, path: str) -> bool:
+    """Whether the path is local and the JVM was started without a UTF-8 locale.
+
+    Such a JVM silently leaves files with other names out of every listing.
+    """
+    is_local = qualified_uri(spark, path).startswith("file:")
+    return is_local and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

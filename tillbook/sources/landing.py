@@ -7,6 +7,8 @@ files that each start with a header, which is how cluster tools write CSV.
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,12 +39,14 @@ def read_landing_zone(spark: SparkSession, root: str, scratch: Scratch | None =
 
     The files are read once, now, so what senders do to them afterwards does not matter.
     """
+    _check_names_are_visible(spark, root)
     text = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(root))
     return number_lines(text, root, scratch or Scratch(spark))
 
 
 def stream_landing_zone(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """A stream of the text of newly arrived uploads; pass each batch to ``number_lines``."""
+    _check_names_are_visible(spark, root)
     return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(root))
 
 
@@ -79,6 +83,13 @@ def number_lines(text: DataFrame, root: str, scratch: Scratch) -> DataFrame:
     )
 
 
+def _check_names_are_visible(spark: SparkSession, root: str) -> None:
+    if files.sees_only_ascii_names(spark, root):
+        for path in Path(unquote(urlparse(files.qualified_uri(spark, root)).path)).rglob("*"):
+            if not path.name.isascii():
+                raise OSError(f"Spark cannot see {path}; start it with a UTF-8 locale")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     # This filter on metadata prunes the listing, so unfinished transfers are never opened.
     path = F.col("_metadata.file_path")
@@ -101,6 +112,7 @@ def write_landing_zone(lines: DataFrame, root: str, lines_per_part: int = LINES_
         raise FileExistsError(f"{root} already exists")
     files.make_folder(spark, root)
 
+    unsafe = _UNSAFE_NAME + (r"|\P{ASCII}" if files.sees_only_ascii_names(spark, root) else "")
     upload = ["folder", "file_name"]
     part = [*upload, "part_no", "header_text"]
     lines = lines.withColumn("part_no", F.floor(F.col("line_no") / lines_per_part))
@@ -108,8 +120,8 @@ def write_landing_zone(lines: DataFrame, root: str, lines_per_part: int = LINES_
     part_name = F.format_string("part-%05d.csv", F.row_number().over(in_upload.orderBy(*part)))
     path = F.concat_ws(
         "/",
-        _encode_name(F.col("folder")),
-        _encode_name(F.col("file_name")),
+        _encode_name(F.col("folder"), unsafe),
+        _encode_name(F.col("file_name"), unsafe),
         F.when(F.count("*").over(in_upload) > 1, part_name),
     )
     in_writing_order = (
@@ -152,9 +164,9 @@ def _file_writer(spark: SparkSession, root: str) -> Callable:
     return write
 
 
-def _encode_name(name: Column) -> Column:
+def _encode_name(name: Column, unsafe: str) -> Column:
     encoded = F.concat(F.lit(_ENCODED), F.url_encode(name))
-    return F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name)
+    return F.when(name.rlike(unsafe), encoded).otherwise(name)
 
 
 def _decode_name(uri_step: Column) -> Column:
