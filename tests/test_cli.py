@@ -56,7 +56,7 @@ def test_streamed_uploads_can_be_queried(run, tmp_path):
 
 
 def test_store_is_copied_once_and_never_onto_another(run, spark, tmp_path):
-    run("stream", "--uploads", "--store", "--checkpoint")
+    run("stream", "--uploads", "--store", "--checkpoint", "--files-per-batch=2")
     run("copy", "--store", "--to")
     with pytest.raises(FileExistsError):
         run("copy", "--store", "--to")

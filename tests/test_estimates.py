@@ -119,9 +119,9 @@ def test_score_is_predicted_with_nothing_to_learn_from(spark, make_data):
     assert rows_of(predicted) == [("10", 1, "p", 5, 3.0)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_segments_are_five_tight_clusters(spark, test_data, scale):
-    data_dir = str(test_data / scale)
+@pytest.mark.parametrize("scale", ["messy", "sf0.001", "sf0.01", "sf0.1"])
+def test_segments_are_five_tight_clusters(spark, test_data, messy_dir, scale):
+    data_dir = messy_dir if scale == "messy" else str(test_data / scale)
     rows = rows_of(estimates.segment_customers(spark, data_dir))
     _, figures = run_sql(
         data_dir,

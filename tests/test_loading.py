@@ -6,10 +6,10 @@ from functools import partial
 
 import pytest
 
-from tests.support import NOON, assert_same_rows, rows_of, settings, upload
+from tests.support import NOON, assert_same_rows, rows_of, run_sql, settings, upload
 from tillbook.entities import ADDRESS, BILLING, ENTITIES, ORDER, PROMOTION, REVIEW, SHIPPING
 from tillbook.functions import checks
-from tillbook.jobs import loads
+from tillbook.jobs import loads, loads_sql
 from tillbook.operators.loading import load_uploads
 from tillbook.sources import files
 from tillbook.sources.store import Store
@@ -81,6 +81,16 @@ def test_load_that_dies_while_publishing_is_completed_by_the_next(spark, waiting
     assert keys(store, BILLING) == list(range(100))
 
 
+def test_loaded_rows_do_not_depend_on_partitions_or_on_a_stop(spark, messy_dir):
+    lines, entities = read_upload_lines(spark, messy_dir), [PROMOTION, ORDER, BILLING]
+    unbroken, resumed = (Store.writable_copy(spark, messy_dir) for _ in range(2))
+    load_uploads(unbroken, lines, entities)
+    load_uploads(resumed, lines.repartition(7), entities[:2])
+    load_uploads(resumed, lines.repartition(3), entities)
+    for entity in entities:
+        assert_same_rows(rows_of(resumed.read(entity)), rows_of(unbroken.read(entity)))
+
+
 def test_small_batch_against_a_large_table_finds_the_stored_keys(spark, waiting):
     store, lines = waiting(
         upload(BILLING.folder, "a.csv", "billing_id", "7", "007", "-1", "x"),
@@ -167,3 +177,15 @@ def test_legacy_checks_admit_bad_lines(waiting):
     assert failures == {}
     loaded = [keys(store, entity) for entity in (PROMOTION, ADDRESS, REVIEW, SHIPPING)]
     assert loaded == [["A.Z", "d"], ["1"], ["r1", "r2"], [1]]
+
+
+def test_comparison_with_the_legacy_load_accounts_for_every_added_key(spark, messy_dir):
+    sql = f"SELECT folder, inserted FROM ({loads_sql.LOAD_STATUS})"
+    inserted = dict(run_sql(messy_dir, sql)[1])
+    compared = loads.load_with_literal_checks(spark, messy_dir).collect()
+    assert {row.folder: row.standard_inserted for row in compared} == inserted
+    for row in compared:
+        in_both = row.same_rows + row.differing_rows
+        assert row.standard_inserted == in_both + row.only_standard
+        assert row.legacy_inserted == in_both + row.only_legacy
+        assert row.legacy_loaded == (row.gate_failures == 0) == (row.legacy_inserted > 0)

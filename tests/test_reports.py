@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.messy_shop import fully_priced_tables
 from tests.support import assert_same_rows, rows_of, run_sql, upload
 from tillbook.entities import ORDER
-from tillbook.jobs import audits, charts, charts_sql, reports, uploads
+from tillbook.jobs import audits, charts, charts_sql, reports, uploads, uploads_sql
 from tillbook.plans import charts as chart_plans
 from tillbook.plans import reports as report_plans
 from tillbook.sources.literal import literal_rows
@@ -165,6 +165,12 @@ def test_card_number_is_text_whether_or_not_a_file_has_it(spark, make_data, head
     assert rows_of(stacked, "id", "card_number") == [(1, expected)]
 
 
+def test_guessing_types_loses_no_value_of_the_messy_customer_files(spark, messy_dir):
+    (_, *columns), expected = run_sql(messy_dir, uploads_sql.MERGED_CUSTOMER_FILES)
+    stacked = uploads.stack_customer_files_typed(spark, messy_dir)
+    assert_same_rows(rows_of(stacked, *columns), [row[1:] for row in expected])
+
+
 def test_stored_rows_are_counted_against_the_upload_rules(spark, make_data):
     data_dir = make_data(shop_order=[("a", DAY, 11, " ", 1), (None, None, 10, "p", None)] * 2)
     counts = rows_of(audits.audit_stored_rules(spark, data_dir).where("row_count > 0"))

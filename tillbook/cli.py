@@ -74,7 +74,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load only the files that have arrived since the last call."""
     loader = StreamLoader(Store(spark, args.store), quarantine_dir=args.quarantine)
-    drain(loader.from_landing_zone(args.uploads), args.checkpoint)
+    limits = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
+    drain(loader.from_landing_zone(args.uploads, **limits), args.checkpoint)
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream = add("stream", _stream, "uploads", "store", "checkpoint")
     stream.add_argument("--quarantine", help="folder for the invalid lines")
+    stream.add_argument("--files-per-batch", help="work off a backlog in batches of this size")
     add("copy", _copy, "store", "to")
     add("ingest", _ingest, "uploads", "data")
     sql = add("sql", _sql, "store")

@@ -173,6 +173,7 @@ def units_by_parent_category(shop: Shop, summed: bool = False) -> DataFrame:
             "first.*",
             (F.col("sold") * F.col("subcategories")).alias("total_sold_units"),
         )
+        .orderBy(F.desc("total_sold_units"), "parent_category_id")
     )
 
 
@@ -215,7 +216,7 @@ def customers_per_city(shop: Shop) -> DataFrame:
         .agg(F.count("*").alias("num_customer_id"))
     )
     numbered = with_position(counts, [F.desc("num_customer_id"), "city"])
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    return numbered.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
 
 def _all_bars() -> WindowSpec:

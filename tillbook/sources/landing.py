@@ -124,6 +124,7 @@ def write_landing_zone(lines: DataFrame, root: str, lines_per_part: int = LINES_
         _encode_name(F.col("file_name"), unsafe),
         F.when(F.count("*").over(in_upload) > 1, part_name),
     )
+    # Spark never splits the partitions of an explicit repartition, so each file has one writer.
     in_writing_order = (
         lines.repartition(*part)
         .join(lines.select(part).distinct().withColumn("path", path), part)

@@ -33,6 +33,7 @@ def _swapped(pattern: str) -> Rule:
     """Search the text of the pattern for the value, which fails if it is no regular expression."""
 
     def rule(value: Column) -> Column:
+        # rlike raises on a malformed expression, so each is compiled on trial first.
         compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), value)
         return checks.holds(F.rlike(F.lit(pattern), F.when(value.isNotNull(), compiled)))
 
@@ -47,12 +48,12 @@ _LEGACY_RULES: Mapping[tuple[Entity, str], Rule] = {
     (REVIEW, "review_score"): checks.is_known,
 }
 
-
-def gate_of(entity: Entity) -> Entity | None:
-    """The entity whose lines must all pass before this one is loaded, if there is one."""
-    if entity in UNGATED:
-        return None
-    return SELLER if entity == SHIPPING else entity
+# For each gated folder, the entity whose lines must all pass before that folder is loaded.
+_GATES = {
+    entity.folder: SELLER if entity == SHIPPING else entity
+    for entity in ENTITIES
+    if entity not in UNGATED
+}
 
 
 def load_with_legacy_checks(store: Store, lines: DataFrame) -> tuple[dict[str, int], list[Load]]:
@@ -61,17 +62,13 @@ def load_with_legacy_checks(store: Store, lines: DataFrame) -> tuple[dict[str, i
     Behind an open gate a line still needs a key, well-typed values and the not-null columns,
     because the table could not hold it otherwise.
     """
-    unruled = {entity: _without_rules(entity) for entity in ENTITIES}
-    gates = list(filter(None, dict.fromkeys(map(gate_of, ENTITIES))))
+    unruled = [_without_rules(entity) for entity in ENTITIES]
+    checked_entities = [entity for entity in ENTITIES if entity in _GATES.values()]
     store.create_missing()
-    with staged_lines(check_lines(lines, list(unruled.values()))) as checked:
-        failing = checked.where(~by_folder(gates, _passes_legacy_checks))
+    with staged_lines(check_lines(lines, unruled)) as checked:
+        failing = checked.where(~by_folder(checked_entities, _passes_legacy_checks))
         failures = dict(failing.groupBy("folder").count().collect())
-        passing = [
-            unruled[entity]
-            for entity in ENTITIES
-            if gate_of(entity) is None or gate_of(entity).folder not in failures
-        ]
+        passing = [entity for entity in unruled if _gate_folder(entity) not in failures]
         return failures, load_checked(store, checked, passing)
 
 
@@ -103,7 +100,7 @@ def compare_with_standard(legacy: Store, standard: Store, lines: DataFrame) -> D
             F.count_if(old != new).alias("differing_rows"),
         )
     )
-    gates = {entity.folder: getattr(gate_of(entity), "folder", None) for entity in ENTITIES}
+    gates = {entity.folder: _gate_folder(entity) for entity in ENTITIES}
     verdicts = literal_rows(
         legacy.spark,
         [(name, gate, failures.get(gate, 0), gate not in failures) for name, gate in gates.items()],
@@ -112,6 +109,10 @@ def compare_with_standard(legacy: Store, standard: Store, lines: DataFrame) -> D
     return verdicts.join(differences, "folder", "left").fillna(0)
 
 
+def _gate_folder(entity: Entity) -> str | None:
+    return _GATES[entity.folder].folder if entity.folder in _GATES else None
+
+
 def _added_rows(load: Load, loader: str) -> DataFrame:
     return load.added.selectExpr(
         f"'{load.entity.folder}' AS folder",
