@@ -24,13 +24,16 @@ _SALT, _MATCHED = "_salt", "_matched"
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_threshold(rows)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The key values, null included, that alone would fill half of an even shuffle partition."""
-    if fits_broadcast(rows.select(key)):
+    """The key values, null included, that alone would fill half of an even shuffle partition.
+
+    Rows from so little input that one task could take them all are not searched.
+    """
+    if _input_bytes(rows) <= _broadcast_threshold(rows):
         return []
     return _scan_for_hot_keys(rows, key, max(0.5 / _partitions(rows), _LEAST_HOT_SHARE))
 
@@ -107,5 +110,14 @@ def _salts(dealt: Column, copied: Column, ways: int) -> Column:
     )
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
