@@ -1,12 +1,13 @@
 """Loading uploads. All people, numbers and broken lines are made up for the test."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
-from tests.support import NOON, assert_same_rows, rows_of, run_sql, settings, upload
+from tests.support import NOON, assert_same_rows, physical_plan, rows_of, run_sql, settings, upload
 from tillbook.entities import ADDRESS, BILLING, ENTITIES, ORDER, PROMOTION, REVIEW, SHIPPING
 from tillbook.functions import checks
 from tillbook.jobs import loads, loads_sql
@@ -101,6 +102,30 @@ def test_small_batch_against_a_large_table_finds_the_stored_keys(spark, waiting)
     assert load.status[1:] == (4, 1, 2, 0, 1)
 
 
+def test_small_batch_spares_a_large_table_the_shuffle(spark, waiting, monkeypatch):
+    store, lines = waiting(
+        upload(BILLING.folder, "a.csv", "billing_id", "7"),
+        shop_billing=[(n, None) for n in range(100_000)],
+    )
+    append, plans = Store.append, []
+
+    def note_plan(self, entity, rows):
+        plans.append(physical_plan(rows))
+        return append(self, entity, rows)
+
+    monkeypatch.setattr(Store, "append", note_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        load_uploads(store, lines, [BILLING])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plans[0])
+
+
+def test_stray_quotes_spoil_only_their_own_line(waiting):
+    broken = ['"1,a', '2",b', '"' * 5001, '"3"x,c']
+    store, lines = waiting(upload(BILLING.folder, "a.csv", "billing_id,order_id", *broken, "4,d"))
+    [load] = load_uploads(store, lines, [BILLING])
+    assert (load.status.rejected, rows_of(load.added)) == (4, [(4, "d")])
+
+
 def test_entity_with_other_bounds_can_be_loaded(waiting):
     store, lines = waiting(orders("a.csv", ORDER_HEADER, "1,2024-01-01,50,p,1"))
     bulk = partial(checks.in_range, low=1, high=50)
