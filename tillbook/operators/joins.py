@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     Rows from so little input that one task could take them all are not searched.
     """
-    if _input_bytes(rows) <= _broadcast_threshold(rows):
+    if input_bytes(rows) <= _broadcast_threshold(rows):
         return []
     return _scan_for_hot_keys(rows, key, max(0.5 / _partitions(rows), _LEAST_HOT_SHARE))
 
@@ -110,7 +110,8 @@ def _salts(dealt: Column, copied: Column, ways: int) -> Column:
     )
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables from which the rows are computed."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
