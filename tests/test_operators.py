@@ -14,7 +14,7 @@ from tillbook.operators import rules
 from tillbook.operators.clipping import sigma_clip
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import stack, union_all
-from tillbook.operators.joins import fanout_join, hot_keys, lookup_join
+from tillbook.operators.joins import KeySketch, Side, fanout_join, lookup_join
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.regression import fit_line, trace_line
 from tillbook.sources.literal import literal_rows
@@ -29,8 +29,14 @@ def skewed(spark, hot: str, size: int = 3000):
 
 @pytest.mark.parametrize(("hot", "expected"), [("7", [7]), ("NULL", [None]), ("id", [])])
 def test_hot_keys_are_found(spark, hot, expected):
-    with without_broadcasts(spark):
-        assert hot_keys(skewed(spark, hot), "key") == expected
+    assert list(KeySketch(skewed(spark, hot), ("key",))["key"].hot) == expected
+
+
+def test_the_share_that_makes_a_key_hot_falls_as_partitions_grow(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 140, 0, id) AS key")
+    assert not KeySketch(rows, ("key",))["key"].hot
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        assert list(KeySketch(rows, ("key",))["key"].hot) == [0]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -47,10 +53,11 @@ def test_lookup_join_equals_plain_join_and_spreads_identical_rows(spark, how, ho
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(("hot_left", "hot_right"), [("7", "8"), ("7", "7"), ("NULL", "NULL")])
 def test_fanout_join_equals_plain_join(spark, how, hot_left, hot_right):
-    left = skewed(spark, hot_left, 120)
-    right = skewed(spark, hot_right, 90).coalesce(2).withColumn("tag", F.lit("x"))
+    left = skewed(spark, hot_left, 120).withColumn("a", F.monotonically_increasing_id() % 7)
+    right = skewed(spark, hot_right, 90).withColumn("b", F.monotonically_increasing_id() % 2)
+    sides = [Side(rows, rows.columns, KeySketch(rows, ("key",))["key"]) for rows in (left, right)]
     with without_broadcasts(spark):
-        salted = rows_of(fanout_join(left, right, "key", how))
+        salted = rows_of(fanout_join(*sides, "key", how))
     assert_same_rows(salted, rows_of(left.join(right, "key", how)))
 
 

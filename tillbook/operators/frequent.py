@@ -1,12 +1,14 @@
 """Finding a column's frequent values with a sketch, in one scan and without grouping by them."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A frequent-items sketch that tracks n items miscounts by at most this many n-ths of the rows.
 _SKETCH_ERROR = 3.5
+_MOST_TRACKED = 1_000_000
 _MERGE_GROUPS = 256
 
 
@@ -16,25 +18,33 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
     None with less than ``share - tolerance`` is returned, which bounds the result. ``count`` is off
     by at most ``tolerance`` of the exact ``total``.
     """
+    lists = frequent_value_lists(rows, [column], share, tolerance)
+    return lists.select(F.inline(column), "total").toDF("value", "count", "total")
+
+
+def frequent_value_lists(
+    rows: DataFrame, columns: Sequence[str], share: float, tolerance: float
+) -> DataFrame:
+    """The same for several columns in one scan: a row, unless there are none, with a list for each.
+
+    The tolerance cannot be finer than seven millionths, the limit of Spark's sketch.
+    """
     if not 0 < tolerance < share:
         raise ValueError("the tolerance must lie between 0 and the share")
-    most_returned = math.ceil(1 / (share - tolerance))
-    tracked = max(math.ceil(_SKETCH_ERROR / (tolerance / 2)), most_returned)
+    most_returned = min(math.ceil(1 / (share - tolerance)), _MOST_TRACKED)
+    tracked = min(max(math.ceil(_SKETCH_ERROR / (tolerance / 2)), most_returned), _MOST_TRACKED)
+
+    def each(template: str) -> list[Column]:
+        return [F.expr(template.format(f"`{name}`")).alias(name) for name in columns]
+
+    estimates = f"approx_top_k_estimate({{}}, {most_returned})"
     # Sketches are merged in two levels, so that no task receives one from every input partition.
     # The second level has a constant key because Spark fails on merging no sketches at all.
     return (
-        rows.select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        rows.select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
-        )
+        .agg(F.count("*").alias("total"), *each(f"approx_top_k_accumulate({{}}, {tracked})"))
         .groupBy(F.lit("all"))
-        .agg(
-            F.expr("sum(total) AS total"),
-            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_returned}))", "total")
-        .toDF("value", "count", "total")
-        .where(F.col("count") >= F.col("total") * (share - tolerance / 2))
+        .agg(F.sum("total").alias("total"), *each(f"approx_top_k_combine({{}}, {tracked})"))
+        .select("total", *each(f"filter({estimates}, e -> e.count >= total * {share - tolerance / 2})"))
     )

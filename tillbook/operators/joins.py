@@ -1,25 +1,29 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side that is under Spark's broadcast threshold is left for Spark to broadcast. Beyond that, one
-scan of the key column finds the hot keys, and they are salted: their rows are dealt out over many
-tasks, and their few partners are copied to each. Adaptive skew handling cannot do this alone,
-because it skips joins with a freshly aggregated side and never splits the right side of a left
-join. Salting only steers where rows go; the result is always that of the plain join.
+A sketch of the key columns finds the hot keys, and they are salted: their rows are dealt out over as
+many tasks as their share calls for, and their partners are copied to each. Adaptive skew handling
+cannot do this alone: it skips joins with a freshly aggregated side, never splits the right side of a
+left join, and sees only what goes into a join. Salting only steers where rows go; the result is
+always that of the plain join.
 """
 
+import math
+from collections import Counter
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frequent import frequent_values
+from tillbook.operators.frequent import frequent_value_lists
+from tillbook.sources.literal import literal_rows
 
 How = Literal["inner", "left"]
 
-# Keys with a smaller share of the rows are not salted, so there are at most 2,000 hot ones.
-_LEAST_HOT_SHARE = 0.001
-_SALT, _MATCHED = "_salt", "_matched"
+# A hot key is cut into pieces of this share of a task, so that pieces that collide do little harm.
+_PIECE = 0.25
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,20 +32,73 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= _broadcast_threshold(rows)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The key values, null included, that alone would fill half of an even shuffle partition.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables from which the rows are computed."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """About how many rows each ``hot`` value of a key has, null included, of a ``total``."""
 
-    Rows from so little input that one task could take them all are not searched.
+    hot: Counter = field(default_factory=Counter)
+    total: int = 0
+
+    def __add__(self, other: "KeyCounts") -> "KeyCounts":
+        return KeyCounts(self.hot + other.hot, self.total + other.total)
+
+    def __mul__(self, other: "KeyCounts") -> "KeyCounts":
+        """The counts after a join on this key, taking a key that is not hot to have one row."""
+        sizes = {key: (self.hot[key] or 1) * (other.hot[key] or 1) for key in self.hot | other.hot}
+        sizes[None] = self.hot[None]
+        rest = max(side.total - side.hot.total() for side in (self, other))
+        return KeyCounts(+Counter(sizes), max(rest, 0) + sum(sizes.values()))
+
+    def carried(self, table: DataFrame, key: str, onto: str) -> "KeyCounts":
+        """The rows that a join on ``key`` adds, through its hot values, to another of the table's."""
+        if not self.hot.keys() - {None}:
+            return KeyCounts()
+        schema = f"{key} {table.schema[key].dataType.simpleString()}, rows bigint"
+        hot = F.broadcast(literal_rows(table.sparkSession, self.hot.items(), schema))
+        added = table.join(hot, key).groupBy(onto).agg(F.sum("rows").alias("rows"))
+        largest = Counter(dict(added.orderBy(F.desc("rows")).take(2 * shuffle_partitions(table))))
+        return KeyCounts(largest, largest.total())
+
+    def pieces(self, value: Hashable, partitions: int) -> float:
+        """Into how many pieces the value's rows should be cut."""
+        return max(1.0, self.hot[value] / max(self.total, 1) * partitions / _PIECE)
+
+
+@dataclass(frozen=True)
+class KeySketch:
+    """The counts of several key columns of a table, all taken in one scan when one is first needed.
+
+    A value is hot if it alone would fill half of an even shuffle partition, so there are at most a
+    few per partition.
     """
-    if input_bytes(rows) <= _broadcast_threshold(rows):
-        return []
-    return _scan_for_hot_keys(rows, key, max(0.5 / _partitions(rows), _LEAST_HOT_SHARE))
+
+    table: DataFrame
+    keys: tuple[str, ...]
+
+    def __getitem__(self, key: str) -> KeyCounts:
+        return self.counts()[key]
+
+    def counts(self) -> Mapping[str, KeyCounts]:
+        return _count_keys(self, 0.5 / shuffle_partitions(self.table))
 
 
 @lru_cache(maxsize=16)
-def _scan_for_hot_keys(rows: DataFrame, key: str, share: float) -> list:
+def _count_keys(sketch: KeySketch, share: float) -> Mapping[str, KeyCounts]:
     """Cached, because the plans of one run join the same order table again and again."""
-    return [row.value for row in frequent_values(rows, key, share, share / 2).collect()]
+    for row in frequent_value_lists(sketch.table, sketch.keys, share, share / 2).collect():
+        return {key: KeyCounts(Counter(dict(row[key])), row.total) for key in sketch.keys}
+    return dict.fromkeys(sketch.keys, KeyCounts())
 
 
 def lookup_join(
@@ -50,75 +107,89 @@ def lookup_join(
     key: str,
     how: How = "inner",
     *,
-    source: DataFrame | None = None,
+    source: DataFrame | KeySketch | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with one or a few rows per key.
 
-    When ``facts`` is costly to compute, pass the table that its key comes from as ``source``,
-    and that is searched for hot keys instead.
+    When ``facts`` is costly to compute, pass the table that its key comes from, or a sketch of it,
+    as ``source``. Nothing is sketched if Spark can broadcast the lookup or one task could take all
+    facts. Filter the facts first: the salt is their input partition, which survives a retry and
+    separates even identical rows, but which Spark pushes no filter past.
     """
-    if fits_broadcast(lookup):
+    sketch = source if isinstance(source, KeySketch) else KeySketch(source or facts, (key,))
+    if fits_broadcast(lookup) or input_bytes(sketch.table) <= _broadcast_threshold(facts):
         return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, key, how, hot_keys(source or facts, key), [])
+    counts, partitions = sketch[key], shuffle_partitions(facts)
+    if not counts.hot:
+        return facts.join(lookup, key, how)
+    ways = _ways(key, {value: counts.pieces(value, partitions) for value in counts.hot})
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = lookup.where(F.isnotnull(key)).withColumn("_salt", _each(ways))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def fanout_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: How = "inner",
-    *,
-    source: DataFrame | None = None,
-) -> DataFrame:
-    """Like ``lookup_join``, for a right side that may have hot keys of its own."""
-    if fits_broadcast(right):
-        return left.join(right, key, how)
-    hot_left = hot_keys(source or left, key)
-    hot_right = [value for value in hot_keys(right, key) if value not in hot_left]
-    return _salted_join(left, right, key, how, hot_left, hot_right)
+class Side(NamedTuple):
+    """A side of a join: its rows, the columns that tell those of one key apart, and its counts."""
 
+    rows: DataFrame
+    identity: Sequence[str]
+    counts: KeyCounts = KeyCounts()
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: How, hot_left: list, hot_right: list
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, key, how)
-    ways = _partitions(left)
-    # Null keys match nothing, but a left join still has to carry them, so they are dealt out too.
-    in_left, in_right = _is_among(key, hot_left) | F.isnull(key), _is_among(key, hot_right)
-    right = right.where(F.isnotnull(key)).withColumn(_MATCHED, F.lit(True))
-    joined = left.withColumn(_SALT, _salts(in_left, in_right, ways)).join(
-        right.withColumn(_SALT, _salts(in_right, in_left, ways)), [key, _SALT], how
-    )
-    if hot_right:
-        # A copied left row is known to have partners, so its copies that met none are surplus.
-        joined = joined.where(F.col(_MATCHED) | in_left | ~in_right)
-    return joined.drop(_SALT, _MATCHED)
-
-
-def _is_among(key: str, values: list) -> Column:
-    return F.col(key).isin([value for value in values if value is not None])
-
-
-def _salts(dealt: Column, copied: Column, ways: int) -> Column:
-    """One row per salt. The input partition, unlike a random number, is the same on a retry, and
-    unlike a hash it also separates identical rows."""
-    return F.explode(
-        F.when(dealt, F.array(F.spark_partition_id() % ways))
-        .when(copied, F.sequence(F.lit(0), F.lit(ways - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
 
+def fanout_join(left: Side, right: Side, key: str, how: How = "inner") -> DataFrame:
+    """Join two sides that may both have many rows per key, so that the rows multiply.
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables from which the rows are computed."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    A hot key's pairs are cut into a grid. Each side is dealt along one axis, by a hash of its
+    identity, and copied along the other. A right side that can be broadcast is not dealt.
+    """
+    partitions, made = shuffle_partitions(left.rows), left.counts * right.counts
+    multiplies = made.total > 2 * max(left.counts.total, right.counts.total)
+    if fits_broadcast(right.rows) or not made.hot:
+        spread = left.rows.repartition(partitions, *left.identity) if multiplies else left.rows
+        return spread.join(right.rows, key, how)
+
+    heights, widths = {}, {}
+    for value in made.hot:
+        cells = made.pieces(value, partitions)
+        # The fewest rows are copied when the grid's sides are in the proportion of the two counts.
+        ideal = math.sqrt(cells * (left.counts.hot[value] or 1) / (right.counts.hot[value] or 1))
+        heights[value] = max(min(ideal, cells), left.counts.pieces(value, partitions))
+        if value is not None and right.counts.hot[value]:
+            widths[value] = max(cells / heights[value], right.counts.pieces(value, partitions))
+    height, width, cell = _ways(key, heights), _ways(key, widths), [key, "_row", "_column"]
+    sides = [
+        left.rows.withColumns({"_row": _deal(left, height), "_column": _each(width)}),
+        right.rows.where(F.isnotnull(key)).withColumns(
+            {"_row": _each(height), "_column": _deal(right, width), "_matched": F.lit(True)}
+        ),
+    ]
+    if multiplies:
+        # Given no number, Spark would merge cells that have few bytes, however many rows they make.
+        sides = [side.repartition(partitions, *cell) for side in sides]
+    joined = sides[0].join(sides[1], cell, how)
+    # A copied left row is known to have partners, so its copies that met none are surplus.
+    return joined.where(F.col("_matched") | (width == 1)).drop("_row", "_column", "_matched")
+
+
+def _ways(key: str, pieces: Mapping[Hashable, float]) -> Column:
+    """The key's pieces, or 1. Rounded to powers of two, they take only a few set lookups to find."""
+    tiers = {}
+    for value, count in pieces.items():
+        tiers.setdefault(2 ** round(math.log2(count)), []).append(value)
+    ways = F.lit(1)
+    for count, values in tiers.items():
+        among = F.col(key).isin([value for value in values if value is not None])
+        ways = F.when(among | F.isnull(key) if None in values else among, count).otherwise(ways)
+    return ways
+
+
+def _deal(side: Side, ways: Column) -> Column:
+    return F.pmod(F.xxhash64(*side.identity), ways).cast("int")
+
+
+def _each(ways: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), ways - 1))
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
@@ -10,7 +10,13 @@ from tillbook.functions.labels import year_month
 from tillbook.operators.clipping import sigma_clip
 from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.regression import fit_line
-from tillbook.plans.orders import in_known_category, list_value, order_totals, priced_orders
+from tillbook.plans.orders import (
+    in_known_category,
+    list_value,
+    order_totals,
+    priced_orders,
+    valued_orders,
+)
 from tillbook.sources.store import Shop
 
 
@@ -49,10 +55,10 @@ def units_and_revenue(shop: Shop) -> DataFrame:
     )
 
 
-def daily_revenue(shop: Shop) -> DataFrame:
+def daily_revenue(shop: Shop, where: Column | str = "order_date IS NOT NULL") -> DataFrame:
     """``revenue`` and ``order_count`` of the valued orders per category and day."""
     return (
-        priced_orders(shop)
+        priced_orders(shop, where=where)
         .dropna(subset=["category_id", "order_date", "quantity", "price"])
         .groupBy("category_id", "order_date")
         .agg(F.sum("value").alias("revenue"), F.count("*").alias("order_count"))
@@ -63,8 +69,7 @@ def trend_lines(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     """The straight line through each category's daily revenue, by days since 1970-01-01."""
     return in_known_category(
         shop,
-        daily_revenue(shop)
-        .where(F.col("order_date").between(first_day, last_day))
+        daily_revenue(shop, F.col("order_date").between(first_day, last_day))
         .groupBy("category_id")
         .agg(fit_line(F.unix_date("order_date"), F.col("revenue")).alias("line"))
         .select(
@@ -81,8 +86,7 @@ def monthly_growth(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     """Every category's revenue in every month of a period, against a month and a year before."""
     month = F.trunc("order_date", "month").alias("month")
     revenues = (
-        priced_orders(shop)
-        .where(F.col("order_date").between(first_day, last_day))
+        priced_orders(shop, where=F.col("order_date").between(first_day, last_day))
         .groupBy("category_id", month)
         .agg(F.sum("value").alias("revenue"))
     )
@@ -111,8 +115,7 @@ def monthly_growth(shop: Shop, first_day: date, last_day: date) -> DataFrame:
 def typical_order_value(shop: Shop, sigmas: float = 3, max_passes: int = 10) -> DataFrame:
     """Each category's mean order value once outliers have been dropped again and again."""
     histogram = (
-        priced_orders(shop)
-        .dropna(subset=["quantity", "price"])
+        valued_orders(shop)
         .groupBy("category_id", F.col("value").cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
     )

@@ -11,7 +11,7 @@ from tillbook.functions.labels import deviation_band
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import decimals_as_double, union_all
 from tillbook.operators.joins import lookup_join
-from tillbook.plans.orders import home_addresses, priced_orders
+from tillbook.plans.orders import home_addresses, priced_orders, valued_orders
 from tillbook.sources.scratch import stage
 from tillbook.sources.store import Shop
 
@@ -19,8 +19,7 @@ from tillbook.sources.store import Shop
 def spend_bands(shop: Shop) -> DataFrame:
     """Every buyer's spend, banded by its distance from the mean buyer's."""
     spends = stage(
-        priced_orders(shop)
-        .dropna(subset=["quantity", "price"])
+        valued_orders(shop)
         .groupBy("customer_id")
         .agg(F.sum("value").alias("spend"))
         .join(shop.customers.select("customer_id"), "customer_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import year_month
 from tillbook.operators.frequent import frequent_values
-from tillbook.plans.orders import in_known_category, priced_orders
+from tillbook.plans.orders import in_known_category, priced_orders, valued_orders
 from tillbook.sources.store import Shop
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -20,8 +20,7 @@ def buyers_by_category_month(shop: Shop) -> DataFrame:
     The overall figure merges the monthly sketches, so the orders are read once.
     """
     monthly = (
-        priced_orders(shop)
-        .dropna(subset=["customer_id", "order_date"])
+        priced_orders(shop, where="customer_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("category_id", F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("order_count"),
@@ -45,8 +44,7 @@ def order_value_quantiles(shop: Shop, percents: tuple[int, ...] = (50, 90, 99))
     quantiles = F.percentile_approx(F.col("value").cast("double"), shares, _QUANTILE_ACCURACY)
     columns = [F.col("quantiles")[i].alias(f"p{percent}") for i, percent in enumerate(percents)]
     per_category = (
-        priced_orders(shop)
-        .dropna(subset=["quantity", "price"])
+        valued_orders(shop)
         .groupBy("category_id")
         .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
     )

@@ -32,8 +32,7 @@ def forecast_category_orders(
     """
     day, actual = F.col("order_date"), F.coalesce("count", F.lit(0))
     counts = (
-        priced_orders(shop)
-        .where(day.between(learn_from, forecast_until))
+        priced_orders(shop, where=day.between(learn_from, forecast_until))
         .groupBy("category_id", "order_date")
         .count()
     )
@@ -114,8 +113,8 @@ def segment_customers(shop: Shop, segments: int = 5, seed: int = 1) -> DataFrame
     """
     buyers = stage(
         decimals_as_double(
-            priced_orders(shop)
-            .where("quantity > 0 AND price > 0")
+            priced_orders(shop, where="quantity > 0")
+            .where("price > 0")
             .groupBy("customer_id")
             .agg(
                 F.count("*").alias("order_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.aggregates import every, lowest_row
 from tillbook.functions.labels import year_month
 from tillbook.operators.frames import decimals_as_double
-from tillbook.operators.joins import How, lookup_join
+from tillbook.operators.joins import How, KeySketch, lookup_join
 from tillbook.operators.ranking import with_rank
 from tillbook.sources.store import Shop
 
@@ -38,10 +38,24 @@ def in_known_category(shop: Shop, totals: DataFrame) -> DataFrame:
     return totals.join(shop.categories.select("category_id"), "category_id")
 
 
-def priced_orders(shop: Shop, how: How = "inner") -> DataFrame:
-    """Every order row with its product's ``category_id`` and ``price``, and its list ``value``."""
+def order_keys(shop: Shop) -> KeySketch:
+    """One sketch of the orders for plans that join them on several keys."""
+    return KeySketch(shop.orders, ("order_id", "customer_id", "product_id"))
+
+
+def priced_orders(shop: Shop, how: How = "inner", where: Column | str = "true") -> DataFrame:
+    """The order rows that meet a condition, with ``category_id``, ``price`` and the list ``value``.
+
+    Unlike a filter on the result, the condition always reaches the scan.
+    """
     products = shop.products.select("product_id", "category_id", "price")
-    return lookup_join(shop.orders, products, "product_id", how).withColumn("value", list_value())
+    orders = shop.orders.where(where)
+    return lookup_join(orders, products, "product_id", how).withColumn("value", list_value())
+
+
+def valued_orders(shop: Shop) -> DataFrame:
+    """The priced orders that have both a quantity and a price."""
+    return priced_orders(shop, where="quantity IS NOT NULL").where("price IS NOT NULL")
 
 
 def order_totals(orders: DataFrame, *also_by: Column | str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import decimals_as_double
-from tillbook.operators.joins import fanout_join, lookup_join
-from tillbook.plans.orders import categorised_products, home_addresses
+from tillbook.operators.joins import KeySketch, Side, fanout_join, lookup_join
+from tillbook.plans.orders import categorised_products, home_addresses, order_keys
+from tillbook.session import run_concurrently
 from tillbook.sources.store import Shop
 
 # A price times a multiplier, each with four decimal places, is a whole number of these units.
@@ -19,16 +20,26 @@ def sales_detail(shop: Shop) -> DataFrame:
     shipments, and its category's subcategories and promotions. To add these rows up, use
     ``sales_totals``, which does not have to make them.
     """
-    addresses = lookup_join(shop.addresses, shop.customers.select("customer_id"), "customer_id")
+    orders, addresses, reviews, bills, shipments = _sketched(
+        order_keys(shop),
+        KeySketch(shop.addresses, ("customer_id",)),
+        KeySketch(shop.reviews, ("customer_id",)),
+        KeySketch(shop.bills, ("order_id",)),
+        KeySketch(shop.shipments, ("billing_id",)),
+    )
+    known = lookup_join(shop.addresses, shop.customers.select("customer_id"), "customer_id")
     buyers = fanout_join(
-        addresses.select("customer_id", "city", "country"),
-        shop.reviews.select("customer_id", "review_score"),
+        Side(known, ["address_id"], addresses["customer_id"]),
+        Side(shop.reviews.drop("product_id"), ["review_id"], reviews["customer_id"]),
         "customer_id",
         "left",
-        source=shop.addresses,
     )
-    statuses = shop.shipments.select("billing_id", "shipment_status")
-    parcels = fanout_join(shop.bills, statuses, "billing_id", "left").drop("billing_id")
+    parcels = fanout_join(
+        Side(shop.bills, ["billing_id"]),
+        Side(shop.shipments, ["shipping_id"], shipments["billing_id"]),
+        "billing_id",
+        "left",
+    )
     variants = (
         shop.categories.join(shop.subcategories, "category_id", "left")
         .join(shop.promotions, "category_id", "left")
@@ -37,10 +48,26 @@ def sales_detail(shop: Shop) -> DataFrame:
     catalogue = _promoted_products(shop, variants, "product_name", "price", "brand")
     catalogue = catalogue.withColumn("known_product_id", F.col("product_id"))
 
-    # The joins that add the most rows come last, so that those rows are not shuffled again.
-    rows = fanout_join(shop.orders, parcels, "order_id", "left")
-    rows = fanout_join(rows, buyers, "customer_id", source=shop.orders)
-    rows = lookup_join(rows, catalogue, "product_id", "left", source=shop.orders)
+    # The rows that one join multiplies also weigh on the keys of the next ones.
+    per_order = bills["order_id"] + shipments["billing_id"].carried(shop.bills, "billing_id", "order_id")
+    per_buyer = addresses["customer_id"] * reviews["customer_id"]
+    parcel_ids = ["billing_id", "shipping_id"]
+
+    def sales(rows: DataFrame, key: str) -> Side:
+        counts = orders[key] + per_order.carried(shop.orders, "order_id", key)
+        return Side(rows, [*shop.orders.columns, *parcel_ids], counts)
+
+    # The join that can add the most rows comes last, so that those rows are not shuffled again.
+    rows = fanout_join(
+        Side(shop.orders, shop.orders.columns, orders["order_id"]),
+        Side(parcels, parcel_ids, per_order),
+        "order_id",
+        "left",
+    )
+    rows = fanout_join(sales(rows, "product_id"), Side(catalogue, ["product_id"]), "product_id", "left")
+    rows = fanout_join(
+        sales(rows, "customer_id"), Side(buyers, ["address_id", "review_id"], per_buyer), "customer_id"
+    )
     return rows.select(
         "customer_id",
         "city",
@@ -82,9 +109,10 @@ def order_facts(shop: Shop) -> DataFrame:
     products = _promoted_products(shop, names.join(best_offers, "category_id", "left"))
     products = products.join(scores, "product_id", "left")
 
-    rows = lookup_join(shop.orders, first_shipments, "order_id", "left")
-    rows = lookup_join(rows, home_addresses(shop), "customer_id", source=shop.orders)
-    rows = lookup_join(rows, products, "product_id", "left", source=shop.orders)
+    keys = order_keys(shop)
+    rows = lookup_join(shop.orders, first_shipments, "order_id", "left", source=keys)
+    rows = lookup_join(rows, home_addresses(shop), "customer_id", source=keys)
+    rows = lookup_join(rows, products, "product_id", "left", source=keys)
     return rows.select(
         *shop.orders.columns,
         "city",
@@ -100,14 +128,31 @@ def order_facts(shop: Shop) -> DataFrame:
 def seller_detail(shop: Shop) -> DataFrame:
     """One row per product, offer and review. ``seller_id`` is null unless the seller is known."""
     sellers = shop.sellers.select("seller_id", F.col("seller_id").alias("known_seller_id"))
-    offers = lookup_join(shop.offers, sellers, "seller_id", "left").select(
-        "product_id", F.col("known_seller_id").alias("seller_id")
+    offer_keys, review_keys = _sketched(
+        KeySketch(shop.offers, ("seller_id", "product_id")), KeySketch(shop.reviews, ("product_id",))
     )
+    offers = lookup_join(shop.offers, sellers, "seller_id", "left", source=offer_keys)
     products = categorised_products(shop, "category_name", "product_name", how="left")
-    offered = fanout_join(products, offers, "product_id", "left", source=shop.products)
-    scores = shop.reviews.select("product_id", "review_score")
-    rows = fanout_join(offered, scores, "product_id", "left", source=shop.offers)
-    return rows.select("category_name", "product_name", "seller_id", "review_score")
+    offered = fanout_join(
+        Side(products, ["product_id"]),
+        Side(offers, ["provide_id"], offer_keys["product_id"]),
+        "product_id",
+        "left",
+    )
+    rows = fanout_join(
+        Side(offered, ["product_id", "provide_id"], offer_keys["product_id"]),
+        Side(shop.reviews, ["review_id"], review_keys["product_id"]),
+        "product_id",
+        "left",
+    )
+    seller_id = F.col("known_seller_id").alias("seller_id")
+    return rows.select("category_name", "product_name", seller_id, "review_score")
+
+
+def _sketched(*sketches: KeySketch) -> tuple[KeySketch, ...]:
+    """The sketches, taken now and side by side."""
+    run_concurrently(sketches[0].table.sparkSession, KeySketch.counts, sketches)
+    return sketches
 
 
 def _promoted_products(shop: Shop, categories: DataFrame, *columns: str) -> DataFrame:

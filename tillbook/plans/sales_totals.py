@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from tillbook.operators.frames import decimals_as_double, stack
 from tillbook.operators.joins import lookup_join
+from tillbook.plans.orders import order_keys
 from tillbook.sources.store import Shop
 
 # Multipliers are carried as whole basis points. Spark would round a product of weights and two
@@ -35,7 +36,7 @@ def parcelled_orders(shop: Shop) -> DataFrame:
         .agg(F.expr("sum(coalesce(count, 1)) AS parcel_rows"))
         .where("parcel_rows > 1")
     )
-    orders = lookup_join(shop.orders, split_orders, "order_id", "left")
+    orders = lookup_join(shop.orders, split_orders, "order_id", "left", source=order_keys(shop))
     return orders.fillna({"parcel_rows": 1}).drop("order_id")
 
 
@@ -47,10 +48,10 @@ def category_totals(shop: Shop, orders: DataFrame, *also_by: str) -> DataFrame:
     without one. ``sales_rows`` counts all rows, while ``order_rows`` and ``order_amount`` take
     each order once, at its lowest multiplier.
     """
-    rows = lookup_join(orders, _buyer_weights(shop), "customer_id", source=shop.orders)
+    rows = lookup_join(orders, _buyer_weights(shop), "customer_id", source=order_keys(shop))
     products = shop.products.select("product_id", "category_id", "price")
     before_categories = (
-        lookup_join(rows, products, "product_id", "left", source=shop.orders)
+        lookup_join(rows, products, "product_id", "left", source=order_keys(shop))
         .withColumn("copies", F.expr("parcel_rows * addresses"))
         .groupBy(*also_by, "category_id")
         .agg(
@@ -92,7 +93,7 @@ def place_totals(shop: Shop, orders: DataFrame) -> DataFrame:
         .selectExpr("product_id", "category_rows", "price * points AS price")
     )
     per_customer = (
-        lookup_join(orders, products, "product_id", "left", source=shop.orders)
+        lookup_join(orders, products, "product_id", "left", source=order_keys(shop))
         .fillna({"category_rows": 1})
         .groupBy("customer_id")
         .agg(
