@@ -3,10 +3,47 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, language, mixing, quality, repeats, simhash
+from tillbook.llm import (
+    bpe,
+    language,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    repeats,
+    search,
+    secrets,
+    simhash,
+)
 from tillbook.llm.documents import read_documents
+from tillbook.llm.spans import summarise_spans
 
 SOURCE_WEIGHTS = (1, 2, 3)
+QUERY_EVERY = 100
+
+
+def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of each document's credentials, with a count for each fixed rule."""
+    docs = read_documents(spark, data_dir)
+    return summarise_spans(secrets.train_secret_scanner(docs).scan(docs), secrets.RULES)
+
+
+def scan_for_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of each document's personal data, with a count for each fixed rule."""
+    docs = read_documents(spark, data_dir)
+    return summarise_spans(pii.train_pii_scanner(docs).scan(docs), pii.RULES)
+
+
+def scan_for_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.summarise_licenses(licenses.scan_licenses(read_documents(spark, data_dir)))
+
+
+def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents, for every hundredth document as a query."""
+    docs = read_documents(spark, data_dir)
+    queries = docs.select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries.where(F.col("query_id") % QUERY_EVERY == 0))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

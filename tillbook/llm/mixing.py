@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillbook.llm.documents import document_key, repeat_documents, whole_text, words
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, shuffle_partitions
 from tillbook.sources.scratch import stage
 
 MAX_PASSES = 3
@@ -186,8 +186,8 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
 
 def _stretch(rows: DataFrame, order: Column, bits: int) -> Column:
     """The leading bits of an evenly spread sort key: a few stretches per shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.shiftright(order, max(0, bits - partitions.bit_length() - 1)).alias("stretch")
+    leading = shuffle_partitions(rows).bit_length() + 1
+    return F.shiftright(order, max(0, bits - leading)).alias("stretch")
 
 
 def _with_running_total(rows: DataFrame, amount: Column, order: list[str], name: str) -> DataFrame:

@@ -48,7 +48,9 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 20)
         "array<struct<start: int, end: int, words: int, digest: bigint, check: int>>",
     )
     with Scratch(docs.sparkSession) as scratch:
-        units = scratch.stage(docs.select(document_key(), found.alias("units")).select("document", F.inline("units")))
+        # An inner generator would make Spark split each text again, to see that it has units.
+        units = docs.select(document_key(), F.inline_outer(found))
+        units = scratch.stage(units.where("digest IS NOT NULL"))
         passages = stage(_passages(_repeats(units, scratch), min_words))
 
     removed = F.coalesce("removed", F.array())

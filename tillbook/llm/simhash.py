@@ -20,7 +20,7 @@ from tillbook.llm.documents import document_key, repeat_documents
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, shuffle_partitions
 from tillbook.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -83,7 +83,8 @@ def link_fingerprints(
         a, b = index.fingerprints.view(np.int64), index.group_leaders(max_distance).view(np.int64)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    shards = routed.select("fingerprint", shard).repartition(_partitions(routed), "shard")
+    # Given no number, Spark would merge partitions that are small in bytes but not in work.
+    shards = routed.select("fingerprint", shard).repartition(shuffle_partitions(routed), "shard")
     return shards.groupBy("shard").applyInArrow(span_shard, "a bigint, b bigint")
 
 
@@ -149,8 +150,3 @@ def _finer_masks(mask: int, parts: int) -> list[int]:
     """The signed mask widened by each of so many shares of its free bits; none if too few."""
     free = [bit for bit in [*(1 << place for place in range(63)), -(1 << 63)] if not mask & bit]
     return [mask | sum(free[part::parts]) for part in range(parts)] if len(free) >= parts else []
-
-
-def _partitions(rows: DataFrame) -> int:
-    """Stated outright, since Spark would merge partitions that are small in bytes, not in work."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,18 +1,22 @@
 """Labelled stretches of a text. Offsets count code points from 0, and the end is exclusive."""
 
 import re
-from bisect import bisect_left
+from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
+from operator import attrgetter
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import map_texts
+
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -43,23 +47,49 @@ class Rule:
             yield from ((row, m) for m in pattern.finditer(texts[row].as_py()) if self.accept(m))
 
 
-def apply_rules(rules: Sequence[Rule], texts: pa.Array) -> list[list[Span]]:
-    """The spans of each text, by start and then in the order of the rules."""
-    found = [[] for _ in range(len(texts))]
-    for rule in rules:
-        for row, match in rule.matches(texts):
-            found[row].append(Span(rule.kind, *match.span()))
-    return [sorted(spans, key=lambda span: span.start) for spans in found]
+class Scanner(ABC):
+    """Fixed ``rules``, whose spans always stand, and a model of bounded size that adds others."""
+
+    rules: ClassVar[Sequence[Rule]]
+
+    @abstractmethod
+    def model_spans(self, texts: pa.Array) -> Iterable[tuple[int, Span]]:
+        """What the model finds, each with the place of its text in the batch."""
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """One row per input row: ``doc_id`` and the ``spans`` of its text."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        spans = map_texts(lambda texts: shared.value.find(texts), F.col("text"), SPANS_TYPE)
+        return docs.select("doc_id", spans.alias("spans"))
+
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """The rows with ``[kind]`` in place of every span of their text. A null text stays null."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def redacted(texts: pa.Array) -> list[str | None]:
+            found = zip(texts, shared.value.find(texts))
+            return [redact(text.as_py(), spans) if spans else None for text, spans in found]
+
+        return docs.withColumn("text", F.coalesce(map_texts(redacted, F.col("text"), "string"), "text"))
+
+    def find(self, texts: pa.Array) -> list[list[Span]]:
+        """Each text's spans by start, then in the order of the rules, then the model's."""
+        fixed, learnt = ([[] for _ in range(len(texts))] for _ in range(2))
+        for rule in self.rules:
+            for row, match in rule.matches(texts):
+                fixed[row].append(Span(rule.kind, *match.span()))
+        for row, span in self.model_spans(texts):
+            learnt[row].append(span)
+        return list(map(_add_uncovered, fixed, learnt))
 
 
-def add_uncovered(spans: list[Span], more: list[Span]) -> list[Span]:
-    """Sorted spans, together with those further ones that lie within none of them."""
-    if not more:
-        return spans
+def _add_uncovered(spans: list[Span], more: list[Span]) -> list[Span]:
+    """The spans in order, together with those further ones that lie within none of them."""
+    spans = sorted(spans, key=attrgetter("start"))
     starts = [span.start for span in spans]
     reach = list(accumulate((span.end for span in spans), max, initial=0))
-    new = [span for span in more if reach[bisect_left(starts, span.start + 1)] < span.end]
-    return sorted(spans + new, key=lambda span: span.start)
+    new = [span for span in more if reach[bisect_right(starts, span.start)] < span.end]
+    return sorted(spans + new, key=attrgetter("start"))
 
 
 def redact(text: str, spans: Iterable[Span], marker: str = "[{kind}]") -> str:
@@ -76,10 +106,10 @@ def summarise_spans(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Turn ``doc_id`` and ``spans`` into a count per rule, a digest of the rules' spans, and text."""
     kinds = [rule.kind for rule in rules]
 
-    def of_kind(*wanted: str):
+    def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans):
+    def listed(spans: Column) -> Column:
         as_text = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
         return F.array_join(as_text, ",")
 
