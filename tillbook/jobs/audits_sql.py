@@ -46,11 +46,14 @@ STORED_RULE_FAILURES = union_all(
 )
 
 DOUBLE_ENTERED_ORDERS = """
-SELECT order_date, customer_id, product_id, quantity, count(DISTINCT order_id) AS order_ids,
-       (price::decimal(20, 4) * quantity * (order_ids - 1))::double AS surplus_value
+SELECT DISTINCT order_id,
+       min(order_id) OVER (PARTITION BY order_date, customer_id, product_id, quantity)
+           AS kept_order_id,
+       order_date, customer_id, product_id, quantity,
+       (price::decimal(20, 4) * quantity)::double AS surplus_value
 FROM shop_order LEFT JOIN shop_product USING (product_id)
 WHERE order_date NOTNULL AND customer_id NOTNULL AND product_id NOTNULL AND quantity NOTNULL
-GROUP BY order_date, customer_id, product_id, quantity, price HAVING order_ids > 1
+QUALIFY order_id != kept_order_id
 """
 
 ORPHANS_AWAITING_PARENTS = union_all(

@@ -15,6 +15,7 @@ from tillbook.operators.keys import key_counts, orphan_counts
 from tillbook.operators.line_checks import check_lines, typed_value, valid_rows
 from tillbook.plans.orders import list_value
 from tillbook.sources.literal import literal_rows
+from tillbook.sources.scratch import stage
 from tillbook.sources.store import Shop
 
 
@@ -115,22 +116,23 @@ def orphans_awaiting_parents(shop: Shop, lines: DataFrame) -> DataFrame:
 
 
 def double_entries(shop: Shop) -> DataFrame:
-    """Purchases that are stored under several order ids, which no key check can notice.
+    """Order ids under which a purchase was stored once more, which no key check can notice.
 
-    A purchase is a day, customer, product and quantity, all known. ``surplus_value`` is the list
-    value of all its ids but one, which every sales report counts too much if it is one order.
+    A purchase is a day, customer, product and quantity, all known, and ``kept_order_id`` is its
+    lowest id. ``surplus_value`` is what every sales report counts too much if it is one order.
     """
     purchase = ["order_date", "customer_id", "product_id", "quantity"]
+    entries = shop.orders.dropna().withColumn("purchase", F.concat_ws("/", *purchase))
     repeated = (
-        shop.orders.dropna()
-        .groupBy(*purchase)
-        .agg(F.count_distinct("order_id").alias("order_ids"))
-        .where("order_ids > 1")
+        entries.groupBy("purchase")
+        .agg(F.min("order_id").alias("kept_order_id"), F.max("order_id").alias("last_id"))
+        .where("kept_order_id != last_id")
     )
+    surplus = lookup_join(entries, stage(repeated), "purchase").where("order_id != kept_order_id")
     prices = shop.products.select("product_id", "price")
-    surplus = (list_value() * (F.col("order_ids") - 1)).cast("double").alias("surplus_value")
-    priced = lookup_join(repeated, prices, "product_id", "left", source=shop.orders)
-    return priced.select(*purchase, "order_ids", surplus)
+    priced = lookup_join(surplus.distinct(), prices, "product_id", "left", source=shop.orders)
+    value = list_value().cast("double").alias("surplus_value")
+    return priced.select("order_id", "kept_order_id", *purchase, value)
 
 
 def customer_flags(shop: Shop) -> DataFrame:
