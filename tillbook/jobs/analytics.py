@@ -78,6 +78,13 @@ def customer_spend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.spend_bands(open_shop(spark, data_dir))
 
 
+def customer_cohort_retention(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """How many of each month's first-time buyers buy again, and what a buyer has been worth."""
+    return customers.cohort_retention(open_shop(spark, data_dir), first_day, last_day)
+
+
 def regional_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue by city, by country and in total, counting each order once."""
     return customers.regional_subtotals(open_shop(spark, data_dir))

@@ -197,3 +197,23 @@ reached AS (
 SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY customer_id
 """
+
+CUSTOMER_COHORT_RETENTION = """
+WITH bought AS (
+    SELECT customer_id, date_trunc('month', order_date) AS month,
+           min(month) OVER (PARTITION BY customer_id) AS cohort,
+           quantity * price::decimal(20, 4) AS amount
+    FROM shop_order JOIN shop_customer USING (customer_id) LEFT JOIN shop_product USING (product_id)
+    WHERE order_date BETWEEN '2022-01-01' AND '2024-06-30'),
+calendar AS (
+    SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
+           unnest(generate_series(cohort, DATE '2024-06-01', INTERVAL 1 MONTH)) AS month
+    FROM bought GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       date_diff('month', cohort, month)::int AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+       coalesce(sum(amount), 0)::double AS revenue,
+       coalesce(sum(sum(amount)) OVER (PARTITION BY cohort ORDER BY month), 0)::double / cohort_size
+           AS value_per_customer
+FROM calendar LEFT JOIN bought USING (cohort, month) GROUP BY cohort, month, cohort_size
+"""

@@ -1,15 +1,16 @@
 """Analyses of customers: their spend, their regions and their duplicate accounts."""
 
 import string
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.checks import strip_white_space
-from tillbook.functions.labels import deviation_band
+from tillbook.functions.labels import deviation_band, year_month
 from tillbook.operators.components import connected_components
-from tillbook.operators.frames import decimals_as_double, union_all
+from tillbook.operators.frames import decimals_as_double, stack, union_all
 from tillbook.operators.joins import lookup_join
 from tillbook.plans.orders import home_addresses, priced_orders, valued_orders
 from tillbook.sources.scratch import stage
@@ -33,6 +34,41 @@ def spend_bands(shop: Shop) -> DataFrame:
     )
 
 
+def cohort_retention(shop: Shop, first_day: date, last_day: date) -> DataFrame:
+    """Each month's first-time buyers of a period, followed through every later month of it.
+
+    ``retention`` is the share of the cohort that ordered in a month, and ``value_per_customer`` the
+    cohort's list revenue up to and including it, per member. Only known customers count.
+    """
+    months = F.sequence("cohort", F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
+    active = stage(
+        priced_orders(shop, "left", F.col("order_date").between(first_day, last_day))
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("value").alias("revenue"))
+        .join(shop.customers.select("customer_id"), "customer_id")
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+    )
+    every_month = active.where("month = cohort").select("cohort", F.explode(months).alias("month"))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    size = F.first("customers").over(so_far)
+    return (
+        stack([active, every_month])
+        .groupBy("cohort", "month")
+        .agg(*(sum_or_zero(name).alias(name) for name in ("customers", "revenue")))
+        .select(
+            year_month("cohort").alias("cohort_month"),
+            F.months_between("month", "cohort").cast("int").alias("months_since"),
+            size.alias("cohort_size"),
+            F.col("customers").alias("active_customers"),
+            (F.col("customers") / size).alias("retention"),
+            F.col("revenue").cast("double"),
+            (F.sum("revenue").over(so_far).cast("double") / size).alias("value_per_customer"),
+        )
+    )
+
+
 def regional_subtotals(shop: Shop) -> DataFrame:
     """Orders, buyers and revenue by city, by country and in all, at each buyer's first address."""
     cities = (
