@@ -9,14 +9,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import analytics, audits, charts, estimates, loads, reports, streams, uploads
+from tillbook.operators.loading import status_rows
 from tillbook.session import build_session
 from tillbook.sources.exports import OutputFolder
-from tillbook.sources.landing import read_landing_zone
+from tillbook.sources.landing import read_landing_zone, scan_landing_zone
 from tillbook.sources.store import Store, open_shop
 from tillbook.sources.uploads import upload_lines_path
 from tillbook.streaming.loads import StreamLoader
 from tillbook.streaming.replay import drain
-from tillbook.workflows import gated_loads, load_runs
+from tillbook.workflows import gated_loads, legacy_load, load_runs
 from tillbook.workflows.publishing import run_update
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -67,8 +68,12 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the uploads into the store."""
-    load = _LOAD_POLICIES[args.hold_back]
-    return load(Store(spark, args.store), read_landing_zone(spark, args.uploads))
+    if args.checks == "legacy" and (args.date_format or args.hold_back):
+        raise SystemExit("the legacy checks decide for themselves on dates and on what to hold back")
+    store, lines = Store(spark, args.store), scan_landing_zone(spark, args.uploads)
+    if args.checks == "legacy":
+        return status_rows(spark, legacy_load.load_with_legacy_checks(store, lines)[1])
+    return _LOAD_POLICIES[args.hold_back or "line"](store, lines, date_formats=args.date_format)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,8 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--clock", type=datetime.fromisoformat, help="time to put in file names")
     load = add("load", _load, "uploads", "store")
     load.add_argument(
-        "--hold-back", choices=_LOAD_POLICIES, default="line", help="what an invalid line blocks"
+        "--hold-back", choices=_LOAD_POLICIES, help="what an invalid line blocks; by default itself"
     )
+    load.add_argument(
+        "--date-format", action="append", default=[], help="also accept dates such as dd-MM-yyyy"
+    )
+    load.add_argument("--checks", choices=["standard", "legacy"], help="the rules to load by")
     stream = add("stream", _stream, "uploads", "store", "checkpoint")
     stream.add_argument("--quarantine", help="folder for the invalid lines")
     stream.add_argument("--files-per-batch", help="work off a backlog in batches of this size")

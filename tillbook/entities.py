@@ -202,6 +202,9 @@ ENTITIES = (
     BILLING,
 )
 
+# The entities whose rows describe something that changes, so that senders correct them.
+CORRECTABLE = (CUSTOMER, PRODUCT, ADDRESS, SHIPPING)
+
 
 def per_folder(read: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
     """Every entity's rows, under the name of its upload folder."""

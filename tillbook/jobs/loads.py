@@ -1,6 +1,7 @@
 """Jobs that load the waiting uploads into a writable copy of the store."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from tillbook.plans.store_quality import describe_tables
 from tillbook.session import run_concurrently
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
-from tillbook.sources.uploads import read_upload_lines
-from tillbook.workflows import gated_loads, legacy_load, load_runs
+from tillbook.sources.uploads import read_branch_lines, read_upload_lines
+from tillbook.workflows import corrections, gated_loads, key_enforcement, legacy_load, load_runs
 
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +96,15 @@ def load_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(
     spark: SparkSession, data_dir: str, stop_after: Entity = ORDER
 ) -> DataFrame:
-    """Stop a load after one entity's append, run it twice more, and count what each run added.
+    """Stop a load between an append and its report, run it twice more, and count each run's rows.
 
     A run hands nothing to the next; it opens the store anew, and all counts come from storage.
     """
     root = Scratch(spark).path("store")
-    runs = [ENTITIES[: ENTITIES.index(stop_after) + 1], ENTITIES, ENTITIES]
     states = []
-    for reached in runs:
+    for run in (partial(load_runs.load_until_stopped, stop_after=stop_after), load_uploads, load_uploads):
         store = Store(spark, root, data_dir)
-        load_uploads(store, read_upload_lines(spark, data_dir), reached)
+        run(store, read_upload_lines(spark, data_dir))
         states.append(per_folder(store.read_additions))
     final = per_folder(store.read)
     first, second, third = states
@@ -119,7 +119,7 @@ def resume_stopped_load(
 
 def load_orders_week_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders in one run per week of arrival; return the added rows with their run."""
-    store = Store.writable_copy(spark, data_dir)
+    store = Store.writable_copy(spark, data_dir, keep_keys=True)
     return load_runs.load_week_by_week(store, read_upload_lines(spark, data_dir), ORDER)
 
 
@@ -137,6 +137,12 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return gated_loads.load_all_or_nothing(store, read_upload_lines(spark, data_dir))
 
 
+def load_branch_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a branch office's uploads strictly, taking only the folders that are wholly valid."""
+    store = Store.writable_copy(spark, data_dir)
+    return gated_loads.load_all_or_nothing(store, read_branch_lines(spark, data_dir))
+
+
 def load_clean_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each file as a whole, so that its sender can fix and resend it."""
     store = Store.writable_copy(spark, data_dir)
@@ -149,6 +155,26 @@ def load_with_literal_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_load.compare_with_standard(legacy, standard, read_upload_lines(spark, data_dir))
 
 
+def apply_corrections_with_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the corrections that an insert-only load drops, and list every version of their rows."""
+    corrected = Store(spark, output_dir or Scratch(spark).path("corrected"))
+    lines = read_upload_lines(spark, data_dir)
+    corrections.apply_corrections(Store(spark, data_dir), lines, corrected)
+    return corrections.list_versions(corrected)
+
+
+def enforce_store_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the uploads, rebuild the store so that all keys hold, and list the rows set aside."""
+    loaded = Store.writable_copy(spark, data_dir)
+    load_uploads(loaded, read_upload_lines(spark, data_dir))
+    rebuilt = Store(spark, output_dir or Scratch(spark).path("rebuilt"))
+    return key_enforcement.rebuild_with_keys(loaded, rebuilt, f"{rebuilt.root}/quarantine")
+
+
 def _load_one(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     store = Store.writable_copy(spark, data_dir)
     [load] = load_uploads(store, read_upload_lines(spark, data_dir), [entity])

@@ -45,6 +45,15 @@ FROM ({outcomes or line_outcomes(folder)}) WHERE outcome = 'inserted'
 """
 
 
+def loaded_rows(folder: str) -> str:
+    """The folder's table after a load."""
+    return f"""
+SELECT * FROM {stored_rows(folder)}
+UNION ALL
+SELECT {", ".join(column_names(folder))} FROM ({line_outcomes(folder)}) WHERE outcome = 'inserted'
+"""
+
+
 ADDED_CUSTOMERS = added_rows("customer_data")
 ADDED_CATEGORIES = added_rows("category_data")
 ADDED_PRODUCTS = added_rows("product_data")
@@ -128,3 +137,73 @@ ORDERS_ADDED_WITH_DAY_FIRST_DATES = added_rows(
     ),
     f"['yyyy-MM-dd', 'dd-MM-yyyy', 'dd/MM/yyyy'][{_DATE_FORMAT_NO}] AS date_pattern",
 )
+
+
+def _row_versions(folder: str) -> str:
+    key, *others = column_names(folder)
+    changes = ", ".join(
+        f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER in_time THEN '{name}' END"
+        for name in others
+    )
+    in_time = f"WINDOW in_time AS (PARTITION BY {key} ORDER BY valid_from NULLS FIRST)"
+    return f"""
+WITH sent AS (
+    SELECT {key}, {", ".join(others)}, uploaded_at AT TIME ZONE 'UTC' AS valid_from
+    FROM ({checked_lines(folder)}) WHERE valid
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY {key}, uploaded_at ORDER BY file_name DESC, line_no DESC)),
+compared AS (
+    SELECT {key}, valid_from,
+           CASE WHEN row_number() OVER in_time > 1 THEN concat_ws(',', {changes}) END AS changed
+    FROM (FROM sent UNION ALL SELECT *, NULL FROM {TABLES[folder]} SEMI JOIN sent USING ({key}))
+    {in_time})
+SELECT '{folder}' AS folder, {key}::string AS row_key, (row_number() OVER in_time)::int AS version,
+       valid_from, lead(valid_from) OVER in_time AS valid_to, changed AS changed_columns
+FROM compared WHERE changed IS DISTINCT FROM '' {in_time}
+"""
+
+
+CORRECTED_ROW_VERSIONS = union_all(
+    map(_row_versions, ["customer_data", "product_data", "address_data", "shipping"])
+)
+
+_FOLDER_OF_KEY = {column_names(folder)[0]: folder for folder in TABLES}
+
+
+def _parents(folder: str) -> dict[str, str]:
+    return {key: _FOLDER_OF_KEY[key] for key in column_names(folder)[1:] if key in _FOLDER_OF_KEY}
+
+
+def _depth(folder: str) -> int:
+    return 1 + max(map(_depth, _parents(folder).values()), default=0)
+
+
+def _judged_rows(folder: str) -> str:
+    key = column_names(folder)[0]
+    by_value = ", ".join(f"{name} NULLS LAST" for name in column_names(folder))
+    missing = " ".join(
+        f"""WHEN {name} NOTNULL AND NOT EXISTS (
+                FROM judged_{parent} AS p WHERE p.{name} = r.{name} AND {among}) THEN '{reason}'"""
+        for reason, among in {"orphan": "true", "parent_removed": "p.reason ISNULL"}.items()
+        for name, parent in _parents(folder).items()
+    )
+    return f"""judged_{folder} AS MATERIALIZED (
+    SELECT *, CASE WHEN {key} ISNULL THEN 'null_key' WHEN place > 1 THEN 'repeated_key'
+                   {missing} END AS reason
+    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {by_value}) AS place
+          FROM ({loaded_rows(folder)})) AS r)"""
+
+
+ROWS_THAT_BREAK_KEYS = f"WITH {', '.join(map(_judged_rows, sorted(TABLES, key=_depth)))}" + union_all(
+    f"""SELECT '{table}' AS table_name, {column_names(folder)[0]}::string AS row_key, reason
+        FROM judged_{folder} WHERE reason NOTNULL"""
+    for folder, table in TABLES.items()
+)
+
+
+def of_branch(query: str) -> str:
+    """The same query over the branch office's uploads."""
+    return f"WITH upload_lines AS (FROM branch_lines) FROM ({query})"
+
+
+BRANCH_ALL_OR_NOTHING_LOAD = of_branch(ALL_OR_NOTHING_LOAD)

@@ -1,6 +1,6 @@
 """Jobs that write reports. Without ``output_dir`` they write to a new folder on shared storage."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,12 @@ from tillbook.operators.frames import tally
 from tillbook.operators.loading import load_uploads
 from tillbook.plans import reports
 from tillbook.sources.exports import Export, OutputFolder
-from tillbook.sources.landing import write_landing_zone
+from tillbook.sources.landing_writer import write_landing_zone
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch, checkpoint
-from tillbook.sources.store import Store, open_shop
+from tillbook.sources.store import Shop, Store, open_shop
 from tillbook.sources.uploads import read_upload_lines
-from tillbook.workflows import publishing, report_refresh
+from tillbook.workflows import publishing, report_changes, report_refresh
 
 SALES_PER_BRAND = """
 SELECT p.brand,
@@ -116,6 +116,22 @@ def update_store_and_reports(
         return publishing.run_update(store, upload_dir, OutputFolder.of(spark, output_dir, clock))
 
 
+def compare_report_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = CLOSING_TIME,
+) -> DataFrame:
+    """Write the rankings before and a day after a load, and show who entered, left or moved."""
+    store = Store.writable_copy(spark, data_dir)
+    before = OutputFolder.of(spark, output_dir, clock)
+    after = OutputFolder(before.root, clock + timedelta(days=1))
+    publishing.write_reports(Shop(store.read).pinned(), before)
+    load_uploads(store, read_upload_lines(spark, data_dir))
+    publishing.write_reports(Shop(store.read).pinned(), after)
+    return report_changes.compare_runs(spark, before.root, before.clock, after.clock)
+
+
 def refresh_product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the product sales report, load the waiting orders and merge in only those."""
     shop = open_shop(spark, data_dir)
@@ -135,7 +151,7 @@ def run_sql_over_store(
 
 def _publish(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     report = checkpoint(reports.REPORTS[name](open_shop(spark, data_dir)))
-    OutputFolder.of(spark, output_dir).write_csv(report, name)
+    publishing.write_report(name, report, OutputFolder.of(spark, output_dir))
     return report
 
 

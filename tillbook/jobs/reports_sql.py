@@ -1,8 +1,8 @@
 """The results of the report jobs in DuckDB SQL."""
 
 from tillbook.jobs import charts_sql
-from tillbook.jobs.loads_sql import ADDED_ORDERS, line_outcomes, stored_rows
-from tillbook.jobs.uploads_sql import TABLES, column_names, union_all
+from tillbook.jobs.loads_sql import ADDED_ORDERS, loaded_rows
+from tillbook.jobs.uploads_sql import TABLES, union_all
 
 PRICED_ORDERS = """
 SELECT *, quantity * price::decimal(20, 4) AS amount
@@ -114,12 +114,7 @@ EXPORTED_CHART_DATASETS = union_all(
 )
 
 _TABLES_AFTER_LOADING = ",\n".join(
-    f"""loaded_{table} AS MATERIALIZED (
-        SELECT * FROM {stored_rows(folder)}
-        UNION ALL
-        SELECT {", ".join(column_names(folder))}
-        FROM ({line_outcomes(folder)}) WHERE outcome = 'inserted')"""
-    for folder, table in TABLES.items()
+    f"loaded_{table} AS MATERIALIZED ({loaded_rows(folder)})" for folder, table in TABLES.items()
 )
 _LOADED_UNDER_OWN_NAMES = ", ".join(f"{name} AS (FROM loaded_{name})" for name in TABLES.values())
 _TABLE_SIZES = union_all(
@@ -136,3 +131,28 @@ SELECT * FROM (
     UNION ALL
     {_TABLE_SIZES})
 """
+
+
+def _report_records(name: str) -> str:
+    query, header = _REPORTS[name]
+    item, *between, value = header.split(",")
+    return f"""
+SELECT '{name}' AS report, {item}::string AS item, {[*between, "NULL"][0]}::string AS detail,
+       row_number() OVER () AS position, {value}::double AS value
+FROM ({query})
+"""
+
+
+_ALL_REPORT_RECORDS = union_all(map(_report_records, _REPORTS))
+
+REPORT_CHANGES = f"""
+WITH {_TABLES_AFTER_LOADING}
+SELECT report, item, detail,
+       min(position) FILTER (NOT is_new) AS old_position,
+       min(position) FILTER (is_new) AS new_position,
+       min(value) FILTER (NOT is_new) AS old_value, min(value) FILTER (is_new) AS new_value
+FROM (SELECT false AS is_new, * FROM ({_ALL_REPORT_RECORDS})
+      UNION ALL
+      (WITH {_LOADED_UNDER_OWN_NAMES} SELECT true, * FROM ({_ALL_REPORT_RECORDS})))
+GROUP BY ALL
+"""

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import BILLING, ENTITIES, ORDER, per_folder
 from tillbook.operators.frames import count_rows
-from tillbook.sources.landing import write_landing_zone
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
-from tillbook.sources.uploads import csv_lines, read_upload_lines
+from tillbook.sources.uploads import csv_lines, read_branch_lines, read_upload_lines
 from tillbook.streaming import summaries
+from tillbook.streaming.late_parents import CategorySales
 from tillbook.streaming.loads import StreamLoader
-from tillbook.streaming.replay import drain, in_any_order, in_time_order, replay
+from tillbook.streaming.replay import in_any_order, in_time_order, replay, replay_as_files
 
 
 def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order files as they arrive, each new order exactly once; return the added rows."""
-    loader = StreamLoader(Store.writable_copy(spark, data_dir), [ORDER])
+    loader = StreamLoader(Store.writable_copy(spark, data_dir, keep_keys=True), [ORDER])
     lines = csv_lines(read_upload_lines(spark, data_dir), [ORDER])
     replay(lines, in_time_order(lines, "uploaded_at"), loader.from_lines)
     return loader.store.read_additions(ORDER)
@@ -35,12 +35,16 @@ def stream_load_all_with_restart(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_load_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the waiting uploads in a landing zone and stream its CSV files into the store."""
+    """Deliver the waiting uploads to a landing zone and stream its CSV files into the store."""
     loader = _quarantining_loader(spark, data_dir)
-    with Scratch(spark) as scratch:
-        upload_dir = scratch.path("uploads")
-        write_landing_zone(read_upload_lines(spark, data_dir), upload_dir)
-        drain(loader.from_landing_zone(upload_dir), scratch.path("checkpoint"))
+    replay_as_files(read_upload_lines(spark, data_dir), loader.from_landing_zone)
+    return _outcome(loader)
+
+
+def stream_load_branch_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream in a branch office's files, which are copied with their own names and old times."""
+    loader = _quarantining_loader(spark, data_dir)
+    replay_as_files(read_branch_lines(spark, data_dir), loader.from_landing_zone, "modified_at")
     return _outcome(loader)
 
 
@@ -80,8 +84,18 @@ def stream_match_orders_to_bills(spark: SparkSession, data_dir: str) -> DataFram
     return table.read().where(F.isnotnull("order_seen_at"))
 
 
+def stream_sales_with_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category sales, kept right while orders may arrive before products and categories."""
+    store = Store.writable_copy(spark, data_dir, keep_keys=True)
+    sales = CategorySales(store, f"{store.root}/category_sales")
+    lines = csv_lines(read_upload_lines(spark, data_dir), sales.entities)
+    sales.count_stored_orders()
+    replay(lines, in_time_order(lines, "uploaded_at"), sales.follow)
+    return sales.read()
+
+
 def _quarantining_loader(spark: SparkSession, data_dir: str) -> StreamLoader:
-    store = Store.writable_copy(spark, data_dir)
+    store = Store.writable_copy(spark, data_dir, keep_keys=True)
     return StreamLoader(store, ENTITIES, f"{store.root}/quarantine")
 
 

@@ -1,8 +1,8 @@
 """The final results of the streaming jobs in DuckDB SQL."""
 
 from tillbook.jobs.charts_sql import CATEGORISED_ORDERS
-from tillbook.jobs.loads_sql import LOAD_STATUS, added_rows, line_outcomes
-from tillbook.jobs.uploads_sql import ALL_CHECKED_LINES, checked_lines
+from tillbook.jobs.loads_sql import LOAD_STATUS, added_rows, line_outcomes, of_branch
+from tillbook.jobs.uploads_sql import ALL_CHECKED_LINES, TABLES, checked_lines, column_names
 
 ORDERS_ADDED_ON_ARRIVAL = added_rows(
     "order_data", line_outcomes("order_data", first_by="uploaded_at, file_name")
@@ -12,6 +12,8 @@ STREAMED_LOAD_OUTCOME = f"""
 SELECT folder, inserted, rejected AS quarantined, rows_after FROM ({LOAD_STATUS})
 """
 
+STREAMED_BRANCH_OUTCOME = of_branch(STREAMED_LOAD_OUTCOME)
+
 UPLOAD_QUALITY_BY_DAY = f"""
 SELECT folder, (uploaded_at AT TIME ZONE 'UTC')::date AS upload_day, count(*) AS rows_read,
        count(*) FILTER (NOT valid) AS invalid_rows, invalid_rows / rows_read AS invalid_share
@@ -39,3 +41,23 @@ LEFT JOIN (SELECT order_id, min(uploaded_at AT TIME ZONE 'UTC') AS bill_seen_at
            FROM ({checked_lines("transaction_billing_data")}) WHERE valid GROUP BY 1)
 USING (order_id)
 """
+
+
+def _with_arrivals(folder: str) -> str:
+    return f"""(
+SELECT *, '-infinity'::timestamptz AS arrived FROM {TABLES[folder]}
+UNION ALL
+SELECT {", ".join(column_names(folder))}, uploaded_at
+FROM ({line_outcomes(folder, first_by="uploaded_at, file_name")}) WHERE outcome = 'inserted')"""
+
+
+CATEGORY_SALES_WITH_LATE_PARENTS = f"""
+SELECT c.category_id, strftime(order_date, '%Y-%m') AS year_month, count(*) AS order_count,
+       sum(quantity)::bigint AS units_sold,
+       sum(quantity * price::decimal(20, 4))::double AS revenue,
+       count(c.category_id) FILTER (o.arrived < p.arrived OR o.arrived < c.arrived) AS waited
+FROM {_with_arrivals("order_data")} AS o
+LEFT JOIN {_with_arrivals("product_data")} AS p USING (product_id)
+LEFT JOIN {_with_arrivals("category_data")} AS c ON c.category_id = p.category_id
+GROUP BY ALL
+"""

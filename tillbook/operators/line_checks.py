@@ -1,6 +1,6 @@
 """Checking uploaded lines against their entity's types, required columns and rules."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,34 @@ from tillbook.operators.frames import with_column_once
 MISSING, MISTYPED, BROKE_RULE = "missing", "mistyped", "broke_rule"
 
 
-def check_lines(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Split and check the ``.csv`` lines of the entities' folders, all in one scan."""
-    return check_fields(align_fields(lines, entities), entities)
+def check_lines(
+    lines: DataFrame, entities: Sequence[Entity] = ENTITIES, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Split and check the ``.csv`` lines of the entities' folders, all in one scan.
+
+    Dates are written ``yyyy-MM-dd``, or else in the first of the further formats that fits.
+    """
+    aligned = align_fields(lines, entities)
+    if date_formats:
+
+        def as_iso(text: Column) -> Column:
+            days = [conversion.parse_date(text, each) for each in (conversion.ISO_DATE, *date_formats)]
+            return F.coalesce(F.coalesce(*days).cast("string"), text)
+
+        aligned = rewrite_dates(aligned, entities, as_iso)
+    return check_fields(aligned, entities)
+
+
+def rewrite_dates(
+    aligned: DataFrame, entities: Sequence[Entity], rewrite: Callable[[Column], Column]
+) -> DataFrame:
+    """Change the text of all the entities' date columns in aligned lines, before checking."""
+
+    def fields_of(entity: Entity) -> Column:
+        texts = [(field, field_text(entity, field.name)) for field in entity.fields]
+        return F.array(*(rewrite(text) if field.data_type == "date" else text for field, text in texts))
+
+    return with_column_once(aligned, "fields", F.coalesce(by_folder(entities, fields_of), "fields"))
 
 
 def check_fields(aligned: DataFrame, entities: Sequence[Entity]) -> DataFrame:

@@ -5,7 +5,7 @@ repeated, or restarted after stopping anywhere, therefore adds exactly the rows
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
@@ -66,18 +66,29 @@ class Load:
     origins: DataFrame | None
 
 
+def log_status(load: Load) -> None:
+    """Report a finished load in the log, as a warning if it rejected lines."""
+    level = logging.WARNING if load.status.rejected else logging.INFO
+    log.log(level, "%s: %s", load.entity.table, load.status)
+
+
 def load_uploads(
     store: Store,
     lines: DataFrame,
     entities: Sequence[Entity] = ENTITIES,
     precedence: Precedence = BY_FILE_NAME,
+    *,
+    date_formats: Sequence[str] = (),
+    report: Callable[[Load], None] = log_status,
 ) -> list[Load]:
     """Create missing tables, check every line and append the valid ones that have a new key."""
     store.create_missing(entities)
-    if len(entities) == 1:
-        return load_checked(store, check_lines(lines, entities), entities, precedence)
-    with staged_lines(check_lines(lines, entities), *chain(*precedence)) as checked:
-        return load_checked(store, checked, entities, precedence)
+    checked = check_lines(lines, entities, date_formats)
+    # Only a single load into a small table reads the lines once, and so need not stage them.
+    if len(entities) == 1 and fits_broadcast(store.read(*entities).select(entities[0].key)):
+        return load_checked(store, checked, entities, precedence, report=report)
+    with staged_lines(checked, *chain(*precedence)) as staged:
+        return load_checked(store, staged, entities, precedence, report=report)
 
 
 def status_rows(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
@@ -103,26 +114,36 @@ def load_checked(
     entities: Iterable[Entity],
     precedence: Precedence = BY_FILE_NAME,
     keep_origins: bool = False,
+    report: Callable[[Load], None] = log_status,
 ) -> list[Load]:
-    """Run ``load_entity`` for several entities at once; no table depends on another."""
+    """Append the first valid line of every new key, and count all lines in the same pass.
+
+    The appends are computed side by side. They are then published and reported one after the other,
+    in the order of the entities.
+    """
+    with Scratch(store.spark, parent=store.root) as scratch:
 
-    def load(entity: Entity) -> Load:
-        return load_entity(store, checked, entity, precedence, keep_origins)
+        def prepare(entity: Entity) -> Callable[[], Load]:
+            return _prepare_load(store, checked, entity, precedence, keep_origins, scratch)
 
-    return run_concurrently(store.spark, load, entities)
+        loads = []
+        for publish in run_concurrently(store.spark, prepare, entities):
+            loads.append(publish())
+            report(loads[-1])
+        return loads
 
 
-def load_entity(
+def _prepare_load(
     store: Store,
     checked: DataFrame,
     entity: Entity,
-    precedence: Precedence = BY_FILE_NAME,
-    keep_origins: bool = False,
-) -> Load:
-    """Append the first valid line of every new key, and count all lines in the same pass."""
+    precedence: Precedence,
+    keep_origins: bool,
+    scratch: Scratch,
+) -> Callable[[], Load]:
     lines = lines_of(checked, entity)
-    offered = _first_line_per_key(lines, entity, precedence).join(
-        _stored_keys(store, lines, entity).withColumn("_stored", F.lit(True)), entity.key, "left"
+    offered = first_line_per_key(lines, entity, precedence).join(
+        stored_keys(store, lines, entity).withColumn("_stored", F.lit(True)), entity.key, "left"
     )
     invalid, stored, line_count = F.isnull(entity.key), F.isnotnull("_stored"), F.col("_lines")
     new = ~invalid & ~stored
@@ -138,13 +159,11 @@ def load_entity(
     )
     new_rows = observed.where(new).drop("_stored", "_lines")
     origins = checkpoint(new_rows) if keep_origins else None
-    added = store.append(entity, origins if keep_origins else new_rows)
-    status = LoadStatus(entity.folder, **counts.get)
-    log.log(logging.WARNING if status.rejected else logging.INFO, "%s: %s", entity.table, status)
-    return Load(entity, status, added, origins)
+    publish = store.prepare(entity, origins if keep_origins else new_rows, scratch)
+    return lambda: Load(entity, LoadStatus(entity.folder, **counts.get), publish(), origins)
 
 
-def _first_line_per_key(lines: DataFrame, entity: Entity, precedence: Precedence) -> DataFrame:
+def first_line_per_key(lines: DataFrame, entity: Entity, precedence: Precedence) -> DataFrame:
     """One typed row per key with ``_lines``, its number of valid lines, and one row with a null
     key that counts the invalid lines. Repeats of a key collapse before the shuffle."""
     key, *values = typed_columns(entity)
@@ -158,13 +177,16 @@ def _first_line_per_key(lines: DataFrame, entity: Entity, precedence: Precedence
     )
 
 
-def _stored_keys(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
+def stored_keys(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     """The distinct stored keys, or at least those among the lines.
 
-    A small batch is broadcast to filter the scan of a large table, whose keys then need no shuffle.
+    A large table's keys are not shuffled. A small batch is broadcast to filter their scan, and a
+    large one meets them in the buckets that the store keeps.
     """
     stored = store.read(entity).select(entity.key)
+    if fits_broadcast(stored):
+        return stored.distinct()
     uploaded = valid_rows(lines, entity).select(entity.key).distinct()
-    if not fits_broadcast(stored) and fits_broadcast(uploaded):
-        stored = stored.join(F.broadcast(uploaded), entity.key, "left_semi")
-    return stored.distinct()
+    if fits_broadcast(uploaded):
+        return stored.join(F.broadcast(uploaded), entity.key, "left_semi").distinct()
+    return store.keys(entity).distinct()

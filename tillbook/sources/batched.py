@@ -1,12 +1,12 @@
 """Parquet tables that are written in numbered batches, each of which takes effect only once.
 
 Every attempt writes a folder of its own and counts only if Spark marked it as finished, so a
-batch can be replayed after a crash without doubling rows and without deleting anything.
+batch can be replayed after a crash without doubling rows.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,21 +24,20 @@ class _BatchFolders:
     path: str
     schema: str
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch has taken effect."""
-        return batch_id in self._finished(_BATCH)
+    def _finished(self, pattern: str = "*") -> dict[tuple[int, str], str]:
+        """The finished folders by batch and kind. A batch's snapshot sorts just after it."""
+        found = {}
+        for marker in files.glob(self.spark, self.path, f"{pattern}/_SUCCESS"):
+            kind, number, _ = marker.split("/")[-2].split("-")
+            found[int(number), kind] = marker.removesuffix("/_SUCCESS")
+        return found
 
-    def _finished(self, kind: str) -> dict[int, str]:
-        markers = files.glob(self.spark, self.path, f"{kind}-*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(folder.split("-")[-2]): folder for folder in folders}
-
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> str:
+        folder = f"{self.path}/{kind}-{batch_id}-{uuid.uuid4().hex}"
         declared = rows.to(parse_schema(self.schema))
         writer = declared.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{kind}-{batch_id}-{uuid.uuid4().hex}"
-        )
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return folder
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _batch_id bigint"
@@ -53,12 +52,14 @@ class AppendTable(_BatchFolders):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch was added before."""
-        if not self.has_batch(batch_id):
+        if not self._finished(f"{_BATCH}-{batch_id}-*"):
             self._write(_BATCH, batch_id, rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read(list(self._finished(_BATCH).values())).drop("_batch_id")
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all."""
+        finished = self._finished().items()
+        wanted = [folder for (n, _), folder in finished if batches is None or n in batches]
+        return self._read(wanted).drop("_batch_id")
 
 
 @dataclass(frozen=True)
@@ -66,22 +67,18 @@ class KeyedTable(_BatchFolders):
     """A table with one row per key, in which a batch replaces the rows that have its keys.
 
     A batch writes only the rows that it changes. After ``snapshot_every`` batches the whole table
-    is written out, so a reader never merges more versions of a row than that.
+    is written out, so a reader never merges more versions of a row than that. A writer removes its
+    own folders one snapshot after they were superseded, which leaves readers time to finish.
     """
 
     keys: tuple[str, ...]
     snapshot_every: int = 16
+    # The folders that this writer made, in a list for each snapshot and the batches after it.
+    _generations: list[list[str]] = field(default_factory=lambda: [[]], repr=False, compare=False)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Update or insert the rows, unless this batch was applied before. Ids must increase."""
-        applied = self._finished(_BATCH)
-        if batch_id in applied:
-            return
-        if batch_id < max(applied, default=0):
-            raise ValueError(f"batch {batch_id} is older than the table at {self.path}")
-        self._write(_BATCH, batch_id, rows)
-        if len(self._current_folders()) > self.snapshot_every:
-            self._write(_SNAPSHOT, batch_id, self.read())
+        self._apply(batch_id, lambda _: rows)
 
     def merge(
         self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -91,29 +88,47 @@ class KeyedTable(_BatchFolders):
         ``combine`` gets the changes stacked on the stored rows that have their keys, and must
         reduce them to one row per key.
         """
-        if self.has_batch(batch_id):
-            return
         with Scratch(self.spark) as scratch:
-            # Staged changes are computed once, and are broadcast if they turn out to be small.
-            changes = scratch.stage(changes)
-            versions = self._read(self._current_folders())
-            same_key = [versions[key].eqNullSafe(changes[key]) for key in self.keys]
-            stored = self._latest(versions.join(changes, same_key, "left_semi"))
-            self.upsert(batch_id, combine(stored.unionByName(changes, allowMissingColumns=True)))
+
+            def combined(folders: list[str]) -> DataFrame:
+                # Staged changes are computed once, and are broadcast if they turn out to be small.
+                staged, versions = scratch.stage(changes), self._read(folders)
+                same_key = [versions[key].eqNullSafe(staged[key]) for key in self.keys]
+                stored = self._latest(versions.join(staged, same_key, "left_semi"))
+                return combine(stored.unionByName(staged, allowMissingColumns=True))
+
+            self._apply(batch_id, combined)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        folders = self._current_folders()
+        folders = list(self._current().values())
         versions = self._read(folders)
         return self._latest(versions) if len(folders) > 1 else versions.drop("_batch_id")
 
+    def _apply(self, batch_id: int, rows_from: Callable[[list[str]], DataFrame]) -> None:
+        current = self._current()
+        if any(n == batch_id or kind == _SNAPSHOT and n > batch_id for n, kind in current):
+            return
+        if any(n > batch_id for n, _ in current):
+            raise ValueError(f"batch {batch_id} is older than the table at {self.path}")
+        folders = list(current.values())
+        folders.append(self._write(_BATCH, batch_id, rows_from(folders)))
+        self._generations[-1].append(folders[-1])
+        if len(folders) > self.snapshot_every:
+            whole = self._latest(self._read(folders))
+            self._generations.append([self._write(_SNAPSHOT, batch_id, whole)])
+        if len(self._generations) > 2:
+            for folder in self._generations.pop(0):
+                file_system, location = files.resolve(self.spark, folder)
+                file_system.delete(location, True)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id"))
         numbered = versions.withColumn("_age", F.row_number().over(newest_first))
         return numbered.where("_age = 1").drop("_batch_id", "_age")
 
-    def _current_folders(self) -> list[str]:
-        snapshots = self._finished(_SNAPSHOT)
-        since = max(snapshots, default=-1)
-        later = [folder for number, folder in self._finished(_BATCH).items() if number > since]
-        return [snapshots[since], *later] if snapshots else later
+    def _current(self) -> dict[tuple[int, str], str]:
+        """The last snapshot and the batches after it."""
+        finished = self._finished()
+        since = max((entry for entry in finished if entry[1] == _SNAPSHOT), default=())
+        return {entry: folder for entry, folder in finished.items() if entry >= since}

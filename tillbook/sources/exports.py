@@ -6,11 +6,13 @@ from datetime import datetime
 from itertools import chain, count
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from tillbook.functions.csv_text import NULL_TEXT
+from tillbook.functions import csv_text
 from tillbook.sources import files
-from tillbook.sources.scratch import fresh_path
+from tillbook.sources.scratch import Scratch, fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -18,15 +20,9 @@ log = logging.getLogger(__name__)
 TO_THE_SECOND = "%Y-%m-%d_%H_%M_%S"
 TO_THE_MINUTE = "%Y-%m-%d_%H_%M"
 
-_DIALECT = {
-    "header": True,
-    "nullValue": NULL_TEXT,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_STRICT_READ = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# A part is read back as one value, so this bounds the memory of a reading task.
+_RECORDS_PER_PART = 1 << 17
+_RECORD = r'((?:"[^"]*+"|[^"\n]++)++)\n'
 
 
 @dataclass(frozen=True)
@@ -52,18 +48,36 @@ class OutputFolder:
         """Default to a new folder on shared storage and to the present time."""
         return cls(root or fresh_path(spark, "output"), clock or datetime.now())
 
-    def write_csv(self, rows: DataFrame, prefix: str, stamp: str = TO_THE_SECOND) -> Export:
-        """Write the rows as ``<prefix>_<time>.csv``, with a header and ``NA`` for null.
+    def write_csv(
+        self, rows: DataFrame, prefix: str, stamp: str = TO_THE_SECOND, single_file: bool = False
+    ) -> Export:
+        """Write the rows as ``<prefix>_<time>.csv``, with a header.
 
-        The export is a folder of part files, so that any number of tasks can write it; sorted
-        rows stay sorted across the parts in name order.
+        Numbers and ``NA``, for null, stand bare and all else is quoted, so null, empty text and the
+        text NA stay apart. Unless the rows are few enough for a ``single_file``, the export is a
+        folder of parts that many tasks write; sorted rows stay sorted across them in name order.
         """
-        name = self._unused_name(rows.sparkSession, prefix, stamp, ".csv")
+        spark = rows.sparkSession
+        name = self._unused_name(spark, prefix, stamp, ".csv")
         path = f"{self.root}/{name}"
-        rows.write.options(**_DIALECT).csv(path)
+        header = ",".join('"' + column.replace('"', '""') + '"' for column in rows.columns) + "\n"
+        numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+        records = numbered.select(F.concat_ws(",", *map(_written, numbered.schema)).alias("record"))
+        if single_file:
+            with Scratch(spark, parent=self.root) as scratch:
+                records.write.text(scratch.path("parts"))
+                parts = files.glob(spark, scratch.path("parts"), "part-*")
+                files.concatenate(spark, header, parts, scratch.path("whole"))
+                files.move(spark, scratch.path("whole"), path)
+        else:
+            _write_parts(records, header, path)
         log.info("wrote %s", path)
-        reader = rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, **_STRICT_READ)
-        return Export(name, reader.csv(path))
+        typed = [F.col("fields")[i].cast(field.dataType) for i, field in enumerate(rows.schema)]
+        return Export(name, read_fields(spark, path).select(typed).toDF(*rows.columns))
+
+    def csv_path(self, prefix: str, stamp: str = TO_THE_SECOND) -> str:
+        """Where the first export with this prefix and clock lies."""
+        return f"{self.root}/{prefix}_{self.clock.strftime(stamp)}.csv"
 
     def write_table(self, rows: DataFrame, prefix: str, *partition_by: str) -> Export:
         """Write the rows as the Parquet table ``<prefix>_<time>.parquet``."""
@@ -77,3 +91,38 @@ class OutputFolder:
         stem = f"{prefix}_{self.clock.strftime(stamp)}"
         names = chain([stem + suffix], (f"{stem}-{copy}{suffix}" for copy in count(2)))
         return next(name for name in names if not files.exists(spark, f"{self.root}/{name}"))
+
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` of each record of an export, with its ``part`` and its ``place`` there from 1.
+
+    Spark's CSV reader cannot tell a quoted NA from a bare one, so expressions split the parts.
+    """
+    records = F.posexplode_outer(F.regexp_extract_all("value", F.lit(_RECORD)))
+    fields = F.transform(
+        csv_text.split_fields(F.col("record")),
+        lambda field: csv_text.unquote(csv_text.null_if_marked(field)),
+    )
+    return (
+        spark.read.text(files.escape(path), wholetext=True)
+        .select(F.col("_metadata.file_name").alias("part"), records.alias("place", "record"))
+        .where("place > 0")
+        .select("part", "place", fields.alias("fields"))
+    )
+
+
+def _written(field: StructField) -> Column:
+    text, quote = F.col(field.name).cast("string"), F.lit('"')
+    if not isinstance(field.dataType, NumericType):
+        text = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.coalesce(text, F.lit(csv_text.NULL_TEXT))
+
+
+def _write_parts(records: DataFrame, header: str, path: str) -> None:
+    size = Observation()
+    opens_part = F.monotonically_increasing_id() % _RECORDS_PER_PART == 0
+    lines = records.select(F.concat_ws("", F.when(opens_part, header), "record"))
+    counted = lines.observe(size, F.count("*").alias("rows"))
+    counted.write.option("maxRecordsPerFile", _RECORDS_PER_PART).text(path)
+    if not size.get["rows"]:
+        files.concatenate(records.sparkSession, header, [], f"{path}/part-header.txt")

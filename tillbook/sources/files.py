@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,10 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def escape(path: str) -> str:
+    """The pattern that matches just this path, for readers that take their paths as patterns."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern, sorted."""
-    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    file_system, location = resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, location = resolve(spark, f"{escape(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
@@ -27,19 +32,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def move_into(spark: SparkSession, paths: Sequence[str], folder: str) -> list[str]:
-    """Move files or folders, one by one, into a folder on the same file system.
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder within a file system, creating the target's parent if absent."""
+    make_folder(spark, target.rpartition("/")[0])
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
 
-    Returns their new paths. The folder is created if there is something to move.
-    """
-    if paths:
-        make_folder(spark, folder)
-    targets = [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
-    for path, target in zip(paths, targets):
-        file_system, location = resolve(spark, path)
-        if not file_system.rename(location, resolve(spark, target)[1]):
-            raise OSError(f"could not move {path} to {target}")
-    return targets
+
+def concatenate(spark: SparkSession, start: str, paths: Sequence[str], target: str) -> None:
+    """Write a new file of some text followed by the contents of a few small files."""
+    file_system, location = resolve(spark, target)
+    # Hadoop's local file system would leave a checksum file beside the target.
+    plain = file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(plain.create(location, False)) as output:
+        output.write(start.encode())
+        for path in paths:
+            with closing(file_system.open(resolve(spark, path)[1])) as part:
+                copy(part, output, 1 << 16)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, where the file system allows that."""
+    file_system, location = resolve(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

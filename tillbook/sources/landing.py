@@ -1,88 +1,151 @@
-"""The landing zone: one folder per entity, holding that entity's uploaded CSV files.
+"""Reading the landing zone: one folder per entity, holding that entity's uploaded CSV files.
 
 An upload is ``<root>/<folder>/<name>.csv``. A large one may be a folder of that name with part
 files that each start with a header, which is how cluster tools write CSV.
+
+Spark passes over names that start with ``_`` or a dot. Such uploads are found by a listing of their
+own, and are read through a Hadoop view that shows them under another name.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+import uuid
+from collections.abc import Sequence
+from functools import reduce
 from pathlib import Path
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote_plus, unquote, urlparse
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources import files
-from tillbook.sources.literal import parse_schema
-from tillbook.sources.scratch import Scratch
+from tillbook.sources.literal import literal_rows, parse_schema
+from tillbook.sources.scratch import Scratch, stage
 from tillbook.sources.uploads import CSV_SUFFIX, LINES_SCHEMA, csv_lines
 
-LINES_PER_PART = 250_000
-
-# Names that Spark hides or a file system refuses are stored URL-encoded behind this marker.
-_ENCODED = "encoded~"
-_UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[/:\\\p{{Cntrl}}]"
+# Behind this marker a name is URL-encoded.
+ENCODED = "encoded~"
 
-# Hadoop and Arrow know some file systems under different schemes.
-_ARROW_SCHEMES = {"s3a": "s3"}
+_TEXT_SCHEMA = "path string, split_start bigint, uploaded_at timestamp, line_text string"
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A file stream ignores files that are much older than its newest, as copies often are.
+_ANY_AGE = "100000d"
 
-_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
+def scan_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of every upload below ``root``, as in ``upload_lines`` but not numbered.
 
-def read_landing_zone(spark: SparkSession, root: str, scratch: Scratch | None = None) -> DataFrame:
-    """Find every upload below ``root`` and return its data lines, as in ``upload_lines``.
-
-    The files are read once, now, so what senders do to them afterwards does not matter.
+    Only the headers are read now. The lines are read where they are used, and are not copied. A
+    line that repeats its file's header, as joining two files leaves one, counts as a header too.
     """
-    _check_names_are_visible(spark, root)
-    text = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(root))
-    return number_lines(text, root, scratch or Scratch(spark))
-
-
-def stream_landing_zone(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """A stream of the text of newly arrived uploads; pass each batch to ``number_lines``."""
-    _check_names_are_visible(spark, root)
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(root))
+    text = _read_text(spark, root)
+    headers = (
+        text.where("split_start = 0")
+        .withColumn("id", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(F.min_by("line_text", "id").alias("header_text"))
+        .withColumns(_upload_names())
+    )
+    lines = text.join(stage(csv_lines(headers)), "path")
+    return lines.where("line_text != header_text").drop("path", "split_start")
 
 
-def number_lines(text: DataFrame, root: str, scratch: Scratch) -> DataFrame:
-    """Give freshly scanned lines their upload, their place in the file and the file's header.
+def read_landing_zone(
+    spark: SparkSession, root: str, scratch: Scratch | None = None, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The data lines of every upload below ``root``, or of some files there, as in ``upload_lines``.
 
-    Each split of a file is numbered where it is read and then shifted by the splits before it,
-    so no file is ever gathered in one task.
+    The files are read once, now, so what senders do to them afterwards does not matter. Each split
+    of a file is numbered where it is read and then shifted by the lines of its upload before it, so
+    no file is ever gathered in one task.
     """
-    split = ["path", "split_start"]
-    # Rebalancing turns any mix of tiny and huge uploads into a table of evenly sized files.
-    in_reading_order = text.withColumn("id", F.monotonically_increasing_id())
-    scanned = scratch.stage(in_reading_order.hint("rebalance", *split))
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    lines_before = F.sum("size").over(in_file) - F.col("size")
-    steps = F.split("path", "/+")
-    depth = sum(map(bool, files.qualified_uri(text.sparkSession, root).split("/")))
+    scratch, split = scratch or Scratch(spark), ["path", "split_start"]
+    scanned = scratch.stage(_read_text(spark, root, paths).withColumn("id", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("folder", "file_name", "path").orderBy("split_start")
+    in_upload = Window.partitionBy("folder", "file_name").orderBy(*split)
+    headers = (F.col("split_start") == 0).cast("int")
+    first_id, size = F.col("first.id") + headers, F.col("rows") - headers
     splits = (
         scanned.groupBy(*split)
-        .agg(F.min(F.struct("id", "line_text")).alias("first"), F.count("*").alias("size"))
-        .select(
-            *split,
-            _decode_name(F.get(steps, depth)).alias("folder"),
-            _decode_name(F.get(steps, depth + 1)).alias("file_name"),
-            F.first("first.line_text").over(in_file).alias("header_text"),
-            (lines_before + 1 - F.col("first.id")).alias("shift"),
+        .agg(F.min(F.struct("id", "line_text")).alias("first"), F.count("*").alias("rows"))
+        .withColumns(_upload_names())
+        .withColumns(
+            {
+                "header_text": F.first("first.line_text").over(in_file),
+                "first_id": first_id,
+                "first_line_no": F.sum(size).over(in_upload) - size + 2,
+            }
         )
     )
     return (
-        scanned.join(scratch.stage(csv_lines(splits)), split)
-        .withColumn("line_no", F.col("id") + F.col("shift"))
-        .where("line_no > 1")
+        scanned.join(scratch.stage(csv_lines(splits).drop("first", "rows")), split)
+        .where("id >= first_id")
+        .withColumn("line_no", F.expr("id - first_id + first_line_no"))
         .select(parse_schema(LINES_SCHEMA).names)
     )
 
 
+def stream_arrivals(spark: SparkSession, root: str, notice_dir: str, **options: str) -> DataFrame:
+    """A stream of the ``path`` of every upload file that appears, for ``read_landing_zone``.
+
+    Uploads with hidden names are looked for now, and so at every start of the stream. They reach it
+    as notices in ``notice_dir``, which must be kept as long as its checkpoint.
+    """
+    _check_names_are_visible(spark, root)
+    zone = files.qualified_uri(spark, root)
+    notice_dir = f"{notice_dir}/{uuid.uuid5(uuid.NAMESPACE_URL, zone).hex}"
+    files.make_folder(spark, notice_dir)
+    if hidden := _hidden_uploads(spark, root):
+        noticed = spark.read.schema("path string").parquet(notice_dir)
+        new = literal_rows(spark, zip(hidden), "path string").subtract(noticed)
+        if not new.isEmpty():
+            new.write.mode("append").parquet(notice_dir)
+    listing = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
+    visible = listing.load(files.escape(root), "binaryFile", _FILES_SCHEMA).select("path")
+    notices = spark.readStream.option("maxFileAge", _ANY_AGE).schema("path string").parquet(notice_dir)
+    return visible.where(_is_finished(F.col("path"))).union(notices)
+
+
+def _hidden_uploads(spark: SparkSession, root: str) -> list[str]:
+    return files.glob(spark, root, f"[!._]*/[._]*{CSV_SUFFIX}")
+
+
+def _read_text(spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Every line, with its split and its file's ``path`` below the root in the form of a URI."""
+    if paths is None:
+        _check_names_are_visible(spark, root)
+        visible, hidden = [root], _hidden_uploads(spark, root)
+    else:
+        hidden = {path for path in paths if path.rpartition("/")[2].startswith((".", "_"))}
+        visible = set(paths) - hidden
+
+    def read(locations: list[str], base: str, **options: str) -> DataFrame:
+        depth, path = sum(map(bool, base.split("/"))), F.col("_metadata.file_path")
+        text = spark.read.options(recursiveFileLookup=True, lineSep="\n", **options).text(locations)
+        # This filter on metadata prunes the listing, so unfinished transfers are never opened.
+        return text.where(_is_finished(path)).select(
+            F.regexp_replace(path, f"^([^/]+/+){{{depth}}}", "").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("uploaded_at"),
+            F.col("value").alias("line_text"),
+        )
+
+    scans = [literal_rows(spark, [], _TEXT_SCHEMA)]
+    if visible:
+        scans.append(read(sorted(map(files.escape, visible)), files.qualified_uri(spark, root)))
+    if hidden:
+        view = f"uploads-{uuid.uuid4().hex}"
+        links = {}
+        for number, path in enumerate(hidden):
+            alias = "/".join(ENCODED + quote_plus(step) for step in path.split("/")[-2:])
+            links[f"/{number}/{alias}"] = files.qualified_uri(spark, path)
+        mounts = {f"fs.viewfs.mounttable.{view}.link.{alias}": uri for alias, uri in links.items()}
+        scans.append(read([f"viewfs://{view}{alias}" for alias in links], f"viewfs://{view}/0", **mounts))
+    return reduce(DataFrame.union, scans)
+
+
+def _is_finished(path: Column) -> Column:
+    return path.endswith(CSV_SUFFIX) | path.contains(f"{CSV_SUFFIX}/")
+
+
 def _check_names_are_visible(spark: SparkSession, root: str) -> None:
     if files.sees_only_ascii_names(spark, root):
         for path in Path(unquote(urlparse(files.qualified_uri(spark, root)).path)).rglob("*"):
@@ -90,88 +153,14 @@ def _check_names_are_visible(spark: SparkSession, root: str) -> None:
                 raise OSError(f"Spark cannot see {path}; start it with a UTF-8 locale")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    # This filter on metadata prunes the listing, so unfinished transfers are never opened.
-    path = F.col("_metadata.file_path")
-    return text.where(path.endswith(CSV_SUFFIX) | path.contains(f"{CSV_SUFFIX}/")).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS uploaded_at",
-        "value AS line_text",
-    )
-
+def _upload_names() -> dict[str, Column]:
+    """The ``folder`` and ``file_name`` of the upload that a ``path`` belongs to."""
 
-def write_landing_zone(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Lay upload lines out as files under their own names, in a folder that does not exist yet.
+    def decode(uri_step: Column) -> Column:
+        # A plus sign in a URI's path is itself, but url_decode would read it as a space.
+        name = F.url_decode(F.replace(uri_step, F.lit("+"), F.lit("%2B")))
+        decoded = F.try_url_decode(F.substr(name, F.lit(len(ENCODED) + 1)))
+        return F.coalesce(F.when(name.startswith(ENCODED), decoded), name)
 
-    An upload with more than ``lines_per_part`` lines, or with several headers, becomes a folder
-    of parts that are written in parallel.
-    """
-    spark = lines.sparkSession
-    if files.exists(spark, root):
-        raise FileExistsError(f"{root} already exists")
-    files.make_folder(spark, root)
-
-    unsafe = _UNSAFE_NAME + (r"|\P{ASCII}" if files.sees_only_ascii_names(spark, root) else "")
-    upload = ["folder", "file_name"]
-    part = [*upload, "part_no", "header_text"]
-    lines = lines.withColumn("part_no", F.floor(F.col("line_no") / lines_per_part))
-    in_upload = Window.partitionBy(*upload)
-    part_name = F.format_string("part-%05d.csv", F.row_number().over(in_upload.orderBy(*part)))
-    path = F.concat_ws(
-        "/",
-        _encode_name(F.col("folder"), unsafe),
-        _encode_name(F.col("file_name"), unsafe),
-        F.when(F.count("*").over(in_upload) > 1, part_name),
-    )
-    # Spark never splits the partitions of an explicit repartition, so each file has one writer.
-    in_writing_order = (
-        lines.repartition(*part)
-        .join(lines.select(part).distinct().withColumn("path", path), part)
-        .sortWithinPartitions(F.xxhash64("path"), "path", "line_no")
-        .select("path", "header_text", "line_text")
-    )
-    written = in_writing_order.mapInArrow(_file_writer(spark, root), "path string")
-    written.write.format("noop").mode("append").save()
-
-
-def _file_writer(spark: SparkSession, root: str) -> Callable:
-    """A task that writes its sorted lines, because Spark's own writers cannot name files.
-
-    A file appears whole or not at all, and a retried task writes the same files again.
-    """
-    scheme, _, location = files.qualified_uri(spark, root).partition(":")
-    root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}"
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[str]]]:
-        for batch in batches:
-            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
-            for start, end in zip([0, *ends], ends):
-                path, header = batch["path"][start].as_py(), batch["header_text"][start].as_py()
-                yield path, header, batch["line_text"][start:end].to_pylist()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
-        unfinished = f"{base}/_attempt-{TaskContext.get().taskAttemptId()}"
-        for (path, header), pieces in groupby(runs(batches), itemgetter(0, 1)):
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(f"{header}\n".encode())
-                for _, _, texts in pieces:
-                    stream.write("\n".join([*texts, ""]).encode())
-            file_system.create_dir(f"{base}/{path.rpartition('/')[0]}")
-            file_system.move(unfinished, f"{base}/{path}")
-            yield pa.record_batch({"path": [path]})
-
-    return write
-
-
-def _encode_name(name: Column, unsafe: str) -> Column:
-    encoded = F.concat(F.lit(_ENCODED), F.url_encode(name))
-    return F.when(name.rlike(unsafe), encoded).otherwise(name)
-
-
-def _decode_name(uri_step: Column) -> Column:
-    # A plus sign in a URI's path is itself, but url_decode would read it as a space.
-    name = F.url_decode(F.replace(uri_step, F.lit("+"), F.lit("%2B")))
-    decoded = F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1)))
-    return F.coalesce(F.when(name.startswith(_ENCODED), decoded), name)
+    steps = F.split("path", "/")
+    return {"folder": decode(F.get(steps, 0)), "file_name": decode(F.get(steps, 1))}

@@ -1,5 +1,6 @@
 """The store: a folder with one insert-only Parquet table per entity."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
@@ -12,6 +13,7 @@ from tillbook import entities
 from tillbook.entities import ENTITIES, Entity
 from tillbook.session import run_concurrently
 from tillbook.sources import files
+from tillbook.sources.key_buckets import bucketed_keys
 from tillbook.sources.literal import literal_rows, parse_schema
 from tillbook.sources.scratch import Scratch
 
@@ -20,24 +22,28 @@ from tillbook.sources.scratch import Scratch
 class Store:
     """The tables under ``root``, each at ``<table>.parquet``. A table has one writer at a time.
 
+    Every append is one folder ``load=<id>`` inside its table, so it appears whole or not at all.
+
     With a ``base``, the store is a writable copy of that other store. Rows never change, so the
-    copy shares the base's files and keeps only its own appends under ``root``.
+    copy shares the base's files and keeps only its own appends under ``root``. A store that is
+    loaded only once need not ``keep_keys``; see ``Store.keys``.
     """
 
     spark: SparkSession
     root: str
     base: str | None = None
+    keep_keys: bool = True
 
     @classmethod
-    def writable_copy(cls, spark: SparkSession, base: str) -> Self:
+    def writable_copy(cls, spark: SparkSession, base: str, keep_keys: bool = False) -> Self:
         """A copy of the store at ``base`` that lasts as long as the application."""
-        return cls(spark, Scratch(spark).path("store"), base)
+        return cls(spark, Scratch(spark).path("store"), base, keep_keys)
 
     def create_missing(self, wanted: Iterable[Entity] = ENTITIES) -> list[Entity]:
         """Create the absent tables, empty and with their declared schema, and return which."""
 
         def create(entity: Entity) -> None:
-            self._no_rows(entity).write.mode("ignore").parquet(self._own_path(entity))
+            self._no_rows(entity).write.mode("ignore").parquet(f"{self._own_path(entity)}/load=none")
 
         missing = [entity for entity in wanted if not self._existing_paths(entity)]
         run_concurrently(self.spark, create, missing)
@@ -57,22 +63,37 @@ class Store:
 
     def read_as_written(self, entity: Entity) -> DataFrame:
         """The table with the schema found in its files, not the declared one."""
-        return self.spark.read.parquet(*self._existing_paths(entity))
+        return self.spark.read.parquet(*self._existing_paths(entity), recursiveFileLookup=True)
+
+    def keys(self, entity: Entity) -> DataFrame:
+        """The table's key column; with ``keep_keys``, from a copy that joins without a shuffle."""
+        keys = self.read(entity).select(entity.key)
+        return bucketed_keys(keys, f"{self.root}/_keys/{entity.table}") if self.keep_keys else keys
 
     def append(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Append the rows' declared columns, matched by name, and return them as read back.
+        """Append the rows' declared columns, matched by name, and return them as read back."""
+        with Scratch(self.spark, parent=self.root) as scratch:
+            return self.prepare(entity, rows, scratch)()
+
+    def prepare(self, entity: Entity, rows: DataFrame, scratch: Scratch) -> Callable[[], DataFrame]:
+        """Write an append to scratch space inside the store, and return the step that publishes it.
 
-        The files are finished elsewhere and then moved in. Spark's own append would also publish
-        whatever a crashed writer had left in the table's work folder, doubling those rows.
+        That step is one rename. Spark's own append would move file after file, and with them
+        whatever a crashed writer had left in the table's work folder.
         """
-        table, size = self._own_path(entity), Observation()
+        name, size = f"load={uuid.uuid4().hex}", Observation()
         declared = rows.select(entity.columns).to(parse_schema(entity.schema))
-        with Scratch(self.spark, parent=self.root) as scratch:
-            written = scratch.path(entity.table)
-            declared.observe(size, F.count("*").alias("rows")).write.parquet(written)
+        declared.observe(size, F.count("*").alias("rows")).write.parquet(scratch.path(name))
+
+        def publish() -> DataFrame:
             # Spark writes a file even for no rows; such files would pile up with every idle run.
-            parts = files.glob(self.spark, written, "part-*") if size.get["rows"] else []
-            return self._read_files(entity, files.move_into(self.spark, parts, table))
+            if not size.get["rows"]:
+                return self._no_rows(entity)
+            target = f"{self._own_path(entity)}/{name}"
+            files.move(self.spark, scratch.path(name), target)
+            return self._read_files(entity, [target])
+
+        return publish
 
     def fill_from(self, source: "Store") -> None:
         """Create this store's tables and copy every row of another store into them, unchanged.
@@ -95,7 +116,7 @@ class Store:
     def _read_files(self, entity: Entity, paths: list[str]) -> DataFrame:
         if not paths:
             return self._no_rows(entity)
-        return self.spark.read.schema(entity.schema).parquet(*paths)
+        return self.spark.read.schema(entity.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _no_rows(self, entity: Entity) -> DataFrame:
         return literal_rows(self.spark, [], entity.schema)

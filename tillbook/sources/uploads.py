@@ -24,6 +24,12 @@ def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(upload_lines_path(data_dir))
 
 
+def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A branch office's uploads, which were copied in and kept an older time, ``modified_at``."""
+    reader = spark.read.schema(f"{LINES_SCHEMA}, modified_at timestamp")
+    return reader.parquet(f"{data_dir}/branch_lines.parquet")
+
+
 def csv_lines(lines: DataFrame, entities: Iterable[Entity] | None = None) -> DataFrame:
     """The lines of ``.csv`` files, in the entities' folders if given.
 

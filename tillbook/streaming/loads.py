@@ -15,7 +15,7 @@ from tillbook.entities import ENTITIES, Entity
 from tillbook.operators.line_checks import check_lines, invalid_lines
 from tillbook.operators.loading import BY_ARRIVAL, load_checked, load_uploads, staged_lines
 from tillbook.sources.batched import AppendTable
-from tillbook.sources.landing import number_lines, stream_landing_zone
+from tillbook.sources.landing import read_landing_zone, stream_arrivals
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
 
@@ -47,15 +47,18 @@ class StreamLoader:
         return lines.writeStream.foreachBatch(self.load_batch)
 
     def from_landing_zone(self, upload_dir: str, **source_options: str) -> DataStreamWriter:
-        """Load the CSV files that appear in a landing zone, whatever their headers."""
+        """Load the CSV files that appear in a landing zone, whatever their names, ages or headers."""
+        spark = self.store.spark
 
-        def load_files(text: DataFrame, batch_id: int) -> None:
-            with Scratch(text.sparkSession) as scratch:
-                self.load_batch(number_lines(text, upload_dir, scratch), batch_id)
+        def load_files(arrivals: DataFrame, batch_id: int) -> None:
+            paths = [row.path for row in arrivals.collect()]
+            with Scratch(spark) as scratch:
+                self.load_batch(read_landing_zone(spark, upload_dir, scratch, paths), batch_id)
 
         self.store.create_missing(self.entities)
-        text = stream_landing_zone(self.store.spark, upload_dir, **source_options)
-        return text.writeStream.foreachBatch(load_files)
+        notices = f"{self.store.root}/_hidden_uploads"
+        arrivals = stream_arrivals(spark, upload_dir, notices, **source_options)
+        return arrivals.writeStream.foreachBatch(load_files)
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Check and load one batch; of several lines with one key, the earliest arrival wins."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.sources import files
+from tillbook.sources.landing_writer import deliver_uploads
 from tillbook.sources.scratch import Scratch
 
 DELIVERIES = 3
@@ -35,10 +36,25 @@ def replay(
         writer = consume(reader.parquet(inbox))
         folders = files.glob(spark, waiting, "delivery=*")
         for folder in sorted(folders, key=lambda path: int(path.rpartition("=")[2])):
-            files.move_into(spark, [folder], inbox)
+            files.move(spark, folder, f"{inbox}/{folder.rpartition('/')[2]}")
             drain(writer, scratch.path("checkpoint"))
 
 
+def replay_as_files(
+    lines: DataFrame, consume: Callable[[str], DataStreamWriter], modified: str = "uploaded_at"
+) -> None:
+    """Feed upload lines to a stream as CSV files in a landing zone, in the order of their arrival.
+
+    Each file has the time in the column ``modified``. The stream is restarted for each delivery.
+    """
+    delivery = in_time_order(lines, "uploaded_at")
+    with Scratch(lines.sparkSession) as scratch:
+        zone = scratch.path("uploads")
+        for number in range(DELIVERIES):
+            deliver_uploads(lines.where(delivery == number), zone, modified)
+            drain(consume(zone), scratch.path("checkpoint"))
+
+
 def in_time_order(rows: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Column:
     """Deliveries of about equal size that follow a timestamp; equal times arrive together."""
     instant = F.unix_micros(time_column)

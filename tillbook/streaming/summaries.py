@@ -1,8 +1,8 @@
 """Summary tables that follow a stream. Every row counts, however late, so none has a watermark.
 
-Summaries with a limited number of groups run as streaming aggregations. The others total each
-batch and merge that into the stored rows, which needs no streaming state and lets the batch use
-the same skew-safe joins as any other plan. Either way a batch writes only the rows it changes.
+Most run as streaming aggregations, whose keyed state Spark keeps. A summary that needs a join first
+totals each batch and merges that into the stored rows, which lets the batch use the same skew-safe
+joins as any other plan. Either way a batch writes only the rows it changes.
 """
 
 from collections.abc import Callable
@@ -104,21 +104,13 @@ def match_orders_to_bills(
     entities = list(sides.values())
     wait = F.unix_micros("bill_seen_at") - F.unix_micros("order_seen_at")
     overdue = ~holds(wait <= due_within // timedelta(microseconds=1))
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        firsts = rows.groupBy("order_id").agg(*(F.min(name).alias(name) for name in sides))
-        return firsts.withColumn("overdue", overdue)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        order_id = by_folder(entities, lambda entity: field_text(entity, "order_id"))
-        times = [
-            F.when(F.col("folder") == entity.folder, F.col("uploaded_at")).alias(name)
-            for name, entity in sides.items()
-        ]
-        valid = check_lines(batch, entities).where("valid")
-        table.merge(batch_id, earliest(valid.select(order_id.alias("order_id"), *times)), earliest)
-
-    return lines.writeStream.foreachBatch(apply_batch)
+    order_id = by_folder(entities, lambda entity: field_text(entity, "order_id")).alias("order_id")
+    firsts = [
+        F.min(F.when(F.col("folder") == entity.folder, F.col("uploaded_at"))).alias(name)
+        for name, entity in sides.items()
+    ]
+    earliest = check_lines(lines, entities).where("valid").groupBy(order_id).agg(*firsts)
+    return _upsert_changes(earliest, table, lambda changed: changed.withColumn("overdue", overdue))
 
 
 def _upsert_changes(

@@ -24,9 +24,10 @@ def load_all_or_nothing(
     lines: DataFrame,
     entities: Sequence[Entity] = ENTITIES,
     ungated: Sequence[Entity] = UNGATED,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load an entity only if all of its lines are valid, and return each one's verdict."""
-    with staged_lines(check_lines(lines, entities)) as checked:
+    with staged_lines(check_lines(lines, entities, date_formats)) as checked:
         counts = {entity.folder: (0, 0) for entity in entities}
         for folder, *figures in validity_counts(checked, "folder").collect():
             counts[folder] = figures
@@ -51,13 +52,16 @@ def load_all_or_nothing(
 
 
 def load_clean_files(
-    store: Store, lines: DataFrame, entities: Sequence[Entity] = ENTITIES
+    store: Store,
+    lines: DataFrame,
+    entities: Sequence[Entity] = ENTITIES,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load only the files in which every line is valid, and return each file's verdict."""
     upload = ["folder", "file_name"]
     path = F.concat_ws("/", *upload).alias("path")
     store.create_missing(entities)
-    with staged_lines(check_lines(lines, entities)) as checked:
+    with staged_lines(check_lines(lines, entities, date_formats)) as checked:
         verdicts = stage(
             validity_counts(checked, *upload).withColumn("accepted", F.col("invalid_rows") == 0)
         )

@@ -7,7 +7,7 @@ The legacy loader differs from the standard one in these ways:
 * A discount passes only if it lies outside the allowed range.
 * Every review score passes, as long as there is one.
 * Shipments are held back by the seller checks, and their status is not looked at.
-* Orders load whatever their checks say.
+* Orders load whatever their checks say; a date that is no real ``yyyy-MM-dd`` day is stored as null.
 """
 
 from collections.abc import Mapping
@@ -17,11 +17,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ADDRESS, ENTITIES, PROMOTION, REVIEW, SELLER, SHIPPING, Entity, Rule
+from tillbook.entities import (
+    ADDRESS,
+    ENTITIES,
+    ORDER,
+    PROMOTION,
+    REVIEW,
+    SELLER,
+    SHIPPING,
+    Entity,
+    Rule,
+)
 from tillbook.functions import checks
-from tillbook.operators.fields import by_folder
+from tillbook.functions.conversion import parse
+from tillbook.operators.fields import align_fields, by_folder
 from tillbook.operators.frames import union_all
-from tillbook.operators.line_checks import check_lines, typed_value
+from tillbook.operators.line_checks import check_fields, rewrite_dates, typed_value
 from tillbook.operators.loading import Load, load_checked, load_uploads, staged_lines
 from tillbook.session import run_concurrently
 from tillbook.sources.literal import literal_rows
@@ -65,7 +76,10 @@ def load_with_legacy_checks(store: Store, lines: DataFrame) -> tuple[dict[str, i
     unruled = [_without_rules(entity) for entity in ENTITIES]
     checked_entities = [entity for entity in ENTITIES if entity in _GATES.values()]
     store.create_missing()
-    with staged_lines(check_lines(lines, unruled)) as checked:
+    aligned = rewrite_dates(
+        align_fields(lines, unruled), [ORDER], lambda text: parse(text, "date").cast("string")
+    )
+    with staged_lines(check_fields(aligned, unruled)) as checked:
         failing = checked.where(~by_folder(checked_entities, _passes_legacy_checks))
         failures = dict(failing.groupBy("folder").count().collect())
         passing = [entity for entity in unruled if _gate_folder(entity) not in failures]

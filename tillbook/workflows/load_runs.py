@@ -1,6 +1,7 @@
 """Running the standard load on a schedule or with other date formats, and reporting on it."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from tillbook.operators.fields import align_fields
 from tillbook.operators.frames import count_rows, union_all
 from tillbook.operators.line_checks import check_fields, check_lines, normalise_dates
 from tillbook.operators.loading import (
+    Load,
     Precedence,
-    load_entity,
+    load_checked,
     load_uploads,
+    log_status,
     staged_lines,
     status_rows,
 )
@@ -21,12 +24,27 @@ from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
 
 
-def load_and_report(store: Store, lines: DataFrame) -> DataFrame:
+def load_and_report(store: Store, lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Load all entities. Returns each one's status, and its table's size as ``rows_after``."""
-    statuses = status_rows(store.spark, load_uploads(store, lines))
+    statuses = status_rows(store.spark, load_uploads(store, lines, date_formats=date_formats))
     return statuses.join(count_rows("folder", rows_after=per_folder(store.read)), "folder")
 
 
+def load_until_stopped(store: Store, lines: DataFrame, stop_after: Entity) -> None:
+    """A recovery drill: start a load of all entities, and break it off at the worst moment.
+
+    That is when one entity's rows are appended but nothing says so yet.
+    """
+
+    def report_or_stop(load: Load) -> None:
+        if load.entity == stop_after:
+            raise InterruptedError(f"stopped after appending to {load.entity.table}")
+        log_status(load)
+
+    with suppress(InterruptedError):
+        load_uploads(store, lines, report=report_or_stop)
+
+
 def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     """Load once for each week (from Monday, UTC) in which lines arrived, in time order.
 
@@ -39,7 +57,7 @@ def load_week_by_week(store: Store, lines: DataFrame, entity: Entity) -> DataFra
     dated = check_lines(lines, [entity]).withColumn("week", monday)
     with staged_lines(dated, by="week") as checked:
         for (week,) in sorted(checked.select("week").distinct().collect()):
-            load = load_entity(store, checked.where(F.col("week") == week), entity)
+            [load] = load_checked(store, checked.where(F.col("week") == week), [entity])
             added.append(load.added.withColumn("run_week", F.lit(week)))
     return union_all(added)
 
@@ -56,6 +74,6 @@ def load_with_date_formats(
     precedence = Precedence(leading=("file_name",), trailing=("format_no",))
     store.create_missing([entity])
     checked = check_fields(normalised, [entity])
-    load = load_entity(store, checked, entity, precedence, keep_origins=True)
+    [load] = load_checked(store, checked, [entity], precedence, keep_origins=True)
     pattern = F.get(F.lit(list(formats)), "format_no")
     return load.origins.select(*entity.columns, pattern.alias("date_pattern"))

@@ -12,7 +12,7 @@ from tillbook.plans import charts, sales_totals
 from tillbook.plans.reports import REPORTS
 from tillbook.session import run_concurrently
 from tillbook.sources.exports import TO_THE_MINUTE, Export, OutputFolder
-from tillbook.sources.landing import read_landing_zone
+from tillbook.sources.landing import scan_landing_zone
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Shop, Store
 
@@ -36,9 +36,8 @@ def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame
     chart, with its ``row_count`` as read back and, for a report, the ``total`` of its last column.
     """
     spark = store.spark
-    with Scratch(spark) as scratch:
-        loads = load_uploads(store, read_landing_zone(spark, upload_dir, scratch))
-    output.write_csv(status_rows(spark, loads).coalesce(1), "load_status")
+    loads = load_uploads(store, scan_landing_zone(spark, upload_dir))
+    output.write_csv(status_rows(spark, loads).coalesce(1), "load_status", single_file=True)
     shop = Shop(store.read).pinned()
     reports, datasets = run_concurrently(
         spark, lambda write: write(shop, output), [write_reports, write_chart_datasets]
@@ -52,11 +51,16 @@ def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame
     return union_all(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items())
 
 
+def write_report(name: str, rows: DataFrame, output: OutputFolder) -> Export:
+    """Write a ranking report: as one file, unless it has a row for every product."""
+    return output.write_csv(rows, name, single_file=name != "product_sales_rank")
+
+
 def write_reports(shop: Shop, output: OutputFolder) -> dict[str, Export]:
     """Write the six ranking reports, and return the exports by report name."""
 
     def write(name: str) -> Export:
-        return output.write_csv(REPORTS[name](shop), name)
+        return write_report(name, REPORTS[name](shop), output)
 
     return dict(zip(REPORTS, run_concurrently(shop.orders.sparkSession, write, REPORTS)))
 
