@@ -39,8 +39,7 @@ def test_update_builds_a_store_from_nothing_and_can_be_repeated(run, tmp_path):
     assert first == second
     assert "|table|shop_order|1|NULL|" in first and "|report|rank_order_value|1|25.0|" in first
     report = tmp_path / "output/most_profitable_products_2024-03-09_04_05_06.csv"
-    [part] = report.glob("part-*")
-    assert part.read_text() == 'product_name,total_amount_sold\n"Kite, red",25.0\n'
+    assert report.read_text() == '"product_name","total_amount_sold"\n"Kite, red",25.0\n'
     assert len(list((tmp_path / "output").iterdir())) == 2 * (1 + 6 + 11)
 
 
@@ -49,6 +48,16 @@ def test_load_can_hold_back_whole_files(run):
     assert "|order_data|o.csv|3|2|false|0|" in shown and "|product_data|p.csv|1|0|true|1|" in shown
 
 
+@pytest.mark.parametrize(
+    ("option", "stored"), [("--date-format=dd-MM-yyyy", "2023-09-16"), ("--checks=legacy", "NULL")]
+)
+def test_load_can_take_day_first_orders(run, tmp_path, option, stored):
+    orders = "order_id,order_date,quantity,product_id\no9,16-09-2023,1,p1\n"
+    (tmp_path / "uploads/order_data/sheet.csv").write_text(orders)
+    run("load", "--uploads", "--store", option)
+    assert f"|o9|{stored}|" in run("sql", "--store", "SELECT * FROM shop_order")
+
+
 def test_streamed_uploads_can_be_queried(run, tmp_path):
     run("stream", "--uploads", "--store", "--checkpoint", "--quarantine")
     assert "|o1|" in run("sql", "--store", "--save", "SELECT order_id FROM SHOP_ORDER")

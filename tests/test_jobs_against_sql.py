@@ -35,6 +35,7 @@ SQL = {
     reports.product_sales_rank: reports_sql.PRODUCT_SALES_RANK,
     reports.category_wise_sales: reports_sql.CATEGORY_WISE_SALES,
     reports.top_product_names_by_revenue: reports_sql.TOP_PRODUCT_NAMES_BY_REVENUE,
+    reports.compare_report_runs: reports_sql.REPORT_CHANGES,
     reports.run_sql_over_store: reports_sql.SALES_PER_BRAND,
     charts.sales_detail: charts_sql.SALES_DETAIL,
     charts.seller_detail: charts_sql.SELLER_DETAIL,
@@ -68,7 +69,10 @@ SQL = {
     loads.load_orders_week_by_week: loads_sql.ORDERS_ADDED_WEEKLY,
     loads.load_orders_day_first_dates: loads_sql.ORDERS_ADDED_WITH_DAY_FIRST_DATES,
     loads.load_all_or_nothing: loads_sql.ALL_OR_NOTHING_LOAD,
+    loads.load_branch_all_or_nothing: loads_sql.BRANCH_ALL_OR_NOTHING_LOAD,
     loads.load_clean_files_only: loads_sql.CLEAN_FILES_LOAD,
+    loads.apply_corrections_with_history: loads_sql.CORRECTED_ROW_VERSIONS,
+    loads.enforce_store_keys: loads_sql.ROWS_THAT_BREAK_KEYS,
     uploads.upload_manifest: uploads_sql.UPLOAD_MANIFEST,
     uploads.upload_header_drift: uploads_sql.UPLOAD_HEADER_DRIFT,
     uploads.merge_customer_files: uploads_sql.MERGED_CUSTOMER_FILES,
@@ -100,14 +104,17 @@ SQL = {
     analytics.promotion_discount_cost: analytics_sql.PROMOTION_DISCOUNT_COST,
     analytics.trim_order_value_outliers: analytics_sql.TYPICAL_ORDER_VALUES,
     analytics.customer_spend_bands: analytics_sql.CUSTOMER_SPEND_BANDS,
+    analytics.customer_cohort_retention: analytics_sql.CUSTOMER_COHORT_RETENTION,
     analytics.regional_revenue_subtotals: analytics_sql.REGIONAL_REVENUE_SUBTOTALS,
     analytics.duplicate_customer_groups: analytics_sql.DUPLICATE_CUSTOMER_GROUPS,
     streams.stream_load_orders: streams_sql.ORDERS_ADDED_ON_ARRIVAL,
     streams.stream_load_all_with_restart: streams_sql.STREAMED_LOAD_OUTCOME,
     streams.stream_load_landing_zone: streams_sql.STREAMED_LOAD_OUTCOME,
+    streams.stream_load_branch_uploads: streams_sql.STREAMED_BRANCH_OUTCOME,
     streams.stream_upload_quality_by_day: streams_sql.UPLOAD_QUALITY_BY_DAY,
     streams.stream_category_units: streams_sql.DAILY_CATEGORY_ORDERS,
     streams.stream_customer_order_counts: streams_sql.CUSTOMER_ORDER_COUNTS,
+    streams.stream_sales_with_late_parents: streams_sql.CATEGORY_SALES_WITH_LATE_PARENTS,
     streams.stream_match_orders_to_bills: streams_sql.ORDERS_MATCHED_TO_BILLS,
 }
 
@@ -126,7 +133,7 @@ def outcomes(request, spark, test_data, messy_dir, tmp_path_factory):
 
     def run(job):
         result = job(spark, data_dir)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in items]

@@ -7,16 +7,27 @@ from functools import partial
 
 import pytest
 
-from tests.support import NOON, assert_same_rows, physical_plan, rows_of, run_sql, settings, upload
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    upload,
+    without_broadcasts,
+)
 from tillbook.entities import ADDRESS, BILLING, ENTITIES, ORDER, PROMOTION, REVIEW, SHIPPING
 from tillbook.functions import checks
 from tillbook.jobs import loads, loads_sql
 from tillbook.operators.loading import load_uploads
 from tillbook.sources import files
+from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import read_upload_lines
 from tillbook.workflows import gated_loads
 from tillbook.workflows.legacy_load import load_with_legacy_checks
+from tillbook.workflows.load_runs import load_until_stopped
 
 orders = partial(upload, "order_data")
 ORDER_HEADER = "order_id,order_date,quantity,product_id,customer_id"
@@ -65,21 +76,37 @@ def test_first_line_is_chosen_by_file_name_then_typed_values(waiting):
     assert_same_rows(rows_of(load.added), [("1", day, 5, "p", None), ("2", day, 9, "p", 1)])
 
 
-def test_load_that_dies_while_publishing_is_completed_by_the_next(spark, waiting, monkeypatch):
+def test_append_of_many_files_is_published_whole_or_not_at_all(spark, waiting, monkeypatch):
     store, lines = waiting(upload(BILLING.folder, "a.csv", "billing_id", *map(str, range(100))))
-    move_into = files.move_into
+    move, moves = files.move, []
+
+    def die_once(*arguments):
+        moves.append(arguments)
+        if len(moves) == 1:
+            raise OSError("storage is gone")
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move", die_once)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        with pytest.raises(OSError):
+            load_uploads(store, lines, [BILLING])
+        assert keys(store, BILLING) == []
+        [load] = load_uploads(store, lines, [BILLING])
+    assert (len(moves), len(load.added.inputFiles())) == (2, 10)
+    assert keys(store, BILLING) == list(range(100))
 
-    def die_at_third_file(session, paths, folder):
-        move_into(session, paths[:2], folder)
-        raise OSError("storage is gone")
 
-    many_files = settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"})
-    with many_files, monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "move_into", die_at_third_file)
-        load_uploads(store, lines, [BILLING])
-    [load] = load_uploads(store, lines, [BILLING])
-    assert (load.status.already_stored, load.status.inserted) == (20, 80)
-    assert keys(store, BILLING) == list(range(100))
+def test_run_stopped_after_the_order_append_resumes_to_the_same_store(spark, messy_dir, caplog):
+    lines = read_upload_lines(spark, messy_dir)
+    unbroken, resumed = (Store.writable_copy(spark, messy_dir) for _ in range(2))
+    with caplog.at_level("INFO", "tillbook"):
+        load_until_stopped(resumed, lines, stop_after=ORDER)
+    assert [record.args[0] for record in caplog.records] == [e.table for e in ENTITIES[:6]]
+    assert [e for e in ENTITIES if not resumed.read_additions(e).isEmpty()] == list(ENTITIES[:7])
+    for store in (unbroken, resumed):
+        load_uploads(store, lines)
+    for entity in ENTITIES:
+        assert_same_rows(rows_of(resumed.read(entity)), rows_of(unbroken.read(entity)))
 
 
 def test_loaded_rows_do_not_depend_on_partitions_or_on_a_stop(spark, messy_dir):
@@ -102,21 +129,45 @@ def test_small_batch_against_a_large_table_finds_the_stored_keys(spark, waiting)
     assert load.status[1:] == (4, 1, 2, 0, 1)
 
 
-def test_small_batch_spares_a_large_table_the_shuffle(spark, waiting, monkeypatch):
+@pytest.fixture
+def append_plans(monkeypatch) -> list[str]:
+    """The physical plan of every append."""
+    prepare, plans = Store.prepare, []
+
+    def note_plan(self, entity, rows, scratch):
+        plans.append(physical_plan(rows))
+        return prepare(self, entity, rows, scratch)
+
+    monkeypatch.setattr(Store, "prepare", note_plan)
+    return plans
+
+
+def test_small_batch_spares_a_large_table_the_shuffle(spark, waiting, append_plans):
     store, lines = waiting(
         upload(BILLING.folder, "a.csv", "billing_id", "7"),
         shop_billing=[(n, None) for n in range(100_000)],
     )
-    append, plans = Store.append, []
-
-    def note_plan(self, entity, rows):
-        plans.append(physical_plan(rows))
-        return append(self, entity, rows)
-
-    monkeypatch.setattr(Store, "append", note_plan)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
         load_uploads(store, lines, [BILLING])
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", plans[0])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", append_plans[0])
+    assert "line_text" not in append_plans[0]
+
+
+def test_large_batches_are_all_that_is_shuffled(spark, make_data, tmp_path, append_plans):
+    store = Store(spark, str(tmp_path / "it's 100%"), make_data(shop_billing=[(1, None)]))
+    with without_broadcasts(spark):
+        for ids in ("12", "123", "34"):
+            batch = make_data(upload_lines=upload(BILLING.folder, "a.csv", "billing_id", *ids))
+            load_uploads(store, read_upload_lines(spark, batch), [BILLING])
+    assert keys(store, BILLING) == [1, 2, 3, 4]
+    assert all("Bucketed: true" in plan and plan.count("Exchange") == 1 for plan in append_plans)
+
+
+def test_kept_keys_are_not_trusted_once_the_table_has_other_files(spark, make_data, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), make_data(shop_billing=[(1, None)]))
+    store.append(BILLING, literal_rows(spark, [(2, None)], BILLING.schema))
+    assert sorted(rows_of(store.keys(BILLING))) == [(1,), (2,)]
+    assert rows_of(replace(store, base=None).keys(BILLING)) == [(2,)]
 
 
 def test_stray_quotes_spoil_only_their_own_line(waiting):
@@ -180,7 +231,7 @@ def test_legacy_checks_refuse_good_lines(spark, make_data):
         + upload("seller_data", "a.csv", "seller_id,seller_name,contact", "1,S,0")
         + upload("shipping", "a.csv", "shipping_id,shipment_status", "1,Shipped")
         + orders("a.csv", ORDER_HEADER, "1,2024-01-01,99,p,", "2,2024-01-01,0,p,")
-        + orders("c.csv", ORDER_HEADER, "3,2024-01-01,1,p,")
+        + orders("c.csv", ORDER_HEADER, "3,2024-01-01,1,p,", "4,16-09-2023,1,p,")
         + orders("b.csv", ORDER_HEADER, "2,2024-01-01,1,p,")
     )
     compared = {row[0]: row[1:] for row in rows_of(loads.load_with_literal_checks(spark, data_dir))}
@@ -188,7 +239,7 @@ def test_legacy_checks_refuse_good_lines(spark, make_data):
     assert compared["promotion_data"] == ("promotion_data", 1, False, 0, 1, 0, 1, 0, 0)
     assert compared["address_data"] == ("address_data", 2, False, 0, 2, 0, 2, 0, 0)
     assert compared["shipping"] == ("seller_data", 1, False, 0, 1, 0, 1, 0, 0)
-    assert compared["order_data"] == (None, 0, True, 3, 2, 1, 0, 1, 1)
+    assert compared["order_data"] == (None, 0, True, 4, 2, 2, 0, 1, 1)
 
 
 def test_legacy_checks_admit_bad_lines(waiting):

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan, without_broadcasts
+from tests.support import physical_plan, settings, without_broadcasts
 from tillbook.entities import ORDER
+from tillbook.jobs import analytics
+from tillbook.jobs import estimates as estimate_jobs
+from tillbook.operators import joins
 from tillbook.operators.line_checks import check_lines, valid_rows
 from tillbook.plans import (
     categories,
@@ -83,3 +87,55 @@ def test_filter_on_checked_lines_does_not_split_them_again(spark, messy_dir):
     filters = [line for line in text.splitlines() if re.search(r"- Filter ", line)]
     assert filters and not any("line_text" in line for line in filters)
     assert re.search(r"PushedFilters: \[[^]]*folder", text)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.monthly_category_growth,
+        analytics.category_trend_lines,
+        estimate_jobs.forecast_category_orders,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_period_reaches_the_scan_of_a_salted_join(spark, messy_dir, job):
+    with without_broadcasts(spark), settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        text = physical_plan(job(spark, messy_dir))
+    assert "_salt" in text
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date.*LessThanOrEqual", text)
+
+
+def test_sales_detail_sketches_each_table_once_and_no_join(spark, messy_dir, monkeypatch):
+    sketch, scanned = joins.frequent_value_lists, []
+
+    def note_tables(rows, *arguments):
+        scanned.append(rows.inputFiles())
+        return sketch(rows, *arguments)
+
+    monkeypatch.setattr(joins, "frequent_value_lists", note_tables)
+    with without_broadcasts(spark):
+        sales.sales_detail(open_shop(spark, messy_dir))
+    assert len(scanned) == len(sum(scanned, [])) == len(set(sum(scanned, []))) == 6
+
+
+def hot_shop(n: int = 900) -> dict:
+    """Tables of one file each, in which product 0 and customer 0 have a third of all rows."""
+    owners = [(i, i if i % 3 else 0) for i in range(n)]
+    return {
+        "shop_product": [(f"p{i}", *[None] * 6) for i in range(n)],
+        "shop_customer": [(i, "", "", "", "", None) for i in range(n)],
+        "shop_address": [(f"a{i}", "", "", "", "", i) for i in range(n)],
+        "shop_provide": [(f"f{i}", None, f"p{owner}") for i, owner in owners],
+        "shop_review": [(f"r{i}", owner, f"p{owner}", 5) for i, owner in owners],
+        "shop_order": [(f"o{i}", None, 1, f"p{owner}", owner) for i, owner in owners],
+    }
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("plan", [sales.seller_detail, sales.sales_detail], ids=lambda f: f.__name__)
+def test_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark, make_data, plan, threshold):
+    shop = open_shop(spark, make_data(**hot_shop()))
+    planning = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.shuffle.partitions": 32}
+    with settings(spark, planning):
+        per_task = dict(plan(shop).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) >= 300 * 300 and max(per_task) < 0.15 * sum(per_task)

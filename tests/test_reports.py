@@ -30,7 +30,7 @@ def product(product_id, price, name="Kite"):
 
 def read_export(folder, prefix):
     [export] = folder.glob(f"{prefix}_*.csv")
-    parts = sorted(export.glob("part-*"))
+    parts = sorted(export.glob("part-*")) if export.is_dir() else [export]
     return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
 
 
@@ -52,6 +52,8 @@ def kite_shop(make_data):
 def test_sales_rows_repeat_an_order_and_order_facts_do_not(spark, kite_shop):
     detail = rows_of(charts.sales_detail(spark, kite_shop), "sales_amount")
     assert sorted(detail) == [(10.0,)] * 6 + [(25.0,)] * 6
+    facts = rows_of(charts.order_sales_facts(spark, kite_shop), "sales_amount")
+    assert sorted(facts) == [(10.0,), (25.0,)]
     overcount = rows_of(charts.sales_overcount_by_category(spark, kite_shop))
     assert overcount == [("Toys", 12, 210.0, 2, 35.0, 6.0)]
 
@@ -176,3 +178,20 @@ def test_stored_rows_are_counted_against_the_upload_rules(spark, make_data):
     counts = rows_of(audits.audit_stored_rules(spark, data_dir).where("row_count > 0"))
     checked = ("order_id", "order_date", "quantity", "product_id")
     assert_same_rows(counts, [("shop_order", column, 4, 2) for column in checked])
+
+
+def test_stacked_whole_numbers_keep_all_their_digits(spark, make_data):
+    long, huge, endless = 1234567890123456788, 10**37, 10**38
+    lines = [f"{long + n},{huge + n},{endless + n},{[long, 0.5][n]}" for n in (0, 1)]
+    data_dir = make_data(upload_lines=upload("returns_data", "a.csv", "a,b,c,d", *lines))
+    stacked = uploads.stack_undeclared_files(spark, data_dir)
+    assert [kind for _, kind in stacked.dtypes] == ["bigint", "decimal(38,0)", "string", "string"]
+    assert sorted(",".join(map(str, row)) for row in stacked.collect()) == lines
+
+
+def test_one_very_wide_header_does_not_block_its_folder(spark, make_data):
+    wide = upload("returns_data", "w.csv", ",".join(f"c{n}" for n in range(1200)), "," * 1199 + "7")
+    data_dir = make_data(upload_lines=wide + upload("returns_data", "a.csv", "id", "1"))
+    stacked = uploads.stack_undeclared_files(spark, data_dir)
+    assert len(stacked.columns) == 1201
+    assert_same_rows(rows_of(stacked, "id", "c0", "c1199"), [(1, None, None), (None, None, 7)])

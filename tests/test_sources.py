@@ -8,14 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings, upload
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, upload
 from tillbook.entities import BILLING, ENTITIES, SELLER
 from tillbook.functions.csv_text import BYTE_ORDER_MARK
 from tillbook.operators import fields
 from tillbook.sources import files, uploads
 from tillbook.sources.batched import AppendTable, KeyedTable
 from tillbook.sources.exports import TO_THE_MINUTE, OutputFolder
-from tillbook.sources.landing import read_landing_zone, write_landing_zone
+from tillbook.sources.landing import read_landing_zone, scan_landing_zone
+from tillbook.sources.landing_writer import write_landing_zone
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import Scratch, shared_folder
 from tillbook.sources.store import Shop, Store
@@ -87,8 +88,29 @@ def test_large_file_is_read_in_splits_with_its_header_and_line_numbers(spark, tm
     (tmp_path / "review/big.csv").write_text("no\n" + "".join(f"{n}\n" for n in range(2, 5000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_landing_zone(spark, str(tmp_path))
+        unnumbered = rows_of(scan_landing_zone(spark, str(tmp_path)), "header_text", "line_text")
     expected = [(n, "no", str(n)) for n in range(2, 5000)]
     assert_same_rows(rows_of(lines, "line_no", "header_text", "line_text"), expected)
+    assert_same_rows(unnumbered, [line[1:] for line in expected])
+
+
+@pytest.mark.parametrize("read", [read_landing_zone, scan_landing_zone])
+def test_uploads_with_hidden_names_are_read_like_any_other(spark, tmp_path, read):
+    names = ["a.csv", "_b.csv", "_B.csv", ".c.csv", "_[1] 5%+.csv", "_parts.csv/part-0.csv"]
+    for name in [*names, "_unfinished.csv.part", "_parts.csv/_SUCCESS"]:
+        path = tmp_path / "zone [1]/review" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"id\n{name}\n")
+    lines = rows_of(read(spark, str(tmp_path / "zone [1]")), "folder", "file_name", "line_text")
+    assert_same_rows(lines, [("review", name.partition("/")[0], name) for name in names])
+
+
+def test_scanning_uploads_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "review").mkdir()
+    (tmp_path / "review/a.csv").write_text("id\n1\nid\n2\n")
+    lines = scan_landing_zone(spark, str(tmp_path))
+    assert "FileScan text" in physical_plan(lines) and "hashpartitioning" not in physical_plan(lines)
+    assert_same_rows(rows_of(lines, "line_text"), [("1",), ("2",)])
 
 
 @pytest.mark.parametrize("lines_per_part", [10, 1000])
@@ -99,7 +121,7 @@ def test_landing_zone_round_trip(spark, messy_dir, tmp_path, lines_per_part):
 
     def content(frame):
         header = F.replace("header_text", F.lit(BYTE_ORDER_MARK))
-        return rows_of(frame.select("folder", "file_name", header, "line_text"))
+        return rows_of(frame.select("folder", "file_name", "line_no", header, "line_text"))
 
     read_back = read_landing_zone(spark, str(tmp_path / "new zone"))
     assert_same_rows(content(read_back), content(uploads.csv_lines(lines)))
@@ -139,7 +161,7 @@ def test_headers_beyond_the_broadcast_bound_are_read_all_the_same(spark, messy_d
 
 
 def test_export_is_sorted_plain_csv_that_reads_back(spark, tmp_path):
-    names = ['a,"b"', "two\r\nlines", "lone\rreturn", "#", " padded ", "back\\", "", None]
+    names = ['a,"b"', "two\r\nlines", "lone\rreturn", "#", " padded ", "back\\", "", "NA", None]
     rows = literal_rows(spark, enumerate(names), "n int, name string").orderBy(F.desc("n"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = OutputFolder(str(tmp_path / "new"), CLOCK).write_csv(rows, "names")
@@ -157,7 +179,23 @@ def test_export_keeps_earlier_outputs(spark, tmp_path):
     first, second = (output.write_csv(spark.range(n), "x", TO_THE_MINUTE) for n in (1, 0))
     assert (first.name, first.rows.count()) == ("x_2024-03-09_04_05.csv", 1)
     assert (second.name, second.rows.count()) == ("x_2024-03-09_04_05-2.csv", 0)
-    assert [part.read_text() for part in (tmp_path / second.name).glob("part-*")] == ["id\n"]
+    assert "".join(part.read_text() for part in (tmp_path / second.name).glob("part-*")) == '"id"\n'
+
+
+def test_small_export_is_one_file_that_keeps_null_apart_from_text(spark, tmp_path):
+    values = [(1, "NA"), (2, None), (3, ""), (None, 'a "b"')]
+    rows = literal_rows(spark, values, "n int, name string").orderBy(F.asc_nulls_last("n"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export = OutputFolder(str(tmp_path), CLOCK).write_csv(rows, "x", single_file=True)
+    [written] = tmp_path.iterdir()
+    assert written.read_text() == '"n","name"\n1,"NA"\n2,NA\n3,""\nNA,"a ""b"""\n'
+    assert rows_of(export.rows) == values
+
+
+def test_large_export_is_cut_into_parts_that_each_have_a_header(spark, tmp_path):
+    export = OutputFolder(str(tmp_path), CLOCK).write_csv(spark.range(0, 300_000, 1, 2), "x")
+    assert [part.read_text()[:5] for part in (tmp_path / export.name).glob("part-*")] == ['"id"\n'] * 4
+    assert rows_of(export.rows.agg(F.count("*"), F.count_distinct("id"))) == [(300_000, 300_000)]
 
 
 def test_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path):
@@ -183,6 +221,14 @@ def test_keyed_table_merges_each_batch_once_across_snapshots(spark, tmp_path):
     assert not any("batch-0" in path for path in table.read().inputFiles())
 
 
+def test_keyed_table_keeps_few_folders_however_many_batches_it_takes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",), snapshot_every=4)
+    for batch_id in [*range(50), 3]:
+        table.upsert(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert len(list(tmp_path.iterdir())) <= 10
+    assert_same_rows(rows_of(table.read()), zip(range(50)))
+
+
 def test_keyed_table_refuses_a_batch_from_the_past(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",))
     table.upsert(5, spark.range(1))

@@ -1,5 +1,6 @@
 """Streams across restarts, replays and late arrivals. The uploads are made up for the test."""
 
+import os
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -7,15 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, rows_of, upload
-from tillbook.entities import BILLING, ORDER, REVIEW
+from tests.support import NOON, assert_same_rows, rows_of, run_sql, upload
+from tillbook.entities import BILLING, CATEGORY, ORDER, PRODUCT, REVIEW
+from tillbook.jobs import streams_sql
+from tillbook.operators.loading import load_uploads
 from tillbook.sources.batched import KeyedTable
+from tillbook.sources.landing import scan_landing_zone
 from tillbook.sources.literal import literal_rows
 from tillbook.sources.store import Store
-from tillbook.sources.uploads import read_upload_lines
+from tillbook.sources.uploads import csv_lines, read_upload_lines
 from tillbook.streaming import summaries
+from tillbook.streaming.late_parents import CategorySales
 from tillbook.streaming.loads import StreamLoader
-from tillbook.streaming.replay import drain, in_time_order, replay
+from tillbook.streaming.replay import drain, in_time_order, replay, replay_as_files
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,33 @@ def test_restart_replays_a_batch_harmlessly_and_then_reads_only_new_files(spark,
     assert rows_of(loader.quarantine.read()) == [("review", "z.csv", 3, "r2,9", "review_score", 1)]
 
 
+def test_hidden_and_old_files_are_loaded_exactly_once(spark, tmp_path):
+    zone, checkpoint = tmp_path / "zone", str(tmp_path / "checkpoint")
+    (zone / "review").mkdir(parents=True)
+    streamed, batched = (Store(spark, str(tmp_path / name)) for name in ("streamed", "batched"))
+    loader = StreamLoader(streamed, [REVIEW], str(tmp_path / "quarantine"))
+
+    for arrivals in [{"a.csv": 0}, {"_b.csv": 0, "old [1].csv": 30}, {".c.csv": 400}, {}]:
+        for name, days_old in arrivals.items():
+            (zone / "review" / name).write_text(f"review_id,review_score\n{name},5\nbad,9\n")
+            os.utime(zone / "review" / name, ((NOON - timedelta(days_old)).timestamp(),) * 2)
+        drain(loader.from_landing_zone(str(zone)), checkpoint)
+        load_uploads(batched, scan_landing_zone(spark, str(zone)), [REVIEW])
+
+    names = [("a.csv",), ("_b.csv",), ("old [1].csv",), (".c.csv",)]
+    assert_same_rows(rows_of(loader.quarantine.read(), "file_name"), names)
+    for store in (streamed, batched):
+        assert_same_rows(rows_of(store.read(REVIEW), "review_id"), names)
+
+
+def test_streamed_files_store_the_same_orders_as_streamed_lines(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    loader = StreamLoader(Store.writable_copy(spark, data_dir), [ORDER])
+    replay_as_files(csv_lines(read_upload_lines(spark, data_dir), [ORDER]), loader.from_landing_zone)
+    expected = run_sql(data_dir, streams_sql.ORDERS_ADDED_ON_ARRIVAL)[1]
+    assert_same_rows(rows_of(loader.store.read_additions(ORDER)), expected)
+
+
 def test_earliest_arrival_wins_within_one_batch(spark, make_data):
     header = "review_id,review_score"
     data_dir = make_data(
@@ -139,3 +171,23 @@ def test_late_order_revises_its_day_after_a_far_future_one(spark, make_data, tmp
     replay(orders, delivery, lambda stream: summaries.track_category_units(stream, store, table))
 
     assert_same_rows(rows_of(table.read()), [(old, 1, "Toys", 2, 4), (future, 1, "Toys", 1, 1)])
+
+
+def test_orders_move_to_their_category_when_it_arrives_and_replays_change_nothing(
+    spark, make_data, tmp_path
+):
+    store = Store(spark, make_data(shop_order=[("o1", date(2024, 3, 5), 2, "p", 1)]))
+    sales = CategorySales(store, str(tmp_path / "sales"))
+    sales.count_stored_orders()
+    assert rows_of(sales.read()) == [(None, "2024-03", 1, 2, None, 0)]
+    steps = [
+        ({PRODUCT: "p,7,Kite,Flies,2023-01-01,2.5,Acme"}, (None, "2024-03", 1, 2, 5.0, 0)),
+        ({CATEGORY: "7,Toys,Things", ORDER: "o2,2024-03-09,1,p,1"}, (7, "2024-03", 2, 3, 7.5, 1)),
+    ]
+    for batch_id, (sent, expected) in enumerate(steps):
+        at = NOON + timedelta(batch_id)
+        files = [upload(e.folder, "a.csv", ",".join(e.columns), line, at=at) for e, line in sent.items()]
+        lines = read_upload_lines(spark, make_data(upload_lines=sum(files, [])))
+        for _ in range(batch_id + 1):
+            sales.apply_batch(lines, batch_id)
+            assert rows_of(sales.read()) == [expected]
