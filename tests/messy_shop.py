@@ -117,7 +117,15 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "upload_lines": [line for entity in ENTITIES for line in _uploads(rng, entity)]
         + [("returns_data", "r.csv", 2, NOON, "order_id,reason,,REASON", "17,bent,x")],
         "branch_lines": [
-            (folder, f"_[{name}", line_no, arrived, header, text, arrived - timedelta(len(name) * 9))
+            (
+                folder,
+                f"_[{name}",
+                line_no,
+                arrived,
+                header,
+                text,
+                arrived - timedelta(len(name) * 9),
+            )
             for entity in ENTITIES
             for folder, name, line_no, arrived, header, text in _uploads(rng, entity)
         ],

@@ -132,10 +132,14 @@ def hot_shop(n: int = 900) -> dict:
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["shuffled", "broadcast"])
-@pytest.mark.parametrize("plan", [sales.seller_detail, sales.sales_detail], ids=lambda f: f.__name__)
+@pytest.mark.parametrize(
+    "plan", [sales.seller_detail, sales.sales_detail], ids=lambda f: f.__name__
+)
 def test_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark, make_data, plan, threshold):
     shop = open_shop(spark, make_data(**hot_shop()))
-    planning = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.shuffle.partitions": 32}
+    planning = {
+        "spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.shuffle.partitions": 32
+    }
     with settings(spark, planning):
         per_task = dict(plan(shop).groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(per_task) >= 300 * 300 and max(per_task) < 0.15 * sum(per_task)

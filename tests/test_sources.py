@@ -109,7 +109,8 @@ def test_scanning_uploads_does_not_shuffle_them(spark, tmp_path):
     (tmp_path / "review").mkdir()
     (tmp_path / "review/a.csv").write_text("id\n1\nid\n2\n")
     lines = scan_landing_zone(spark, str(tmp_path))
-    assert "FileScan text" in physical_plan(lines) and "hashpartitioning" not in physical_plan(lines)
+    plan = physical_plan(lines)
+    assert "FileScan text" in plan and "hashpartitioning" not in plan
     assert_same_rows(rows_of(lines, "line_text"), [("1",), ("2",)])
 
 
@@ -194,7 +195,9 @@ def test_small_export_is_one_file_that_keeps_null_apart_from_text(spark, tmp_pat
 
 def test_large_export_is_cut_into_parts_that_each_have_a_header(spark, tmp_path):
     export = OutputFolder(str(tmp_path), CLOCK).write_csv(spark.range(0, 300_000, 1, 2), "x")
-    assert [part.read_text()[:5] for part in (tmp_path / export.name).glob("part-*")] == ['"id"\n'] * 4
+    assert [
+        part.read_text()[:5] for part in (tmp_path / export.name).glob("part-*")
+    ] == ['"id"\n'] * 4
     assert rows_of(export.rows.agg(F.count("*"), F.count_distinct("id"))) == [(300_000, 300_000)]
 
 

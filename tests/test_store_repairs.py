@@ -63,7 +63,10 @@ def test_unknown_category_takes_all_that_depends_on_it_along(spark, make_data, t
 def test_comparison_shows_who_entered_and_moved_and_keeps_na_apart_from_null(spark, make_data):
     header = "order_id,order_date,quantity,product_id"
     data_dir = make_data(
-        shop_product=[(key, None, name, None, None, Decimal(2), None) for key, name in [("a", "NA"), ("b", None)]],
+        shop_product=[
+            (key, None, name, None, None, Decimal(2), None)
+            for key, name in [("a", "NA"), ("b", None)]
+        ],
         shop_order=[("o1", None, 1, "a", None)],
         upload_lines=upload("order_data", "o.csv", header, "o2,2024-07-01,3,b"),
     )

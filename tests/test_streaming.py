@@ -77,7 +77,9 @@ def test_hidden_and_old_files_are_loaded_exactly_once(spark, tmp_path):
 def test_streamed_files_store_the_same_orders_as_streamed_lines(spark, test_data):
     data_dir = str(test_data / "sf0.01")
     loader = StreamLoader(Store.writable_copy(spark, data_dir), [ORDER])
-    replay_as_files(csv_lines(read_upload_lines(spark, data_dir), [ORDER]), loader.from_landing_zone)
+    replay_as_files(
+        csv_lines(read_upload_lines(spark, data_dir), [ORDER]), loader.from_landing_zone
+    )
     expected = run_sql(data_dir, streams_sql.ORDERS_ADDED_ON_ARRIVAL)[1]
     assert_same_rows(rows_of(loader.store.read_additions(ORDER)), expected)
 
@@ -186,7 +188,9 @@ def test_orders_move_to_their_category_when_it_arrives_and_replays_change_nothin
     ]
     for batch_id, (sent, expected) in enumerate(steps):
         at = NOON + timedelta(batch_id)
-        files = [upload(e.folder, "a.csv", ",".join(e.columns), line, at=at) for e, line in sent.items()]
+        files = [
+            upload(e.folder, "a.csv", ",".join(e.columns), line, at=at) for e, line in sent.items()
+        ]
         lines = read_upload_lines(spark, make_data(upload_lines=sum(files, [])))
         for _ in range(batch_id + 1):
             sales.apply_batch(lines, batch_id)

@@ -102,7 +102,9 @@ def resume_stopped_load(
     """
     root = Scratch(spark).path("store")
     states = []
-    for run in (partial(load_runs.load_until_stopped, stop_after=stop_after), load_uploads, load_uploads):
+    for run in (
+        partial(load_runs.load_until_stopped, stop_after=stop_after), load_uploads, load_uploads
+    ):
         store = Store(spark, root, data_dir)
         run(store, read_upload_lines(spark, data_dir))
         states.append(per_folder(store.read_additions))
@@ -158,7 +160,7 @@ def load_with_literal_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_corrections_with_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the corrections that an insert-only load drops, and list every version of their rows."""
+    """Apply the corrections that an insert-only load drops, and list every version of each row."""
     corrected = Store(spark, output_dir or Scratch(spark).path("corrected"))
     lines = read_upload_lines(spark, data_dir)
     corrections.apply_corrections(Store(spark, data_dir), lines, corrected)

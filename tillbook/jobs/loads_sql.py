@@ -194,7 +194,9 @@ def _judged_rows(folder: str) -> str:
           FROM ({loaded_rows(folder)})) AS r)"""
 
 
-ROWS_THAT_BREAK_KEYS = f"WITH {', '.join(map(_judged_rows, sorted(TABLES, key=_depth)))}" + union_all(
+_ALL_JUDGED_ROWS = ", ".join(map(_judged_rows, sorted(TABLES, key=_depth)))
+
+ROWS_THAT_BREAK_KEYS = f"WITH {_ALL_JUDGED_ROWS}\n" + union_all(
     f"""SELECT '{table}' AS table_name, {column_names(folder)[0]}::string AS row_key, reason
         FROM judged_{folder} WHERE reason NOTNULL"""
     for folder, table in TABLES.items()

@@ -46,5 +46,7 @@ def frequent_value_lists(
         .agg(F.count("*").alias("total"), *each(f"approx_top_k_accumulate({{}}, {tracked})"))
         .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), *each(f"approx_top_k_combine({{}}, {tracked})"))
-        .select("total", *each(f"filter({estimates}, e -> e.count >= total * {share - tolerance / 2})"))
+        .select(
+            "total", *each(f"filter({estimates}, e -> e.count >= total * {share - tolerance / 2})")
+        )
     )

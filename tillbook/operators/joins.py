@@ -1,10 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sketch of the key columns finds the hot keys, and they are salted: their rows are dealt out over as
-many tasks as their share calls for, and their partners are copied to each. Adaptive skew handling
-cannot do this alone: it skips joins with a freshly aggregated side, never splits the right side of a
-left join, and sees only what goes into a join. Salting only steers where rows go; the result is
-always that of the plain join.
+A sketch of the key columns finds the hot keys, and they are salted: their rows are dealt out over
+as many tasks as their share calls for, and their partners are copied to each. Adaptive skew
+handling cannot do this alone: it skips joins with a freshly aggregated side, never splits the right
+side of a left join, and sees only what goes into a join. Salting only steers where rows go; the
+result is always that of the plain join.
 """
 
 import math
@@ -61,7 +61,7 @@ class KeyCounts:
         return KeyCounts(+Counter(sizes), max(rest, 0) + sum(sizes.values()))
 
     def carried(self, table: DataFrame, key: str, onto: str) -> "KeyCounts":
-        """The rows that a join on ``key`` adds, through its hot values, to another of the table's."""
+        """The rows that the hot values of a join on ``key`` add to another key of the table."""
         if not self.hot.keys() - {None}:
             return KeyCounts()
         schema = f"{key} {table.schema[key].dataType.simpleString()}, rows bigint"
@@ -172,7 +172,7 @@ def fanout_join(left: Side, right: Side, key: str, how: How = "inner") -> DataFr
 
 
 def _ways(key: str, pieces: Mapping[Hashable, float]) -> Column:
-    """The key's pieces, or 1. Rounded to powers of two, they take only a few set lookups to find."""
+    """The key's pieces, or 1. Rounded to powers of two, they take only a few set lookups."""
     tiers = {}
     for value, count in pieces.items():
         tiers.setdefault(2 ** round(math.log2(count)), []).append(value)

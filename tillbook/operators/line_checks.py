@@ -27,7 +27,9 @@ def check_lines(
     if date_formats:
 
         def as_iso(text: Column) -> Column:
-            days = [conversion.parse_date(text, each) for each in (conversion.ISO_DATE, *date_formats)]
+            days = [
+                conversion.parse_date(text, each) for each in (conversion.ISO_DATE, *date_formats)
+            ]
             return F.coalesce(F.coalesce(*days).cast("string"), text)
 
         aligned = rewrite_dates(aligned, entities, as_iso)
@@ -41,7 +43,9 @@ def rewrite_dates(
 
     def fields_of(entity: Entity) -> Column:
         texts = [(field, field_text(entity, field.name)) for field in entity.fields]
-        return F.array(*(rewrite(text) if field.data_type == "date" else text for field, text in texts))
+        return F.array(
+            *(rewrite(text) if field.data_type == "date" else text for field, text in texts)
+        )
 
     return with_column_once(aligned, "fields", F.coalesce(by_folder(entities, fields_of), "fields"))
 

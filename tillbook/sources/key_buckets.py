@@ -50,4 +50,6 @@ def _files_by_folder(scan: DataFrame) -> dict[str, list[str]]:
     paths = sorted(map(unquote, scan.inputFiles()))
     folders = [list(group) for _, group in groupby(paths, lambda path: path.rpartition("/")[0])]
     names = ("/".join(path.rpartition("/")[2] for path in folder) for folder in folders)
-    return {hashlib.sha256(name.encode()).hexdigest(): folder for name, folder in zip(names, folders)}
+    return {
+        hashlib.sha256(name.encode()).hexdigest(): folder for name, folder in zip(names, folders)
+    }

@@ -49,16 +49,21 @@ def scan_landing_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landing_zone(
-    spark: SparkSession, root: str, scratch: Scratch | None = None, paths: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    scratch: Scratch | None = None,
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The data lines of every upload below ``root``, or of some files there, as in ``upload_lines``.
+    """The data lines of all uploads below ``root``, or of some files, as in ``upload_lines``.
 
     The files are read once, now, so what senders do to them afterwards does not matter. Each split
     of a file is numbered where it is read and then shifted by the lines of its upload before it, so
     no file is ever gathered in one task.
     """
     scratch, split = scratch or Scratch(spark), ["path", "split_start"]
-    scanned = scratch.stage(_read_text(spark, root, paths).withColumn("id", F.monotonically_increasing_id()))
+    scanned = scratch.stage(
+        _read_text(spark, root, paths).withColumn("id", F.monotonically_increasing_id())
+    )
     in_file = Window.partitionBy("folder", "file_name", "path").orderBy("split_start")
     in_upload = Window.partitionBy("folder", "file_name").orderBy(*split)
     headers = (F.col("split_start") == 0).cast("int")
@@ -100,7 +105,7 @@ def stream_arrivals(spark: SparkSession, root: str, notice_dir: str, **options:
             new.write.mode("append").parquet(notice_dir)
     listing = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
     visible = listing.load(files.escape(root), "binaryFile", _FILES_SCHEMA).select("path")
-    notices = spark.readStream.option("maxFileAge", _ANY_AGE).schema("path string").parquet(notice_dir)
+    notices = spark.readStream.load(notice_dir, "parquet", "path string", maxFileAge=_ANY_AGE)
     return visible.where(_is_finished(F.col("path"))).union(notices)
 
 
@@ -138,7 +143,9 @@ def _read_text(spark: SparkSession, root: str, paths: Sequence[str] | None = Non
             alias = "/".join(ENCODED + quote_plus(step) for step in path.split("/")[-2:])
             links[f"/{number}/{alias}"] = files.qualified_uri(spark, path)
         mounts = {f"fs.viewfs.mounttable.{view}.link.{alias}": uri for alias, uri in links.items()}
-        scans.append(read([f"viewfs://{view}{alias}" for alias in links], f"viewfs://{view}/0", **mounts))
+        scans.append(
+            read([f"viewfs://{view}{alias}" for alias in links], f"viewfs://{view}/0", **mounts)
+        )
     return reduce(DataFrame.union, scans)
 
 

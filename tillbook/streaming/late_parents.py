@@ -61,7 +61,9 @@ class CategorySales:
         """Add the first valid line of every new key, and bring the table up to date."""
         number = batch_id + 1
         with staged_lines(check_lines(lines, self.entities).where("valid"), "uploaded_at") as valid:
-            run_concurrently(self.store.spark, partial(self._add_rows, number, valid), self.entities)
+            run_concurrently(
+                self.store.spark, partial(self._add_rows, number, valid), self.entities
+            )
         self._count(number, self._added(ORDER).read([number]))
 
     def read(self) -> DataFrame:
@@ -87,12 +89,17 @@ class CategorySales:
         waiting = AppendTable(self.store.spark, f"{self.path}/waiting", _WAITING)
         with Scratch(self.store.spark) as scratch:
             before, now = self._catalogue(number - 1), scratch.stage(self._catalogue(number))
-            totals = order_totals(orders, year_month("order_date").alias("year_month"), "arrived_at")
+            totals = order_totals(
+                orders, year_month("order_date").alias("year_month"), "arrived_at"
+            )
             new = scratch.stage(totals.join(now, "product_id", "left"))
             waiting.append(number, new.where("category_id IS NULL"))
             # Only the orders that still waited before this batch can move.
-            unplaced = waiting.read(range(number)).join(before, "product_id", "left").where("category_id IS NULL")
-            moved = unplaced.drop("price", "category_id", "ready_at").join(now, "product_id", "left")
+            earlier = waiting.read(range(number)).join(before, "product_id", "left")
+            unplaced = earlier.where("category_id IS NULL")
+            moved = unplaced.drop("price", "category_id", "ready_at").join(
+                now, "product_id", "left"
+            )
             changes = [_contribution(new, 1), _contribution(moved, 1), _contribution(unplaced, -1)]
             self._sales.merge(number, _add_up(stack(changes)), _add_up)
 

@@ -47,7 +47,7 @@ class StreamLoader:
         return lines.writeStream.foreachBatch(self.load_batch)
 
     def from_landing_zone(self, upload_dir: str, **source_options: str) -> DataStreamWriter:
-        """Load the CSV files that appear in a landing zone, whatever their names, ages or headers."""
+        """Load the CSV files that appear in a landing zone, whatever their name, age or header."""
         spark = self.store.spark
 
         def load_files(arrivals: DataFrame, batch_id: int) -> None:

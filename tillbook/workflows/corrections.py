@@ -28,7 +28,9 @@ def apply_corrections(
 
     A history that the source already has is continued, so the same lines change nothing twice.
     """
-    with staged_lines(check_lines(lines, entities).where("valid"), "uploaded_at", "line_no") as valid:
+    with staged_lines(
+        check_lines(lines, entities).where("valid"), "uploaded_at", "line_no"
+    ) as valid:
 
         def correct(entity: Entity) -> None:
             stored = source.read(entity)
@@ -63,7 +65,9 @@ def _history_path(store: Store, entity: Entity) -> str:
     return f"{store.base or store.root}/{entity.table}_history.parquet"
 
 
-def _versions(entity: Entity, stored: DataFrame, history: DataFrame, uploaded: DataFrame) -> DataFrame:
+def _versions(
+    entity: Entity, stored: DataFrame, history: DataFrame, uploaded: DataFrame
+) -> DataFrame:
     """Each key's states in time order, the stored one first, less those that change nothing.
 
     Of the lines of one time the last by file and line counts. They are reduced to it before the
@@ -74,7 +78,11 @@ def _versions(entity: Entity, stored: DataFrame, history: DataFrame, uploaded: D
     states = (
         stack([originals, history, uploaded.withColumnRenamed("uploaded_at", "valid_from")])
         .groupBy(key, "valid_from")
-        .agg(F.max(F.struct("file_name", "line_no", F.struct(*others).alias("row")))["row"].alias("row"))
+        .agg(
+            F.max(
+                F.struct("file_name", "line_no", F.struct(*others).alias("row"))
+            )["row"].alias("row")
+        )
     )
     in_time = Window.partitionBy(key).orderBy("valid_from")
     changed = [F.when(~F.equal_null(f"row.{name}", f"before.{name}"), name) for name in others]

@@ -42,7 +42,9 @@ def rebuild_with_keys(source: Store, target: Store, quarantine_dir: str) -> Data
             f"'{entity.table}' AS table_name", f"string({entity.key}) AS row_key", "reason"
         )
 
-    removed = [rows for level in _parents_first() for rows in run_concurrently(source.spark, split, level)]
+    removed = [
+        rows for level in _parents_first() for rows in run_concurrently(source.spark, split, level)
+    ]
     _confirm_keys(Shop(target.read))
     return union_all(removed)
 
@@ -63,13 +65,17 @@ def _parents(entity: Entity) -> list[Entity]:
 def _with_reasons(entity: Entity, source: Store, target: Store, scratch: Scratch) -> DataFrame:
     key = entity.key
     # Once written down, a row number tells identical rows apart even if a task is run again.
-    numbered = scratch.stage(source.read(entity).withColumn("row_no", F.monotonically_increasing_id()))
+    numbered = scratch.stage(
+        source.read(entity).withColumn("row_no", F.monotonically_increasing_id())
+    )
     sketch = KeySketch(numbered, (key, *(parent.key for parent in _parents(entity))))
 
     def marked(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
         return lookup_join(rows, scratch.stage(marks), column, "left", source=sketch)
 
-    repeated = marked(numbered, numbered.groupBy(key).count().where("count > 1"), key).where("count > 1")
+    repeated = marked(
+        numbered, numbered.groupBy(key).count().where("count > 1"), key
+    ).where("count > 1")
     first = lowest_row(**{name: F.col(name) for name in numbered.columns})["row_no"]
     rows = marked(numbered, repeated.groupBy(key).agg(first.alias("first_row_no")), key)
     faults = []
@@ -81,7 +87,10 @@ def _with_reasons(entity: Entity, source: Store, target: Store, scratch: Scratch
             .distinct()
             .join(target.read(parent), parent.key, "left_anti")
             .join(was_loaded, parent.key, "left")
-            .select(parent.key, F.when(F.col("loaded"), "parent_removed").otherwise("orphan").alias(faults[-1]))
+            .select(
+                parent.key,
+                F.when(F.col("loaded"), "parent_removed").otherwise("orphan").alias(faults[-1]),
+            )
         )
         rows = marked(rows, broken, parent.key)
     reason = (

@@ -7,7 +7,7 @@ The legacy loader differs from the standard one in these ways:
 * A discount passes only if it lies outside the allowed range.
 * Every review score passes, as long as there is one.
 * Shipments are held back by the seller checks, and their status is not looked at.
-* Orders load whatever their checks say; a date that is no real ``yyyy-MM-dd`` day is stored as null.
+* Orders load whatever their checks say; a date that is no real ``yyyy-MM-dd`` day becomes null.
 """
 
 from collections.abc import Mapping
