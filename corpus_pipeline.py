@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages that each work on all that the last kept.
 
-Every stage takes a session, the documents and their data folder. All but the last return the columns
-that they were given, whatever further ones there are, and every stage turns no rows into no rows.
+Every stage takes a session, the documents and their data folder. All but the last return the
+columns that they were given, whatever further ones there are, and every stage turns no rows into no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a marker and correct ``n_chars``. Every row stays, null texts too."""
+    """Put a marker for each credential and correct ``n_chars``. Every row stays, nulls too."""
     redacted = secrets.train_secret_scanner(docs).redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -56,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, with a table on shared storage between them."""
+    """Apply the stages to a data folder's documents, with a shared table after each."""
     docs = read_documents(spark, sf_dir)
     for _, apply in STAGES[:-1]:
         docs = stage(apply(spark, docs, sf_dir))
