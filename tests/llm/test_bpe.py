@@ -4,12 +4,17 @@ import hashlib
 import random
 
 import pytest
+import regex
 import tiktoken
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, odd_rows, table
 from tests.support import settings
 from tillbook.llm import bpe, jobs
+from tillbook.llm.bpe_words import SPLIT_PATTERN, split_words
 
 AWKWARD = [
     "it's they'LL we've  'd ''s",
@@ -30,11 +35,20 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     encoding = tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+@hypothesis_settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("''  \n\xa0stlre1!é") | st.text()))
+def test_words_are_the_matches_of_the_pattern(texts):
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    words, counts = split_words(texts)
+    assert words.cast("string").to_pylist() == sum(expected, [])
+    assert counts.tolist() == list(map(len, expected))
+
+
 def test_the_corpus_encodes_as_in_tiktoken(spark, corpus_dir, corpus_texts, expected_ids):
     def report(doc_id, text):
         ids = expected_ids(text)

@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import offsets, ranges, slices
+from tillbook.llm.bpe_words import split_words
 from tillbook.llm.documents import whole_text
 from tillbook.operators.joins import input_bytes
 
-# How the public byte-level vocabularies cut a text into words, which are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _TASK_BYTES = 128 << 20
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 19
 _LONG_WORD = 48
 _BUCKET_STRIDE = 769
 
@@ -33,11 +32,10 @@ _BUCKET_STRIDE = 769
 class Vocabulary:
     """Byte strings by rank. A rank is both a token's id and its priority in merging."""
 
-    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
         self.ranks = ranks
-        self.split_pattern = split_pattern
         self._size = 1 << max(ranks.values()).bit_length()
 
     @classmethod
@@ -54,7 +52,8 @@ class Vocabulary:
             pieces[rank] = base64.b64encode(token).decode()
         # As strings the pieces are joined in one pass. The casts neither check nor change bytes.
         table = _literal(pieces, "array<binary>").cast("array<string>")
-        return F.concat_ws("", F.transform(token_ids, lambda token: table[token])).cast("binary")
+        joined = F.concat_ws("", F.transform(token_ids, lambda token: table[token]))
+        return F.when(F.isnotnull(token_ids), joined.cast("binary"))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, given as an array of signed bytes.
@@ -111,10 +110,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_bytes: int = 16 <
     """
     # The more text a task sees, the smaller the share of new words, so small partitions are merged.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // _TASK_BYTES)
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.split_pattern}"), 0)
     numbered = (
         docs.coalesce(tasks)
-        .select(F.col("doc_id").cast("bigint"), words.alias("words"))
+        .select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .mapInArrow(
             lambda batches: _number_words(batches, remembered_bytes),
             "doc_id bigint, words binary, known int, new_words array<array<tinyint>>",
@@ -165,30 +163,31 @@ def _number_words(
     batches: Iterator[pa.RecordBatch], remembered_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text as packed word numbers, with how many words were known and those that it adds."""
-    seen = None
+    seen = pa.array([], pa.binary())
     for batch in batches:
-        words = batch["words"].flatten()
-        if seen is None or seen.nbytes > remembered_bytes:
-            seen = words[:0]
-        # Arrow numbers values in the order in which they first appear.
-        local = words.dictionary_encode()
-        merged = pa.concat_arrays([seen, local.dictionary]).dictionary_encode()
-        numbers = merged.indices.to_numpy()[len(seen) :][local.indices.to_numpy()]
-        bounds = offsets(pc.list_value_length(batch["words"]))
-        known = np.maximum.accumulate(np.insert(numbers, 0, len(seen) - 1))[bounds] + 1
+        parts = [batch[part] for part in slices(batch["text"], _BATCH_BYTES)]
+        split = (split_words(part["text"].to_pylist()) for part in parts)
+        local = [(words.dictionary_encode(), counts) for words, counts in split]
+        seen = seen if seen.nbytes <= remembered_bytes else seen[:0]
+        lists, known = [seen, *(words.dictionary for words, _ in local)], [len(seen)]
+        # Arrow numbers values in the order in which they first appear, so old numbers stay valid.
+        merged = pa.concat_arrays(lists).dictionary_encode()
+        renumberings = np.split(merged.indices.to_numpy(), offsets(list(map(len, lists))))[2:]
         seen = merged.dictionary
         data = np.frombuffer(seen.buffers()[2] or b"", np.int8)
         spellings = pa.ListArray.from_arrays(offsets(pc.binary_length(seen)), data)
-        packed = pa.array([part.tobytes() for part in np.split(numbers, bounds[1:-1])], pa.binary())
-        rows = pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "words": packed,
-                "known": known[:-1],
-                "new_words": pa.ListArray.from_arrays(known, spellings),
-            }
-        )
-        yield from (rows[part] for part in slices(packed, _BATCH_BYTES))
+        for part, (words, counts), renumbering in zip(parts, local, renumberings):
+            numbers, bounds = renumbering[words.indices.to_numpy()], offsets(counts)
+            known = np.maximum.accumulate(np.insert(numbers + 1, 0, known[-1]))[bounds]
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "words": [of_text.tobytes() for of_text in np.split(numbers, bounds[1:-1])],
+                    "known": known[:-1],
+                    "new_words": pa.ListArray.from_arrays(known, spellings),
+                }
+            )
+        pa.default_memory_pool().release_unused()
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
