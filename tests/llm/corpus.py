@@ -12,7 +12,8 @@ from tillbook.sources.literal import literal_rows
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """document row times words lines host size taken target fingerprint component_id score
-verdict rejected spans removed start end rank digest token_ids kept count query_id n_words""".split()
+verdict rejected spans removed start end rank digest token_ids kept count query_id
+n_words""".split()
 
 
 class Doc(NamedTuple):

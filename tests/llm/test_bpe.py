@@ -59,7 +59,9 @@ def test_the_corpus_encodes_as_in_tiktoken(spark, corpus_dir, corpus_texts, expe
     assert bag(jobs.tokenize_documents(spark, corpus_dir)) == bag(expected)
 
 
-def test_odd_texts_survive_the_round_trip_while_words_are_forgotten(spark, vocabulary, expected_ids):
+def test_odd_texts_survive_the_round_trip_while_words_are_forgotten(
+    spark, vocabulary, expected_ids
+):
     rows = [*odd_rows(), *enumerate(AWKWARD * 2, 100)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         encoded = bpe.encode(table(spark, rows, clashing=True), vocabulary, remembered_bytes=2000)
@@ -71,7 +73,9 @@ def test_odd_texts_survive_the_round_trip_while_words_are_forgotten(spark, vocab
 
 def test_decoding_keeps_bytes_that_are_no_text(spark, vocabulary):
     ids = F.lit([vocabulary.ranks[token] for token in (b"\xff", b" the", b"\xc3")])
-    decoded = spark.range(1).select(vocabulary.decode(ids), vocabulary.decode(F.when(F.lit(False), ids)))
+    decoded = spark.range(1).select(
+        vocabulary.decode(ids), vocabulary.decode(F.when(F.lit(False), ids))
+    )
     assert tuple(decoded.first()) == (b"\xff the\xc3", None)
 
 

@@ -34,7 +34,9 @@ def test_held_out_labels_teach_nothing(corpus, model):
 
 
 def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, corpus, model):
-    french, german = (corpus.where(f"lang = '{lang}' AND n_chars > 3000").first().text for lang in ("fr", "de"))
+    french, german = (
+        corpus.where(f"lang = '{lang}' AND n_chars > 3000").first().text for lang in ("fr", "de")
+    )
     texts = [french[:2000] + german * 20, prose(0, 300, "абвгдежзиклмнопрст"), "12 34 ... ½"]
     found = sorted(language.identify_languages(table(spark, enumerate(texts)), model).collect())
     assert [row.rejected for row in found] == [False, True, True]
@@ -46,7 +48,8 @@ def test_odd_rows(odd_docs):
     model = language.train_language_model(odd_docs)
     lettered = [(doc.doc_id, any(map(str.isalpha, doc.text or ""))) for doc in odd_rows()]
     assert bag(language.identify_languages(odd_docs, model)) == bag(
-        (doc_id, "en", 1.0, False) if letters else (doc_id, "und", 0.0, True) for doc_id, letters in lettered
+        (doc_id, "en", 1.0, False) if letters else (doc_id, "und", 0.0, True)
+        for doc_id, letters in lettered
     )
     kept = language.drop_unidentified(odd_docs, model)
     assert kept.columns == odd_docs.columns
@@ -62,4 +65,5 @@ def test_a_model_without_examples_rejects_only_letterless_texts(spark, no_docs):
 
 def test_a_sample_is_bounded_and_gives_rare_labels_their_share(spark):
     rows = spark.range(5000).withColumn("label", F.col("id") < 7)
-    assert bag((row.label,) for row in collect_sample(rows, 40, "label")) == {(True,): 7, (False,): 20}
+    sample = collect_sample(rows, 40, "label")
+    assert bag((row.label,) for row in sample) == {(True,): 7, (False,): 20}

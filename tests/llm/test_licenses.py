@@ -42,7 +42,8 @@ def base_report(doc_id, text, *_):
     ]
     starts = [i for i, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def all_detections(text: str) -> list[tuple]:

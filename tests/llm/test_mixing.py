@@ -35,7 +35,9 @@ def check_usage(usage: list, docs: list) -> None:
     )
     for row in usage:
         assert 0 <= row.taken <= 3 * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=0.5)
 
@@ -54,7 +56,9 @@ def test_odd_rows_and_capped_sources(spark):
 
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns
-    expected = [(row.doc_id,) for row in usage if row.size for _ in range(int(row.taken / row.size + 0.5))]
+    expected = [
+        (row.doc_id,) for row in usage if row.size for _ in range(int(row.taken / row.size + 0.5))
+    ]
     found = mixed.select(*Doc._fields).collect()
     assert bag(row[:1] for row in found) == bag(expected)
     assert set(map(tuple, found)) <= set(rows)
@@ -62,7 +66,9 @@ def test_odd_rows_and_capped_sources(spark):
 
 def test_every_prefix_of_the_schedule_is_balanced_whatever_the_partitions(spark):
     docs = table(spark, [Doc(i, prose(i, 37), source="abcd"[i % 4]) for i in range(160)])
-    weights = literal_rows(spark, [("a", 1.0), ("b", 3.0), ("c", 4.0)], "source string, weight double")
+    weights = literal_rows(
+        spark, [("a", 1.0), ("b", 3.0), ("c", 4.0)], "source string, weight double"
+    )
     sizes = mixing.measure(docs)
     pieces = mixing.plan_mix(sizes, weights, block_words=20).schedule.collect()
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):

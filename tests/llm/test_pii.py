@@ -65,7 +65,9 @@ def test_beliefs_match_the_exact_marginals(skips, tolerance):
     assert model.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
-def test_the_corpus_has_the_plain_patterns_spans_and_prose_has_none(spark, corpus_dir, corpus_texts):
+def test_the_corpus_has_the_plain_patterns_spans_and_prose_has_none(
+    spark, corpus_dir, corpus_texts
+):
     found = jobs.scan_for_personal_data(spark, corpus_dir).collect()
     assert bag(row[:6] for row in found) == bag(base_report(*doc) for doc in corpus_texts.items())
     plain = [row for row in found if not re.search("[0-9@]", corpus_texts[row.doc_id])]
@@ -95,7 +97,8 @@ def test_unseen_examples_are_labelled_accurately(scanner):
 
 
 def test_context_tells_a_birthday_from_another_date(scanner):
-    text = "He was born on 3 May 1971 in town. The meeting is on 4 June 2020. He lives at 12 Elm Road."
+    text = "He was born on 3 May 1971 in town. The meeting is on 4 June 2020. "
+    text += "He lives at 12 Elm Road."
     assert marked(scanner, text) == [("birth_date", "3 May 1971"), ("address", "12 Elm Road")]
 
 

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert ids(identified) == bag(zip([4, 5, 6, None, 8, 8, 8, 10, -11, 12, 20]))
     assert ids(unique) == ids(redacted) == bag(zip([4, 5, 6, None, 8, 8, -11, 12, 20]))
     clean = f"{prose(20, 80)} [assign]"
-    assert [(row.text, row.n_chars) for row in mixed if row.doc_id == 20] == [(clean, len(clean))] * 3
+    repeated = [(row.text, row.n_chars) for row in mixed if row.doc_id == 20]
+    assert repeated == [(clean, len(clean))] * 3
     assert bag((row.doc_id, row.decoded_sha256) for row in encoded) == bag(
         (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
     )

@@ -14,10 +14,13 @@ def statistics(doc_id, text, *_):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)})
+    repeated = len(
+        {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 50 or 2 * repeated > len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+    copied_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), sum(map(len, words)), symbols, copied_lines, repeated, failed
 
 
 def test_statistics_of_the_corpus(spark, corpus_dir, corpus_texts):
@@ -36,7 +39,9 @@ def test_statistics_of_odd_rows(spark):
 
 def test_lines_shared_on_a_host_go_and_depleted_documents_fail(spark):
     notice = prose(0, 70)
-    rows = [Doc(i, f"{prose(i, 90)}\nPage {i * 7}  of  SHOP\n{notice}", source=None) for i in (1, 2, 3)]
+    rows = [
+        Doc(i, f"{prose(i, 90)}\nPage {i * 7}  of  SHOP\n{notice}", source=None) for i in (1, 2, 3)
+    ]
     rows += [
         Doc(4, f"page 1 of shop\nhello\n{notice}", source=None),
         Doc(4, f"page 1 of shop\nhello\n{notice}", source=None),

@@ -14,7 +14,9 @@ def walk(texts: dict[int, str]):
     seen = set()
     for doc_id, text in sorted(texts.items()):
         units = []
-        for start, end in pairwise([0, *(m.end() for m in re.finditer(UNIT_ENDS["sentence"], text)), len(text)]):
+        for start, end in pairwise(
+            [0, *(m.end() for m in re.finditer(UNIT_ENDS["sentence"], text)), len(text)]
+        ):
             words = tuple(text[start:end].lower().split())
             units.append((bool(words) and words in seen, start, end, len(words)))
             seen.add(words)
@@ -28,12 +30,15 @@ def walk(texts: dict[int, str]):
 def test_the_corpus_loses_what_a_walk_in_id_order_drops(spark, corpus_dir, corpus_texts):
     found = jobs.remove_repeated_passages(spark, corpus_dir).collect()
     assert any(row.n_removed for row in found)
-    assert bag((r.doc_id, r.text, tuple(s[:2] for s in r.removed)) for r in found) == bag(walk(corpus_texts))
+    outcomes = [(row.doc_id, row.text, tuple(span[:2] for span in row.removed)) for row in found]
+    assert bag(outcomes) == bag(walk(corpus_texts))
 
 
 def test_a_passage_pasted_into_a_line_is_cut_at_its_original_offsets(spark):
     passage, before, after = prose(0, 56) + " ", "\U0001f600 " + prose(1, 16) + " ", prose(2, 16)
-    rows = [(9, before + passage.upper() + after), (3, f"Yes. {passage}"), (5, f"Yes. {prose(3, 40)}")]
+    rows = [
+        (9, before + passage.upper() + after), (3, f"Yes. {passage}"), (5, f"Yes. {prose(3, 40)}")
+    ]
     found = {row.doc_id: row for row in remove_repeats(table(spark, rows)).collect()}
     assert found[9].text == before + after
     assert found[9].removed == [(len(before), len(before + passage), 3)]

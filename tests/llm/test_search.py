@@ -20,12 +20,16 @@ def terms(text: str | None) -> list[str]:
 def check_ranking(found: list, docs: list, queries: list, k: int) -> None:
     counts = [(doc_id, Counter(terms(text))) for doc_id, text, *_ in docs if doc_id is not None]
     frequency = Counter(term for _, seen in counts for term in seen)
-    weight = {term: math.log1p((len(counts) - n + 0.5) / (n + 0.5)) for term, n in frequency.items()}
+    weight = {
+        term: math.log1p((len(counts) - n + 0.5) / (n + 0.5)) for term, n in frequency.items()
+    }
     mean_length = sum(seen.total() for _, seen in counts) / len(counts)
 
     def score(asked: set, seen: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * seen.total() / mean_length)
-        return math.fsum(weight[t] * 2.2 * seen[t] / (seen[t] + damping) for t in asked & seen.keys())
+        return math.fsum(
+            weight[t] * 2.2 * seen[t] / (seen[t] + damping) for t in asked & seen.keys()
+        )
 
     expected = []
     for query_id, text in queries:
@@ -49,7 +53,9 @@ def test_many_shards_and_query_blocks_merge_exactly_with_ties_and_odd_rows(spark
     queries += [(20, prose(8, 80)), (21, "漢字 unknown"), (22, "unknown"), (23, ""), (24, None)]
     index = search.build_index(table(spark, rows, clashing=True), shard_bytes=4000)
     assert index.count() > 16
-    asked = literal_rows(spark, [*queries, queries[0], (None, "aa")], "query_id bigint, text string")
+    asked = literal_rows(
+        spark, [*queries, queries[0], (None, "aa")], "query_id bigint, text string"
+    )
     check_ranking(search.search(index, asked, k=4, block_terms=60).collect(), rows, queries, 4)
 
 
@@ -61,7 +67,9 @@ def test_blocks_that_cannot_reach_the_threshold_are_not_scored():
     index = BlockMaxIndex(np.arange(8000), np.bincount(lists), docs, impacts[lists, docs])
     best = TopK(5)
     scored = index.search(np.arange(4), best)
-    assert best.doc_ids.tolist() == np.argsort(-impacts.sum(0, dtype=int), kind="stable")[:5].tolist()
+    assert best.doc_ids.tolist() == np.argsort(
+        -impacts.sum(0, dtype=int), kind="stable"
+    )[:5].tolist()
     assert scored < 0.1 * 8000 / BLOCK
 
 

@@ -17,7 +17,9 @@ from tillbook.llm import credential_formats, jobs, secrets
 from tillbook.llm.automata import infer_automaton
 from tillbook.llm.spans import summarise_spans
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 
@@ -70,7 +72,8 @@ def test_unseen_credentials_are_found_by_their_format_alone(scanner):
 
 def test_ordinary_long_tokens_are_left_alone(scanner):
     ordinary = """internationalization AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_INTERVAL_MS
-    example.com/questions/12345/how-to-sort 2024-03-19T14-45-33.000 4000123412341234 DONAUDAMPFSCHIFFFAHRT
+    example.com/questions/12345/how-to-sort 2024-03-19T14-45-33.000 4000123412341234
+    DONAUDAMPFSCHIFFFAHRT
     org.apache.spark.sql.functions /usr/local/lib/python3.13/site-packages ------------------"""
     assert scanner.find(pa.array([ordinary])) == [[]]
 
@@ -85,7 +88,9 @@ def test_a_corpus_teaches_its_own_format(spark):
 
 
 def test_redaction_changes_nothing_but_the_secrets(spark, scanner):
-    docs = table(spark, [*odd_rows(), (99, f"é token={'ab' * 20} and AKIA{'Q' * 16}!")], clashing=True)
+    docs = table(
+        spark, [*odd_rows(), (99, f"é token={'ab' * 20} and AKIA{'Q' * 16}!")], clashing=True
+    )
     redacted = scanner.redact(docs)
     assert redacted.columns == docs.columns
     expected = [*(doc[:2] for doc in odd_rows()), (99, "é [assign] and [access]!")]

@@ -47,7 +47,11 @@ def expected_groups(docs) -> list[tuple]:
     values = [value for _, value in prints]
     linked = groups(values, close_pairs(values))
     return [
-        (doc_id, value, min((i for i, v in prints if v in linked[value] and i is not None), default=None))
+        (
+            doc_id,
+            value,
+            min((i for i, v in prints if v in linked[value] and i is not None), default=None),
+        )
         for doc_id, value in prints
     ]
 
@@ -57,7 +61,9 @@ def test_gray_ranks_order_codes_one_bit_apart():
     assert (gray_rank(places ^ (places >> np.uint64(1))) == places).all()
 
 
-@pytest.mark.parametrize(("count", "distance"), [(1, 3), (2, 64), (3, 4), (601, 3), (300, 0), (257, 9)])
+@pytest.mark.parametrize(
+    ("count", "distance"), [(1, 3), (2, 64), (3, 4), (601, 3), (300, 0), (257, 9)]
+)
 def test_the_index_finds_each_close_pair_once(count, distance):
     values = clouds(count, count)
     index = GrayIndex(np.array(values, np.uint64))
@@ -77,14 +83,18 @@ def test_crowded_routes_are_split_without_losing_a_link(spark):
 
 
 def test_the_corpus_groups_as_by_brute_force(spark, corpus_dir, corpus_texts):
-    expected = [(i, f"{value:016x}", first) for i, value, first in expected_groups(corpus_texts.items())]
+    expected = [
+        (i, f"{value:016x}", first) for i, value, first in expected_groups(corpus_texts.items())
+    ]
     assert any(doc_id != first for doc_id, _, first in expected)
     assert bag(jobs.group_near_duplicates(spark, corpus_dir)) == bag(expected)
 
 
 def test_odd_rows_group_as_by_brute_force(odd_docs):
     found = simhash.near_duplicate_groups(odd_docs).collect()
-    assert bag((i, value % 2**64, first) for i, value, first in found) == bag(expected_groups(odd_rows()))
+    assert bag((i, value % 2**64, first) for i, value, first in found) == bag(
+        expected_groups(odd_rows())
+    )
 
 
 def test_exactly_one_row_of_each_group_stays(odd_docs):

@@ -73,7 +73,9 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
     ]:
         parent, symbol, state = max(frontier, key=lambda edge: edge[2].counts.total())
         # A rare state is compatible with nearly any other, and most likely continues its parent.
-        alike = next((other for other in (parent, *kept) if _compatible(other, state, margin)), None)
+        alike = next(
+            (other for other in (parent, *kept) if _compatible(other, state, margin)), None
+        )
         if alike is None:
             kept[state] = len(kept)
         else:
@@ -83,7 +85,8 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
     successors = np.repeat(np.arange(len(kept))[:, None], SYMBOLS, axis=1)
     bits = np.full(successors.shape, -_UNSEEN_BITS)
     for state, number in kept.items():
-        bits[number, list(state.counts)] = np.log2(np.divide([*state.counts.values()], state.counts.total()))
+        counts = np.array(list(state.counts.values()))
+        bits[number, list(state.counts)] = np.log2(counts / counts.sum())
         successors[number, list(state.successors)] = [kept[to] for to in state.successors.values()]
     return Automata(successors, bits)
 
@@ -108,7 +111,7 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
 
 
 def _compatible(kept: _State, subtree: _State, margin: float) -> bool:
-    """Whether two states, and all pairs that the same strings lead to, could share their chances."""
+    """Whether two states, and all pairs that equal strings lead to, could share their chances."""
     pending = [(kept, subtree)]
     while pending:
         one, other = pending.pop()

@@ -1,12 +1,14 @@
 """Running NumPy code over a column of texts, a bounded amount of text at a time."""
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +17,13 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 17
 
 
+def share_package() -> None:
+    """Let Python workers also look for this package here, in case it is not installed."""
+    environment = SparkSession.active().sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, into parts of at most ``size`` bytes plus one text."""
     if len(texts):
@@ -25,6 +34,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(compute: Callable[[pa.Array], Sequence], text: Column, result_type: str) -> Column:
     """A column computed by a function from texts to one value each. Null is passed as empty."""
+    share_package()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import offsets, ranges, slices
+from tillbook.llm.batches import offsets, ranges, share_package, slices
 from tillbook.llm.bpe_words import split_words
 from tillbook.llm.documents import whole_text
 from tillbook.operators.joins import input_bytes
@@ -40,7 +40,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read lines of a base64 token and its rank; by default from the folder ``TOKENIZER_DIR``."""
+        """Read lines of a base64 token and its rank, by default from ``TOKENIZER_DIR``."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
@@ -104,10 +104,11 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_bytes: int = 16 << 20) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``token_ids`` of the whole text, of any length.
 
-    No token is special. A null or empty text has no tokens, null ids and repeated rows pass through,
-    and no rows give no rows. A task starts its list of words afresh when they exceed
+    No token is special. A null or empty text has no tokens, null ids and repeated rows pass
+    through, and no rows give no rows. A task starts its list of words afresh when they exceed
     ``remembered_bytes``, which bounds its memory and does not change the result.
     """
+    share_package()
     # The more text a task sees, the smaller the share of new words, so small partitions are merged.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // _TASK_BYTES)
     numbered = (
@@ -155,7 +156,7 @@ def _merge(ids: Column, ranks: Column) -> Column:
 
     return _let(
         F.array_position(ranks, F.array_min(ranks)).cast("int") - 1,
-        lambda place: F.when(F.size(ids) < _LONG_WORD, at_first(place)).otherwise(everywhere(place)),
+        lambda at: F.when(F.size(ids) < _LONG_WORD, at_first(at)).otherwise(everywhere(at)),
     )
 
 
@@ -191,7 +192,7 @@ def _number_words(
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace word numbers by ids. Word ``n`` has the ids from ``bounds[n]`` to ``bounds[n + 1]``."""
+    """Replace word numbers by ids. Word ``n`` has those from ``bounds[n]`` to the next bound."""
     ids, bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
     for batch in batches:
         added = batch["new_words"].flatten()

@@ -36,7 +36,8 @@ def split_words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
     starts[borders] = True
 
     quotes = np.flatnonzero(starts[:-1] & (points == ord("'")))
-    for quote, text_end in zip(quotes.tolist(), borders[borders.searchsorted(quotes, "right")].tolist()):
+    text_ends = borders[borders.searchsorted(quotes, "right")]
+    for quote, text_end in zip(quotes.tolist(), text_ends.tolist()):
         if contraction := _CONTRACTION.match(joined, quote, text_end):
             starts[quote + 1], starts[contraction.end()] = False, True
 
@@ -50,7 +51,7 @@ def split_words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
 
 @cache
 def _classes() -> np.ndarray:
-    every_character = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    every_character = str(np.arange(0x110000, dtype="<u4"), "utf-32-le", "surrogatepass")
     classes = np.full(len(every_character), _OTHER, np.uint8)
     for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\s+"}.items():
         for run in regex.finditer(pattern, every_character):

@@ -65,7 +65,13 @@ class Tokens:
         text_no = np.repeat(np.arange(len(texts)), np.diff(start.searchsorted(characters.breaks)))
         origin = characters.breaks[text_no] + 1
         return cls(
-            text_no, start - origin, end - origin, word, kinds[start], kinds[end - 1], kinds[start - 1]
+            text_no=text_no,
+            start=start - origin,
+            end=end - origin,
+            word=word,
+            first=kinds[start],
+            last=kinds[end - 1],
+            before=kinds[start - 1],
         )
 
     def __len__(self) -> int:
@@ -83,7 +89,12 @@ def _character_table() -> np.ndarray:
     codes = np.arange(0x110000, dtype=np.uint32)
     each = codes.view("U1")
     letter = np.strings.isalpha(each)
-    tests = [letter & np.strings.isupper(each), letter, np.strings.isdecimal(each), np.strings.isspace(each)]
+    tests = [
+        letter & np.strings.isupper(each),
+        letter,
+        np.strings.isdecimal(each),
+        np.strings.isspace(each),
+    ]
     kinds = np.select(tests, [CAPITAL, LETTER, DIGIT, SPACE], MARK).astype(np.uint32)
     capitals = np.flatnonzero(kinds == CAPITAL)
     codes[capitals] = [ord(chr(code).lower()[0]) for code in capitals]

@@ -1,4 +1,4 @@
-"""What the secret scanner knows before it has seen a corpus: credential shapes and ordinary ones."""
+"""What the secret scanner knows without a corpus: the shapes of credentials and of other tokens."""
 
 import random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits

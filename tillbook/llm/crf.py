@@ -1,9 +1,9 @@
 """A skip-chain conditional random field, solved by loopy belief propagation.
 
 Besides the edges between neighbouring tokens, distant mentions of one word are joined by edges with
-a potential of their own, so that evidence about one mention reaches the others (Sutton and McCallum,
-"Collective segmentation and labeling of distant entities in information extraction", 2004). All
-messages of a batch of texts are updated at once, as arrays with a row per label.
+a potential of their own, so that evidence about one mention reaches the others (Sutton and
+McCallum, "Collective segmentation and labeling of distant entities in information extraction",
+2004). All messages of a batch of texts are updated at once, as arrays with a row per label.
 """
 
 from collections.abc import Sequence
@@ -96,7 +96,9 @@ class _Beliefs:
             forward[:, graph.firsts] = backward[:, graph.firsts - 1] = 1
             # What a token sends along an edge leaves out what it heard along that edge.
             heard = np.roll(sent, len(senders) // 2, axis=1)
-            self._unheard = _normalised((evidence * forward * backward).take(senders, axis=1) / heard)
+            self._unheard = _normalised(
+                (evidence * forward * backward).take(senders, axis=1) / heard
+            )
             sent = _normalised(self._skip @ self._unheard)
             told = np.stack([np.bincount(inbox, row, len(linked)) for row in np.log(sent)])
             evidence[:, linked] = _raised(scores.take(linked, axis=1) + told.astype(np.float32))

@@ -17,7 +17,7 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The matches of ``WORD``. Splitting at spaces finds them three times faster than the pattern."""
+    """The matches of ``WORD``, which splitting at spaces finds much faster than the pattern."""
     for blank in "\t\n\v\f\r":
         text = F.replace(text, F.lit(blank), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")

@@ -61,8 +61,8 @@ class GrayIndex:
         """The pairs of children of nodes ``a < b``. Only a level's last node can lack a child."""
         a, b = 2 * a, 2 * b
         full = b + 1 < len(self._levels[level - 1][0])
-        a_full, b_full = a[full], b[full] + 1
-        return np.concatenate([a, a + 1, a_full, a_full + 1]), np.concatenate([b, b, b_full, b_full])
+        a, b = np.append(a, a[full]), np.append(b, b[full] + 1)
+        return np.append(a, a + 1), np.append(b, b)
 
     def group_leaders(self, max_distance: int) -> np.ndarray:
         """For each fingerprint, the first one that a chain of close pairs connects it to."""

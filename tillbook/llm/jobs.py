@@ -42,8 +42,8 @@ def scan_for_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches among all documents, for every hundredth document as a query."""
     docs = read_documents(spark, data_dir)
-    queries = docs.select(F.col("doc_id").alias("query_id"), "text")
-    return search.search(search.build_index(docs), queries.where(F.col("query_id") % QUERY_EVERY == 0))
+    chosen = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return search.search(search.build_index(docs), chosen.selectExpr("doc_id AS query_id", "text"))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def token_report(docs: DataFrame) -> DataFrame:
-    """Each row's ``token_ids`` in the default vocabulary, with digests that prove the round trip."""
+    """Each row's ``token_ids`` in the default vocabulary, with digests of the round trip."""
     vocabulary = bpe.Vocabulary.load()
     token_ids = F.col("token_ids")
     return bpe.encode(docs, vocabulary).select(

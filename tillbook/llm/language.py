@@ -1,8 +1,8 @@
 """Language identification from averaged, hashed subword embeddings and a linear softmax.
 
 The model follows Joulin et al., "Bag of tricks for efficient text classification" (EACL 2017). It
-is fitted by stochastic gradient descent on a bounded sample of labelled passages. A fifth of them is
-set aside to calibrate its confidence, so that a threshold on that bounds the chance of an error.
+is fitted by stochastic gradient descent on a bounded sample of labelled passages. A fifth of them
+is set aside to calibrate its confidence, so that a threshold on that bounds the chance of an error.
 """
 
 from collections.abc import Sequence
@@ -45,12 +45,15 @@ class LanguageModel:
         """A struct of the likeliest ``lang_pred``, its ``score`` and whether it is ``rejected``.
 
         Every subword of the text counts, however long it is. A null text, or one without a letter,
-        is ``und`` with score 0 and rejected. Ties go to the first language by name. A model that saw
-        no labelled text calls everything ``und``, but has no grounds to reject a text with letters.
+        is ``und`` with score 0 and rejected. Ties go to the first language by name. A model that
+        saw no labelled text calls everything ``und``, but has no grounds to reject a text with
+        letters.
         """
         # Averaging and the output layer are both linear, so the narrower of the two comes first.
         narrow = len(self.languages) < _DIMENSIONS
-        folded = replace(self, embeddings=self.embeddings @ self.output, output=np.eye(len(self.output.T)))
+        folded = replace(
+            self, embeddings=self.embeddings @ self.output, output=np.eye(len(self.output.T))
+        )
         shared = spark.sparkContext.broadcast(folded if narrow else self)
         return map_texts(
             lambda texts: shared.value._verdicts(texts),
@@ -64,8 +67,12 @@ class LanguageModel:
             return [(UNDETERMINED, 0.0, not count) for count in counts]
         chances = self._chances(logits, counts)
         return [
-            (self.languages[best], score, score < self.threshold) if count else (UNDETERMINED, 0.0, True)
-            for best, score, count in zip(chances.argmax(1), chances.max(1).round(6).tolist(), counts)
+            (self.languages[best], score, score < self.threshold)
+            if count
+            else (UNDETERMINED, 0.0, True)
+            for best, score, count in zip(
+                chances.argmax(1), chances.max(1).round(6).tolist(), counts
+            )
         ]
 
     def _logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +86,10 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_documents: int = 2000, max_passages: int = 6000, threshold: float = 0.55
+    labelled: DataFrame,
+    max_documents: int = 2000,
+    max_passages: int = 6000,
+    threshold: float = 0.55,
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``; rows with a null in either teach nothing.
 
@@ -151,7 +161,9 @@ class _Subwords:
         text_no = np.repeat(np.arange(len(self.counts)), np.diff(self._breaks))
         lengths, places = np.nonzero(self.buckets)
         used, column = np.unique(self.buckets[lengths, places], return_inverse=True)
-        cells = np.bincount(text_no[places] * len(used) + column, None, len(self.counts) * len(used))
+        cells = np.bincount(
+            text_no[places] * len(used) + column, None, len(self.counts) * len(used)
+        )
         return used, cells.reshape(len(self.counts), -1) / np.maximum(self.counts, 1)[:, None]
 
 

@@ -18,11 +18,11 @@ _ROW = ["document", "row_no"]
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_words`` and all ``detections`` in order of their start.
+    """One row per input row: ``doc_id``, ``n_words`` and all ``detections``, by their start.
 
-    A detection has its ``start`` and ``end`` in words, the number of its ``rule``, its ``label`` and
-    its ``confidence``. It is ``suppressed`` if one of higher priority overlaps it, or if one of its
-    own priority contains it; of equal matches the earlier rule's stands.
+    A detection has its ``start`` and ``end`` in words, the number of its ``rule``, its ``label``
+    and its ``confidence``. It is ``suppressed`` if one of higher priority overlaps it, or if one of
+    its own priority contains it; of equal matches the earlier rule's stands.
 
     Texts of any length are scanned whole. A null text counts as empty, null ids and repeated rows
     pass through, and no rows give no rows.
@@ -39,7 +39,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     detection = F.struct("start", "end", "rule", "label", "confidence", "suppressed")
     return (
         placed.groupBy(*_ROW, "n_words")
-        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("rule"), detection))).alias("detections"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.isnotnull("rule"), detection))).alias("detections")
+        )
         .select("document.doc_id", "n_words", "detections")
     )
 
@@ -97,7 +99,9 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     matching = F.filter(gated, lambda rule: F.regexp_like("spaced", rule["pattern"]))
     return (
-        docs.select(document_key(), F.monotonically_increasing_id().alias("row_no"), words.alias("words"))
+        docs.select(
+            document_key(), F.monotonically_increasing_id().alias("row_no"), words.alias("words")
+        )
         .select(
             *_ROW,
             F.size("words").cast("bigint").alias("n_words"),

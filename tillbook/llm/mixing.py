@@ -34,7 +34,8 @@ class Mix:
 
     ``sources`` has each ``source`` with its ``source_size`` and ``target`` in words. ``schedule``
     has a row per piece of a document: in the order of ``slot`` and ``position``, a trainer reads
-    ``n_words`` from ``first_word`` of the ``document``, during pass ``pass_no`` over its ``source``.
+    ``n_words`` from ``first_word`` of the ``document``, during pass ``pass_no`` over its
+    ``source``.
     """
 
     sizes: DataFrame
@@ -46,7 +47,12 @@ class Mix:
         taken = self.schedule.groupBy("document").agg(F.sum("n_words").alias("taken"))
         described = lookup_join(self.sizes, self.sources.drop("source"), "source_key")
         return described.join(taken, "document", "left").select(
-            "document", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
+            "document",
+            "source",
+            "size",
+            "source_size",
+            "target",
+            F.zeroifnull("taken").alias("taken"),
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
@@ -55,7 +61,9 @@ class Mix:
         Texts stay whole: the one that a source's target cuts counts if half or more is taken.
         """
         times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-        return repeat_documents(docs, document_key("source"), self.usage().select("document", times))
+        return repeat_documents(
+            docs, document_key("source"), self.usage().select("document", times)
+        )
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -87,7 +95,8 @@ def plan_mix(
     """Plan a mix of ``share`` times all measured words, by a table of ``source`` and ``weight``.
 
     No source is read more than ``max_passes`` times; what it cannot supply goes to the others by
-    weight. One without a positive weight gets nothing. Each supplies its target to the nearest word.
+    weight. One without a positive weight gets nothing. Each supplies its target to the nearest
+    word.
     """
     sources = stage(_with_blocks(_targets(sizes, weights, share, max_passes), block_words))
     schedule = _blocks(sizes, sources, block_words, seed).join(
@@ -96,7 +105,9 @@ def plan_mix(
     return Mix(
         sizes,
         sources.select("source", "source_key", "source_size", "target"),
-        schedule.select("slot", "position", "source", "document", "pass_no", "first_word", "n_words"),
+        schedule.select(
+            "slot", "position", "source", "document", "pass_no", "first_word", "n_words"
+        ),
     )
 
 

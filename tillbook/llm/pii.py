@@ -89,7 +89,10 @@ class PiiScanner(Scanner):
         confidence = np.add.reduceat(chances.max(axis=0), starts) / (ends - starts)
         reported = (labels[starts] > 0) & (confidence >= self.least_confidence)
         return [
-            (tokens.text_no[a], Span(LABELS[labels[a]], int(tokens.start[a]), int(tokens.end[b - 1])))
+            (
+                tokens.text_no[a],
+                Span(LABELS[labels[a]], int(tokens.start[a]), int(tokens.end[b - 1])),
+            )
             for a, b in zip(starts[reported], ends[reported])
         ]
 
@@ -108,7 +111,7 @@ def train_pii_scanner(docs: DataFrame, max_passages: int = 1500, n_texts: int =
 
 
 def fit_pii_scanner(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiScanner:
-    """Fit a scanner to non-blank texts and the spans of their personal data, of kinds in ``LABELS``."""
+    """Fit a scanner to non-blank texts and their personal spans, of the kinds in ``LABELS``."""
     batches = []
     for first in range(0, len(examples), _TEXTS_PER_STEP):
         texts, marked = zip(*examples[first : first + _TEXTS_PER_STEP])
@@ -134,7 +137,11 @@ def _features(tokens: Tokens, skips: np.ndarray) -> np.ndarray:
     # A mark's shape is the mark itself, a number's its length, and a word's its rough length.
     size = np.where(tokens.last == DIGIT, np.minimum(length, 24), np.minimum(length, 4) // 2)
     shapes = _hashed(
-        0, tokens.first, tokens.last, np.where(tokens.first == MARK, tokens.word, size), tokens.before == SPACE
+        0,
+        tokens.first,
+        tokens.last,
+        np.where(tokens.first == MARK, tokens.word, size),
+        tokens.before == SPACE,
     )
 
     def around(values: np.ndarray, steps: range) -> dict[int, np.ndarray]:

@@ -12,7 +12,7 @@ from string import Formatter
 
 from tillbook.llm.spans import Span
 
-# A field is named after its kind. ``person`` is the whole name or a part, and ``part`` is that part.
+# A field is named after its kind. ``part`` is one name of the ``person``, who may be given in full.
 _INTRODUCTIONS = """\
 My name is {person}|my name is {person}|Mr. {person}|Mrs. {person}|Ms. {person}|Mr {person}
 Dr. {person}|Dr {person}|Prof. {person}|Dear {person},|Kind regards, {person}|Sincerely, {person}
@@ -31,13 +31,15 @@ _MENTIONS = """\
 Then {part} went home.|We thanked {part}.|{word} {word} {part} {word} {word}|{part} {word} {word}
 {word} {part} {word}|{word} {word} {part}"""
 _HARMLESS = """\
-The meeting is on {date}.|Released {date} as version {version}.|See page {number}, section {version}.
+The meeting is on {date}.|Released {date} as version {version}.
+See page {number}, section {version}.|Order {number} has shipped.
 Version {version}.|It costs {number} dollars.|In {year} there were {number} of them.|Updated: {date}
 Licensed under the Apache License, Version 2.0.|The GNU General Public License, version 3.
 Released under the MIT License.|Licensed under CC BY-NC 4.0.|All rights reserved.|Dear customer,
-We flew from New York to Paris on Monday.|The United Nations met in March.|Order {number} has shipped.
+We flew from New York to Paris on Monday.|The United Nations met in March.
 The name is not known.|Please contact the office for details.|It was a long road and a quiet street.
-{short}. {other}|{short} {other}|{word} {other} {other} {word}|{other} {other}|{word}. {short}. {other}"""
+{short}. {other}|{short} {other}|{word} {other} {other} {word}|{other} {other}
+{word}. {short}. {other}"""
 
 _AFTER_MARK = (" ", " ", "\n")
 _AFTER_WORD = (". ", ".\n", ", ", " said. ", " is here. ", " will come, ", " and ")
@@ -50,11 +52,15 @@ _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0#### ######", "0#
 _IDENTIFIERS = ("###-##-####", "#########", "X########", "DE####################", "#" * 16)
 
 
-def labelled_texts(prose: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def labelled_texts(
+    prose: Sequence[str], count: int, seed: int = 0
+) -> Iterator[tuple[str, list[Span]]]:
     """Texts with the spans of their personal data. ``prose`` is taken to hold none."""
     chance = random.Random(seed)
     # A thing is mentioned in the same words as a person, so only an introduction tells them apart.
-    tables = (_INTRODUCTIONS, _DETAILS, _MENTIONS, _MENTIONS.replace("{part}", "{thing}"), _HARMLESS)
+    tables = (
+        _INTRODUCTIONS, _DETAILS, _MENTIONS, _MENTIONS.replace("{part}", "{thing}"), _HARMLESS
+    )
     groups = [re.split(r"[|\n]", table) for table in tables]
     for _ in range(count):
         passages = chance.choices(prose, k=3) if prose else []
@@ -121,14 +127,22 @@ class _Details:
 
     def _name(self, common: str) -> str:
         pick = self._chance.choice
-        syllables = "".join(pick("bdfgklmnprstvz") + pick("aeiou") for _ in range(pick([2, 3, 4, 5])))
-        return pick([pick(common.split()), syllables, pick(self._words or [syllables])]).capitalize()
+        syllables = "".join(
+            pick("bdfgklmnprstvz") + pick("aeiou") for _ in range(pick([2, 3, 4, 5]))
+        )
+        return pick(
+            [pick(common.split()), syllables, pick(self._words or [syllables])]
+        ).capitalize()
 
     def _date(self) -> str:
-        day, month, year = (self._chance.randint(*span) for span in ((1, 28), (1, 12), (1930, 2025)))
+        day, month, year = (
+            self._chance.randint(*span) for span in ((1, 28), (1, 12), (1930, 2025))
+        )
         name = _MONTHS.split()[month - 1]
         written = [f"{day} {name} {year}", f"{name} {day}, {year}", f"{year}-{month:02}-{day:02}"]
-        return self._chance.choice([*written, f"{day:02}/{month:02}/{year}", f"{day}.{month}.{year}"])
+        return self._chance.choice(
+            [*written, f"{day:02}/{month:02}/{year}", f"{day}.{month}.{year}"]
+        )
 
     def _digits(self, shape: str) -> str:
         return re.sub("#", lambda _: str(self._chance.randrange(10)), shape)

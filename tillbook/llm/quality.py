@@ -42,9 +42,9 @@ def judge_quality(
     describe the whole original text, however long. ``base_failed`` says that it is too short or too
     repetitive. ``removed_lines``, ``removed_chars`` and ``depleted`` describe the boilerplate.
 
-    A null text is empty and fails. A null host is a host and a null id is an id. Copies of one text,
-    repeated rows included, count as one document, so copying alone makes no boilerplate. No rows
-    give no rows. Texts are shuffled only if ``clean_text`` is selected.
+    A null text is empty and fails. A null host is a host and a null id is an id. Copies of one
+    text, repeated rows included, count as one document, so copying alone makes no boilerplate. No
+    rows give no rows. Texts are shuffled only if ``clean_text`` is selected.
     """
     texts = docs.select("doc_id", whole_text().alias("text"), F.col(host).alias("host"))
     texts = texts.select("*", document_key("host"))
@@ -54,7 +54,7 @@ def judge_quality(
     base_failed = (F.col("n_words") < limits.min_words) | too_repetitive
     depleted = F.zeroifnull("removed_chars") > limits.max_removed_share * F.col("n_chars")
     clean_lines = F.filter(_lines(), lambda line: ~F.array_contains("removed", _line_key(line)))
-    clean_text = F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(clean_lines, "\n"))
+    clean_text = F.coalesce(F.when(F.isnotnull("removed"), F.array_join(clean_lines, "\n")), "text")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(
         "doc_id",
@@ -88,8 +88,8 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
 def _with_repeated_windows(split: DataFrame) -> DataFrame:
     """Add the places where a three-word window starts that is ``repeated`` in its text.
 
-    Sorting makes equal windows neighbours. All are sorted as cheap integers, a hash above the place,
-    and the few that share a hash are sorted again as text, which makes the result exact.
+    Sorting makes equal windows neighbours. All are sorted as cheap integers, a hash above the
+    place, and the few that share a hash are sorted again as text, which makes the result exact.
     """
 
     def window(place: Column) -> list[Column]:
@@ -131,7 +131,7 @@ def _line_key(line: Column) -> Column:
 
 
 def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each ``document`` with boilerplate, the keys of the ``removed`` lines and their extent."""
+    """For each ``document`` with boilerplate, the keys and extent of the ``removed`` lines."""
     lines = texts.select("document", "host", F.posexplode(_lines()).alias("line_no", "line"))
     occurrences = stage(
         lines.where(F.col("line").rlike(WORD)).select(

@@ -1,8 +1,8 @@
 """Removing passages that the corpus already holds, by hashing paragraphs, lines or sentences.
 
 Every unit is normalised and hashed, and the digests are grouped over the whole corpus. The
-occurrence with the lowest ``doc_id``, and there the first, stays. Texts themselves are shuffled only
-once, to meet the list of what to cut from them.
+occurrence with the lowest ``doc_id``, and there the first, stays. Texts themselves are shuffled
+only once, to meet the list of what to cut from them.
 """
 
 import re
@@ -35,11 +35,11 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 20)
     again at sentence ends, which also finds a passage pasted into the middle of a line. Short units
     repeat by chance, so adjacent repeats go only if together they have ``min_words`` words.
 
-    ``removed`` lists the ``start`` and ``end`` of each passage in the original text, in code points,
-    and in ``kept_in`` the document that keeps its longest unit; ``n_removed`` and ``removed_chars``
-    total them. Texts of any length are read whole, and null and blank ones stay as they are. Null
-    ids rank last, and texts that tie on an id rank by their hash. A repeated row is one document,
-    not a repeat of itself. No rows give no rows.
+    ``removed`` lists the ``start`` and ``end`` of each passage in the original text, in code
+    points, and in ``kept_in`` the document that keeps its longest unit; ``n_removed`` and
+    ``removed_chars`` total them. Texts of any length are read whole, and null and blank ones stay
+    as they are. Null ids rank last, and texts that tie on an id rank by their hash. A repeated row
+    is one document, not a repeat of itself. No rows give no rows.
     """
     ends = re.compile(UNIT_ENDS[unit])
     found = map_texts(
@@ -87,7 +87,9 @@ def _repeats(units: DataFrame, scratch: Scratch) -> DataFrame:
     return (
         lookup_join(units, scratch.stage(firsts), "digest")
         .where((F.col("check") == F.col("first_check")) & (rank != F.col("first")))
-        .select("document", "start", "end", "words", F.col("first.document.doc_id").alias("kept_in"))
+        .select(
+            "document", "start", "end", "words", F.col("first.document.doc_id").alias("kept_in")
+        )
     )
 
 

@@ -16,10 +16,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import map_texts, offsets, ranges, slices
+from tillbook.functions.aggregates import sum_or_zero
+from tillbook.llm.batches import map_texts, offsets, ranges, share_package, slices
 from tillbook.llm.documents import whole_text
 from tillbook.llm.wand import BlockMaxIndex, TopK
 from tillbook.sources.scratch import stage
@@ -40,9 +41,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """An index table with a row per shard of about ``shard_bytes`` of text at most.
 
     A shard lists its documents with their lengths and its terms with the sizes of their posting
-    lists; the postings are packed in ``docs`` and ``counts``. A null or empty text is a document that
-    nothing matches. Rows with a null id cannot be named in a result and are left out. A repeated row
-    is one more document. No rows give no shards.
+    lists; the postings are packed in ``docs`` and ``counts``. A null or empty text is a document
+    that nothing matches. Rows with a null id cannot be named in a result and are left out. A
+    repeated row is one more document. No rows give no shards.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +52,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
             for part in slices(batch["text"], size // math.ceil(size / shard_bytes)):
                 yield _build_shard(batch["doc_id"][part].to_numpy(), batch["text"][part])
 
+    share_package()
     named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
     return stage(named.mapInArrow(shards, _SHARD_SCHEMA))
 
@@ -65,33 +67,23 @@ def search(
 ) -> DataFrame:
     """For each ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of the best ``k``.
 
-    Each distinct term of a query counts once, and ties go to the lower id. Only documents that share
-    a term match, so a null or empty query has no rows, nor has one with a null id. Rows with one id
-    are one query. There may be any number of queries: a task holds about ``block_terms`` of their
-    terms at a time.
+    Each distinct term of a query counts once, and ties go to the lower id. Only documents that
+    share a term match, so a null or empty query has no rows, nor has one with a null id. Rows with
+    one id are one query. There may be any number of queries: a task holds about ``block_terms`` of
+    their terms at a time.
     """
     if k < 1 or not 0 <= k1 <= 10 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 between 0 and 10, and b between 0 and 1")
     length = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, each: total + each)
-    shards, documents, words = index.agg(F.count("*"), F.sum(F.size("lengths")), F.sum(length)).first()
+    totals = index.agg(F.count("*"), sum_or_zero(F.size("lengths")), F.sum(length))
+    shards, documents, words = totals.first()
     scoring = _Scoring(k, k1, b, mean_length=words / documents if words else 1.0)
 
     terms = F.array_distinct(map_texts(_split_terms, F.col("text"), "array<string>"))
-    named = queries.where("query_id IS NOT NULL")
-    asked = stage(named.select(F.col("query_id").cast("bigint"), F.explode_outer(terms).alias("term")))
+    named = queries.select(F.col("query_id").cast("bigint"), "text").where("query_id IS NOT NULL")
+    asked = stage(named.select("query_id", F.explode_outer(terms).alias("term")))
     blocks = max(1, math.ceil(asked.count() / block_terms))
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    groups = max(1, math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores // blocks))
-
-    # A task takes one block of queries through one group of shards, keeping its thresholds.
-    cell = (F.col("block") * groups + F.col("group")).alias("cell")
-    shard_side = index.withColumns({"group": F.pmod(F.hash("doc_ids"), F.lit(groups)), "block": _each(blocks)})
-    query_side = _query_blocks(asked, index, documents or 0, blocks).withColumn("group", _each(groups))
-    meetings = (
-        shard_side.select(*index.columns, cell)
-        .repartitionById(blocks * groups, "cell")
-        .join(query_side.select("asked", cell).repartitionById(blocks * groups, "cell").hint("shuffle_hash"), "cell")
-    )
+    meetings = _meet(index, shards, _query_blocks(asked, index, documents, blocks), blocks)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
         meetings.mapInArrow(scoring.search_shards, "query_id bigint, doc_id bigint, score bigint")
@@ -101,8 +93,26 @@ def search(
     )
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _meet(index: DataFrame, shards: int, query_blocks: DataFrame, blocks: int) -> DataFrame:
+    """A row per shard and block of queries, in one partition per ``cell``.
+
+    A cell takes one block through a group of shards, so that its thresholds carry from one to the
+    next. There are enough cells to use all cores.
+    """
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores // blocks))
+
+    def in_cells(rows: DataFrame, missing: str, count: int) -> DataFrame:
+        return (
+            rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+            .withColumn("cell", F.col("block") * groups + F.col("group"))
+            .drop("block", "group")
+            .repartitionById(blocks * groups, "cell")
+        )
+
+    grouped = index.withColumn("group", F.pmod(F.hash("doc_ids"), F.lit(groups)))
+    query_side = in_cells(query_blocks, "group", groups).hint("shuffle_hash")
+    return in_cells(grouped, "block", blocks).join(query_side, "cell")
 
 
 def _split_terms(texts: pa.Array) -> pa.ListArray:
@@ -116,7 +126,9 @@ def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
     numbered = split.flatten().filter(real).dictionary_encode()
     owners = split.value_parent_indices().filter(real).to_numpy()
     lengths = np.bincount(owners, minlength=len(doc_ids))
-    pairs, counts = np.unique(numbered.indices.to_numpy() * np.int64(len(doc_ids)) + owners, return_counts=True)
+    pairs, counts = np.unique(
+        numbered.indices.to_numpy() * np.int64(len(doc_ids)) + owners, return_counts=True
+    )
     terms, docs = np.divmod(pairs, len(doc_ids))
 
     # Block maxima are tightest among like documents: those of one commonest term and length.
@@ -129,8 +141,12 @@ def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
         "terms": numbered.dictionary,
         "sizes": np.bincount(terms),
     }
-    columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in shard.items()}
-    return pa.record_batch(columns | {"docs": _pack(order.argsort()[docs]), "counts": _pack(counts)})
+    columns = {
+        name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in shard.items()
+    }
+    return pa.record_batch(
+        columns | {"docs": _pack(order.argsort()[docs]), "counts": _pack(counts)}
+    )
 
 
 def _pack(numbers: np.ndarray) -> pa.Array:
@@ -195,7 +211,9 @@ class _QueryBlock:
         self._best = [TopK(scoring.k) for _ in self._query_ids]
 
     def search(self, shard: pa.StructScalar) -> None:
-        doc_ids, lengths, sizes = (shard[name].values.to_numpy() for name in ("doc_ids", "lengths", "sizes"))
+        doc_ids, lengths, sizes = (
+            shard[name].values.to_numpy() for name in ("doc_ids", "lengths", "sizes")
+        )
         places = pc.index_in(self._terms, shard["terms"].values).fill_null(-1).to_numpy()
         present = places >= 0
         if not present.any():

@@ -78,11 +78,12 @@ def train_secret_scanner(
     ordinary is counted over all its other distinct long tokens. A token is reported if a format
     makes it ``2 ** least_bits`` times as likely as that does.
     """
-    found = map_texts(_long_tokens, F.col("text"), "array<struct<token: string, assigned: boolean>>")
+    found = map_texts(
+        _long_tokens, F.col("text"), "array<struct<token: string, assigned: boolean>>"
+    )
     with Scratch(docs.sparkSession) as scratch:
-        tokens = scratch.stage(
-            docs.select(F.inline_outer(found)).groupBy("token").agg(F.max("assigned").alias("assigned"))
-        )
+        by_token = docs.select(F.inline_outer(found)).groupBy("token")
+        tokens = scratch.stage(by_token.agg(F.max("assigned").alias("assigned")))
         assigned = tokens.where(F.col("assigned") & F.length("token").between(*_EXAMPLE_LENGTHS))
         examples = [row.token for row in collect_sample(assigned, max_examples)]
         usual = _count_symbol_pairs(tokens.where(~F.col("assigned")))
@@ -92,7 +93,9 @@ def train_secret_scanner(
         own[HOUSE_FORMAT] = examples
     formats = _public_formats() | {name: infer_automaton(strings) for name, strings in own.items()}
     ordinary = [credential_formats.ordinary_tokens(), markov_chain(usual + 0.5)]
-    return SecretScanner(tuple(formats), Automata.side_by_side([*formats.values(), *ordinary]), least_bits)
+    return SecretScanner(
+        tuple(formats), Automata.side_by_side([*formats.values(), *ordinary]), least_bits
+    )
 
 
 @cache
@@ -110,10 +113,12 @@ def _long_tokens(texts: pa.Array) -> list[list[tuple[str, bool]]]:
 
 
 def _count_symbol_pairs(tokens: DataFrame) -> np.ndarray:
-    """How often each symbol follows each other one. The tokens are ASCII, which bounds the pairs."""
+    """How often each symbol follows each other. The tokens are ASCII, which bounds the pairs."""
     stop = F.array(F.lit(STOP))
     pairs = (
-        tokens.select(F.transform(F.split("token", ""), lambda char: F.ascii(char)).alias("symbols"))
+        tokens.select(
+            F.transform(F.split("token", ""), lambda char: F.ascii(char)).alias("symbols")
+        )
         .select(F.concat(stop, "symbols").alias("before"), F.concat("symbols", stop).alias("after"))
         .select(F.inline(F.arrays_zip("before", "after")))
     )

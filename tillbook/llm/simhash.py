@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillbook.llm.batches import map_texts
+from tillbook.llm.batches import map_texts, share_package
 from tillbook.llm.documents import document_key, repeat_documents
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.operators.components import connected_components
@@ -75,6 +75,9 @@ def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct values of ``fingerprint`` as all close pairs would."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("the distance must be from 0 to 63 bits")
+    share_package()
     routed, size = _route(fingerprints.select("fingerprint"), max_distance, shard_size)
     shard = F.pmod("route", F.lit(max(1, math.ceil(size / shard_size)))).alias("shard")
 
@@ -121,9 +124,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 def _route(fingerprints: DataFrame, max_distance: int, limit: int) -> tuple[DataFrame, int]:
     """Copies of the fingerprints such that close ones share a ``route``, and how many there are.
 
-    Of ``max_distance + 1`` disjoint sets of bits, two close fingerprints agree in at least one, so a
-    route is such a set with its values. A route with over ``limit`` fingerprints is split again in
-    the same way on its other bits, for as long as there are enough of them.
+    Of ``max_distance + 1`` disjoint sets of bits, two close fingerprints agree in at least one, so
+    a route is such a set with its values. A route with over ``limit`` fingerprints is split again
+    in the same way on its other bits, for as long as there are enough of them.
     """
     split = partial(_finer_masks, parts=max_distance + 1)
     crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), {0}

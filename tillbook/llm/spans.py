@@ -70,7 +70,9 @@ class Scanner(ABC):
             found = zip(texts, shared.value.find(texts))
             return [redact(text.as_py(), spans) if spans else None for text, spans in found]
 
-        return docs.withColumn("text", F.coalesce(map_texts(redacted, F.col("text"), "string"), "text"))
+        return docs.withColumn(
+            "text", F.coalesce(map_texts(redacted, F.col("text"), "string"), "text")
+        )
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans by start, then in the order of the rules, then the model's."""
@@ -103,14 +105,16 @@ def redact(text: str, spans: Iterable[Span], marker: str = "[{kind}]") -> str:
 
 
 def summarise_spans(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Turn ``doc_id`` and ``spans`` into a count per rule, a digest of the rules' spans, and text."""
+    """Turn a scan's ``spans`` into a count per rule, a digest of the rules' spans, and text."""
     kinds = [rule.kind for rule in rules]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        as_text = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
+        as_text = F.transform(
+            spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields))
+        )
         return F.array_join(as_text, ",")
 
     return found.select(

@@ -42,11 +42,13 @@ class BlockMaxIndex:
     """Posting lists of whole-number impacts, which add up to the same score in any order.
 
     The lists lie end to end in ``docs``, as places in ``doc_ids``, and in ``impacts``. A list with
-    more postings than there are blocks is laid out by block, with the maximum of each. In the others
-    a block seldom holds two postings, so each posting is its own bound.
+    more postings than there are blocks is laid out by block, with the maximum of each. In the
+    others a block seldom holds two postings, so each posting is its own bound.
     """
 
-    def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+    def __init__(
+        self, doc_ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ):
         self._doc_ids = np.pad(doc_ids, (0, -len(doc_ids) % BLOCK)).reshape(-1, BLOCK)
         self._starts, self._sizes = offsets(sizes)[:-1], sizes
         self._docs, self._impacts = docs, impacts
@@ -68,7 +70,9 @@ class BlockMaxIndex:
         rows = self._row[lists]
         short, rows = lists[rows < 0], rows[rows >= 0]
         postings = ranges(self._starts[short], self._sizes[short])
-        known = np.bincount(self._docs.take(postings), self._impacts.take(postings), self._doc_ids.size)
+        known = np.bincount(
+            self._docs.take(postings), self._impacts.take(postings), self._doc_ids.size
+        )
         known = known.astype(np.int64).reshape(-1, BLOCK)
         bounds = known.max(axis=1) + self._block_max[rows].sum(axis=0, dtype=np.int64)
 
