@@ -5,7 +5,6 @@ All names, numbers and addresses here are made up for the test.
 
 import hashlib
 import re
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -102,13 +101,13 @@ def test_context_tells_a_birthday_from_another_date(scanner):
     assert marked(scanner, text) == [("birth_date", "3 May 1971"), ("address", "12 Elm Road")]
 
 
-def test_skip_edges_carry_a_name_to_distant_mentions_in_its_own_text(scanner):
+def test_skip_edges_carry_a_name_to_distant_mentions_in_its_own_text(scanner, monkeypatch):
     mention = "The deal is off, and QUORVANE knows it."
     text = f"Dr. Quorvane will see you. {'It was a long day. ' * 300}{mention}"
     assert marked(scanner, text) == [("name", "Quorvane"), ("name", "QUORVANE")]
-    chain_only = replace(scanner, crf=replace(scanner.crf, skip=scanner.crf.skip * 0))
-    assert marked(chain_only, text) == [("name", "Quorvane")]
     assert scanner.find(pa.array([text, mention]))[1] == []
+    monkeypatch.setattr(pii, "_skip_edges", lambda _: np.empty((2, 0), int))
+    assert marked(scanner, text) == [("name", "Quorvane")]
 
 
 def test_no_rows_give_no_rows(no_docs):

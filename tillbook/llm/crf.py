@@ -16,6 +16,8 @@ FEATURE_BITS = 18
 _ROUNDS = 5
 _LOWEST_SCORE = -20.0
 _RATE, _DECAY = 0.7, 0.001
+# In training the true label must win by this much, which makes the model firmer on new wordings.
+_MARGIN = 3.0
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class SkipChainCrf:
 
 
 def fit_crf(
-    batches: Sequence[tuple[TokenGraph, np.ndarray]], n_labels: int, epochs: int = 4
+    batches: Sequence[tuple[TokenGraph, np.ndarray]], n_labels: int, epochs: int = 3
 ) -> SkipChainCrf:
     """Maximise the likelihood of the batches' labels by AdaGrad, with beliefs as expectations."""
     shapes = [(1 << FEATURE_BITS, n_labels), (n_labels, n_labels), (n_labels, n_labels)]
@@ -65,7 +67,7 @@ def _gradients(
     model: SkipChainCrf, graph: TokenGraph, truth: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features in use, and observed less expected counts for those and the two edge kinds."""
-    beliefs = _Beliefs(model, graph)
+    beliefs = _Beliefs(model, graph, handicap=_MARGIN * truth)
     used, rows = np.unique(graph.features, return_inverse=True)
     errors = np.tile(truth - beliefs.of_tokens(), len(graph.features))
     by_feature = np.stack([np.bincount(rows.ravel(), error) for error in errors], axis=1)
@@ -80,9 +82,10 @@ def _gradients(
 class _Beliefs:
     """The state of message passing after a fixed number of rounds."""
 
-    def __init__(self, model: SkipChainCrf, graph: TokenGraph):
+    def __init__(self, model: SkipChainCrf, graph: TokenGraph, handicap: np.ndarray | float = 0.0):
         self._chain, self._skip = np.exp(model.chain), np.exp(model.skip)
         scores = sum(model.weights.take(row, axis=0) for row in graph.features).T.copy()
+        scores -= handicap
         # A token's evidence is its own score together with all that its skip edges tell it.
         evidence = _raised(scores)
         forward, backward = np.ones_like(evidence), np.ones_like(evidence)

@@ -27,8 +27,6 @@ from tillbook.sources.scratch import stage
 
 LABELS = ("outside", "name", "address", "local_phone", "birth_date", "identifier")
 
-# Each mention is joined to this many later ones, which keeps the edges linear in the text's length.
-_SKIP_REACH = 2
 # No feature looks further than this many tokens; only mentions further apart need a skip edge.
 _CONTEXT = 4
 _TEXTS_PER_STEP = 10
@@ -97,7 +95,7 @@ class PiiScanner(Scanner):
         ]
 
 
-def train_pii_scanner(docs: DataFrame, max_passages: int = 1500, n_texts: int = 1000) -> PiiScanner:
+def train_pii_scanner(docs: DataFrame, max_passages: int = 3000, n_texts: int = 2000) -> PiiScanner:
     """Fit a scanner to ``n_texts`` built-in examples, set in the prose of this corpus.
 
     The prose teaches what is ordinary here. It is a sample of at most ``max_passages`` passages
@@ -152,9 +150,9 @@ def _features(tokens: Tokens, skips: np.ndarray) -> np.ndarray:
 
     def at_other_end(values: np.ndarray) -> Iterator[np.ndarray]:
         for here, there in (skips, skips[::-1]):
-            linked, nearest = np.unique(here, return_index=True)
+            linked, first_edge = np.unique(here, return_index=True)
             seen = np.zeros_like(values)
-            seen[linked] = values[there[nearest]]
+            seen[linked] = values[there[first_edge]]
             yield seen
 
     word, shape = around(tokens.word, range(-3, 3)), around(shapes, range(-2, 3))
@@ -180,14 +178,16 @@ def _hashed(seed: int, *parts: np.ndarray) -> np.ndarray:
 
 
 def _skip_edges(tokens: Tokens) -> np.ndarray:
-    """Pairs of distant, capitalised tokens of one text that are equal but for case."""
+    """Pairs of distant, capitalised tokens of one text that are equal but for case.
+
+    Each mention is joined to the first one, where a person is usually introduced, and to the one
+    before it. That keeps the edges linear in the length of the text.
+    """
     mentions = np.flatnonzero((tokens.first == CAPITAL) & (tokens.end - tokens.start > 2))
     keys = tokens.text_no[mentions] << 32 | tokens.word[mentions]
     order = np.argsort(keys, kind="stable")
-    mentions, keys = mentions[order], keys[order]
-    pairs = [
-        np.stack([mentions[:-gap], mentions[gap:]])[:, keys[:-gap] == keys[gap:]]
-        for gap in range(1, _SKIP_REACH + 1)
-    ]
-    edges = np.concatenate(pairs, axis=1)
+    first, place = keys[order].searchsorted(keys[order]), np.arange(len(order))
+    to_first = np.stack([first, place])[:, place > first]
+    to_previous = np.stack([place - 1, place])[:, place > first + 1]
+    edges = mentions[order][np.concatenate([to_first, to_previous], axis=1)]
     return edges[:, edges[1] - edges[0] > _CONTEXT]

@@ -67,8 +67,9 @@ def labelled_texts(
         maker = _Details(chance, re.findall(r"[^\W\d_]{6,}", chance.choice(prose or [""])))
         sizes = (1, 2, chance.randint(0, 3), chance.randint(0, 3), 4)
         patterns = [line for group, k in zip(groups, sizes) for line in chance.choices(group, k=k)]
-        parts = [[(passage, None)] for passage in passages] + list(map(maker.fill, patterns))
+        introduction, *parts = [*map(maker.fill, patterns), *([(each, None)] for each in passages)]
         chance.shuffle(parts)
+        parts.insert(chance.choice([0, 1, 1, chance.randint(0, len(parts))]), introduction)
         text, spans = "", []
         for pieces in parts:
             for piece, kind in pieces:
