@@ -8,7 +8,7 @@ every text from its encoded words. So a word is merged once per task, and nothin
 import base64
 import json
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tillbook.operators.joins import input_bytes
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _TASK_BYTES = 128 << 20
+_BLOCK_BYTES = 6 << 20
 _BATCH_BYTES = 1 << 19
 _LONG_WORD = 48
 _BUCKET_STRIDE = 769
@@ -166,29 +167,40 @@ def _number_words(
     """Each text as packed word numbers, with how many words were known and those that it adds."""
     seen = pa.array([], pa.binary())
     for batch in batches:
-        parts = [batch[part] for part in slices(batch["text"], _BATCH_BYTES)]
-        split = (split_words(part["text"].to_pylist()) for part in parts)
-        local = [(words.dictionary_encode(), counts) for words, counts in split]
-        seen = seen if seen.nbytes <= remembered_bytes else seen[:0]
-        lists, known = [seen, *(words.dictionary for words, _ in local)], [len(seen)]
-        # Arrow numbers values in the order in which they first appear, so old numbers stay valid.
-        merged = pa.concat_arrays(lists).dictionary_encode()
-        renumberings = np.split(merged.indices.to_numpy(), offsets(list(map(len, lists))))[2:]
-        seen = merged.dictionary
-        data = np.frombuffer(seen.buffers()[2] or b"", np.int8)
-        spellings = pa.ListArray.from_arrays(offsets(pc.binary_length(seen)), data)
-        for part, (words, counts), renumbering in zip(parts, local, renumberings):
-            numbers, bounds = renumbering[words.indices.to_numpy()], offsets(counts)
-            known = np.maximum.accumulate(np.insert(numbers + 1, 0, known[-1]))[bounds]
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "words": [of_text.tobytes() for of_text in np.split(numbers, bounds[1:-1])],
-                    "known": known[:-1],
-                    "new_words": pa.ListArray.from_arrays(known, spellings),
-                }
-            )
-        pa.default_memory_pool().release_unused()
+        for block in slices(batch["text"], _BLOCK_BYTES):
+            seen = seen if seen.nbytes <= remembered_bytes else seen[:0]
+            seen = yield from _number_block(batch[block], seen)
+
+
+def _number_block(
+    block: pa.RecordBatch, seen: pa.Array
+) -> Generator[pa.RecordBatch, None, pa.Array]:
+    """Number the words of some texts after those ``seen``, and return the longer list of words."""
+    parts = [block[part] for part in slices(block["text"], _BATCH_BYTES)]
+    split, counts = zip(*(split_words(part["text"].to_pylist()) for part in parts))
+    # Arrow numbers values in the order in which they first appear.
+    local = pa.concat_arrays(split).dictionary_encode()
+    place_of_seen = pc.index_in(seen, local.dictionary)
+    renumbering = np.full(len(local.dictionary), -1, np.int32)
+    renumbering[place_of_seen.drop_null()] = np.flatnonzero(place_of_seen.is_valid())
+    is_new = renumbering < 0
+    renumbering[is_new] = len(seen) + np.arange(is_new.sum())
+
+    numbers, bounds = renumbering[local.indices], offsets(np.concatenate(counts))
+    known = np.maximum.accumulate(np.insert(numbers + 1, 0, len(seen)))[bounds]
+    new = local.dictionary.filter(is_new)
+    data = np.frombuffer(new.buffers()[2] or b"", np.int8)
+    spellings = pa.ListArray.from_arrays(offsets(pc.binary_length(new)), data)
+    rows = pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "words": [of_text.tobytes() for of_text in np.split(numbers, bounds[1:-1])],
+            "known": known[:-1],
+            "new_words": pa.ListArray.from_arrays(known - len(seen), spellings),
+        }
+    )
+    yield from (rows[part] for part in slices(rows["words"], _BATCH_BYTES))
+    return pa.concat_arrays([seen, new])
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
