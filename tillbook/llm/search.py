@@ -11,7 +11,6 @@ Terms are the lower-case runs of letters and digits of a whole text, however lon
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,13 @@ from tillbook.llm.documents import whole_text
 from tillbook.llm.wand import BlockMaxIndex, TopK
 from tillbook.sources.scratch import stage
 
-SHARD_BYTES = 40 << 20
+SHARD_BYTES = 20 << 20
 BLOCK_TERMS = 1 << 20
 
 # A term's part of a score is a whole number of these, so ties between copies are exact.
 _SCORE_UNIT = 1e-7
 _SHARDS_PER_TASK = 16
+_PIECE_BYTES = 1 << 19
 _SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<string>, sizes array<bigint>, "
     "docs binary, counts binary"
@@ -97,7 +97,7 @@ def _meet(index: DataFrame, shards: int, query_blocks: DataFrame, blocks: int) -
     """A row per shard and block of queries, in one partition per ``cell``.
 
     A cell takes one block through a group of shards, so that its thresholds carry from one to the
-    next. There are enough cells to use all cores.
+    next; only its first row has the block. There are enough cells to use all cores.
     """
     cores = index.sparkSession.sparkContext.defaultParallelism
     groups = max(1, math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores // blocks))
@@ -112,7 +112,9 @@ def _meet(index: DataFrame, shards: int, query_blocks: DataFrame, blocks: int) -
 
     grouped = index.withColumn("group", F.pmod(F.hash("doc_ids"), F.lit(groups)))
     query_side = in_cells(query_blocks, "group", groups).hint("shuffle_hash")
-    return in_cells(grouped, "block", blocks).join(query_side, "cell")
+    meetings = in_cells(grouped, "block", blocks).join(query_side, "cell")
+    opens_cell = F.monotonically_increasing_id() % 2**33 == 0
+    return meetings.withColumn("asked", F.when(opens_cell, F.col("asked")))
 
 
 def _split_terms(texts: pa.Array) -> pa.ListArray:
@@ -121,19 +123,16 @@ def _split_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    split = _split_terms(texts)
-    real = pc.not_equal(split.flatten(), "")
-    numbered = split.flatten().filter(real).dictionary_encode()
-    owners = split.value_parent_indices().filter(real).to_numpy()
-    lengths = np.bincount(owners, minlength=len(doc_ids))
-    pairs, counts = np.unique(
-        numbered.indices.to_numpy() * np.int64(len(doc_ids)) + owners, return_counts=True
-    )
-    terms, docs = np.divmod(pairs, len(doc_ids))
+    pieces = [_count_terms(texts[part], part.start) for part in slices(texts, _PIECE_BYTES)]
+    found, *postings = zip(*pieces)
+    docs, counts = map(np.concatenate, postings)
+    numbered = pa.concat_arrays(found).dictionary_encode()
+    terms = numbered.indices.to_numpy()
+    lengths = np.bincount(docs, counts, len(doc_ids)).astype(np.int64)
 
     # Block maxima are tightest among like documents: those of one commonest term and length.
     commonest = np.zeros(len(doc_ids), np.int64)
-    np.maximum.at(commonest, docs, counts << 32 | terms)
+    np.maximum.at(commonest, docs, counts.astype(np.int64) << 32 | terms)
     order = np.lexsort((lengths, commonest % 2**32))
     shard = {
         "doc_ids": doc_ids[order],
@@ -144,9 +143,20 @@ def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
     columns = {
         name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in shard.items()
     }
-    return pa.record_batch(
-        columns | {"docs": _pack(order.argsort()[docs]), "counts": _pack(counts)}
-    )
+    by_term = np.argsort(terms, kind="stable")
+    packed = {"docs": _pack(order.argsort()[docs[by_term]]), "counts": _pack(counts[by_term])}
+    return pa.record_batch(columns | packed)
+
+
+def _count_terms(texts: pa.Array, first_place: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The postings of a few texts: each distinct term of each, the text's place, and the count."""
+    split = _split_terms(texts)
+    real = pc.not_equal(split.flatten(), "")
+    numbered = split.flatten().filter(real).dictionary_encode()
+    pairs = split.value_parent_indices().filter(real).to_numpy() << 32 | numbered.indices.to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    places = first_place + (pairs >> 32).astype(np.int32)
+    return numbered.dictionary.take(pairs % 2**32), places, counts.astype(np.int32)
 
 
 def _pack(numbers: np.ndarray) -> pa.Array:
@@ -183,12 +193,15 @@ class _Scoring:
     mean_length: float
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meetings = (row for batch in batches for row in batch.to_struct_array())
-        for _, shards in groupby(meetings, lambda row: row["cell"].as_py()):
-            block = None
-            for shard in shards:
-                block = block or _QueryBlock(shard["asked"].values, self)
+        cell = block = None
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                if block is None:
+                    cell, block = shard["cell"], _QueryBlock(shard["asked"].values, self)
+                if shard["cell"] != cell:
+                    raise RuntimeError("a partition must hold exactly one cell")
                 block.search(shard)
+        if block:
             yield block.results()
 
     def impacts(self, weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -202,7 +215,9 @@ class _QueryBlock:
 
     def __init__(self, asked: pa.StructArray, scoring: _Scoring):
         self._scoring = scoring
-        self._terms, self._weights = asked.field("term"), asked.field("weight").to_numpy()
+        # Copies, so that the batch that brought the block is not held for the whole task.
+        self._terms = pa.concat_arrays([asked.field("term")])
+        self._weights = asked.field("weight").to_numpy().copy()
         askers = asked.field("query_ids")
         ids = askers.flatten().to_numpy()
         order = np.argsort(ids, kind="stable")

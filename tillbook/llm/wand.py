@@ -11,7 +11,7 @@ import numpy as np
 
 from tillbook.llm.batches import offsets, ranges
 
-BLOCK = 16
+BLOCK = 8
 
 _FIRST_PIVOTS = 16
 
