@@ -195,9 +195,8 @@ def test_small_export_is_one_file_that_keeps_null_apart_from_text(spark, tmp_pat
 
 def test_large_export_is_cut_into_parts_that_each_have_a_header(spark, tmp_path):
     export = OutputFolder(str(tmp_path), CLOCK).write_csv(spark.range(0, 300_000, 1, 2), "x")
-    assert [
-        part.read_text()[:5] for part in (tmp_path / export.name).glob("part-*")
-    ] == ['"id"\n'] * 4
+    parts = (tmp_path / export.name).glob("part-*")
+    assert [part.read_text()[:5] for part in parts] == ['"id"\n'] * 4
     assert rows_of(export.rows.agg(F.count("*"), F.count_distinct("id"))) == [(300_000, 300_000)]
 
 

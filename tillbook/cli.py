@@ -69,9 +69,7 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the uploads into the store."""
     if args.checks == "legacy" and (args.date_format or args.hold_back):
-        raise SystemExit(
-            "the legacy checks decide for themselves on dates and on what to hold back"
-        )
+        raise SystemExit("the legacy checks take neither --date-format nor --hold-back")
     store, lines = Store(spark, args.store), scan_landing_zone(spark, args.uploads)
     if args.checks == "legacy":
         return status_rows(spark, legacy_load.load_with_legacy_checks(store, lines)[1])

@@ -102,9 +102,8 @@ def resume_stopped_load(
     """
     root = Scratch(spark).path("store")
     states = []
-    for run in (
-        partial(load_runs.load_until_stopped, stop_after=stop_after), load_uploads, load_uploads
-    ):
+    stopped = partial(load_runs.load_until_stopped, stop_after=stop_after)
+    for run in (stopped, load_uploads, load_uploads):
         store = Store(spark, root, data_dir)
         run(store, read_upload_lines(spark, data_dir))
         states.append(per_folder(store.read_additions))

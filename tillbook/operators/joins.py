@@ -143,7 +143,7 @@ def fanout_join(left: Side, right: Side, key: str, how: How = "inner") -> DataFr
     identity, and copied along the other. A right side that can be broadcast is not dealt.
     """
     partitions, made = shuffle_partitions(left.rows), left.counts * right.counts
-    multiplies = made.total > 2 * max(left.counts.total, right.counts.total)
+    multiplies = any(value is not None for value in right.counts.hot)
     if fits_broadcast(right.rows) or not made.hot:
         spread = left.rows.repartition(partitions, *left.identity) if multiplies else left.rows
         return spread.join(right.rows, key, how)

@@ -49,9 +49,8 @@ def sales_detail(shop: Shop) -> DataFrame:
     catalogue = catalogue.withColumn("known_product_id", F.col("product_id"))
 
     # The rows that one join multiplies also weigh on the keys of the next ones.
-    per_order = bills["order_id"] + shipments["billing_id"].carried(
-        shop.bills, "billing_id", "order_id"
-    )
+    shipped = shipments["billing_id"].carried(shop.bills, "billing_id", "order_id")
+    per_order = bills["order_id"] + shipped
     per_buyer = addresses["customer_id"] * reviews["customer_id"]
     parcel_ids = ["billing_id", "shipping_id"]
 
@@ -70,9 +69,9 @@ def sales_detail(shop: Shop) -> DataFrame:
         sales(rows, "product_id"), Side(catalogue, ["product_id"]), "product_id", "left"
     )
     rows = fanout_join(
-        sales(rows, "customer_id"), Side(
-            buyers, ["address_id", "review_id"], per_buyer
-        ), "customer_id"
+        sales(rows, "customer_id"),
+        Side(buyers, ["address_id", "review_id"], per_buyer),
+        "customer_id",
     )
     return rows.select(
         "customer_id",
@@ -135,9 +134,8 @@ def seller_detail(shop: Shop) -> DataFrame:
     """One row per product, offer and review. ``seller_id`` is null unless the seller is known."""
     sellers = shop.sellers.select("seller_id", F.col("seller_id").alias("known_seller_id"))
     offer_keys, review_keys = _sketched(
-        KeySketch(shop.offers, ("seller_id", "product_id")), KeySketch(
-            shop.reviews, ("product_id",)
-        )
+        KeySketch(shop.offers, ("seller_id", "product_id")),
+        KeySketch(shop.reviews, ("product_id",)),
     )
     offers = lookup_join(shop.offers, sellers, "seller_id", "left", source=offer_keys)
     products = categorised_products(shop, "category_name", "product_name", how="left")

@@ -43,9 +43,7 @@ class Store:
         """Create the absent tables, empty and with their declared schema, and return which."""
 
         def create(entity: Entity) -> None:
-            self._no_rows(entity).write.mode("ignore").parquet(
-                f"{self._own_path(entity)}/load=none"
-            )
+            self._no_rows(entity).write.parquet(f"{self._own_path(entity)}/load=none", "ignore")
 
         missing = [entity for entity in wanted if not self._existing_paths(entity)]
         run_concurrently(self.spark, create, missing)

@@ -87,19 +87,16 @@ class CategorySales:
 
     def _count(self, number: int, orders: DataFrame) -> None:
         waiting = AppendTable(self.store.spark, f"{self.path}/waiting", _WAITING)
+        totals = order_totals(orders, year_month("order_date").alias("year_month"), "arrived_at")
         with Scratch(self.store.spark) as scratch:
-            before, now = self._catalogue(number - 1), scratch.stage(self._catalogue(number))
-            totals = order_totals(
-                orders, year_month("order_date").alias("year_month"), "arrived_at"
-            )
+            now = scratch.stage(self._catalogue(number))
             new = scratch.stage(totals.join(now, "product_id", "left"))
             waiting.append(number, new.where("category_id IS NULL"))
             # Only the orders that still waited before this batch can move.
-            earlier = waiting.read(range(number)).join(before, "product_id", "left")
-            unplaced = earlier.where("category_id IS NULL")
-            moved = unplaced.drop("price", "category_id", "ready_at").join(
-                now, "product_id", "left"
-            )
+            earlier = waiting.read(range(number))
+            before = earlier.join(self._catalogue(number - 1), "product_id", "left")
+            unplaced = scratch.stage(before.where("category_id IS NULL"))
+            moved = unplaced.select(earlier.columns).join(now, "product_id", "left")
             changes = [_contribution(new, 1), _contribution(moved, 1), _contribution(unplaced, -1)]
             self._sales.merge(number, _add_up(stack(changes)), _add_up)
 

@@ -28,9 +28,8 @@ def apply_corrections(
 
     A history that the source already has is continued, so the same lines change nothing twice.
     """
-    with staged_lines(
-        check_lines(lines, entities).where("valid"), "uploaded_at", "line_no"
-    ) as valid:
+    checked = check_lines(lines, entities)
+    with staged_lines(checked.where("valid"), "uploaded_at", "line_no") as valid:
 
         def correct(entity: Entity) -> None:
             stored = source.read(entity)
@@ -75,14 +74,11 @@ def _versions(
     """
     key, *others = entity.columns
     originals = stored.join(uploaded.select(key).distinct(), key).join(history, key, "left_anti")
+    line = F.struct("file_name", "line_no", F.struct(*others).alias("row"))
     states = (
         stack([originals, history, uploaded.withColumnRenamed("uploaded_at", "valid_from")])
         .groupBy(key, "valid_from")
-        .agg(
-            F.max(
-                F.struct("file_name", "line_no", F.struct(*others).alias("row"))
-            )["row"].alias("row")
-        )
+        .agg(F.max(line)["row"].alias("row"))
     )
     in_time = Window.partitionBy(key).orderBy("valid_from")
     changed = [F.when(~F.equal_null(f"row.{name}", f"before.{name}"), name) for name in others]

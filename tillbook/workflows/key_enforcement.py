@@ -73,9 +73,8 @@ def _with_reasons(entity: Entity, source: Store, target: Store, scratch: Scratch
     def marked(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
         return lookup_join(rows, scratch.stage(marks), column, "left", source=sketch)
 
-    repeated = marked(
-        numbered, numbered.groupBy(key).count().where("count > 1"), key
-    ).where("count > 1")
+    repeated_keys = numbered.groupBy(key).count().where("count > 1")
+    repeated = marked(numbered, repeated_keys, key).where("count > 1")
     first = lowest_row(**{name: F.col(name) for name in numbered.columns})["row_no"]
     rows = marked(numbered, repeated.groupBy(key).agg(first.alias("first_row_no")), key)
     faults = []

@@ -30,18 +30,15 @@ def compare_runs(spark: SparkSession, root: str, old: datetime, new: datetime) -
     )
     part = ["run", "report", "part"]
     so_far = F.sum("count").over(Window.partitionBy("run", "report").orderBy("part"))
-    earlier = records.groupBy(*part).count().select(
-        *part, (so_far - F.col("count")).alias("earlier")
-    )
+    earlier = records.groupBy(*part).count().withColumn("earlier", so_far - F.col("count"))
+    detail = F.when(F.size(fields) > 2, fields[1]).alias("detail")
     figures = {
         "position": F.col("earlier") + F.col("place"),
         "value": F.element_at(fields, -1).cast("double"),
     }
     return (
         records.join(earlier, part)
-        .groupBy(
-            "report", fields[0].alias("item"), F.when(F.size(fields) > 2, fields[1]).alias("detail")
-        )
+        .groupBy("report", fields[0].alias("item"), detail)
         .agg(
             *(
                 F.min(F.when(F.col("run") == run, figure)).alias(f"{run}_{name}")
