@@ -67,9 +67,8 @@ def test_blocks_that_cannot_reach_the_threshold_are_not_scored():
     index = BlockMaxIndex(np.arange(8000), np.bincount(lists), docs, impacts[lists, docs])
     best = TopK(5)
     scored = index.search(np.arange(4), best)
-    assert best.doc_ids.tolist() == np.argsort(
-        -impacts.sum(0, dtype=int), kind="stable"
-    )[:5].tolist()
+    ranking = np.argsort(-impacts.sum(0, dtype=int), kind="stable")
+    assert best.doc_ids.tolist() == ranking[:5].tolist()
     assert scored < 0.1 * 8000 / BLOCK
 
 

@@ -131,9 +131,8 @@ class _Details:
         syllables = "".join(
             pick("bdfgklmnprstvz") + pick("aeiou") for _ in range(pick([2, 3, 4, 5]))
         )
-        return pick(
-            [pick(common.split()), syllables, pick(self._words or [syllables])]
-        ).capitalize()
+        options = [pick(common.split()), syllables, pick(self._words or [syllables])]
+        return pick(options).capitalize()
 
     def _date(self) -> str:
         day, month, year = (
