@@ -1,6 +1,9 @@
 """Writing the reports and chart datasets, and the whole run from uploads to those files."""
 
+from collections import ChainMap
 from collections.abc import Callable
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,13 @@ CHART_PREFIXES = {
     "category_units_over_time": "unit_sold_by_category",
     "customers_per_city": "number_of_customer_each_city",
 }
+_CHARTS_OF_DAYS = (charts.sales_trend, charts.sales_by_date, charts.monthly_sales)
+_CHARTS_OF_TABLES = (
+    charts.units_by_parent_category,
+    charts.category_units_over_time,
+    charts.price_distribution,
+    charts.customers_per_city,
+)
 
 
 def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame:
@@ -37,11 +47,13 @@ def run_update(store: Store, upload_dir: str, output: OutputFolder) -> DataFrame
     """
     spark = store.spark
     loads = load_uploads(store, scan_landing_zone(spark, upload_dir))
-    output.write_csv(status_rows(spark, loads).coalesce(1), "load_status", single_file=True)
-    shop = Shop(store.read).pinned()
-    reports, datasets = run_concurrently(
-        spark, lambda write: write(shop, output), [write_reports, write_chart_datasets]
-    )
+    shop, status = Shop(store.read).pinned(), status_rows(spark, loads).coalesce(1)
+    writers = [
+        partial(write_chart_datasets, shop, output),
+        partial(write_reports, shop, output),
+        partial(output.write_csv, status, "load_status", single_file=True),
+    ]
+    datasets, reports, _ = run_concurrently(spark, call, writers)
     tables = {entity.table: shop.table(entity) for entity in ENTITIES}
     kinds = {
         "table": tally(tables),
@@ -68,34 +80,37 @@ def write_reports(shop: Shop, output: OutputFolder) -> dict[str, Export]:
 def write_chart_datasets(shop: Shop, output: OutputFolder) -> dict[str, Export]:
     """Write the eleven chart datasets, and return the exports by dataset name.
 
-    The seven sales charts share one join of orders to parcels and two small tables of totals.
+    The seven sales charts share one join of orders to parcels and two small tables of totals. Each
+    dataset is written as soon as what it needs is there.
     """
     spark = shop.orders.sparkSession
-    with Scratch(spark) as scratch:
-        orders = scratch.stage(sales_totals.parcelled_orders(shop))
-        totals = [
-            sales_totals.category_totals(shop, orders, "order_date").drop("sales_rows"),
-            sales_totals.place_totals(shop, orders),
-        ]
-        daily, places = run_concurrently(spark, scratch.stage, totals)
-        categories = sales_totals.roll_up(daily, "category_name")
-        datasets = [
-            (charts.sales_by_category, categories),
-            (charts.units_by_parent_category, shop),
-            (charts.geographic_sales_bands, places),
-            (charts.sales_by_country, places),
-            (charts.category_reviews_vs_sales, categories),
-            (charts.sales_by_date, daily),
-            (charts.sales_trend, daily),
-            (charts.monthly_sales, daily),
-            (charts.category_units_over_time, shop),
-            (charts.price_distribution, shop),
-            (charts.customers_per_city, shop),
-        ]
-
-        def write(dataset: tuple[Callable, Shop | DataFrame]) -> tuple[str, Export]:
-            chart, source = dataset
+
+    def write_all(source: Shop | DataFrame, *datasets: Callable) -> dict[str, Export]:
+        def write(chart: Callable) -> tuple[str, Export]:
             prefix = CHART_PREFIXES.get(chart.__name__, chart.__name__)
             return chart.__name__, output.write_csv(chart(source), prefix, TO_THE_MINUTE)
 
         return dict(run_concurrently(spark, write, datasets))
+
+    def side_by_side(*branches: Callable[[], dict[str, Export]]) -> dict[str, Export]:
+        return dict(ChainMap(*run_concurrently(spark, call, branches)))
+
+    def by_category(orders: DataFrame) -> dict[str, Export]:
+        totals = sales_totals.category_totals(shop, orders, "order_date").drop("sales_rows")
+        daily = scratch.stage(totals)
+        overall = sales_totals.roll_up(daily, "category_name")
+        return side_by_side(
+            partial(write_all, daily, *_CHARTS_OF_DAYS),
+            partial(write_all, overall, charts.sales_by_category, charts.category_reviews_vs_sales),
+        )
+
+    def by_place(orders: DataFrame) -> dict[str, Export]:
+        places = scratch.stage(sales_totals.place_totals(shop, orders))
+        return write_all(places, charts.geographic_sales_bands, charts.sales_by_country)
+
+    def sales() -> dict[str, Export]:
+        orders = scratch.stage(sales_totals.parcelled_orders(shop))
+        return side_by_side(partial(by_category, orders), partial(by_place, orders))
+
+    with Scratch(spark) as scratch:
+        return side_by_side(sales, partial(write_all, shop, *_CHARTS_OF_TABLES))
