@@ -59,14 +59,14 @@ def upload(folder: str, file_name: str, header: str, *lines: str, at: datetime =
     return [(folder, file_name, no, at, header, line) for no, line in enumerate(lines, start=2)]
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(data_dir: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a DuckDB query."""
     with duckdb.connect() as database:
         for name in _SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(sql)
         types = [_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, result.types))]
-        return list(zip(result.columns, types)), result.fetchall()
+        return dict(zip(result.columns, types)), result.fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

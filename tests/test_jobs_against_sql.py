@@ -149,5 +149,5 @@ def test_job_agrees_with_sql(outcomes, job):
     data_dir, pending = outcomes
     expected_columns, expected_rows = run_sql(data_dir, SQL[job])
     columns, rows = pending[job].result()
-    assert columns == expected_columns
+    assert columns == list(expected_columns.items())
     assert_same_rows(rows, expected_rows)

@@ -109,7 +109,7 @@ def test_sales_trend_agrees_with_sql_and_its_band_follows_t(spark, test_data, me
 def test_means_and_labels_are_known_when_no_amount_is_missing(spark, make_data, chart, sql, column):
     data_dir = make_data(**fully_priced_tables())
     columns, expected = run_sql(data_dir, sql)
-    assert any(row[columns.index(column)] is not None for row in expected)
+    assert any(row[list(columns).index(column)] is not None for row in expected)
     assert_same_rows(rows_of(chart(spark, data_dir), *columns), expected)
 
 
