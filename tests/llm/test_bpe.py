@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from string import ascii_letters
 
 import pytest
 import regex
@@ -23,6 +24,7 @@ AWKWARD = [
     "x\x1c\x85\xa0 　​y ²½٣ é",
     "=" * 301 + " " * 200 + "ab" * 150,
     "".join(random.Random(0).choices("abcdefghij", k=400)),
+    "".join(random.Random(0).choices(ascii_letters, k=100_000)),
     "\U0001f469‍\U0001f4bb 日本語のテキスト" * 5,
 ]
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import offsets, ranges, share_package, slices
-from tillbook.llm.bpe_words import split_words
+from tillbook.llm.bpe_words import inner_pairs, split_words
 from tillbook.llm.documents import whole_text
 from tillbook.operators.joins import input_bytes
 
@@ -112,11 +112,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_bytes: int = 16 <
     share_package()
     # The more text a task sees, the smaller the share of new words, so small partitions are merged.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // _TASK_BYTES)
+    joinable = inner_pairs(vocabulary.ranks)
     numbered = (
         docs.coalesce(tasks)
         .select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .mapInArrow(
-            lambda batches: _number_words(batches, remembered_bytes),
+            lambda batches: _number_words(batches, joinable, remembered_bytes),
             "doc_id bigint, words binary, known int, new_words array<array<tinyint>>",
         )
     )
@@ -162,22 +163,22 @@ def _merge(ids: Column, ranks: Column) -> Column:
 
 
 def _number_words(
-    batches: Iterator[pa.RecordBatch], remembered_bytes: int
+    batches: Iterator[pa.RecordBatch], joinable: np.ndarray, remembered_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text as packed word numbers, with how many words were known and those that it adds."""
     seen = pa.array([], pa.binary())
     for batch in batches:
         for block in slices(batch["text"], _BLOCK_BYTES):
             seen = seen if seen.nbytes <= remembered_bytes else seen[:0]
-            seen = yield from _number_block(batch[block], seen)
+            seen = yield from _number_block(batch[block], joinable, seen)
 
 
 def _number_block(
-    block: pa.RecordBatch, seen: pa.Array
+    block: pa.RecordBatch, joinable: np.ndarray, seen: pa.Array
 ) -> Generator[pa.RecordBatch, None, pa.Array]:
     """Number the words of some texts after those ``seen``, and return the longer list of words."""
     parts = [block[part] for part in slices(block["text"], _BATCH_BYTES)]
-    split, counts = zip(*(split_words(part["text"].to_pylist()) for part in parts))
+    split, counts = zip(*(split_words(part["text"].to_pylist(), joinable) for part in parts))
     # Arrow numbers values in the order in which they first appear.
     local = pa.concat_arrays(split).dictionary_encode()
     place_of_seen = pc.index_in(seen, local.dictionary)

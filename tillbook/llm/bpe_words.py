@@ -1,7 +1,9 @@
 """Cutting texts into the words that a byte-level vocabulary encodes separately."""
 
 import re
+from collections.abc import Iterable
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,21 @@ _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 
 
-def split_words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+def inner_pairs(tokens: Iterable[bytes]) -> np.ndarray:
+    """For each pair of bytes, at ``256 * first + second``, whether it occurs inside some token."""
+    found = np.zeros(1 << 16, bool)
+    found[[first << 8 | second for token in tokens for first, second in pairwise(token)]] = True
+    return found
+
+
+def split_words(
+    texts: list[str], joinable: np.ndarray | None = None
+) -> tuple[pa.BinaryArray, np.ndarray]:
     """The matches of ``SPLIT_PATTERN`` in all the texts, as UTF-8, and how many each text has.
 
     They are found from the characters' classes, several times faster than by the pattern itself.
+    Given a vocabulary's ``inner_pairs``, words are also cut wherever no merge can cross. That
+    leaves their tokens as they are, and makes long words short and rare ones common.
     """
     joined = "".join(texts)
     borders = offsets([len(text) for text in texts])
@@ -42,11 +55,15 @@ def split_words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
             starts[quote + 1], starts[contraction.end()] = False, True
 
     data = np.frombuffer(joined.encode() + b"\0", np.uint8)
-    firsts = np.flatnonzero(starts)
-    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)[firsts].astype(np.int32)
-    buffers = [None, pa.py_buffer(first_bytes), pa.py_buffer(data)]
+    leading = data & 0xC0 != 0x80
+    cuts = np.zeros(len(data), bool)
+    cuts[leading] = starts
+    if joinable is not None:
+        cuts[1:] |= ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    firsts = np.flatnonzero(cuts).astype(np.int32)
+    buffers = [None, pa.py_buffer(firsts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.binary(), len(firsts) - 1, buffers)
-    return words, np.diff(firsts.searchsorted(borders))
+    return words, np.diff(firsts.searchsorted(np.flatnonzero(leading)[borders]))
 
 
 @cache
