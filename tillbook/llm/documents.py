@@ -30,7 +30,8 @@ def document_key(*more: str) -> Column:
     of a text under different ids do not, so a large group of copies is no hot key.
     """
     content = F.xxhash64("text", *more, *map(F.isnull, ("text", *more)))
-    return F.struct("doc_id", content.alias("content")).alias("document")
+    # In the type that it has when read back from a table, a join can reuse a shuffle by the key.
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>").alias("document")
 
 
 def repeat_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
