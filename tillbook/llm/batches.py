@@ -16,10 +16,18 @@ from pyspark.sql.types import DataType
 # Working arrays are tens of times larger than their text; at this size they stay in the CPU cache.
 SLICE_BYTES = 1 << 17
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
-def share_package() -> None:
-    """Let Python workers also look for this package here, in case it is not installed."""
-    environment = SparkSession.active().sparkContext.environment
+
+def prepare_workers() -> None:
+    """Give the session's Python workers small batches, and a way to import this package.
+
+    A batch of texts is held several times over outside the JVM's heap, so its size is lowered
+    unless the session states one. Workers also look for the package where it lies here.
+    """
+    spark = SparkSession.active()
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
@@ -34,7 +42,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(compute: Callable[[pa.Array], Sequence], text: Column, result_type: str) -> Column:
     """A column computed by a function from texts to one value each. Null is passed as empty."""
-    share_package()
+    prepare_workers()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

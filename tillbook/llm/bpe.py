@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import offsets, ranges, share_package, slices
+from tillbook.llm.batches import offsets, prepare_workers, ranges, slices
 from tillbook.llm.bpe_words import inner_pairs, split_words
 from tillbook.llm.documents import whole_text
 from tillbook.operators.joins import input_bytes
@@ -24,7 +24,7 @@ from tillbook.operators.joins import input_bytes
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _TASK_BYTES = 128 << 20
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 8 << 20
 _BATCH_BYTES = 1 << 19
 _LONG_WORD = 48
 _BUCKET_STRIDE = 769
@@ -109,7 +109,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_bytes: int = 16 <
     through, and no rows give no rows. A task starts its list of words afresh when they exceed
     ``remembered_bytes``, which bounds its memory and does not change the result.
     """
-    share_package()
+    prepare_workers()
     # The more text a task sees, the smaller the share of new words, so small partitions are merged.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs) // _TASK_BYTES)
     joinable = inner_pairs(vocabulary.ranks)

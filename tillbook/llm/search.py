@@ -11,6 +11,7 @@ Terms are the lower-case runs of letters and digits of a whole text, however lon
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
-from tillbook.llm.batches import map_texts, offsets, ranges, share_package, slices
+from tillbook.llm.batches import map_texts, offsets, prepare_workers, ranges, slices
 from tillbook.llm.documents import whole_text
 from tillbook.llm.wand import BlockMaxIndex, TopK
 from tillbook.sources.scratch import stage
 
-SHARD_BYTES = 20 << 20
+SHARD_BYTES = 24 << 20
 BLOCK_TERMS = 1 << 20
 
 # A term's part of a score is a whole number of these, so ties between copies are exact.
@@ -47,12 +48,18 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
         for batch in batches:
-            size = batch["text"].nbytes + 1
-            for part in slices(batch["text"], size // math.ceil(size / shard_bytes)):
-                yield _build_shard(batch["doc_id"][part].to_numpy(), batch["text"][part])
-
-    share_package()
+            for part in slices(batch["text"], min(_PIECE_BYTES, shard_bytes)):
+                pieces.append(_count_terms(batch[part]))
+                size += batch["text"][part].nbytes
+                if size >= shard_bytes:
+                    yield _build_shard(pieces)
+                    pieces, size = [], 0
+        if pieces:
+            yield _build_shard(pieces)
+
+    prepare_workers()
     named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
     return stage(named.mapInArrow(shards, _SHARD_SCHEMA))
 
@@ -122,11 +129,34 @@ def _split_terms(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM\pN]+")
 
 
-def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    pieces = [_count_terms(texts[part], part.start) for part in slices(texts, _PIECE_BYTES)]
-    found, *postings = zip(*pieces)
-    docs, counts = map(np.concatenate, postings)
-    numbered = pa.concat_arrays(found).dictionary_encode()
+class _Postings(NamedTuple):
+    """For a few documents: each distinct term of each, its count, and how many each has."""
+
+    doc_ids: np.ndarray
+    terms: pa.Array
+    counts: np.ndarray
+    terms_per_doc: np.ndarray
+
+
+def _count_terms(docs: pa.RecordBatch) -> _Postings:
+    split = _split_terms(docs["text"])
+    real = pc.not_equal(split.flatten(), "")
+    numbered = split.flatten().filter(real).dictionary_encode()
+    pairs = split.value_parent_indices().filter(real).to_numpy() << 32 | numbered.indices.to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return _Postings(
+        docs["doc_id"].to_numpy().copy(),
+        numbered.dictionary.take(pairs % 2**32),
+        counts.astype(np.int32),
+        np.bincount(pairs >> 32, minlength=len(docs)),
+    )
+
+
+def _build_shard(pieces: list[_Postings]) -> pa.RecordBatch:
+    parts = _Postings(*zip(*pieces))
+    doc_ids, counts = np.concatenate(parts.doc_ids), np.concatenate(parts.counts)
+    docs = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.concatenate(parts.terms_per_doc))
+    numbered = pa.concat_arrays(parts.terms).dictionary_encode()
     terms = numbered.indices.to_numpy()
     lengths = np.bincount(docs, counts, len(doc_ids)).astype(np.int64)
 
@@ -148,17 +178,6 @@ def _build_shard(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(columns | packed)
 
 
-def _count_terms(texts: pa.Array, first_place: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The postings of a few texts: each distinct term of each, the text's place, and the count."""
-    split = _split_terms(texts)
-    real = pc.not_equal(split.flatten(), "")
-    numbered = split.flatten().filter(real).dictionary_encode()
-    pairs = split.value_parent_indices().filter(real).to_numpy() << 32 | numbered.indices.to_numpy()
-    pairs, counts = np.unique(pairs, return_counts=True)
-    places = first_place + (pairs >> 32).astype(np.int32)
-    return numbered.dictionary.take(pairs % 2**32), places, counts.astype(np.int32)
-
-
 def _pack(numbers: np.ndarray) -> pa.Array:
     """The numbers in as few bytes each as the largest needs."""
     return pa.array([numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillbook.llm.batches import map_texts, share_package
+from tillbook.llm.batches import map_texts, prepare_workers
 from tillbook.llm.documents import document_key, repeat_documents
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.operators.components import connected_components
@@ -77,7 +77,7 @@ def link_fingerprints(
     """Edges ``(a, b)`` that connect distinct values of ``fingerprint`` as all close pairs would."""
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
-    share_package()
+    prepare_workers()
     routed, size = _route(fingerprints.select("fingerprint"), max_distance, shard_size)
     shard = F.pmod("route", F.lit(max(1, math.ceil(size / shard_size)))).alias("shard")
 
