@@ -16,18 +16,25 @@ from pyspark.sql.types import DataType
 # Working arrays are tens of times larger than their text; at this size they stay in the CPU cache.
 SLICE_BYTES = 1 << 17
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# With these a worker returns large freed blocks to the system, and does not keep its peak for good.
+_ALLOCATION = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(2 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 << 20),
+}
 
 
 def prepare_workers() -> None:
-    """Give the session's Python workers small batches, and a way to import this package.
+    """Keep the session's Python workers small, and let them import this package from here.
 
-    A batch of texts is held several times over outside the JVM's heap, so its size is lowered
-    unless the session states one. Workers also look for the package where it lies here.
+    They get smaller batches, since a batch is held several times over outside the JVM's heap, and a
+    frugal allocator. Whatever the session states itself is left as it is.
     """
     spark = SparkSession.active()
     spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     environment = spark.sparkContext.environment
+    environment.update(_ALLOCATION | environment)
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
