@@ -30,7 +30,7 @@ BLOCK_TERMS = 1 << 20
 
 # A term's part of a score is a whole number of these, so ties between copies are exact.
 _SCORE_UNIT = 1e-7
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 4
 _PIECE_BYTES = 1 << 19
 _SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<string>, sizes array<bigint>, "
