@@ -1,8 +1,10 @@
 """Exports under timestamped names."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from itertools import chain, count
 from typing import Self
 
@@ -30,7 +32,11 @@ class Export:
     """A finished export: its name in the output folder and its rows as read back."""
 
     name: str
-    rows: DataFrame
+    read: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.read()
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class OutputFolder:
             _write_parts(records, header, path)
         log.info("wrote %s", path)
         typed = [F.col("fields")[i].cast(field.dataType) for i, field in enumerate(rows.schema)]
-        return Export(name, read_fields(spark, path).select(typed).toDF(*rows.columns))
+        return Export(name, lambda: read_fields(spark, path).select(typed).toDF(*rows.columns))
 
     def csv_path(self, prefix: str, stamp: str = TO_THE_SECOND) -> str:
         """Where the first export with this prefix and clock lies."""
@@ -85,7 +91,7 @@ class OutputFolder:
         path = f"{self.root}/{name}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         log.info("wrote %s", path)
-        return Export(name, rows.sparkSession.read.schema(rows.schema).parquet(path))
+        return Export(name, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     def _unused_name(self, spark: SparkSession, prefix: str, stamp: str, suffix: str) -> str:
         stem = f"{prefix}_{self.clock.strftime(stamp)}"
