@@ -1,5 +1,6 @@
 """Repeated passages, against a brute-force walk and on hand-made cases."""
 
+import random
 import re
 from itertools import groupby, pairwise
 
@@ -11,27 +12,72 @@ from tillbook.llm.repeats import UNIT_ENDS, remove_repeats
 
 
 def walk(texts: dict[int, str]):
-    seen = set()
+    """Remember every sentence and every window of 20 words, and drop those seen before."""
+    seen = {}
     for doc_id, text in sorted(texts.items()):
-        units = []
-        for start, end in pairwise(
-            [0, *(m.end() for m in re.finditer(UNIT_ENDS["sentence"], text)), len(text)]
-        ):
-            words = tuple(text[start:end].lower().split())
-            units.append((bool(words) and words in seen, start, end, len(words)))
-            seen.add(words)
-        runs = [list(run) for repeat, run in groupby(units, lambda unit: unit[0]) if repeat]
-        spans = [(run[0][1], run[-1][2]) for run in runs if sum(unit[3] for unit in run) >= 20]
-        for start, end in reversed(spans):
+        words = tuple(text.lower().split())
+        edges = [0, *(m.end() for m in re.finditer(r"\S+\s*", text))]
+        stops = {0, *(m.end() for m in re.finditer(UNIT_ENDS["sentence"], text)), len(text)}
+        units = pairwise(place for place, edge in enumerate(edges) if edge in stops)
+        origins = [[] for _ in words]
+        for a, b in sorted({*units, *((a, a + 20) for a in range(len(words) - 19))}):
+            if words[a:b] in seen:
+                for origin in origins[a:b]:
+                    origin.append((-min(b - a, 20), seen[words[a:b]]))
+            seen.setdefault(words[a:b], doc_id)
+        grouped = groupby(range(len(words)), lambda place: bool(origins[place]))
+        spans = [
+            (edges[run[0]], edges[run[-1] + 1], min(min(origins[place]) for place in run)[1])
+            for run in [list(run) for repeat, run in grouped if repeat]
+            if len(run) >= 20
+        ]
+        for start, end, _ in reversed(spans):
             text = text[:start] + text[end:]
         yield doc_id, text, tuple(spans)
 
 
-def test_the_corpus_loses_what_a_walk_in_id_order_drops(spark, corpus_dir, corpus_texts):
-    found = jobs.remove_repeated_passages(spark, corpus_dir).collect()
-    assert any(row.n_removed for row in found)
-    outcomes = [(row.doc_id, row.text, tuple(span[:2] for span in row.removed)) for row in found]
-    assert bag(outcomes) == bag(walk(corpus_texts))
+def outcomes(found):
+    return bag((row.doc_id, row.text, tuple(map(tuple, row.removed))) for row in found)
+
+
+@pytest.fixture(scope="module")
+def cleaned(spark, corpus_dir):
+    return jobs.remove_repeated_passages(spark, corpus_dir).collect()
+
+
+def test_the_corpus_loses_what_a_walk_in_id_order_drops(cleaned, corpus_texts):
+    assert any(row.n_removed for row in cleaned)
+    assert outcomes(cleaned) == bag(walk(corpus_texts))
+
+
+def test_no_word_of_a_repeated_window_of_51_words_stays(cleaned, corpus_texts):
+    removed, seen = {row.doc_id: row.removed for row in cleaned}, set()
+    for doc_id, text in sorted(corpus_texts.items()):
+        words, places = text.lower().split(), list(re.finditer(r"\S+", text))
+        for first in range(len(words) - 50):
+            window = " ".join(words[first : first + 51])
+            if window in seen:
+                start, end = places[first].start(), places[first + 50].end()
+                assert any(a <= start and end <= b for a, b, _ in removed[doc_id])
+            seen.add(window)
+
+
+def test_passages_that_start_and_end_inside_sentences_go_word_for_word(spark):
+    source = prose(0, 400).replace(".", "").split()
+    rows, expected = [(0, " ".join(source))], [(0, " ".join(source), ())]
+    for i, size in enumerate([19, 20, 21, 35, 50, 51, 52, 120] * 4, 1):
+        before, passage, after = f"x{i} ", " ".join(source[3 * i :][:size]) + " ", f"y{i}."
+        rows.append((i, before + passage + after))
+        cut = (i, before + after, ((len(before), len(before + passage), 0),))
+        expected.append(cut if size >= 20 else (*rows[-1], ()))
+    assert outcomes(remove_repeats(table(spark, rows)).collect()) == bag(expected)
+
+
+def test_repeats_that_overlap_each_other_and_themselves(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices(["a", "b", "c."], [30, 6, 1], k=150)) for _ in range(40)]
+    texts = dict(enumerate([*texts, "la " * 90, " \n" + "do re mi " * 30]))
+    assert outcomes(remove_repeats(table(spark, texts.items())).collect()) == bag(walk(texts))
 
 
 def test_a_passage_pasted_into_a_line_is_cut_at_its_original_offsets(spark):

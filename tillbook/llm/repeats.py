@@ -1,22 +1,23 @@
-"""Removing passages that the corpus already holds, by hashing paragraphs, lines or sentences.
+"""Removing passages that the corpus already holds, by hashing units of text and windows of words.
 
-Every unit is normalised and hashed, and the digests are grouped over the whole corpus. The
-occurrence with the lowest ``doc_id``, and there the first, stays. Texts themselves are shuffled
-only once, to meet the list of what to cut from them.
+Digests are grouped over the whole corpus. The occurrence with the lowest ``doc_id``, and there the
+first, is the original. Windows are compared a stretch at a time (see ``word_runs``), and one by one
+only where different stretches share an anchor, as at both ends of a copied passage. That finds the
+same repeats as grouping every window. Texts themselves are shuffled twice: to meet the list of
+those stretches, and that of what to cut from them.
 """
 
 import re
-from collections.abc import Iterator
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_intdigest
 
-from tillbook.llm.batches import map_texts, slices
+from tillbook.llm.batches import map_texts, offsets, slices
 from tillbook.llm.documents import document_key
 from tillbook.llm.spans import Span, redact
+from tillbook.llm.word_runs import Words
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import Scratch, stage
 
@@ -26,87 +27,178 @@ UNIT_ENDS = {
     "line": r"\n\s*",
     "sentence": r"\n\s*|[.!?]\S*\s*",
 }
+# Fewer words in a row are a common phrase, so a lower ``min_words`` applies to whole units alone.
+_SHORTEST_WINDOW = 20
 
 
 def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 20) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text`` and what was ``removed``.
 
-    Units are equal if they differ only in case and white space. The default unit is a line cut
-    again at sentence ends, which also finds a passage pasted into the middle of a line. Short units
-    repeat by chance, so adjacent repeats go only if together they have ``min_words`` words.
+    A window is any ``min_words`` words in a row, and at least 20. Every word of a window that also
+    occurs earlier goes, wherever in a unit the passage starts and ends. So do shorter units that
+    occur earlier, if with the repeats adjacent to them they have ``min_words`` words. The default
+    unit is a line cut again at sentence ends. Case and white space make no difference.
 
     ``removed`` lists the ``start`` and ``end`` of each passage in the original text, in code
-    points, and in ``kept_in`` the document that keeps its longest unit; ``n_removed`` and
-    ``removed_chars`` total them. Texts of any length are read whole, and null and blank ones stay
-    as they are. Null ids rank last, and texts that tie on an id rank by their hash. A repeated row
-    is one document, not a repeat of itself. No rows give no rows.
+    points, and in ``kept_in`` the first document with one of its windows, or else with its longest
+    unit; ``n_removed`` and ``removed_chars`` total them. Texts of any length are read whole, and
+    null and blank ones stay as they are. Null ids rank last, and texts that tie on an id rank by
+    their hash. A repeated row is one document, not a repeat of itself. No rows give no rows.
     """
-    ends = re.compile(UNIT_ENDS[unit])
+    ends, window = re.compile(UNIT_ENDS[unit]), max(min_words, _SHORTEST_WINDOW)
     found = map_texts(
-        lambda texts: [list(_units(text, ends)) for text in texts.to_pylist()],
+        lambda texts: _pieces(texts.to_pylist(), ends, window),
         F.col("text"),
-        "array<struct<start: int, end: int, words: int, digest: bigint, check: int>>",
+        "array<struct<start: int, end: int, words: int, anchor: bigint, digest: bigint>>",
     )
+    texts = docs.select(document_key(), "text")
     with Scratch(docs.sparkSession) as scratch:
-        # An inner generator would make Spark split each text again, to see that it has units.
-        units = docs.select(document_key(), F.inline_outer(found))
-        units = scratch.stage(units.where("digest IS NOT NULL"))
-        passages = stage(_passages(_repeats(units, scratch), min_words))
+        # An inner generator would make Spark split each text again, to see that it has pieces.
+        pieces = texts.select("document", F.inline_outer(found)).where("digest IS NOT NULL")
+        repeats = _repeats(texts, _seeds(pieces, scratch), window, scratch)
+        passages = stage(_passages(repeats, min_words))
 
     removed = F.coalesce("removed", F.array())
     length = F.aggregate(removed, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return (
-        docs.select(document_key(), "text")
-        .join(passages, "document", "left")
-        .select(
-            "document.doc_id",
-            F.arrow_udf(_cut, "string")("text", "removed").alias("text"),
-            F.size(removed).cast("bigint").alias("n_removed"),
-            length.cast("bigint").alias("removed_chars"),
-            removed.alias("removed"),
-        )
+    return texts.join(passages, "document", "left").select(
+        "document.doc_id",
+        F.arrow_udf(_cut, "string")("text", "removed").alias("text"),
+        F.size(removed).cast("bigint").alias("n_removed"),
+        length.cast("bigint").alias("removed_chars"),
+        removed.alias("removed"),
     )
 
 
-def _units(text: str, ends: re.Pattern) -> Iterator[tuple[int, int, int, int, int]]:
-    """Each unit's offsets, number of words, and 96 bits of its digest in two signed parts."""
-    for start, end in pairwise([0, *(match.end() for match in ends.finditer(text)), len(text)]):
-        if words := text[start:end].lower().split():
-            digest = xxh3_128_intdigest(" ".join(words).encode())
-            yield start, end, len(words), (digest >> 64) - 2**63, digest % 2**32 - 2**31
+def _pieces(texts: list[str], ends: re.Pattern, window: int) -> pa.Array:
+    """Each text's stretches, and its units that are too short to hold a window.
+
+    A unit is its own anchor, and a stretch counts for the ``words`` of one window.
+    """
+    words = Words(texts)
+    first, size = words.units(ends)
+    units = [part[size < window] for part in (first, size, words.digests(first, size))]
+    first, size, anchor = map(np.concatenate, zip(units, words.stretches(window)))
+    return _listed(
+        words.text_no[first],
+        len(texts),
+        start=words.start[first].astype(np.int32),
+        end=words.end[first + size - 1].astype(np.int32),
+        words=np.minimum(size, window).astype(np.int32),
+        anchor=anchor,
+        digest=words.digests(first, size),
+    )
 
 
-def _repeats(units: DataFrame, scratch: Scratch) -> DataFrame:
-    """The units that have an earlier occurrence, with the document that they are ``kept_in``."""
-    rank = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document", "start")
-    firsts = (
-        units.groupBy("digest", F.col("check").alias("first_check"))
-        .agg(F.min(rank).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+def _windows(texts: list[str], stretches: pa.Array, window: int) -> pa.Array:
+    """The windows in the given stretches of each text, with the digest of their ``stretch``."""
+    text_no = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy())
+    start, end, anchor, digest = (field.to_numpy() for field in stretches.flatten().flatten())
+    words = Words([texts[no][a:b] for no, a, b in zip(text_no, start, end)])
+    first = words.windows(window)
+    within = words.text_no[first]
+    return _listed(
+        text_no[within],
+        len(texts),
+        start=(start[within] + words.start[first]).astype(np.int32),
+        end=(start[within] + words.end[first + window - 1]).astype(np.int32),
+        anchor=anchor[within],
+        digest=words.digests(first, window),
+        stretch=digest[within],
     )
-    return (
-        lookup_join(units, scratch.stage(firsts), "digest")
-        .where((F.col("check") == F.col("first_check")) & (rank != F.col("first")))
-        .select(
-            "document", "start", "end", "words", F.col("first.document.doc_id").alias("kept_in")
+
+
+def _listed(text_no: np.ndarray, n_texts: int, **fields: np.ndarray) -> pa.Array:
+    """The fields as structs, in one list per text."""
+    order = np.argsort(text_no, kind="stable")
+    structs = pa.StructArray.from_arrays([field[order] for field in fields.values()], list(fields))
+    bounds = offsets(np.bincount(text_no, minlength=n_texts))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), structs)
+
+
+def _seeds(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pieces whose anchor occurs more than once. No other holds a window that repeats."""
+    with Scratch(pieces.sparkSession) as passing:
+        pieces = passing.stage(pieces)
+        return scratch.stage(_sharing_an_anchor(pieces, passing))
+
+
+def _sharing_an_anchor(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
+    return lookup_join(pieces, scratch.stage(shared), "anchor")
+
+
+def _rank() -> Column:
+    return F.struct(F.isnull("document.doc_id").alias("unnamed"), "document", "start", "end")
+
+
+def _firsts(pieces: DataFrame) -> DataFrame:
+    """Each distinct piece's ``first`` occurrence, and its number of ``occurrences``."""
+    return pieces.groupBy("digest", "anchor", "words").agg(
+        F.min(_rank()).alias("first"), F.count("*").alias("occurrences")
+    )
+
+
+def _later(pieces: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pieces that have an earlier occurrence, with what ``firsts`` says of it."""
+    repeated = firsts.where("occurrences > 1").drop("words", "occurrences")
+    repeated = scratch.stage(repeated.withColumnRenamed("anchor", "first_anchor"))
+    return lookup_join(pieces, repeated, "digest").where(
+        (F.col("anchor") == F.col("first_anchor")) & (_rank() != F.col("first"))
+    )
+
+
+def _repeats(texts: DataFrame, seeds: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The units, stretches and windows that occur earlier, and what they are ``kept_in``."""
+    firsts = scratch.stage(_firsts(seeds))
+    differing = _sharing_an_anchor(firsts.where(F.col("words") == window), scratch)
+    windows = scratch.stage(_split_stretches(texts, differing, window))
+    windows = scratch.stage(_later(windows, _firsts(windows), scratch).drop("digest"))
+    # The windows of a stretch can be older than its own first occurrence.
+    older = windows.groupBy(F.col("stretch").alias("digest"), "anchor").agg(
+        F.min("first").alias("older")
+    )
+    copies = _later(seeds, firsts.join(older, ["digest", "anchor"], "left"), scratch)
+    copies = copies.withColumn("first", F.coalesce("older", "first"))
+    columns = ["document", "start", "end", "words", F.col("first.document.doc_id").alias("kept_in")]
+    return copies.select(columns).union(windows.select(columns))
+
+
+def _split_stretches(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """Every window of the ``first`` occurrence of each stretch."""
+
+    def split(batch: pa.Array, wanted: pa.Array) -> pa.Array:
+        return pa.concat_arrays(
+            [_windows(batch[part].to_pylist(), wanted[part], window) for part in slices(batch)]
         )
+
+    found = F.arrow_udf(
+        split,
+        "array<struct<start: int, end: int, anchor: bigint, digest: bigint, stretch: bigint>>",
+    )
+    wanted = stretches.groupBy(F.col("first.document").alias("document")).agg(
+        F.collect_list(F.struct("first.start", "first.end", "anchor", "digest")).alias("wanted")
+    )
+    return texts.join(wanted, "document").select(
+        "document", F.lit(window).alias("words"), F.inline_outer(found("text", "wanted"))
     )
 
 
 def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
-    """For each ``document``, its long enough runs of adjacent repeats."""
-    in_order = Window.partitionBy("document").orderBy("start")
-    after_gap = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
+    """For each ``document``, its long enough runs of repeats that touch or overlap."""
+    in_order = Window.partitionBy("document").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest_then_first = F.struct(-F.col("words"), F.isnull("kept_in"), "kept_in")
     return (
         repeats.repartition("document")
         .distinct()
-        .withColumn("after_gap", after_gap)
+        .withColumn("after_gap", F.col("start") > reach)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("document", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.max_by("kept_in", F.struct("words", "start")).alias("kept_in"),
+            F.min_by("kept_in", longest_then_first).alias("kept_in"),
+            # Words count twice only in a run with a window, which is long enough anyway.
             F.sum("words").alias("words"),
         )
         .where(F.col("words") >= min_words)
