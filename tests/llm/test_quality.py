@@ -65,5 +65,18 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert bag(removed.select("doc_id")) == bag(zip(range(8)))
 
 
+def test_a_template_gets_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
+    template, sizes = prose(-1, 70, "vwxyz"), {"small": 20, "hot": 7000}
+    rows = [
+        Doc(i, prose(i, 8) + f"\n{template}\nOf it." * (i < 6), source=host)
+        for host, size in sizes.items()
+        for i in range(size)
+    ]
+    judged = judge_quality(table(spark, rows)).where("removed_lines > 0")
+    assert bag(judged.select("doc_id", "depleted", "kept", "clean_text")) == bag(
+        (i, True, False, prose(i, 8) + left) for i in range(6) for left in ("", "\nOf it.")
+    )
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert judge_quality(no_docs).collect() == []

@@ -23,13 +23,16 @@ _PLACE_BITS = 2**32 - 1
 class QualityLimits:
     """When a line is boilerplate, and when a document fails."""
 
-    # A line is removed if it exceeds both limits among the documents of its host.
+    # A line is removed if more documents of its host have it, however large the host is.
     max_line_documents: int = 5
+    # A short line repeats by chance as a host grows, so it must also exceed this share of them.
     max_line_share: float = 0.001
     # A document is depleted if more than this share of its characters is removed.
     max_removed_share: float = 0.5
     min_words: int = 50
     max_repeated_percent: int = 50
+    # A short line is a word or two: this long at most, without white space and a number being one.
+    short_line_chars: int = 10
 
 
 def judge_quality(
@@ -124,10 +127,15 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _line_key(line: Column) -> Column:
-    """A hash of the host and the line, ignoring case, white space and the values of numbers."""
+def _normalised(line: Column) -> Column:
+    """The line without its case, its white space and the values of its numbers."""
     unspaced = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"\s+", "")
-    return F.xxhash64("host", F.isnull("host"), F.regexp_replace(unspaced, "[0-9]+", "0"))
+    return F.regexp_replace(unspaced, "[0-9]+", "0")
+
+
+def _line_key(line: Column) -> Column:
+    """A hash of the host and the normalised line."""
+    return F.xxhash64("host", F.isnull("host"), _normalised(line))
 
 
 def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
@@ -140,14 +148,15 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
             "line_no",
             _line_key(F.col("line")).alias("line_key"),
             F.length("line").alias("chars"),
+            (F.length(_normalised(F.col("line"))) <= limits.short_line_chars).alias("short"),
         )
     )
     texts_seen = F.count_distinct("document.content")
     hosts = occurrences.groupBy("host").agg(texts_seen.alias("on_host"))
-    shared = occurrences.groupBy("host", "line_key").agg(texts_seen.alias("with_line"))
+    shared = occurrences.groupBy("host", "line_key", "short").agg(texts_seen.alias("with_line"))
     shared = stage(shared.where(F.col("with_line") > limits.max_line_documents))
     frequent = lookup_join(shared, hosts, "host").where(
-        F.col("with_line") > limits.max_line_share * F.col("on_host")
+        ~F.col("short") | (F.col("with_line") > limits.max_line_share * F.col("on_host"))
     )
     return (
         lookup_join(occurrences, stage(frequent.select("line_key")), "line_key")
