@@ -67,3 +67,10 @@ def test_a_sample_is_bounded_and_gives_rare_labels_their_share(spark):
     rows = spark.range(5000).withColumn("label", F.col("id") < 7)
     sample = collect_sample(rows, 40, "label")
     assert bag((row.label,) for row in sample) == {(True,): 7, (False,): 20}
+
+
+def test_copies_do_not_shrink_a_sample(spark):
+    rows = spark.range(300).withColumn("label", F.col("id") < 100)
+    copies = spark.range(200_000).select(F.lit(0).cast("bigint"), F.lit(True))
+    sample = collect_sample(rows.union(copies), 40, "label")
+    assert len(sample) == 40 and sample == collect_sample(rows, 40, "label")

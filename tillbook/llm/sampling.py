@@ -11,10 +11,16 @@ def sample_rows(rows: DataFrame, limit: int, stratum: str | None = None) -> Data
     """At most ``limit`` distinct rows, in equal shares for the non-null values of ``stratum``.
 
     They are those with the lowest hashes, whatever the partitioning. A threshold on the hash drops
-    nearly all others in the scan, so the shuffle is as bounded as the sample.
+    nearly all others in the scan, so only their hashes are shuffled. Copies share a hash, so the
+    threshold follows from the number of distinct hashes and copying rows changes nothing.
     """
     group = F.col(stratum) if stratum else F.lit("all")
-    sizes = rows.where(F.isnotnull(group)).groupBy(group).count().take(_MAX_STRATA + 1)
+    drawn = rows.where(F.isnotnull(group)).select(
+        F.struct("*").alias("row"),
+        group.alias("stratum"),
+        F.pmod(F.xxhash64("*"), F.lit(_DRAWS)).alias("draw"),
+    )
+    sizes = drawn.groupBy("stratum").agg(F.count_distinct("draw")).take(_MAX_STRATA + 1)
     if len(sizes) > min(limit, _MAX_STRATA):
         raise ValueError(f"{stratum} has too many values to sample each")
     if not sizes:
@@ -23,11 +29,6 @@ def sample_rows(rows: DataFrame, limit: int, stratum: str | None = None) -> Data
     # Twice the share, and some, makes it most unlikely that too few rows pass.
     cutoffs = [(value, min(1.0, (2 * share + 50) / size) * _DRAWS) for value, size in sizes]
     cutoff = F.create_map(*(F.lit(item) for pair in cutoffs for item in pair))
-    drawn = rows.select(
-        F.struct("*").alias("row"),
-        group.alias("stratum"),
-        F.pmod(F.xxhash64("*"), F.lit(_DRAWS)).alias("draw"),
-    )
     return (
         drawn.where(F.col("draw") < cutoff[F.col("stratum")])
         .distinct()
