@@ -110,5 +110,13 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_its_own_text(scanner, mo
     assert marked(scanner, text) == [("name", "Quorvane")]
 
 
+@pytest.mark.parametrize(("name", "later"), [("Wu", "Wu"), ("Ng", "Ng"), ("Quorvane", "quorvane")])
+def test_short_names_and_lower_case_mentions_follow_their_introduction(scanner, name, later):
+    mention = f"The deal is off, and {later} knows it."
+    text = f"Dr. {name} will see you. {'It was a long day. ' * 300}{mention}"
+    assert marked(scanner, text) == [("name", name), ("name", later)]
+    assert scanner.find(pa.array([text, mention]))[1] == []
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert pii.train_pii_scanner(no_docs, n_texts=10).scan(no_docs).collect() == []

@@ -1,8 +1,8 @@
 """Finding personal data in texts, by fixed rules and by a skip-chain conditional random field.
 
 The rules find what has a strict form: emails, IP addresses, card numbers and international phone
-numbers. The model adds what only context reveals. Its skip edges join the capitalised mentions of a
-word across a whole document, so a person introduced once is also found where named in passing.
+numbers. The model adds what only context reveals. Its skip edges join a capitalised word to its other
+mentions in the whole document, so a person introduced once is also found where named in passing.
 
 Texts of any length are scanned whole. A null text counts as empty, null ids and repeated rows pass
 through, and no rows give no rows.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import pii_examples
-from tillbook.llm.characters import CAPITAL, DIGIT, MARK, SPACE, Tokens, combine
+from tillbook.llm.characters import CAPITAL, DIGIT, LETTER, MARK, SPACE, Tokens, combine
 from tillbook.llm.crf import FEATURE_BITS, SkipChainCrf, TokenGraph, fit_crf
 from tillbook.llm.sampling import collect_sample, sample_rows
 from tillbook.llm.spans import Rule, Scanner, Span
@@ -167,6 +167,7 @@ def _features(tokens: Tokens, skips: np.ndarray) -> np.ndarray:
         (shape[0], shape[1], shape[2]),
         # The two ends of a skip edge also see each other's leading words.
         *zip(at_other_end(word[-1])),
+        *zip(at_other_end(word[-2])),
         *zip(at_other_end(_hashed(0, word[-2], word[-1]))),
     ]
     hashes = [_hashed(number, *parts) for number, parts in enumerate(templates, 1)]
@@ -178,16 +179,23 @@ def _hashed(seed: int, *parts: np.ndarray) -> np.ndarray:
 
 
 def _skip_edges(tokens: Tokens) -> np.ndarray:
-    """Pairs of distant, capitalised tokens of one text that are equal but for case.
+    """Pairs of a capitalised token and a distant one of the same text that is equal but for case.
 
-    Each mention is joined to the first one, where a person is usually introduced, and to the one
-    before it. That keeps the edges linear in the length of the text.
+    Each mention is joined to the first capitalised one, where a person is usually introduced, and
+    each capitalised one also to that before it. That keeps the edges linear in the text's length.
     """
-    mentions = np.flatnonzero((tokens.first == CAPITAL) & (tokens.end - tokens.start > 2))
-    keys = tokens.text_no[mentions] << 32 | tokens.word[mentions]
-    order = np.argsort(keys, kind="stable")
-    first, place = keys[order].searchsorted(keys[order]), np.arange(len(order))
-    to_first = np.stack([first, place])[:, place > first]
-    to_previous = np.stack([place - 1, place])[:, place > first + 1]
-    edges = mentions[order][np.concatenate([to_first, to_previous], axis=1)]
-    return edges[:, edges[1] - edges[0] > _CONTEXT]
+
+    def key(places: np.ndarray) -> np.ndarray:
+        return tokens.text_no[places] << 32 | tokens.word[places]
+
+    mentions, lower = (np.flatnonzero(tokens.first == kind) for kind in (CAPITAL, LETTER))
+    mentions = mentions[np.argsort(key(mentions), kind="stable")]
+    keys, lower_keys = key(mentions), key(lower)
+    first, place = keys.searchsorted(keys), np.arange(len(keys))
+    to_first = mentions[np.stack([first, place])[:, place > first]]
+    to_previous = mentions[np.stack([place - 1, place])[:, place > first + 1]]
+    capitalised = keys.searchsorted(lower_keys)
+    repeats = np.append(keys, -1)[capitalised] == lower_keys
+    to_capitalised = np.stack([mentions[capitalised[repeats]], lower[repeats]])
+    edges = np.concatenate([to_first, to_previous, to_capitalised], axis=1)
+    return edges[:, np.abs(edges[1] - edges[0]) > _CONTEXT]

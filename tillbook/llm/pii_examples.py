@@ -8,7 +8,7 @@ and cannot learn a list.
 import random
 import re
 from collections.abc import Iterator, Sequence
-from string import Formatter
+from string import Formatter, ascii_lowercase
 
 from tillbook.llm.spans import Span
 
@@ -46,6 +46,7 @@ _AFTER_WORD = (". ", ".\n", ", ", " said. ", " is here. ", " will come, ", " and
 
 _GIVEN = "Anna David Elena Fatima Hans James John Laura Maria Mary Michael Pierre Robert Sarah Wei"
 _FAMILY = "Brown Chen Dubois Garcia Johnson Jones Khan Lopez Martin Miller Müller Nguyen Smith"
+_COMMON = "a in is it of the to was"
 _MONTHS = "January February March April May June July August September October November December"
 _STREETS = "Street Road Avenue Lane Drive Boulevard Way Court St Rd Ave"
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0#### ######", "0# ## ## ## ##")
@@ -62,9 +63,12 @@ def labelled_texts(
         _INTRODUCTIONS, _DETAILS, _MENTIONS, _MENTIONS.replace("{part}", "{thing}"), _HARMLESS
     )
     groups = [re.split(r"[|\n]", table) for table in tables]
+    in_patterns = _two_letter_words([*tables, _COMMON, _STREETS])
     for _ in range(count):
         passages = chance.choices(prose, k=3) if prose else []
-        maker = _Details(chance, re.findall(r"[^\W\d_]{6,}", chance.choice(prose or [""])))
+        words = re.findall(r"[^\W\d_]{6,}", chance.choice(prose or [""]))
+        words = [word for word in words if word.lower() not in " ".join(passages).lower()]
+        maker = _Details(chance, words, in_patterns | _two_letter_words(passages))
         sizes = (1, 2, chance.randint(0, 3), chance.randint(0, 3), 4)
         patterns = [line for group, k in zip(groups, sizes) for line in chance.choices(group, k=k)]
         introduction, *parts = [*map(maker.fill, patterns), *([(each, None)] for each in passages)]
@@ -80,17 +84,21 @@ def labelled_texts(
         yield text, spans
 
 
+def _two_letter_words(texts: Sequence[str]) -> set[str]:
+    return set(re.findall(r"\b\w\w\b", " ".join(texts).lower()))
+
+
 class _Details:
     """The made-up values of one text, which is about one person."""
 
-    def __init__(self, chance: random.Random, words: list[str]):
-        self._chance, self._words = chance, words
-        given, family = self._name(_GIVEN), self._name(_FAMILY)
+    def __init__(self, chance: random.Random, words: list[str], ordinary: set[str]):
+        self._chance, self._words, self._ordinary = chance, words, ordinary
+        given, family = self._short_or_long_name(_GIVEN), self._short_or_long_name(_FAMILY)
         part = chance.choice([given, family])
         self._names = {
             "person": chance.choice([part, f"{given} {family}"]),
             "part": part,
-            "thing": self._name("Nobody Everyone London Parliament Monday"),
+            "thing": self._short_or_long_name("Nobody Everyone London Parliament Monday"),
         }
 
     def fill(self, pattern: str) -> list[tuple[str, str | None]]:
@@ -104,8 +112,12 @@ class _Details:
         pick = self._chance.choice
         match field:
             case "person" | "part" | "thing":
-                name, shouted = self._names[field], self._chance.random() < 0.1
-                return name.upper() if shouted else name, None if field == "thing" else "name"
+                name, style = self._names[field], self._chance.random()
+                if style < 0.1:
+                    name = name.upper()
+                elif style > 0.7 and field != "person":
+                    name = name.lower()
+                return name, None if field == "thing" else "name"
             case "address":
                 street = f"{self._name('Main High Oak Church Park')} {pick(_STREETS.split())}"
                 return f"{self._digits(pick(['#', '##', '###', '####']))} {street}", field
@@ -120,12 +132,19 @@ class _Details:
             case "other":
                 return self._name("Black Friday North Sea"), None
             case "word":
-                return self._name("a in is it of the to was").lower(), None
+                return self._name(_COMMON).lower(), None
             case "date":
                 return self._date(), None
         shapes = {"version": ["#.#", "#.##.#"], "year": ["19##"], "number": ["#", "###", "#####"]}
         return self._digits(pick(shapes[field])), None
 
+    def _short_or_long_name(self, common: str) -> str:
+        # A name that is also an ordinary word of the text would teach that mentions disagree.
+        short = "".join(self._chance.choices(ascii_lowercase, k=2))
+        if self._chance.random() < 0.2 and short not in self._ordinary:
+            return short.capitalize()
+        return self._name(common)
+
     def _name(self, common: str) -> str:
         pick = self._chance.choice
         syllables = "".join(
