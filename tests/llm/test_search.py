@@ -1,6 +1,7 @@
 """BM25 search against scoring every document."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 import regex
 
 from tests.llm.corpus import odd_rows, prose, table
+from tests.support import physical_plan
 from tillbook.llm import jobs, search
 from tillbook.llm.wand import BLOCK, BlockMaxIndex, TopK
 from tillbook.sources.literal import literal_rows
@@ -59,6 +61,16 @@ def test_many_shards_and_query_blocks_merge_exactly_with_ties_and_odd_rows(spark
     check_ranking(search.search(index, asked, k=4, block_terms=60).collect(), rows, queries, 4)
 
 
+def test_shards_are_read_one_at_a_time_and_not_shuffled_for_each_block(spark):
+    rows = [(i, prose(i, 40, "abc")) for i in range(200)]
+    index = search.build_index(table(spark, rows).coalesce(1), shard_bytes=4000)
+    assert len(index.inputFiles()) == index.count() > 4
+    asked = literal_rows(spark, rows[:20], "query_id bigint, text string")
+    found = search.search(index, asked, k=3, block_terms=40)
+    assert re.findall(r"Exchange (\w+\(\w+)", physical_plan(found)) == ["hashpartitioning(query_id"]
+    check_ranking(found.collect(), rows, rows[:20], 3)
+
+
 def test_blocks_that_cannot_reach_the_threshold_are_not_scored():
     chance = np.random.default_rng(0)
     impacts = (chance.pareto(2, (4, 8000)) * 1000 + 1).astype(np.uint32)

@@ -2,15 +2,16 @@
 
 Each scan task turns its texts into shards, so building the index shuffles nothing. The number of
 documents, their mean length and each term's document frequency are summed over all shards, and so a
-document scores the same wherever it lies. Blocks of queries meet the shards in a join, every shard
-is searched by block-max WAND, and the best of all shards are merged.
+document scores the same wherever it lies. Blocks of queries meet the shards in a join that shuffles
+neither, every shard is searched by block-max WAND, and the best of all shards are merged.
 
 Terms are the lower-case runs of letters and digits of a whole text, however long.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
-from tillbook.llm.batches import map_texts, offsets, prepare_workers, ranges, slices
+from tillbook.llm.batches import map_texts, offsets, prepare_workers, slices
 from tillbook.llm.documents import whole_text
 from tillbook.llm.wand import BlockMaxIndex, TopK
 from tillbook.sources.scratch import stage
@@ -32,10 +33,17 @@ BLOCK_TERMS = 1 << 20
 _SCORE_UNIT = 1e-7
 _SHARDS_PER_TASK = 4
 _PIECE_BYTES = 1 << 19
+_PIECE_POSTINGS = 1 << 16
 _SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<string>, sizes array<bigint>, "
     "docs binary, counts binary"
 )
+_BLOCK_SCHEMA = (
+    "block int, query_ids array<bigint>, query_sizes array<bigint>, asked array<string>, "
+    "weights array<double>, query_terms binary"
+)
+# Parquet's writer and reader hold many rows at once, however large each is, but never two files.
+_LARGE_ROWS = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
 
 
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -61,7 +69,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
     prepare_workers()
     named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
-    return stage(named.mapInArrow(shards, _SHARD_SCHEMA))
+    return stage(named.mapInArrow(shards, _SHARD_SCHEMA), **_LARGE_ROWS)
 
 
 def search(
@@ -101,27 +109,15 @@ def search(
 
 
 def _meet(index: DataFrame, shards: int, query_blocks: DataFrame, blocks: int) -> DataFrame:
-    """A row per shard and block of queries, in one partition per ``cell``.
+    """A row per shard and block of queries.
 
-    A cell takes one block through a group of shards, so that its thresholds carry from one to the
-    next; only its first row has the block. There are enough cells to use all cores.
+    A task reads its shards and blocks where they are stored, so neither is copied for the other.
+    It takes a few shards, to carry thresholds from one to the next, unless that leaves cores idle.
     """
     cores = index.sparkSession.sparkContext.defaultParallelism
     groups = max(1, math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores // blocks))
-
-    def in_cells(rows: DataFrame, missing: str, count: int) -> DataFrame:
-        return (
-            rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            .withColumn("cell", F.col("block") * groups + F.col("group"))
-            .drop("block", "group")
-            .repartitionById(blocks * groups, "cell")
-        )
-
-    grouped = index.withColumn("group", F.pmod(F.hash("doc_ids"), F.lit(groups)))
-    query_side = in_cells(query_blocks, "group", groups).hint("shuffle_hash")
-    meetings = in_cells(grouped, "block", blocks).join(query_side, "cell")
-    opens_cell = F.monotonically_increasing_id() % 2**33 == 0
-    return meetings.withColumn("asked", F.when(opens_cell, F.col("asked")))
+    stored_blocks = stage(query_blocks, **_LARGE_ROWS).coalesce(blocks)
+    return index.coalesce(groups).crossJoin(stored_blocks.hint("shuffle_replicate_nl"))
 
 
 def _split_terms(texts: pa.Array) -> pa.ListArray:
@@ -133,7 +129,8 @@ class _Postings(NamedTuple):
     """For a few documents: each distinct term of each, its count, and how many each has."""
 
     doc_ids: np.ndarray
-    terms: pa.Array
+    lengths: np.ndarray
+    terms: pa.DictionaryArray
     counts: np.ndarray
     terms_per_doc: np.ndarray
 
@@ -142,45 +139,59 @@ def _count_terms(docs: pa.RecordBatch) -> _Postings:
     split = _split_terms(docs["text"])
     real = pc.not_equal(split.flatten(), "")
     numbered = split.flatten().filter(real).dictionary_encode()
-    pairs = split.value_parent_indices().filter(real).to_numpy() << 32 | numbered.indices.to_numpy()
-    pairs, counts = np.unique(pairs, return_counts=True)
+    owners = split.value_parent_indices().filter(real).to_numpy()
+    pairs, counts = np.unique(owners << 32 | numbered.indices.to_numpy(), return_counts=True)
     return _Postings(
         docs["doc_id"].to_numpy().copy(),
-        numbered.dictionary.take(pairs % 2**32),
-        counts.astype(np.int32),
+        np.bincount(owners, minlength=len(docs)),
+        pa.DictionaryArray.from_arrays((pairs % 2**32).astype(np.int32), numbered.dictionary),
+        _narrow(counts),
         np.bincount(pairs >> 32, minlength=len(docs)),
     )
 
 
 def _build_shard(pieces: list[_Postings]) -> pa.RecordBatch:
     parts = _Postings(*zip(*pieces))
-    doc_ids, counts = np.concatenate(parts.doc_ids), np.concatenate(parts.counts)
-    docs = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.concatenate(parts.terms_per_doc))
-    numbered = pa.concat_arrays(parts.terms).dictionary_encode()
-    terms = numbered.indices.to_numpy()
-    lengths = np.bincount(docs, counts, len(doc_ids)).astype(np.int64)
+    doc_ids, lengths = np.concatenate(parts.doc_ids), np.concatenate(parts.lengths)
+    numbered = pa.chunked_array(parts.terms).unify_dictionaries().chunks
+    terms = [piece.indices.to_numpy() for piece in numbered]
 
     # Block maxima are tightest among like documents: those of one commonest term and length.
-    commonest = np.zeros(len(doc_ids), np.int64)
-    np.maximum.at(commonest, docs, counts.astype(np.int64) << 32 | terms)
-    order = np.lexsort((lengths, commonest % 2**32))
-    shard = {
-        "doc_ids": doc_ids[order],
-        "lengths": lengths[order],
-        "terms": numbered.dictionary,
-        "sizes": np.bincount(terms),
-    }
-    columns = {
-        name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in shard.items()
-    }
+    order = np.lexsort((lengths, np.concatenate(list(map(_commonest_terms, pieces, terms)))))
+    terms = np.concatenate(terms)
+    columns = _lists(
+        doc_ids=doc_ids[order],
+        lengths=lengths[order],
+        terms=numbered[0].dictionary,
+        sizes=np.bincount(terms),
+    )
     by_term = np.argsort(terms, kind="stable")
-    packed = {"docs": _pack(order.argsort()[docs[by_term]]), "counts": _pack(counts[by_term])}
+    docs = np.repeat(_narrow(order.argsort()), np.concatenate(parts.terms_per_doc))
+    packed = {"docs": _pack(docs[by_term]), "counts": _pack(np.concatenate(parts.counts)[by_term])}
     return pa.record_batch(columns | packed)
 
 
-def _pack(numbers: np.ndarray) -> pa.Array:
+def _commonest_terms(piece: _Postings, terms: np.ndarray) -> np.ndarray:
+    docs = np.repeat(np.arange(len(piece.doc_ids)), piece.terms_per_doc)
+    commonest = np.zeros(len(piece.doc_ids), np.int64)
+    np.maximum.at(commonest, docs, piece.counts.astype(np.int64) << 32 | terms)
+    return commonest % 2**32
+
+
+def _lists(**columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
+    """Each array as the one list of a column."""
+    return {
+        name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()
+    }
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
     """The numbers in as few bytes each as the largest needs."""
-    return pa.array([numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()])
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
+def _pack(numbers: np.ndarray) -> pa.Array:
+    return pa.array([_narrow(numbers).tobytes()])
 
 
 def _unpack(packed: pa.BinaryScalar, count: int) -> np.ndarray:
@@ -188,7 +199,10 @@ def _unpack(packed: pa.BinaryScalar, count: int) -> np.ndarray:
 
 
 def _query_blocks(asked: DataFrame, index: DataFrame, documents: int, blocks: int) -> DataFrame:
-    """A row per ``block``: each term that it has ``asked`` for, with its weight and its queries."""
+    """A row per ``block``: its queries, the terms that they have ``asked`` for, and their weights.
+
+    Each query's terms, as places in ``asked``, are packed end to end in ``query_terms``.
+    """
     frequency = F.sum("sizes")
     weights = (
         index.select(F.inline(F.arrays_zip("terms", "sizes")))
@@ -200,8 +214,22 @@ def _query_blocks(asked: DataFrame, index: DataFrame, documents: int, blocks: in
         .agg(F.collect_set("query_id").alias("query_ids"))
         .join(weights, "term")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("term", "weight", "query_ids")).alias("asked"))
+        .applyInArrow(_build_block, _BLOCK_SCHEMA)
+    )
+
+
+def _build_block(terms: pa.Table) -> pa.Table:
+    askers = terms["query_ids"].combine_chunks()
+    ids = askers.flatten().to_numpy()
+    query_ids, query_sizes = np.unique(ids, return_counts=True)
+    columns = _lists(
+        query_ids=query_ids,
+        query_sizes=query_sizes,
+        asked=terms["term"].combine_chunks().cast(pa.string()),
+        weights=terms["weight"].combine_chunks(),
     )
+    by_query = askers.value_parent_indices().to_numpy()[np.argsort(ids, kind="stable")]
+    return pa.table({"block": terms["block"][:1], **columns, "query_terms": _pack(by_query)})
 
 
 @dataclass(frozen=True)
@@ -212,61 +240,56 @@ class _Scoring:
     mean_length: float
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell = block = None
+        """Search each row's shard for its block. Only the best documents so far outlive a row."""
+        blocks: dict[int, dict[int, TopK]] = {}
         for batch in batches:
-            for shard in batch.to_struct_array():
-                if block is None:
-                    cell, block = shard["cell"], _QueryBlock(shard["asked"].values, self)
-                if shard["cell"] != cell:
-                    raise RuntimeError("a partition must hold exactly one cell")
-                block.search(shard)
-        if block:
-            yield block.results()
+            for meeting in batch.to_struct_array():
+                block = meeting["block"].as_py()
+                if block not in blocks:
+                    blocks[block] = {query: TopK(self.k) for query in meeting["query_ids"].as_py()}
+                self._search(meeting, blocks[block].values())
+        for found in blocks.values():
+            sizes = [len(best.scores) for best in found.values()]
+            yield pa.record_batch(
+                {
+                    "query_id": np.repeat(list(found), sizes),
+                    "doc_id": np.concatenate([best.doc_ids for best in found.values()]),
+                    "score": np.concatenate([best.scores for best in found.values()]),
+                }
+            )
 
     def impacts(self, weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
         units = weights * (self.k1 + 1) / _SCORE_UNIT * counts / (counts + damping)
         return np.maximum(units.round(), 1).astype(np.uint32)
 
-
-class _QueryBlock:
-    """The queries that one task holds, and their best documents in the shards searched so far."""
-
-    def __init__(self, asked: pa.StructArray, scoring: _Scoring):
-        self._scoring = scoring
-        # Copies, so that the batch that brought the block is not held for the whole task.
-        self._terms = pa.concat_arrays([asked.field("term")])
-        self._weights = asked.field("weight").to_numpy().copy()
-        askers = asked.field("query_ids")
-        ids = askers.flatten().to_numpy()
-        order = np.argsort(ids, kind="stable")
-        self._query_ids, firsts = np.unique(ids[order], return_index=True)
-        self._query_terms = np.split(askers.value_parent_indices().to_numpy()[order], firsts[1:])
-        self._best = [TopK(scoring.k) for _ in self._query_ids]
-
-    def search(self, shard: pa.StructScalar) -> None:
+    def _search(self, meeting: pa.StructScalar, found: Iterable[TopK]) -> None:
+        asked = meeting["asked"].values
+        places = pc.index_in(meeting["terms"].values, asked).fill_null(-1).to_numpy()
+        wanted = places >= 0
+        if not wanted.any():
+            return
+        index = self._index(meeting, wanted, meeting["weights"].values.to_numpy()[places[wanted]])
+        list_no = np.full(len(asked), -1)
+        list_no[places[wanted]] = np.arange(wanted.sum())
+        bounds = offsets(meeting["query_sizes"].values.to_numpy())
+        query_terms = _unpack(meeting["query_terms"], bounds[-1])
+        for (start, end), best in zip(pairwise(bounds), found):
+            lists = list_no[query_terms[start:end]]
+            index.search(lists[lists >= 0], best)
+
+    def _index(
+        self, shard: pa.StructScalar, wanted: np.ndarray, weights: np.ndarray
+    ) -> BlockMaxIndex:
+        """The lists of the ``wanted`` terms, scored a piece at a time to keep the arrays small."""
         doc_ids, lengths, sizes = (
             shard[name].values.to_numpy() for name in ("doc_ids", "lengths", "sizes")
         )
-        places = pc.index_in(self._terms, shard["terms"].values).fill_null(-1).to_numpy()
-        present = places >= 0
-        if not present.any():
-            return
-        wanted, bounds = places[present], offsets(sizes)
-        postings = ranges(bounds[wanted], sizes[wanted])
-        docs, counts = (_unpack(shard[name], bounds[-1])[postings] for name in ("docs", "counts"))
-        weights = np.repeat(self._weights[present], sizes[wanted])
-        impacts = self._scoring.impacts(weights, counts, lengths[docs])
-        index = BlockMaxIndex(doc_ids, sizes[wanted], docs, impacts)
-        list_no = np.cumsum(present) - 1
-        for terms, best in zip(self._query_terms, self._best):
-            index.search(list_no[terms[present[terms]]], best)
-
-    def results(self) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "query_id": np.repeat(self._query_ids, [len(best.scores) for best in self._best]),
-                "doc_id": np.concatenate([best.doc_ids for best in self._best]),
-                "score": np.concatenate([best.scores for best in self._best]),
-            }
-        )
+        chosen = np.repeat(wanted, sizes)
+        docs, counts = (_unpack(shard[name], len(chosen))[chosen] for name in ("docs", "counts"))
+        lists = np.repeat(_narrow(np.arange(len(weights))), sizes[wanted])
+        impacts = np.empty(len(docs), np.uint32)
+        for start in range(0, len(docs), _PIECE_POSTINGS):
+            part = slice(start, start + _PIECE_POSTINGS)
+            impacts[part] = self.impacts(weights[lists[part]], counts[part], lengths[docs[part]])
+        return BlockMaxIndex(doc_ids, sizes[wanted], docs, impacts)

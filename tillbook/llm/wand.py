@@ -57,9 +57,9 @@ class BlockMaxIndex:
         long = np.flatnonzero(sizes > len(self._doc_ids))
         self._row = np.full(len(sizes), -1)
         self._row[long] = np.arange(len(long))
-        postings = ranges(self._starts[long], sizes[long])
         by_document = np.zeros((len(long), self._doc_ids.size), impacts.dtype)
-        by_document[np.repeat(self._row[long], sizes[long]), docs[postings]] = impacts[postings]
+        for row, start, size in zip(by_document, self._starts[long], sizes[long]):
+            row[docs[start : start + size]] = impacts[start : start + size]
         self._blocks = by_document.reshape(-1, BLOCK)
         self._block_max = self._blocks.max(axis=1).reshape(len(long), len(self._doc_ids))
 
