@@ -3,12 +3,13 @@
 import os
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, rows_of, run_sql, upload
+from tests.support import NOON, assert_same_rows, rows_of, run_sql, settings, upload
 from tillbook.entities import BILLING, CATEGORY, ORDER, PRODUCT, REVIEW
 from tillbook.jobs import streams_sql
 from tillbook.operators.loading import load_uploads
@@ -74,6 +75,48 @@ def test_hidden_and_old_files_are_loaded_exactly_once(spark, tmp_path):
         assert_same_rows(rows_of(store.read(REVIEW), "review_id"), names)
 
 
+def most_tasks_in_loading(spark, tmp_path, names: list[str]) -> int:
+    """Stream in a review under each file name; return the task count of the widest stage."""
+    (tmp_path / "zone/review").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "zone/review" / name).write_text(f"review_id,review_score\n{name},5\nbad,9\n")
+    loader = StreamLoader(Store(spark, str(tmp_path / "store")), [REVIEW], str(tmp_path / "bad"))
+    writer = loader.from_landing_zone(str(tmp_path / "zone")).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert_same_rows(rows_of(loader.store.read(REVIEW), "review_id"), zip(names))
+    assert_same_rows(rows_of(loader.quarantine.read(), "file_name"), zip(names))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_names_that_look_like_patterns_do_not_multiply_the_listing(spark, tmp_path):
+    names = [f"{n} {mark}.csv" for n in range(3) for mark in ("[copy] 5%+", "{a}", "?", "*", "a")]
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 10_000}):
+        assert most_tasks_in_loading(spark, tmp_path, names) <= len(names)
+
+
+def test_running_stream_finds_hidden_and_pattern_like_names(spark, tmp_path):
+    (tmp_path / "zone/review").mkdir(parents=True)
+    loader = StreamLoader(Store(spark, str(tmp_path / "store")), [REVIEW], str(tmp_path / "bad"))
+    with settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "1s"}):
+        writer = loader.from_landing_zone(str(tmp_path / "zone")).trigger(processingTime="1 second")
+        query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+        try:
+            for name in ("a [1].csv", "_b.csv"):
+                (tmp_path / "sent").write_text("review_id,review_score\nbad,9\n")
+                (tmp_path / "sent").rename(tmp_path / "zone/review" / name)
+            deadline = monotonic() + 120
+            while loader.quarantine.read().count() < 2 and monotonic() < deadline:
+                query.awaitTermination(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(rows_of(loader.quarantine.read(), "file_name"), [("a [1].csv",), ("_b.csv",)])
+
+
 def test_streamed_files_store_the_same_orders_as_streamed_lines(spark, test_data):
     data_dir = str(test_data / "sf0.01")
     loader = StreamLoader(Store.writable_copy(spark, data_dir), [ORDER])

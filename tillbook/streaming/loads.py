@@ -4,18 +4,20 @@ The stored keys are the only state, so no watermark is needed and a key never lo
 late it returns. A batch that is replayed after a failure finds its keys stored and adds nothing.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 
 from tillbook.entities import ENTITIES, Entity
 from tillbook.operators.line_checks import check_lines, invalid_lines
 from tillbook.operators.loading import BY_ARRIVAL, load_checked, load_uploads, staged_lines
 from tillbook.sources.batched import AppendTable
-from tillbook.sources.landing import read_landing_zone, stream_arrivals
+from tillbook.sources.landing import notice_uploads, read_landing_zone, stream_arrivals
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
 
@@ -47,18 +49,24 @@ class StreamLoader:
         return lines.writeStream.foreachBatch(self.load_batch)
 
     def from_landing_zone(self, upload_dir: str, **source_options: str) -> DataStreamWriter:
-        """Load the CSV files that appear in a landing zone, whatever their name, age or header."""
-        spark = self.store.spark
+        """Load the CSV files that appear in a landing zone, whatever their name, age or header.
+
+        Make a new writer for every start, and leave it its query name.
+        """
+        spark, notices = self.store.spark, f"{self.store.root}/_hidden_uploads"
+        look_again = partial(notice_uploads, spark, upload_dir, notices, **source_options)
 
         def load_files(arrivals: DataFrame, batch_id: int) -> None:
             paths = [row.path for row in arrivals.collect()]
             with Scratch(spark) as scratch:
                 self.load_batch(read_landing_zone(spark, upload_dir, scratch, paths), batch_id)
+            look_again()
 
         self.store.create_missing(self.entities)
-        notices = f"{self.store.root}/_hidden_uploads"
         arrivals = stream_arrivals(spark, upload_dir, notices, **source_options)
-        return arrivals.writeStream.foreachBatch(load_files)
+        watcher = _WhileIdle(spark, look_again)
+        spark.streams.addListener(watcher)
+        return arrivals.writeStream.queryName(watcher.name).foreachBatch(load_files)
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Check and load one batch; of several lines with one key, the earliest arrival wins."""
@@ -70,3 +78,26 @@ class StreamLoader:
         with staged_lines(judged, "uploaded_at", "line_no", "line_text", "failures") as checked:
             load_checked(self.store, checked, self.entities, BY_ARRIVAL)
             self.quarantine.append(batch_id, invalid_lines(checked))
+
+
+class _WhileIdle(StreamingQueryListener):
+    """Repeats an action while the stream with its ``name`` waits for data, until that one ends."""
+
+    def __init__(self, spark: SparkSession, action: Callable[[], object]):
+        self.name = f"uploads-{uuid.uuid4().hex}"
+        self._streams, self._action, self._run = spark.streams, action, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        if event.runId == self._run:
+            self._action()
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run:
+            self._streams.removeListener(self)
