@@ -6,9 +6,11 @@ from decimal import Decimal
 from tests.support import NOON, assert_same_rows, rows_of, upload
 from tillbook.entities import ORDER, SHIPPING
 from tillbook.jobs import loads, reports
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Store
 from tillbook.sources.uploads import read_upload_lines
 from tillbook.workflows.corrections import apply_corrections, read_history
+from tillbook.workflows.key_enforcement import rebuild_with_keys
 
 
 def test_corrections_update_the_table_once_and_keep_every_version(spark, make_data, tmp_path):
@@ -60,6 +62,25 @@ def test_unknown_category_takes_all_that_depends_on_it_along(spark, make_data, t
     assert rows_of(Store(spark, str(tmp_path / "new")).read(ORDER)) == [kept]
 
 
+def test_rebuilding_makes_no_interim_copy_of_sound_rows(spark, make_data, tmp_path, monkeypatch):
+    stage, sizes = Scratch.stage, []
+
+    def note_size(*arguments):
+        staged = stage(*arguments)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(Scratch, "stage", note_size)
+    sound = [(n, None, "Shipped") for n in range(100)]
+    source = Store(spark, make_data(shop_shipping=[*sound, sound[0], (100, 5, None)]))
+    target = Store(spark, str(tmp_path / "new"))
+    removed = rebuild_with_keys(source, target, str(tmp_path / "quarantine"))
+    expected = [("0", "repeated_key"), ("100", "orphan")]
+    assert_same_rows(rows_of(removed, "row_key", "reason"), expected)
+    assert_same_rows(rows_of(target.read_as_written(SHIPPING)), sound)
+    assert max(sizes) == 2
+
+
 def test_comparison_shows_who_entered_and_moved_and_keeps_na_apart_from_null(spark, make_data):
     header = "order_id,order_date,quantity,product_id"
     data_dir = make_data(

@@ -28,12 +28,12 @@ def key_counts(keys: DataFrame, groups: DataFrame) -> DataFrame:
 
 def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row that counts the child's rows, its null keys and its keys without a parent."""
-    known = parent.select(key).distinct().withColumn("known", F.lit(True))
-    rows, orphan = F.col("count"), F.isnotnull(key) & F.isnull("known")
+    rows, orphan = F.col("rows"), F.isnotnull(key) & ~F.col("known")
     return (
-        child.groupBy(key)
-        .count()
-        .join(known, key, "left")
+        child.select(key, F.lit(False).alias("known"))
+        .union(parent.select(key, F.lit(True)))
+        .groupBy(key)
+        .agg(F.count_if(~F.col("known")).alias("rows"), F.bool_or("known").alias("known"))
         .agg(
             sum_or_zero(rows).alias("child_rows"),
             sum_or_zero(F.when(F.isnull(key), rows)).alias("null_count"),

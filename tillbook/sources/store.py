@@ -95,6 +95,14 @@ class Store:
 
         return publish
 
+    def adopt(self, entity: Entity, folder: str) -> None:
+        """Append, by one rename, a folder of the table's columns in scratch space inside the store.
+
+        An absent folder, which is what a partitioned write leaves of no rows, adds nothing.
+        """
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{self._own_path(entity)}/load={uuid.uuid4().hex}")
+
     def fill_from(self, source: "Store") -> None:
         """Create this store's tables and copy every row of another store into them, unchanged.
 

@@ -4,7 +4,7 @@ Parents are settled before their children, so a removal reaches any depth in one
 values are found on the key columns alone; being few, they are usually broadcast to the whole rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,23 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
 from tillbook.functions.aggregates import lowest_row
-from tillbook.operators.frames import union_all
-from tillbook.operators.joins import KeySketch, lookup_join
+from tillbook.operators.frames import stack, union_all
+from tillbook.operators.joins import (
+    KeySketch,
+    fits_broadcast,
+    input_bytes,
+    lookup_join,
+    shuffle_partitions,
+)
 from tillbook.plans.store_quality import foreign_key_orphans, primary_key_counts
 from tillbook.session import run_concurrently
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.store import Shop, Store
 
 _BY_TABLE = {entity.table: entity for entity in ENTITIES}
+_KEPT = "kept"
+# Up to this stored size a task hashes the offending keys, which spares it sorting the whole rows.
+_HASHED_BYTES_PER_TASK = 4 << 20
 
 
 def rebuild_with_keys(source: Store, target: Store, quarantine_dir: str) -> DataFrame:
@@ -32,21 +41,28 @@ def rebuild_with_keys(source: Store, target: Store, quarantine_dir: str) -> Data
     if target.create_missing() != list(ENTITIES):
         raise FileExistsError(f"there is already a store at {target.root}")
 
-    def split(entity: Entity) -> DataFrame:
-        path = f"{quarantine_dir}/{entity.table}.parquet"
-        with Scratch(source.spark) as scratch:
-            judged = scratch.stage(_with_reasons(entity, source, target, scratch), "reason")
-            target.append(entity, judged.where("reason IS NULL"))
-            judged.where("reason IS NOT NULL").write.parquet(path)
-        return source.spark.read.schema(judged.schema).parquet(path).selectExpr(
+    def removed(entity: Entity) -> DataFrame:
+        reader = source.spark.read.schema(f"{entity.schema}, reason string")
+        return reader.parquet(f"{quarantine_dir}/{entity.table}.parquet")
+
+    def split(entity: Entity) -> None:
+        with Scratch(source.spark, parent=target.root) as scratch:
+            judged = _with_reasons(entity, source, target, removed, scratch)
+            path = scratch.path("judged")
+            judged.write.parquet(path, partitionBy="reason")
+            target.adopt(entity, f"{path}/reason={_KEPT}")
+            rest = source.spark.read.schema(judged.schema).parquet(path)
+            rest.write.parquet(f"{quarantine_dir}/{entity.table}.parquet")
+
+    for level in _parents_first():
+        run_concurrently(source.spark, split, level)
+    _confirm_keys(Shop(target.read))
+    return union_all(
+        removed(entity).selectExpr(
             f"'{entity.table}' AS table_name", f"string({entity.key}) AS row_key", "reason"
         )
-
-    removed = [
-        rows for level in _parents_first() for rows in run_concurrently(source.spark, split, level)
-    ]
-    _confirm_keys(Shop(target.read))
-    return union_all(removed)
+        for entity in ENTITIES
+    )
 
 
 def _parents_first() -> Iterator[list[Entity]]:
@@ -62,27 +78,36 @@ def _parents(entity: Entity) -> list[Entity]:
     return [_BY_TABLE[field.parent] for field in entity.fields if field.parent]
 
 
-def _with_reasons(entity: Entity, source: Store, target: Store, scratch: Scratch) -> DataFrame:
-    key = entity.key
-    # Once written down, a row number tells identical rows apart even if a task is run again.
-    numbered = scratch.stage(
-        source.read(entity).withColumn("row_no", F.monotonically_increasing_id())
-    )
-    sketch = KeySketch(numbered, (key, *(parent.key for parent in _parents(entity))))
+def _with_reasons(
+    entity: Entity,
+    source: Store,
+    target: Store,
+    removed: Callable[[Entity], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    key, stored = entity.key, source.read(entity)
+    sketch = KeySketch(stored, (key, *(parent.key for parent in _parents(entity))))
 
     def marked(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
-        return lookup_join(rows, scratch.stage(marks), column, "left", source=sketch)
+        lookup, most = scratch.stage(marks), _HASHED_BYTES_PER_TASK * shuffle_partitions(rows)
+        if not fits_broadcast(lookup) and input_bytes(lookup) <= most:
+            lookup = lookup.hint("shuffle_hash")
+        return lookup_join(rows, lookup, column, "left", source=sketch)
 
-    repeated_keys = numbered.groupBy(key).count().where("count > 1")
-    repeated = marked(numbered, repeated_keys, key).where("count > 1")
-    first = lowest_row(**{name: F.col(name) for name in numbered.columns})["row_no"]
-    rows = marked(numbered, repeated.groupBy(key).agg(first.alias("first_row_no")), key)
+    counted = marked(stored, stored.groupBy(key).count().where("count > 1"), key)
+    # Once written down, a row number tells identical rows apart even if a task is run again.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    repeated = scratch.stage(counted.where("count > 1").select(*entity.columns, row_no))
+    first = lowest_row(**{name: F.col(name) for name in repeated.columns})["row_no"]
+    ranked = marked(repeated, repeated.groupBy(key).agg(first.alias("first_row_no")), key)
+    rows = stack([counted.where("count IS NULL"), ranked])
     faults = []
     for parent in _parents(entity):
-        was_loaded = source.read(parent).select(parent.key, F.lit(True).alias("loaded")).distinct()
+        # A key that the new parent table lacks was loaded only if its rows are in the quarantine.
+        was_loaded = removed(parent).select(parent.key, F.lit(True).alias("loaded")).distinct()
         faults.append(f"{parent.key}_fault")
         broken = (
-            numbered.select(parent.key)
+            stored.select(parent.key)
             .distinct()
             .join(target.read(parent), parent.key, "left_anti")
             .join(was_loaded, parent.key, "left")
@@ -97,6 +122,7 @@ def _with_reasons(entity: Entity, source: Store, target: Store, scratch: Scratch
         .when(F.col("row_no") != F.col("first_row_no"), "repeated_key")
         .when(F.lit("orphan").isin([F.col(name) for name in faults]), "orphan")
         .when(F.lit("parent_removed").isin([F.col(name) for name in faults]), "parent_removed")
+        .otherwise(_KEPT)
     )
     return rows.select(*entity.columns, reason.alias("reason"))
 
