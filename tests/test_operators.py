@@ -1,6 +1,7 @@
 """The general operators against brute-force versions, on skewed input."""
 
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -15,6 +16,7 @@ from tillbook.operators.clipping import sigma_clip
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import stack, union_all
 from tillbook.operators.joins import KeySketch, Side, fanout_join, lookup_join
+from tillbook.operators.keys import key_counts
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.regression import fit_line, trace_line
 from tillbook.sources.literal import literal_rows
@@ -167,3 +169,13 @@ def test_stacking_fills_gaps_where_a_strict_union_refuses(spark):
     assert rows_of(stack(frames)) == [(1, 2), (None, 3)]
     with pytest.raises(AnalysisException):
         union_all(frames)
+
+
+@pytest.mark.parametrize("size", [3_000, 6_000])
+def test_keys_are_counted_in_more_tasks_as_they_grow(spark, size):
+    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 2 THEN string(greatest(id, 5)) END AS key"
+    keys = spark.range(size).selectExpr("'a' AS name", key)
+    counts = key_counts(keys, literal_rows(spark, zip("ab"), "name string"), keys_per_task=200)
+    assert re.search(rf"hashpartitioning\([^)]*key#\d+, {size // 200}\)", physical_plan(counts))
+    expected = [("a", size, size * 2 // 3 - 1, 2, True), ("b", 0, 0, 0, False)]
+    assert_same_rows(rows_of(counts), expected)

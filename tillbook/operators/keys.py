@@ -1,20 +1,30 @@
 """Checking primary and foreign keys, which Parquet tables declare nothing about."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
+from tillbook.operators.frames import union_all
+from tillbook.operators.joins import KeySketch, shuffle_partitions
+
+KEYS_PER_TASK = 500_000
 
 
-def key_counts(keys: DataFrame, groups: DataFrame) -> DataFrame:
+def key_counts(keys: DataFrame, groups: DataFrame, keys_per_task: int = KEYS_PER_TASK) -> DataFrame:
     """For each row of ``groups``, count the rows of ``keys`` in it and their distinct ``key``.
 
-    Null counts as one value, so two null keys are duplicates.
+    Null counts as one value, so two null keys are duplicates. Nearly all keys occur once, so only
+    null and hot ones are added up before the shuffle. The rest are dealt to as many tasks as give
+    each about ``keys_per_task``. The keys are read three times; stage them if they are costly.
     """
-    rows = F.col("count")
+    rows, by, sketch = F.col("count"), [*groups.columns, "key"], KeySketch(keys, ("key",))["key"]
+    tasks = max(shuffle_partitions(keys), math.ceil(sketch.total / keys_per_task))
+    hot = F.isnull("key") | F.col("key").isin([key for key in sketch.hot if key is not None])
+    parts = keys.where(hot), keys.where(~hot).repartition(tasks, *by)
     return (
-        keys.groupBy(*groups.columns, "key")
-        .count()
+        union_all(part.groupBy(*by).count() for part in parts)
         .unionByName(groups, allowMissingColumns=True)
         .groupBy(*groups.columns)
         .agg(

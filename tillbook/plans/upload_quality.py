@@ -86,7 +86,7 @@ def duplicate_keys(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
     """Whether an entity's lines repeat a key, compared as text, with null as one value."""
     folders = literal_rows(lines.sparkSession, [(e.folder,) for e in entities], "folder string")
     keys = align_fields(lines, entities).select("folder", F.col("fields")[0].alias("key"))
-    return key_counts(keys, folders)
+    return key_counts(stage(keys), folders)
 
 
 def resent_files(lines: DataFrame, least_share: float = 0.5) -> DataFrame:
