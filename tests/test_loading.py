@@ -163,6 +163,21 @@ def test_large_batches_are_all_that_is_shuffled(spark, make_data, tmp_path, appe
     assert all("Bucketed: true" in plan and plan.count("Exchange") == 1 for plan in append_plans)
 
 
+def test_kept_keys_pass_by_a_batch_unsorted_and_may_repeat(spark, make_data, append_plans):
+    data_dir = make_data(
+        shop_billing=[(1, None)],
+        upload_lines=upload(BILLING.folder, "a.csv", "billing_id", *"11222x"),
+    )
+    store = Store.writable_copy(spark, data_dir, keep_keys=True)
+    store.keys(BILLING)
+    store.append(BILLING, literal_rows(spark, [(1, None)], BILLING.schema))
+    with without_broadcasts(spark):
+        [load] = load_uploads(store, read_upload_lines(spark, data_dir), [BILLING])
+    assert load.status[1:] == (6, 1, 2, 2, 1)
+    assert re.search(r"ShuffledHashJoin .* BuildLeft", append_plans[-1])
+    assert not re.search(r"HashAggregate.*functions=\[\]", append_plans[-1])
+
+
 def test_kept_keys_are_not_trusted_once_the_table_has_other_files(spark, make_data, tmp_path):
     store = Store(spark, str(tmp_path / "store"), make_data(shop_billing=[(1, None)]))
     store.append(BILLING, literal_rows(spark, [(2, None)], BILLING.schema))

@@ -89,6 +89,11 @@ def test_filter_on_checked_lines_does_not_split_them_again(spark, messy_dir):
     assert re.search(r"PushedFilters: \[[^]]*folder", text)
 
 
+def test_line_checks_are_not_left_to_an_interpreted_generator(spark, messy_dir):
+    text = physical_plan(check_lines(read_upload_lines(spark, messy_dir), [ORDER]))
+    assert "RLIKE" in text and not re.search(r"Generate .*RLIKE", text)
+
+
 @pytest.mark.parametrize(
     "job",
     [

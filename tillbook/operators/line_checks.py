@@ -1,6 +1,8 @@
 """Checking uploaded lines against their entity's types, required columns and rules."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +54,9 @@ def rewrite_dates(
 
 def check_fields(aligned: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Add ``failures``, a ``(column, reason)`` for every failing column, and ``valid``."""
-    checked = with_column_once(aligned, "failures", _failures(*entities))
+    # In a projection of their own the checks are compiled; in the generator they are interpreted.
+    projected = aligned.withColumn("failures", _failures(*entities))
+    checked = with_column_once(projected, "failures", F.col("failures"))
     return checked.withColumn("valid", F.size("failures") == 0)
 
 
@@ -111,7 +115,14 @@ def normalise_dates(
 
 @built_once
 def _failures(*entities: Entity) -> Column:
-    return F.array_compact(by_folder(entities, _column_outcomes))
+    """Listing failures is slow, so it is done only for the few lines that have any."""
+    listed = F.array_compact(by_folder(entities, _column_outcomes))
+    return F.when(by_folder(entities, _all_pass), F.array()).otherwise(listed)
+
+
+@built_once
+def _all_pass(entity: Entity) -> Column:
+    return reduce(and_, (F.isnull(_failure(entity, field)) for field in entity.fields))
 
 
 @built_once
@@ -119,6 +130,7 @@ def _column_outcomes(entity: Entity) -> Column:
     return F.array(*(_failure(entity, field) for field in entity.fields))
 
 
+@built_once
 def _failure(entity: Entity, field: Field) -> Column:
     """The way in which one column of a line fails, or null if it passes."""
 

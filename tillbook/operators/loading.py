@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, Entity
 from tillbook.functions.aggregates import sum_or_zero
-from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.joins import fits_broadcast, shuffle_partitions
 from tillbook.operators.line_checks import check_lines, lines_of, typed_columns, valid_rows
 from tillbook.session import run_concurrently
 from tillbook.sources.literal import literal_rows
@@ -25,6 +25,10 @@ from tillbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# A hash table cannot spill, so a batch with more than this for a task is sorted instead.
+_HASHED_BYTES_PER_TASK = 256 << 20
+_ROW_BYTES = 128
+
 
 class Precedence(NamedTuple):
     """Which of several valid lines with one key is loaded.
@@ -142,25 +146,40 @@ def _prepare_load(
     scratch: Scratch,
 ) -> Callable[[], Load]:
     lines = lines_of(checked, entity)
-    offered = first_line_per_key(lines, entity, precedence).join(
-        stored_keys(store, lines, entity).withColumn("_stored", F.lit(True)), entity.key, "left"
-    )
-    invalid, stored, line_count = F.isnull(entity.key), F.isnotnull("_stored"), F.col("_lines")
-    new = ~invalid & ~stored
+    line_count, read, left = F.col("_lines"), Observation(), Observation()
     # The counts are taken in the stage that writes, where Spark counts a retried task only once.
-    counts = Observation()
-    observed = offered.observe(
-        counts,
-        sum_or_zero(line_count).alias("rows_read"),
+    offered = first_line_per_key(lines, entity, precedence).observe(
+        read, sum_or_zero(line_count).alias("rows_read")
+    )
+    stored = stored_keys(store, lines, entity).withColumn("_stored", F.lit(True))
+    if not fits_broadcast(stored) and _fits_hash_tables(lines):
+        # The stored keys then pass by the batch, and are neither sorted nor held.
+        offered = offered.hint("shuffle_hash")
+    # Only rows without a partner are counted after the join, so a stored key may repeat.
+    invalid = F.isnull(entity.key)
+    new = ~invalid & F.isnull("_stored")
+    observed = offered.join(stored, entity.key, "left").observe(
+        left,
         sum_or_zero(F.when(invalid, line_count)).alias("rejected"),
-        sum_or_zero(F.when(stored, line_count)).alias("already_stored"),
         sum_or_zero(F.when(new, line_count - 1)).alias("repeated"),
         F.count_if(new).alias("inserted"),
     )
     new_rows = observed.where(new).drop("_stored", "_lines")
     origins = checkpoint(new_rows) if keep_origins else None
     publish = store.prepare(entity, origins if keep_origins else new_rows, scratch)
-    return lambda: Load(entity, LoadStatus(entity.folder, **counts.get), publish(), origins)
+
+    def finish() -> Load:
+        already_stored = read.get["rows_read"] - sum(left.get.values())
+        status = LoadStatus(entity.folder, already_stored=already_stored, **read.get, **left.get)
+        return Load(entity, status, publish(), origins)
+
+    return finish
+
+
+def _fits_hash_tables(lines: DataFrame) -> bool:
+    size = F.octet_length(F.concat_ws("", "file_name", "fields")) + _ROW_BYTES
+    [total] = lines.where("valid").agg(sum_or_zero(size)).first()
+    return total <= _HASHED_BYTES_PER_TASK * shuffle_partitions(lines)
 
 
 def first_line_per_key(lines: DataFrame, entity: Entity, precedence: Precedence) -> DataFrame:
@@ -178,7 +197,7 @@ def first_line_per_key(lines: DataFrame, entity: Entity, precedence: Precedence)
 
 
 def stored_keys(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
-    """The distinct stored keys, or at least those among the lines.
+    """The stored keys, or at least those among the lines, each once or a few times.
 
     A large table's keys are not shuffled. A small batch is broadcast to filter their scan, and a
     large one meets them in the buckets that the store keeps.
@@ -189,4 +208,4 @@ def stored_keys(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     uploaded = valid_rows(lines, entity).select(entity.key).distinct()
     if fits_broadcast(uploaded):
         return stored.join(F.broadcast(uploaded), entity.key, "left_semi").distinct()
-    return store.keys(entity).distinct()
+    return store.keys(entity)

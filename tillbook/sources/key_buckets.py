@@ -15,7 +15,7 @@ def bucketed_keys(keys: DataFrame, path: str) -> DataFrame:
 
     The copy is first brought up to date with the table's folders that it does not hold yet, so a
     crash at any point costs only repeated keys. If the table has lost or changed a folder, the copy
-    cannot be trusted, and the scan is returned as it is.
+    cannot be trusted, and the scan's distinct values are returned.
     """
     spark, [key] = keys.sparkSession, keys.columns
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -23,7 +23,7 @@ def bucketed_keys(keys: DataFrame, path: str) -> DataFrame:
     folders = _files_by_folder(keys)
     copied = {receipt.rpartition("/")[2] for receipt in files.glob(spark, receipts, "*")}
     if not folders or copied - folders.keys():
-        return keys
+        return keys.distinct()
 
     # Spark knows of buckets only through its catalog. Dropping an external table keeps its files.
     name, missing = f"tillbook_keys_{uuid.uuid4().hex}", folders.keys() - copied

@@ -66,9 +66,12 @@ class Store:
         return self.spark.read.parquet(*self._existing_paths(entity), recursiveFileLookup=True)
 
     def keys(self, entity: Entity) -> DataFrame:
-        """The table's key column; with ``keep_keys``, from a copy that joins without a shuffle."""
-        keys = self.read(entity).select(entity.key)
-        return bucketed_keys(keys, f"{self.root}/_keys/{entity.table}") if self.keep_keys else keys
+        """The table's keys, each once or a few times.
+
+        With ``keep_keys``, they come from a copy that joins without a shuffle.
+        """
+        keys, copy = self.read(entity).select(entity.key), f"{self.root}/_keys/{entity.table}"
+        return bucketed_keys(keys, copy) if self.keep_keys else keys.distinct()
 
     def append(self, entity: Entity, rows: DataFrame) -> DataFrame:
         """Append the rows' declared columns, matched by name, and return them as read back."""
