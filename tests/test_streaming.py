@@ -98,6 +98,11 @@ def test_names_that_look_like_patterns_do_not_multiply_the_listing(spark, tmp_pa
         assert most_tasks_in_loading(spark, tmp_path, names) <= len(names)
 
 
+def test_arriving_files_do_not_take_a_task_each(spark, tmp_path):
+    names = [f"{n}.csv" for n in range(40 + 4 * spark.sparkContext.defaultParallelism)]
+    assert most_tasks_in_loading(spark.newSession(), tmp_path, names) < len(names) / 2
+
+
 def test_running_stream_finds_hidden_and_pattern_like_names(spark, tmp_path):
     (tmp_path / "zone/review").mkdir(parents=True)
     loader = StreamLoader(Store(spark, str(tmp_path / "store")), [REVIEW], str(tmp_path / "bad"))
